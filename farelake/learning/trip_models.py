@@ -99,3 +99,7 @@ def quote_fares(facts: DataFrame, model: TripModel, since: date) -> DataFrame:
 def train_duration_model(trips: DataFrame, before: date) -> TripModel:
     """Learn durations in minutes from the timed trips before a date. The model can score any fact ride."""
     return TripModel.fit(trips.where(f"pickup_date < DATE '{before}'"), "duration_seconds / 60", ASSUMED_TRIP_MINUTES)
+
+
+def _with_inputs(trips: DataFrame) -> DataFrame:
+    return trips.selectExpr("*", *(f"{expression} AS {name}" for name, expression in _INPUTS.items()))
