@@ -48,8 +48,14 @@ def round2(value: str) -> str:
 
 
 def exact_sum(value: str) -> str:
-    """Aggregate: the sum of the values' shortest decimal forms, which no row order can change."""
-    return f"try_sum(try_cast({value} AS DECIMAL(38, 18)))"
+    """Aggregate: the sum of the values' shortest decimal forms, which no row order can change.
+
+    Wide decimals are slow, so amounts in whole cents, which nearly all are, are added as integers.
+    """
+    cents = f"rint({value} * 100D)"
+    in_cents = f"{value} BETWEEN 0 AND 1e4 AND {cents} / 100D = {value}"
+    others = f"try_sum(try_cast({value} AS DECIMAL(38, 18))) FILTER (WHERE NOT ({in_cents}))"
+    return f"(sum(IF({in_cents}, bigint({cents}), 0)) * 0.01 + coalesce(try_cast({others} AS DECIMAL(37, 18)), 0))"
 
 
 def rounded_sum(value: str) -> str:

@@ -16,7 +16,8 @@ def wall_clock(text: str) -> str:
 
 def wall_seconds(text: str) -> str:
     """A written time as whole seconds since 1970 on the same wall clock."""
-    return f"timestampdiff(SECOND, {_EPOCH}, {wall_clock(text)})"
+    # timestampdiff would read both times in the session's zone, and lose the hour that summer time skips.
+    return f"bigint({wall_clock(text)} - {_EPOCH})"
 
 
 def seconds_date(seconds: str) -> str:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.operators.skew import salted_join
+from farelake.operators.skew import SHARD, shard_hot_keys
 
 
 def first_at_or_after(
@@ -14,30 +14,32 @@ def first_at_or_after(
     """Add ``next_time`` and ``next_label`` of the earliest candidate with the row's keys at or after its time.
 
     Times are whole numbers, and ties go to the smallest label. Both columns are null without such
-    a candidate. Each key's timeline is cut into slots of length ``slot`` that are searched apart, so
-    no task sorts more than that many entries of one key. ``rows`` is read more than once.
+    a candidate. Each key's timeline is cut into slots of length ``slot`` that are swept apart, and
+    the rows of a crowded slot are dealt out over all tasks. ``rows`` is read more than once.
     """
-    offers = candidates.select(*keys, time, F.col(label).alias("_label"))
-    moments = rows.select(*keys, time).unionByName(offers, allowMissingColumns=True).where(f"{time} IS NOT NULL")
-    timeline = (
-        moments.groupBy(*keys, time)
-        .agg(F.min("_label").alias("_label"))
-        .selectExpr(
-            *keys,
-            time,
-            f"{time} DIV {slot:d} AS _slot",
-            f"IF(_label IS NULL, NULL, named_struct('time', {time}, 'label', _label)) AS _offer",
-        )
+    slot_number = F.expr(f"{time} DIV {slot:d}").alias("_slot")
+    asking = rows.select("*", slot_number)
+    offers = (
+        candidates.dropna(subset=[*keys, time])
+        .groupBy(*keys, time)
+        .agg(F.min(label).alias("next_label"))
+        .select(*keys, slot_number, F.struct(F.col(time).alias("next_time"), "next_label").alias("_offer"))
     )
+    offers = offers.unionByName(_offers_beyond_slots(asking, offers, keys))
 
-    backwards_in_slot = Window.partitionBy(*keys, "_slot").orderBy(F.desc(time))
-    later_slots = Window.partitionBy(*keys).orderBy(F.desc("_slot")).rowsBetween(Window.unboundedPreceding, -1)
-    slot_openers = timeline.groupBy(*keys, "_slot").agg(F.min("_offer").alias("_opener"))
-    beyond = slot_openers.select(*keys, "_slot", F.min("_opener").over(later_slots).alias("_beyond"))
-    nearest = F.coalesce("_within", "_beyond")
-    answers = (
-        timeline.withColumn("_within", F.min("_offer").over(backwards_in_slot))
-        .join(beyond, [*keys, "_slot"])
-        .select(*keys, time, nearest["time"].alias("next_time"), nearest["label"].alias("next_label"))
+    asking, offers = shard_hot_keys(asking, offers.withColumn(time, F.col("_offer.next_time")), [*keys, "_slot"])
+    backwards = Window.partitionBy(*keys, "_slot", SHARD).orderBy(F.desc(time))
+    swept = asking.unionByName(offers, allowMissingColumns=True).withColumn("_next", F.min("_offer").over(backwards))
+    return swept.where("_offer IS NULL").select(*rows.columns, "_next.*")
+
+
+def _offers_beyond_slots(asking: DataFrame, offers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each slot with rows, the first offer of the slots after it. Only one row per slot is sorted for this."""
+    slots = (
+        offers.unionByName(asking.select(*keys, "_slot").dropna(), allowMissingColumns=True)
+        .groupBy(*keys, "_slot")
+        .agg(F.min("_offer").alias("_first"), F.expr("any(_offer IS NULL) AS _has_rows"))
     )
-    return salted_join(rows, answers, [*keys, time], "left")
+    later = Window.partitionBy(*keys).orderBy(F.desc("_slot")).rowsBetween(Window.unboundedPreceding, -1)
+    beyond = slots.withColumn("_offer", F.min("_first").over(later))
+    return beyond.where("_has_rows AND _offer IS NOT NULL").select(*offers.columns)

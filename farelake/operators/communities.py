@@ -1,64 +1,61 @@
-"""Communities of a weighted graph by modularity, in the manner of the Louvain method (Blondel et al., 2008)."""
+"""Communities of a weighted graph, by label propagation that raises modularity (Barber and Clark, 2009)."""
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.sources.scratch import materialize
-
+from farelake.sources.scratch import materialize_and_measure
 
-def communities(links: DataFrame, resolution: float = 1.0, least_gain: float = 0.002) -> DataFrame:
-    """Each ``node`` of ``source``, ``target``, ``weight`` with the label of its ``community``.
+# If all nodes moved at once, neighbours would swap labels for ever. So one node in this many sits each step out.
+_RESTING_ONE_IN = 4
+_STEPS_PER_TEST = 5
 
-    Direction is ignored. Each pass first merges whole communities and then moves single nodes, all
-    at once, to where modularity gains most. Passes end when one gains less than ``least_gain``. A
-    higher ``resolution`` gives smaller communities. With whole weights the result is repeatable.
-    """
-    both_ways = links.selectExpr("stack(2, source, target, target, source) AS (node, other)", "weight")
-    ties = materialize(both_ways.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
-    total = ties.selectExpr("sum(weight)").first()[0]
-    labels, quality = ties.select("node").distinct().selectExpr("node", "node AS community"), float("-inf")
-    if not total:
-        return labels
-    for turn in count():
-        merged = _move(_labelled(ties, labels), "community", resolution / total, turn)
-        moved = _move(_labelled(ties, merged), "node", resolution / total, turn)
-        gain = _modularity(_labelled(ties, moved), resolution, total) - quality
-        if gain < least_gain:
-            return moved if gain > 0 else labels
-        labels, quality = moved, quality + gain
 
+def communities(
+    links: DataFrame, resolution: float = 1.0, tolerance: float = 0.01, most_steps: int = 40
+) -> DataFrame:
+    """Each ``node`` of ``source``, ``target``, ``weight`` with the label of its ``community``.
 
-def _labelled(ties: DataFrame, labels: DataFrame) -> DataFrame:
-    return ties.join(labels, "node").join(labels.toDF("other", "other_community"), "other")
+    Direction is ignored. Every node starts alone, and in each step joins the neighbouring community
+    in which modularity gains most, until the nodes that move hold at most ``tolerance`` of all weight.
+    A higher ``resolution`` gives smaller communities. With whole weights the result is repeatable.
 
+    The links may be many, but a community's nodes pass through one window, which suits a grid of cells.
+    """
+    ties, total = _ties(links)
+    state = ties.where("node = other").selectExpr("node", "node AS community", "degree AS volume")
+    for step in range(1, most_steps + 1 if total else 0):
+        state = _move_nodes(ties, state, resolution / total, step)
+        if step % _STEPS_PER_TEST == 0:
+            state, moved = materialize_and_measure(state, F.sum("moved"))
+            if moved <= tolerance * total:
+                break
+    return state.select("node", "community")
 
-def _move(ties: DataFrame, mover: str, penalty: float, turn: int) -> DataFrame:
-    """Let every node, or every community as a whole, join the community that draws it most."""
-    pulls = ties.groupBy(F.col(mover).alias("mover"), "community", "other_community").agg(F.sum("weight").alias("pull"))
-    sizes = pulls.groupBy("mover", "community").agg(F.sum("pull").alias("size"))
-    volumes = pulls.groupBy("other_community").agg(F.sum("pull").alias("volume"))
-    inward = ties.where("node = other" if mover == "node" else "community = other_community")
-    # Staying is always on offer, and a mover's ties to itself count for no community.
-    offers = pulls.unionByName(
-        sizes.selectExpr("mover", "community", "community AS other_community", "0 AS pull")
-    ).unionByName(inward.selectExpr(f"{mover} AS mover", "community", "other_community", "-weight AS pull"))
-    offers = offers.groupBy("mover", "community", "other_community").agg(F.sum("pull").alias("pull"))
-    offers = offers.join(sizes, ["mover", "community"]).join(volumes, "other_community")
-    if mover == "community":
-        # Only the smaller joins the larger, or two communities would merely swap labels.
-        offers = offers.where("(volume, other_community) >= (size, community)")
-    gain = f"pull - {penalty}D * size * (volume - IF(community = other_community, size, 0))"
-    choice = f"max_by(other_community, ({gain}, hash(other_community, {turn}), other_community)) AS community"
-    choices = offers.groupBy("mover").agg(F.expr(choice))
-    members = ties.selectExpr("node", f"{mover} AS mover").distinct()
-    return materialize(members.join(choices, "mover").select("node", "community"))
 
+def _ties(links: DataFrame) -> tuple[DataFrame, int | None]:
+    """The links in both directions with the ``degree`` of their ``node``, and the sum of all degrees.
 
-def _modularity(ties: DataFrame, resolution: float, total: int) -> float:
-    shares = ties.groupBy("community").agg(
-        F.expr(f"sum(IF(community = other_community, weight, 0)) / {total} AS inside"),
-        F.expr(f"sum(weight) / {total} AS volume"),
+    Each node also gets a weightless tie to itself, through which it learns its own label in the same join.
+    """
+    both_ways = links.selectExpr("stack(2, source, target, target, source) AS (node, other)", "weight")
+    degrees = both_ways.groupBy("node").agg(F.sum("weight").alias("degree"))
+    to_itself = degrees.selectExpr("node", "node AS other", "0 AS weight", "degree")
+    ties = both_ways.where("node != other").join(degrees, "node").unionByName(to_itself)
+    return materialize_and_measure(ties, F.expr("sum(IF(node = other, degree, 0))"))
+
+
+def _move_nodes(ties: DataFrame, state: DataFrame, penalty: float, step: int) -> DataFrame:
+    """One step. The state has each node's ``community``, that community's ``volume`` and the degree that ``moved``."""
+    offers = (
+        ties.join(state.selectExpr("node AS other", "community", "volume"), "other")
+        .groupBy("node", "degree", "community", "volume")
+        .agg(F.sum("weight").alias("pull"), F.expr("any(node = other) AS is_own"))
+    )
+    gain = f"pull - {penalty}D * degree * (volume - IF(is_own, degree, 0))"
+    choices = (
+        offers.where(f"is_own OR pmod(hash(node, {step}), {_RESTING_ONE_IN}) > 0")
+        .groupBy("node", "degree")
+        .agg(F.expr(f"max(struct({gain} AS gain, is_own, community)) AS best"))
+        .selectExpr("node", "degree", "best.community", "IF(best.is_own, 0, degree) AS moved")
     )
-    return shares.selectExpr(f"round(sum(inside - {resolution}D * volume * volume), 9)").first()[0]
+    return choices.withColumn("volume", F.sum("degree").over(Window.partitionBy("community")))

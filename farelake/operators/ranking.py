@@ -1,27 +1,37 @@
-"""Exact ranks and quantiles within groups that are too large to sort in one task."""
+"""Exact ranks and quantiles within groups that are too large to sort in one task.
+
+A group's order is cut into *bands* by an expression that never falls as the order rises. Tasks
+sort single bands, and only the bands' sizes pass through a window over the whole group.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.operators.skew import Lookup
+
 
-def running_totals(rows: DataFrame, keys: Sequence[str], order: str, band: str, weight: str = "1") -> DataFrame:
-    """Add ``running``, the weight of the group's rows up to this one in ``order``, and the group's ``total``.
+def latest_per_key(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """The row of each key with the greatest ``time``. Null keys are equal, and ties go to the greatest row.
 
-    ``band`` is an expression that never falls as ``order`` rises. Tasks sort single bands, and only
-    the bands' sums pass through a window over the whole group.
+    An aggregation combines a key's rows before the shuffle, however many they are.
     """
-    banded = rows.withColumn("_band", F.struct(*keys, F.expr(band).alias("_level")))
-    group = Window.partitionBy(*(f"_band.{key}" for key in keys))
-    sums = banded.groupBy("_band").agg(F.sum(F.expr(weight)).alias("_weight"))
-    offsets = sums.select(
-        "_band",
-        (F.sum("_weight").over(group.orderBy("_band._level")) - F.col("_weight")).alias("_before"),
-        F.sum("_weight").over(group).alias("total"),
-    )
-    within = banded.withColumn("running", F.sum(F.expr(weight)).over(Window.partitionBy("_band").orderBy(order)))
-    return within.join(offsets, "_band").withColumn("running", F.expr("_before + running")).drop("_band", "_before")
+    others = [name for name in rows.columns if name not in (*keys, time)]
+    latest = rows.groupBy(*keys).agg(F.max(F.struct(time, *others)).alias("_latest"))
+    return latest.select(*keys, "_latest.*").select(*rows.columns)
+
+
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: str, band: Column, quota: Column) -> DataFrame:
+    """Each group's first ``quota`` rows by ``order``, with the group's ``total``, on which the quota may depend.
+
+    Only the rows of the bands that the quota reaches are shuffled. ``rows`` is read twice.
+    """
+    banded = _with_band(rows, keys, band)
+    reached = _band_offsets(banded, keys, F.count("*")).where(F.col("_before") < quota)
+    rank = F.col("_before") + F.row_number().over(Window.partitionBy("_band").orderBy(order))
+    ranked = Lookup(reached, ["_band"]).join_to(banded).withColumn("_rank", rank)
+    return ranked.where(F.col("_rank") <= quota).select(*rows.columns, "total")
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
@@ -30,8 +40,11 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, *aggregates:
     Group the result by ``keys`` and aggregate it with ``quantile`` or ``median``.
     """
     counts = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(F.count("*").alias("copies"), *aggregates)
-    per_mille_band = f"floor(signum({value}) * log1p(abs({value})) * 1000)"
-    return running_totals(counts, keys, value, per_mille_band, weight="copies")
+    # The numbers of one band differ by about a thousandth.
+    banded = _with_band(counts, keys, F.floor(F.signum(value) * F.log1p(F.abs(value)) * 1000))
+    within_band = F.sum("copies").over(Window.partitionBy("_band").orderBy(value))
+    ranked = banded.withColumn("_within", within_band).join(_band_offsets(banded, keys, F.sum("copies")), "_band")
+    return ranked.selectExpr(*counts.columns, "_before + _within AS running", "total")
 
 
 def quantile(value: str, percent: int) -> Column:
@@ -42,3 +55,16 @@ def quantile(value: str, percent: int) -> Column:
 def median(value: str) -> Column:
     """Aggregate over ``ranked_values``: the middle value, or the mean of the two middle ones."""
     return quantile(value, 50) / 2 + F.expr(f"min({value}) FILTER (WHERE running * 2 > total)") / 2
+
+
+def _with_band(rows: DataFrame, keys: Sequence[str], band: Column) -> DataFrame:
+    # Inside a struct, null keys join like any other value.
+    return rows.withColumn("_band", F.struct(*keys, band.alias("_level")))
+
+
+def _band_offsets(banded: DataFrame, keys: Sequence[str], size: Column) -> DataFrame:
+    """Per band, the size of its group's bands ``_before`` it, and the ``total`` of all of them."""
+    group = Window.partitionBy(*(f"_band.{key}" for key in keys))
+    sizes = banded.groupBy("_band").agg(size.alias("_size"))
+    before = F.sum("_size").over(group.orderBy("_band._level")) - F.col("_size")
+    return sizes.select("_band", before.alias("_before"), F.sum("_size").over(group).alias("total"))

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.sources.scratch import materialize
+from farelake.sources.scratch import materialize_and_measure
 
 # Lookup rows are a key and a few numbers, so this many make a broadcast of some tens of megabytes.
 BROADCAST_ROW_LIMIT = 500_000
 
+SHARD = "_shard"
+
 _MOST_HOT_KEYS = 1_000
 
 
@@ -33,10 +35,9 @@ class Lookup:
     """A narrow table that is usually small. It is computed and counted once, and can then be joined many times."""
 
     def __init__(self, table: DataFrame, keys: Sequence[str], limit: int = BROADCAST_ROW_LIMIT) -> None:
-        self._table = materialize(table)
+        self._table, self.size = materialize_and_measure(table, F.count("*"))
         self._keys = list(keys)
         self._limit = limit
-        self.size = self._table.count()
 
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join by broadcast if the table has at most ``limit`` rows, and else by ``salted_join``."""
@@ -46,23 +47,28 @@ class Lookup:
 
 
 def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join that spreads the hot keys of ``rows`` over all tasks.
+    """An inner, left, semi or anti join that spreads the hot keys of ``rows`` over all tasks."""
+    dealt, copied = shard_hot_keys(rows, other, keys)
+    return dealt.join(copied, [*keys, SHARD], how).drop(SHARD)
+
+
+def shard_hot_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Add a ``SHARD`` column to both sides, so that each row meets all its partners within its keys and shard.
 
     A first pass over the keys of ``rows`` finds the hot ones. Their rows are dealt into shards, and
-    their partners in ``other`` are copied to every shard; all other keys join as usual.
+    their partners in ``other`` are copied to every shard. All other keys have a single shard.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
     shards = shuffle_width(rows)
     hot = _frequent(rows, key_hash, share=0.25 / shards)
     if not hot:
-        return rows.join(other, list(keys), how)
+        return rows.withColumn(SHARD, F.lit(0)), other.withColumn(SHARD, F.lit(0))
     is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot))})")
     # The partition id tells identical rows apart and, unlike a random number, is the same when a task is retried.
-    own_shard = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(shards))
+    own_shard = F.when(is_hot, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(shards))).otherwise(0)
+    every_shard = F.explode(F.sequence(F.lit(0), F.when(is_hot, shards - 1).otherwise(0)))
     same_types = other.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    dealt = rows.withColumn("_shard", F.when(is_hot, own_shard).otherwise(0))
-    copied = same_types.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.when(is_hot, shards - 1).otherwise(0))))
-    return dealt.join(copied, [*keys, "_shard"], how).drop("_shard")
+    return rows.withColumn(SHARD, own_shard), same_types.withColumn(SHARD, every_shard)
 
 
 def _frequent(rows: DataFrame, value: str, share: float) -> list[int]:

@@ -7,41 +7,33 @@ a plan that grows in a straight line, and only every few steps is the state writ
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.sources.scratch import materialize
+from farelake.sources.scratch import materialize, materialize_and_measure
 
 
 def long_run_shares(
-    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, steps_per_test: int = 8
+    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, steps_per_test: int = 10
 ) -> DataFrame:
     """PageRank: each ``node`` with its ``share`` of an endless walk over ``source``, ``target``, ``weight``.
 
     With probability ``damping`` the walk follows a link in proportion to its weight. Otherwise, and
-    always from a node without links, it jumps to any node. Steps stop once they move less than
+    always from a node without links, it jumps to any node. Steps stop once one moves less than
     ``tolerance`` of the total. ``links`` is read twice.
     """
-    if not 0 <= damping < 1:
-        raise ValueError("damping must be at least 0 and below 1")
-    ends = links.selectExpr(
-        "stack(2, source, double(weight), IF(source = target, double(weight), 0D), target, 0D, 0D) AS (node, out, loop)"
-    )
-    # Steps that stay on a node only slow convergence. They are left out, and their time is added back at the end.
-    nodes = ends.groupBy("node").agg(
-        F.sum("out").alias("out"), F.expr(f"1 - {damping}D * coalesce(try_divide(sum(loop), sum(out)), 0) AS leaving")
-    )
-    nodes = materialize(nodes)
-    moves = materialize(_moves(links, nodes, damping))
+    if not 0 < damping < 1:
+        raise ValueError("damping must lie between 0 and 1")
+    nodes, count = materialize_and_measure(_nodes(links, damping), F.count("*"))
+    moves = materialize(_moves(links, nodes, damping, count))
 
-    state = nodes.selectExpr("named_struct('node', node) AS place", "1D AS mass")
-    while True:
-        previous = state
+    # The walk is linear, so a second column that starts one step behind stays one step behind.
+    start = nodes.selectExpr("named_struct('node', node) AS place", "0D AS mass", "1D AS before")
+    first = start.join(moves, "place").selectExpr("next_place AS place", "chance AS mass", "0D AS before")
+    state, moved = start.unionByName(first), float("inf")
+    while moved > tolerance * count:
         for _ in range(steps_per_test):
             arrivals = state.join(moves, "place").groupBy(F.col("next_place").alias("place"))
-            state = arrivals.agg(F.expr("sum(mass * chance) AS mass"))
-        state = materialize(state)
-        both = state.join(previous.withColumnRenamed("mass", "before"), "place", "left")
-        moved, total = both.selectExpr("sum(abs(mass - coalesce(before, 0)))", "sum(mass)").first()
-        if total is None or moved <= tolerance * total:
-            break
+            state = arrivals.agg(F.expr("sum(mass * chance) AS mass"), F.expr("sum(before * chance) AS before"))
+        state, moved = materialize_and_measure(state, F.expr("coalesce(sum(abs(mass - before)), 0)"))
+
     stays = state.select("place.node", "mass").join(nodes, "node").selectExpr("node", "mass / leaving AS stay")
     return stays.select("node", (F.col("stay") / stays.selectExpr("sum(stay)").scalar()).alias("share"))
 
@@ -55,27 +47,45 @@ def shortest_paths(links: DataFrame, starts: DataFrame, steps_per_test: int = 5)
     starts = materialize(starts.toDF("node"))
     onward = links.selectExpr("source AS node", "target", "bigint(length) AS step", "1 AS leg")
     # A free link from each node to itself carries its best chain over into the next step.
-    stay = starts.union(links.select("target")).distinct().selectExpr("node", "node AS target", "0L AS step", "0 AS leg")
-    moves = materialize(onward.unionByName(stay))
+    nodes = starts.union(links.select("target")).distinct()
+    moves = materialize(onward.unionByName(nodes.selectExpr("node", "node AS target", "0L AS step", "0 AS leg")))
 
-    state, summary = starts.selectExpr("node", "0L AS length", "0 AS legs"), None
-    while True:
+    best = F.expr("min(named_struct('length', length + step, 'legs', legs + leg)) AS best")
+    state, steps, most_legs = starts.selectExpr("node", "0L AS length", "0 AS legs"), 0, 0
+    # Step n can only find chains of n legs, so it improved nothing if no best chain has that many.
+    while most_legs == steps:
         for _ in range(steps_per_test):
-            best = F.expr("min(named_struct('length', length + step, 'legs', legs + leg)) AS best")
             state = state.join(moves, "node").groupBy("target").agg(best).selectExpr("target AS node", "best.*")
-        state = materialize(state)
-        # Chains only ever improve, so equal sums mean that none did.
-        previous, summary = summary, state.selectExpr("count(*)", "sum(length)", "sum(legs)").first()
-        if summary == previous:
-            return state
+        steps += steps_per_test
+        state, most_legs = materialize_and_measure(state, F.max("legs"))
+    return state
+
 
+def _nodes(links: DataFrame, damping: float) -> DataFrame:
+    """Each node's ``out`` weight, and the chance of ``leaving`` it by a link or a jump.
 
-def _moves(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The walk's transitions. Jumps go by way of one extra place with a null node, not from each node to each."""
+    Steps that stay on a node only slow convergence. They are left out, and their time is added back at the end.
+    """
+    ends = links.selectExpr(
+        "stack(2, source, double(weight), IF(source = target, double(weight), 0D), target, 0D, 0D) AS (node, out, loop)"
+    )
+    leaving = F.expr(f"1 - {damping}D * coalesce(try_divide(sum(loop), sum(out)), 0)")
+    return ends.groupBy("node").agg(F.sum("out").alias("out"), leaving.alias("leaving"))
+
+
+def _moves(links: DataFrame, nodes: DataFrame, damping: float, count: int) -> DataFrame:
+    """The walk's transitions.
+
+    Jumps go by way of one extra place with a null node, not from each node to each. Half of what
+    reaches that place waits there for a step, so that the walk cannot swing between it and the nodes.
+    """
     following = links.where("source != target").withColumnRenamed("source", "node").join(nodes, "node")
     moves = (
         following.selectExpr("node", "target", f"{damping}D * weight / out / leaving AS chance")
         .union(nodes.selectExpr("node", "NULL", f"IF(out > 0, 1 - {damping}D, 1) / leaving"))
-        .union(nodes.selectExpr("NULL", "node", f"1D / {max(1, nodes.count())}"))
+        .union(nodes.selectExpr("NULL", "node", f"0.5D / {max(1, count)}"))
+        .union(links.sparkSession.sql("SELECT NULL, NULL, 0.5D"))
+    )
+    return moves.selectExpr(
+        "named_struct('node', node) AS place", "named_struct('node', target) AS next_place", "chance"
     )
-    return moves.selectExpr("named_struct('node', node) AS place", "named_struct('node', target) AS next_place", "chance")

@@ -36,9 +36,9 @@ def define_views(change: Change, views: Collection[Relation] = (BASE, SILVER), s
 def build_from_rows(change: Change, staging: DataFrame, strict: bool = False) -> None:
     """Add all five models to a change, built from staging rows that need not be published yet."""
     define_views(change, strict=strict)
-    facts = change.replace(FACTS, facts_from_staging(staging, strict))
-    change.replace(LOCATIONS, location_dimension(facts))
-    change.replace(DAILY, daily_metrics(facts))
+    change.replace(FACTS, facts_from_staging(staging, strict))
+    facts = change.written(FACTS)
+    change.replace_all({LOCATIONS: location_dimension(facts), DAILY: daily_metrics(facts)})
 
 
 def build_models(
@@ -57,8 +57,13 @@ def build_models(
     with warehouse.change() as change:
         facts = None
         if FACTS in models:
-            facts = change.replace(FACTS, fact_rides(scope.narrow(warehouse.read(SILVER))))
-        # Fresh facts are silver's rides without the cost of deduplicating staging a second time.
-        for table, model, source in ((LOCATIONS, location_dimension, SILVER), (DAILY, daily_metrics, FACTS)):
-            if table in models:
-                change.replace(table, model(scope.narrow(warehouse.read(source)) if facts is None else facts))
+            change.replace(FACTS, fact_rides(scope.narrow(warehouse.read(SILVER))))
+        if FACTS in models and (LOCATIONS in models or DAILY in models):
+            # Fresh facts are silver's rides without the cost of deduplicating staging a second time.
+            facts = change.written(FACTS)
+        marts = {}
+        if LOCATIONS in models:
+            marts[LOCATIONS] = location_dimension(scope.narrow(warehouse.read(SILVER)) if facts is None else facts)
+        if DAILY in models:
+            marts[DAILY] = daily_metrics(scope.narrow(warehouse.read(FACTS)) if facts is None else facts)
+        change.replace_all(marts)

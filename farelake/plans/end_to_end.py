@@ -1,7 +1,7 @@
 """The whole way in one job: CSV exports, topic, lake, staging, marts."""
 
 from farelake.plans.publish import publish_csv
-from farelake.plans.refresh import refresh
+from farelake.plans.refresh import full_refresh
 from farelake.plans.staging import Load
 from farelake.sources.lake import FolderLake
 from farelake.sources.topic import Topic
@@ -13,4 +13,4 @@ def csv_to_marts(csv_path: str, topic: Topic, lake_root: str, warehouse: Warehou
     """Publish the exports, land the topic's backlog in the lake and refresh the warehouse from it."""
     publish_csv(csv_path, topic, rejects_path=f"{lake_root}/rejected_rows")
     LakeConsumer(topic, lake_root).start().awaitTermination()
-    return refresh(FolderLake(warehouse.spark, lake_root), warehouse)
+    return full_refresh(FolderLake(warehouse.spark, lake_root), warehouse)

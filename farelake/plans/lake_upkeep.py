@@ -45,6 +45,6 @@ def screen(lake: Lake, warehouse: Warehouse, prefix: str = "") -> DataFrame:
         lines = spread(lake.numbered_lines(prefix).drop("last_modified"))
         checked = materialize(json_records.decode(lines, "line_text", {}))
         bad = checked.where("fault IS NOT NULL").selectExpr("object_key", "line_no", "fault AS reason", "line_text")
-        change.replace(QUARANTINED_LINES, bad.hint("rebalance"))
-        change.replace(SCREENED_LINES, checked.where("fault IS NULL").drop("fault"))
+        good = checked.where("fault IS NULL").drop("fault")
+        change.replace_all({QUARANTINED_LINES: bad.hint("rebalance"), SCREENED_LINES: good})
     return warehouse.read(QUARANTINED_LINES)

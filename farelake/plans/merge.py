@@ -5,23 +5,24 @@ Each step leaves its table as a rebuild over all loads would, and changes nothin
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.models.gold import daily_metrics, facts_from_staging, location_dimension
 from farelake.plans.tables import DAILY, FACTS, LOCATIONS
+from farelake.session import side_by_side
 from farelake.sources.scratch import materialize
 from farelake.sources.warehouse import Change, days_in
 
 
 @dataclass(frozen=True)
 class FactMerge:
-    """``changes`` are the inserted and updated rides with their ``merge_action``; ``rides`` all rides of ``days``."""
+    """The inserted and updated rides with their ``merge_action``, and the ``days`` that they fall on."""
 
     changes: DataFrame
     days: list[date]
-    rides: DataFrame
 
     def inserted(self) -> DataFrame:
         return self.changes.where("merge_action = 'inserted'")
@@ -43,26 +44,26 @@ def merge_facts(change: Change, staged: DataFrame) -> FactMerge:
     days = days_in(changes, "pickup_date")
     superseded = changes.where("merge_action = 'updated'").select("ride_id")
     kept = change.warehouse.read_or_empty(FACTS, incoming, days).join(superseded, "ride_id", "left_anti")
-    rides = changes.drop("merge_action").unionByName(kept)
-    if days or not change.warehouse.has(FACTS):
-        rides = change.replace_days(FACTS, rides)
-    return FactMerge(changes, days, rides)
+    change.replace_days(FACTS, changes.drop("merge_action").unionByName(kept))
+    return FactMerge(changes, days)
 
 
 def add_locations(change: Change, rides: DataFrame) -> None:
     """Append those endpoints of the rides that the dimension lacks. Stored rows are never rewritten."""
-    points = location_dimension(rides)
-    stored = change.warehouse.read_or_empty(LOCATIONS, points)
-    change.append(LOCATIONS, points.join(stored, ["longitude", "latitude"], "left_anti").select(*points.columns))
+    point = ["longitude", "latitude"]
+    points = materialize(location_dimension(rides))
+    # An anti join can broadcast only the dimension. This way round, a small load spares it the shuffle.
+    known = change.warehouse.read_or_empty(LOCATIONS, points).join(points, point, "left_semi")
+    change.append(LOCATIONS, points.join(known, point, "left_anti").select(*points.columns))
 
 
 def restate_days(change: Change, merge: FactMerge) -> DataFrame:
-    """Recompute the daily metrics of the dates that gained rides.
+    """Recompute the daily metrics of the dates that gained rides by a merge within the same change.
 
     Return those dates with their former totals, ``rides_before`` and ``revenue_before``.
     """
     days = merge.inserted().select("pickup_date").distinct()
-    restated = daily_metrics(merge.rides).join(days, "pickup_date", "left_semi")
+    restated = daily_metrics(change.written(FACTS)).join(days, "pickup_date", "left_semi")
     stored = change.warehouse.read_or_empty(DAILY, restated)
     change.replace(DAILY, stored.join(days, "pickup_date", "left_anti").unionByName(restated))
     return days.join(stored, "pickup_date", "left").selectExpr(
@@ -73,6 +74,7 @@ def restate_days(change: Change, merge: FactMerge) -> DataFrame:
 def merge_marts(change: Change, staged: DataFrame) -> FactMerge:
     """Merge a load into all three marts."""
     merge = merge_facts(change, staged)
-    add_locations(change, merge.inserted())
-    restate_days(change, merge)
+    side_by_side(
+        change.warehouse.spark, partial(add_locations, change, merge.inserted()), partial(restate_days, change, merge)
+    )
     return merge

@@ -11,7 +11,7 @@ from farelake.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-def refresh(lake: Lake, warehouse: Warehouse, strict: bool = False) -> Load | None:
+def full_refresh(lake: Lake, warehouse: Warehouse, strict: bool = False) -> Load | None:
     """Reload staging, rebuild every model and test them. Return the load, or ``None`` if the lake is empty.
 
     Every run covers the whole lake, so a late ride counts on its pickup date and a replay counts

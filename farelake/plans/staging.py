@@ -2,20 +2,20 @@
 
 import logging
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farelake.operators.skew import Lookup, spread
 from farelake.plans.tables import LOADED_FILES, STAGING
 from farelake.schemas import RECORD_TYPES
 from farelake.sources import json_records
-from farelake.sources.warehouse import Change
+from farelake.sources.warehouse import Change, Relation
 
 logger = logging.getLogger(__name__)
 
@@ -47,8 +47,8 @@ def staged_rows(lines: DataFrame) -> DataFrame:
 def reload_staging(change: Change, lines: DataFrame) -> Load:
     """Replace staging with the given lake lines. Raise ``LoadError`` if there are none."""
     with _naming_malformed_lines():
-        rows = change.replace(STAGING, staged_rows(spread(lines)))
-    load = _summarize(rows, change.replace(LOADED_FILES, _files_of_next_run(change, rows)))
+        change.replace(STAGING, staged_rows(spread(lines)))
+    load = _record_files(change, change.replace)
     if not load.records:
         raise LoadError("the lake holds no record to load")
     return load
@@ -67,8 +67,8 @@ def append_new_files(change: Change, lines: DataFrame) -> Load:
         seen_again = loaded.join(lines.select("object_key").distinct(), "object_key", "left_semi")
         fresh = Lookup(seen_again, ["object_key"]).join_to(fresh, "left_anti")
     with _naming_malformed_lines():
-        rows = change.append(STAGING, staged_rows(fresh))
-    return _summarize(rows, change.append(LOADED_FILES, _files_of_next_run(change, rows)))
+        change.append(STAGING, staged_rows(fresh))
+    return _record_files(change, change.append)
 
 
 @contextmanager
@@ -82,13 +82,14 @@ def _naming_malformed_lines() -> Iterator[None]:
         raise
 
 
-def _files_of_next_run(change: Change, rows: DataFrame) -> DataFrame:
+def _record_files(change: Change, write: Callable[[Relation, DataFrame], None]) -> Load:
+    """Write the files of the rows just staged to the list of loaded files, under the next run number."""
     run_no = (change.warehouse.progress_of(_JOB) or 0) + 1
     change.record_progress(_JOB, run_no)
-    return rows.groupBy("source_file").agg(F.lit(run_no).alias("run_no"), F.count("*").alias("records"))
-
-
-def _summarize(rows: DataFrame, files: DataFrame) -> Load:
-    load = Load(rows, *files.selectExpr("coalesce(sum(records), 0)", "count(*)").first())
+    rows, totals = change.written(STAGING), Observation()
+    files = rows.groupBy("source_file").agg(F.lit(run_no).alias("run_no"), F.count("*").alias("records"))
+    measures = (F.expr("coalesce(sum(records), 0) AS records"), F.count("*").alias("files"))
+    write(LOADED_FILES, files.observe(totals, *measures))
+    load = Load(rows, **totals.get)
     logger.info("staged %d records from %d files", load.records, load.files)
     return load

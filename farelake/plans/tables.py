@@ -26,3 +26,6 @@ MESSAGE_LATENCY = Relation("live", "message_latency", day_column="message_date")
 
 # The five models by name, each after those it reads.
 MODELS = {model.name: model for model in (BASE, SILVER, FACTS, LOCATIONS, DAILY)}
+
+# The columns in which the models note when they were computed.
+AUDIT_TIMES = ("loaded_at", "processed_at", "gold_at", "aggregated_at")

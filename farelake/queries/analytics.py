@@ -98,6 +98,11 @@ def ride_star_join(spark: SparkSession, folder: str) -> DataFrame:
     return zones.rides_with_locations(facts_in(spark, folder))
 
 
+def location_roles(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether rides start, end or do both at each location."""
+    return zones.location_roles(facts_in(spark, folder))
+
+
 def zone_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Rides, revenue and net flow between zones."""
     return zones.zone_flows(facts_in(spark, folder))
@@ -160,4 +165,5 @@ def approx_frequent_pickups(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_ride_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable one-percent sample of every month and borough."""
-    return estimates.stratified_sample(facts_in(spark, folder))
+    columns = ("ride_id", "pickup_date", "borough_approximation", "fare_amount")
+    return estimates.stratified_sample(stored_facts_in(spark, folder, *columns))

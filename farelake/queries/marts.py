@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from farelake.models import gold
 from farelake.models.scope import BUSINESS_SCOPE
-from farelake.plans import end_to_end
+from farelake.plans import end_to_end, refresh
 from farelake.plans.build import build_models
 from farelake.plans.data_tests import row_counts
 from farelake.plans.merge import add_locations, merge_facts, restate_days
-from farelake.plans.refresh import refresh
-from farelake.plans.tables import BASE, DAILY, FACTS, LOCATIONS, MODELS, SILVER, STAGING
+from farelake.plans.tables import AUDIT_TIMES, BASE, DAILY, FACTS, LOCATIONS, MODELS, SILVER, STAGING
 from farelake.queries._inputs import facts_in, warehouse_with
 from farelake.reports.revenue import borough_report
 from farelake.schemas import STAGING_SCHEMA
@@ -19,29 +18,27 @@ from farelake.sources.scratch import materialize, scratch_folder
 from farelake.sources.topic import open_topic
 from farelake.sources.warehouse import Warehouse
 
-_AUDIT_TIMES = ("loaded_at", "processed_at", "gold_at", "aggregated_at")
-
 
 def base_rides(spark: SparkSession, folder: str) -> DataFrame:
     """The base view: each distinct staged event with its latest ingestion."""
-    return warehouse_with(spark, folder, BASE).read(BASE).drop(*_AUDIT_TIMES)
+    return warehouse_with(spark, folder, BASE).read(BASE).drop(*AUDIT_TIMES)
 
 
 def silver_rides(spark: SparkSession, folder: str) -> DataFrame:
     """The silver view: valid rides with id, distance, calendar fields and borough."""
-    return warehouse_with(spark, folder, BASE, SILVER).read(SILVER).drop(*_AUDIT_TIMES)
+    return warehouse_with(spark, folder, BASE, SILVER).read(SILVER).drop(*AUDIT_TIMES)
 
 
 def fact_rides(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table, by the text of the pickup time, descending."""
     facts = warehouse_with(spark, folder, BASE, SILVER, FACTS).read(FACTS)
-    return facts.drop(*_AUDIT_TIMES).orderBy(F.desc("pickup_datetime"))
+    return facts.drop(*AUDIT_TIMES).orderBy(F.desc("pickup_datetime"))
 
 
 def location_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The location table, from south to north."""
     locations = Warehouse.temporary(spark).replace(LOCATIONS, gold.location_dimension(facts_in(spark, folder)))
-    return locations.drop(*_AUDIT_TIMES).orderBy("latitude", "longitude")
+    return locations.drop(*AUDIT_TIMES).orderBy("latitude", "longitude")
 
 
 def daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +56,7 @@ def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh a new warehouse from the lake, and return its daily table."""
     warehouse = Warehouse.temporary(spark)
-    refresh(Dataset(spark, folder).lake(), warehouse)
+    refresh.full_refresh(Dataset(spark, folder).lake(), warehouse)
     return published_days(warehouse)
 
 
@@ -108,7 +105,7 @@ def location_upsert(spark: SparkSession, folder: str) -> DataFrame:
     built_at = stored.selectExpr("coalesce(unix_micros(max(loaded_at)), 0)").first()[0]
     with warehouse.change() as change:
         add_locations(change, gold.facts_from_staging(Dataset(spark, folder).delta()))
-    return warehouse.read(LOCATIONS).withColumn("is_new", F.unix_micros("loaded_at") != built_at).drop(*_AUDIT_TIMES)
+    return warehouse.read(LOCATIONS).withColumn("is_new", F.unix_micros("loaded_at") != built_at).drop(*AUDIT_TIMES)
 
 
 def daily_restatement(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +119,7 @@ def daily_restatement(spark: SparkSession, folder: str) -> DataFrame:
 def published_days(warehouse: Warehouse) -> DataFrame:
     """A warehouse's daily table, newest first; no rows if nothing is published yet."""
     days = warehouse.read(DAILY) if warehouse.has(DAILY) else gold.daily_metrics(_no_facts(warehouse.spark))
-    return days.drop(*_AUDIT_TIMES).orderBy(F.desc("pickup_date"))
+    return days.drop(*AUDIT_TIMES).orderBy(F.desc("pickup_date"))
 
 
 def _no_facts(spark: SparkSession) -> DataFrame:

@@ -2,16 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.functions.geo import SERVICE_AREA
-from farelake.functions.keys import ride_id
-from farelake.models.base import base_rides, comparable
+from farelake.models.base import base_rides
 from farelake.models.gold import facts_from_staging, location_dimension, ride_endpoints
 from farelake.operators import checks
 from farelake.plans.data_tests import TESTED_MODELS, check_report
 from farelake.plans.tables import BASE, FACTS, REJECTED_RIDES, SILVER
 from farelake.queries._inputs import facts_in, staging_in, warehouse_with
 from farelake.reports import arrivals, cleaning
-from farelake.schemas import COORDINATES
 from farelake.sources.dataset import Dataset
 from farelake.sources.scratch import materialize
 from farelake.sources.warehouse import Warehouse
@@ -25,21 +22,17 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def unique_check(spark: SparkSession, folder: str) -> DataFrame:
     """The ride ids that would repeat if staging were not deduplicated."""
-    ids = staging_in(spark, folder).selectExpr(*comparable()).selectExpr(f"{ride_id()} AS ride_id")
-    return checks.repeated_values(ids, "ride_id")
+    return cleaning.repeated_ids(staging_in(spark, folder))
 
 
 def not_null_check(spark: SparkSession, folder: str) -> DataFrame:
     """The staged files with nulls in the fields that a ride requires."""
-    nulls = checks.null_counts(staging_in(spark, folder), ["pickup_datetime", *COORDINATES], by=["source_file"])
-    return nulls.withColumnRenamed("group_rows", "file_rows")
+    return cleaning.missing_fields(staging_in(spark, folder))
 
 
 def range_check(spark: SparkSession, folder: str) -> DataFrame:
     """The staged coordinates that lie outside the service area's longitudes or latitudes."""
-    area = SERVICE_AREA
-    bounds = {name: (area.west, area.east) if "longitude" in name else (area.south, area.north) for name in COORDINATES}
-    return checks.out_of_range(staging_in(spark, folder), bounds, keep=["source_file", "pickup_datetime"])
+    return cleaning.stray_coordinates(staging_in(spark, folder))
 
 
 def relationship_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,6 +50,11 @@ def staging_profile(spark: SparkSession, folder: str) -> DataFrame:
     return checks.profile(staging_in(spark, folder))
 
 
+def latest_staged_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging without its replays: the latest copy of each event, with all its columns."""
+    return cleaning.latest_records(staging_in(spark, folder))
+
+
 def rejected_rides(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine table of the events that cleaning drops, with their reasons."""
     rejected = cleaning.rejected_rides(base_rides(staging_in(spark, folder)))

@@ -10,5 +10,6 @@ WITH pickups AS (
     FROM rides
     WHERE ends_inside
 )
-SELECT ride_id, cell_x, cell_y, next_ride_id, pickups.moment - dropoffs.moment AS wait_seconds
-FROM dropoffs ASOF LEFT JOIN pickups USING (cell_x, cell_y, moment)
+SELECT ride_id, d.cell_x, d.cell_y, next_ride_id, p.moment - d.moment AS wait_seconds
+FROM dropoffs d
+ASOF LEFT JOIN pickups p ON p.cell_x = d.cell_x AND p.cell_y = d.cell_y AND d.moment <= p.moment

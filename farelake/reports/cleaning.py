@@ -1,13 +1,16 @@
-"""What cleaning drops and why, and what can be won back."""
+"""What is wrong with the staged rows, what cleaning drops for it, and what can be won back."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.geo import DROPOFF, PICKUP, SERVICE_AREA
+from farelake.functions.geo import DROPOFF, PICKUP, SERVICE_AREA, Box
+from farelake.functions.keys import ride_id
 from farelake.functions.times import utc_date
-from farelake.models.base import base_rides
+from farelake.models.base import base_rides, comparable
 from farelake.models.silver import HAS_COORDINATES, REJECTION_REASON
-from farelake.schemas import EVENT_FIELDS
+from farelake.operators import checks
+from farelake.operators.ranking import latest_per_key
+from farelake.schemas import COORDINATES, EVENT_FIELDS
 
 _OUTCOMES = {
     "incomplete": "reason IN ('missing_time', 'missing_coordinate')",
@@ -19,6 +22,30 @@ _OUTCOMES = {
 }
 
 
+def repeated_ids(staging: DataFrame) -> DataFrame:
+    """The ride ids that would repeat if staging were not deduplicated. Incomplete rows get an id too."""
+    ids = staging.selectExpr(*comparable()).selectExpr(f"{ride_id()} AS ride_id")
+    return checks.repeated_values(ids, "ride_id")
+
+
+def missing_fields(staging: DataFrame) -> DataFrame:
+    """Per file, the nulls in each field that a ride requires."""
+    nulls = checks.null_counts(staging, ["pickup_datetime", *COORDINATES], by=["source_file"])
+    return nulls.withColumnRenamed("group_rows", "file_rows")
+
+
+def stray_coordinates(staging: DataFrame, area: Box = SERVICE_AREA) -> DataFrame:
+    """The staged longitudes and latitudes that lie outside those of the area."""
+    longitudes, latitudes = (area.west, area.east), (area.south, area.north)
+    bounds = {name: longitudes if name.endswith("longitude") else latitudes for name in COORDINATES}
+    return checks.out_of_range(staging, bounds, keep=["source_file", "pickup_datetime"])
+
+
+def latest_records(staging: DataFrame) -> DataFrame:
+    """The whole latest copy of each event, with the file and the fleet's fields that the base layer leaves out."""
+    return latest_per_key(staging.selectExpr(*comparable(staging.columns)), EVENT_FIELDS, "ingestion_timestamp")
+
+
 def rejected_rides(base: DataFrame) -> DataFrame:
     """The events that silver leaves out, each with its ``reason``."""
     events = base.selectExpr(*EVENT_FIELDS, "ingestion_timestamp", f"{REJECTION_REASON} AS reason")

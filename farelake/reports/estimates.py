@@ -9,7 +9,7 @@ from farelake.functions.geo import PICKUP
 from farelake.functions.times import month_text
 from farelake.models.base import comparable
 from farelake.models.gold import ride_endpoints
-from farelake.operators.ranking import running_totals
+from farelake.operators.ranking import first_per_group
 
 FARE_MEASURES = ("fare_amount", "trip_distance_km", "fare_per_km")
 PERCENTILES = (5, 25, 50, 75, 95, 99)
@@ -58,7 +58,8 @@ def frequent_pickups(staging: DataFrame, share: float = 0.0025) -> DataFrame:
     points = staging.selectExpr(*comparable(PICKUP)).toDF("longitude", "latitude").dropna()
     points = points.withColumn("point_hash", F.xxhash64("longitude", "latitude"))
     candidates = int(2 / share)
-    total, hashes = points.selectExpr("count(*)", f"approx_top_k(point_hash, {candidates}, {10 * candidates}).item").first()
+    sketch = f"approx_top_k(point_hash, {candidates}, {10 * candidates})"
+    total, hashes = points.selectExpr("count(*)", f"{sketch}.item").first()
     is_candidate = f"point_hash IN ({', '.join(map(str, hashes))})" if hashes else "false"
     counts = points.where(is_candidate).groupBy("longitude", "latitude").agg(F.count("*").alias("approx_rows"))
     return counts.where(F.col("approx_rows") >= share * total).withColumn("total_rows", F.lit(total).cast("bigint"))
@@ -68,10 +69,11 @@ def stratified_sample(facts: DataFrame, one_in: int = 100) -> DataFrame:
     """One in ``one_in`` rides of every month and borough, rounded up, with weights that sum to the stratum's size.
 
     The rides with the smallest ids are taken. Ids are hashes, so the draw is even and repeatable.
+    ``facts`` is read twice.
     """
     rides = facts.selectExpr(
         "ride_id", f"{month_text('pickup_date')} AS pickup_month", "borough_approximation", "fare_amount"
     )
-    ranked = running_totals(rides, ["pickup_month", "borough_approximation"], "ride_id", band="left(ride_id, 4)")
-    quota = f"((total + {one_in - 1:d}) DIV {one_in:d})"
-    return ranked.where(f"running <= {quota}").selectExpr(*rides.columns, f"total / {quota} AS sample_weight")
+    stratum, quota = ["pickup_month", "borough_approximation"], F.expr(f"(total + {one_in - 1:d}) DIV {one_in:d}")
+    taken = first_per_group(rides, stratum, "ride_id", band=F.substring("ride_id", 1, 4), quota=quota)
+    return taken.select(*rides.columns, (F.col("total") / quota).alias("sample_weight"))

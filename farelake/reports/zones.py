@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.geo import DROPOFF, DROPOFF_IN_AREA, MANHATTAN_ZONES, PICKUP, zone
 from farelake.functions.keys import location_id
+from farelake.models.gold import ride_endpoints
 
 
 def rides_with_locations(facts: DataFrame) -> DataFrame:
@@ -24,6 +25,15 @@ def rides_with_locations(facts: DataFrame) -> DataFrame:
     )
 
 
+def location_roles(facts: DataFrame) -> DataFrame:
+    """Each point of the dimension with its pickups and dropoffs, and its ``role``: pickup, dropoff or both."""
+    point = ("longitude", "latitude")
+    uses = [F.count_if(F.col("endpoint") == endpoint).alias(f"{endpoint}s") for endpoint in ("pickup", "dropoff")]
+    role = "CASE WHEN dropoffs = 0 THEN 'pickup' WHEN pickups = 0 THEN 'dropoff' ELSE 'both' END"
+    points = ride_endpoints(facts).groupBy(*point).agg(*uses)
+    return points.selectExpr(f"{location_id(*point)} AS location_id", "*", f"{role} AS role")
+
+
 def zone_flows(facts: DataFrame) -> DataFrame:
     """Rides, revenue and net flow from each zone to each zone, for rides that end in the service area."""
     flows = (

@@ -1,7 +1,10 @@
 """Spark sessions for the jobs. Master, sizing and ``spark.checkpoint.dir`` are left to ``spark-submit``."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -20,3 +23,14 @@ def object_store_settings(endpoint: str) -> dict[str, str]:
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one."""
     return SparkSession.builder.appName("farelake").config(map=dict(settings or {})).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent Spark actions at once, so that each fills the cores that the others leave idle.
+
+    All of them have ended when this returns or raises. They keep the caller's job group and scratch scope.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    for action in running:
+        action.result()

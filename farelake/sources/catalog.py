@@ -1,6 +1,7 @@
 """Catalog statements that give names to folders of Parquet files. None of them touches the files."""
 
 from dataclasses import dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -30,20 +31,23 @@ def create_schema(spark: SparkSession, name: str, folder: str) -> None:
 
 def point_table(spark: SparkSession, name: str, layout: Layout) -> None:
     """Make ``schema.table`` an external table over the layout, showing readers all old or all new rows."""
+    existing = spark.catalog.getTable(name) if spark.catalog.tableExists(name) else None
+    if existing and existing.tableType != "EXTERNAL":
+        raise ValueError(f"the catalog already has a {name} that is not this warehouse's; choose a schema prefix")
     # The comment identifies the definition, and so tells whether the existing table can stay.
     definition = layout.folder if layout.day_column else layout.columns
-    if not spark.catalog.tableExists(name):
-        if not layout.day_column:
-            return _create_table(spark, name, layout, definition)
-    elif spark.catalog.getTable(name).description == definition:
+    if existing and existing.description == definition:
         spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(layout.folder)}")
-        return spark.catalog.refreshTable(name)
-    # Partitions are registered one after another, so the table is put together under another name.
-    successor = f"{name}__next"
-    spark.sql(f"DROP TABLE IF EXISTS {successor}")
-    _create_table(spark, successor, layout, definition)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
+        spark.catalog.refreshTable(name)
+    elif existing or layout.day_column:
+        # Partitions are registered one after another, so the table is put together under another name.
+        successor = f"{name}_{uuid4().hex}"
+        _create_table(spark, successor, layout, definition)
+        if existing:
+            spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
+    else:
+        _create_table(spark, name, layout, definition)
 
 
 def point_view(spark: SparkSession, name: str, query: str) -> None:

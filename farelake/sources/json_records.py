@@ -1,4 +1,4 @@
-"""Strict validation and lenient typing of JSON ride records, in one parse per line on the JVM.
+"""Strict validation and lenient typing of JSON ride records, all on the JVM.
 
 A record is exactly one standard JSON object, in which bare NaN and infinities are allowed. Its
 fields may be as loose as they like: whatever cannot be typed becomes null.
@@ -24,17 +24,16 @@ def decode(rows: DataFrame, text: str, types: Mapping[str, str]) -> DataFrame:
     Doubles accept numbers, decimal text and booleans. Integers accept numbers, truncated, as well
     as integer text and booleans. Strings keep other kinds of value as JSON text.
     """
-    # Only a variant tells the number 2.7 from the text "2.7". Strings are cheaper, and do for the rest.
-    raw_types = {name: "variant" if kind == "int" else "string" for name, kind in types.items()}
-    parsed = computed_once(rows, _parsed=_parse_sealed(text, f"struct<{ddl({**raw_types, '_seal': 'string'})}>"))
-    raw = {name: f"get(_parsed._sealed, 0).{name}" for name in types}
-    doubles = [name for name, kind in types.items() if kind == "double"]
-    typed = {name: f"try_cast({raw[name]} AS {kind})" for name, kind in types.items()}
-    if doubles:
-        parsed = computed_once(parsed, _booleans=_bare_booleans(text, {name: raw[name] for name in doubles}))
-        typed |= {name: f"coalesce({number_in(raw[name])}, double(_booleans.{name}))" for name in doubles}
-    return computed_once(parsed, fault=_fault(text), **typed).selectExpr(
-        *rows.columns, "fault", *(f"{finite(name)} AS {name}" if name in doubles else name for name in types)
+    # Nearly every record has the expected types and is parsed once. The others are parsed again
+    # into variants, which cost several times as much but tell the number 2.7 from the text "2.7".
+    any_types = {name: kind if kind == "string" else "variant" for name, kind in types.items()}
+    parsed = computed_once(rows, _plain=_parse_object(text, types))
+    parsed = computed_once(parsed, _loose=f"IF(_plain.unparsed IS NULL, NULL, {_parse_object(text, any_types)})")
+    fields = {name: _typed_field(text, name, kind) for name, kind in types.items()}
+    return computed_once(parsed, fault=_fault(text), **fields).selectExpr(
+        *rows.columns,
+        "fault",
+        *(f"{finite(name)} AS {name}" if kind == "double" else name for name, kind in types.items()),
     )
 
 
@@ -61,23 +60,43 @@ def top_level_fields(rows: DataFrame, text: str) -> DataFrame:
 
 
 def _seal(text: str) -> str:
-    return f"string(crc32({text}))"
+    """A JSON object that holds the text's checksum."""
+    return f"""concat('{{"_seal":"', crc32({text}), '"}}')"""
 
 
 def _parse_sealed(text: str, item_type: str) -> str:
     # from_json stops after the first value and ignores whatever follows. So the text is put in a list,
     # followed by its own checksum: it is exactly one value if that checksum comes back as item two of two.
-    wrapped = f"""concat('{{"_sealed":[', {text}, ',{{"_seal":', {_seal(text)}, '}}]}}')"""
-    return f"from_json({wrapped}, '_sealed array<{item_type}>, unparsed string', {_STRICT})"
+    wrapped = f"""concat('{{"_items":[', {text}, ',', {_seal(text)}, ']}}')"""
+    return f"from_json({wrapped}, '_items array<{item_type}>, unparsed string', {_STRICT})"
+
+
+def _parse_object(text: str, types: Mapping[str, str]) -> str:
+    return _parse_sealed(text, f"struct<{ddl({**types, '_seal': 'string'})}>")
+
+
+def _typed_field(text: str, name: str, kind: str) -> str:
+    plain, loose = (f"get({parse}._items, 0).{name}" for parse in ("_plain", "_loose"))
+    lenient = f"try_cast({loose} AS {kind})"
+    if kind == "double":
+        lenient = f"IF(schema_of_variant({loose}) = 'STRING', {number_in(f'string({loose})')}, {lenient})"
+    value = f"IF(_loose IS NULL, {plain}, {lenient})"
+    if kind == "string":
+        # Spark puts quotes around a bare NaN that it reads as text, but not around one that it reads as a variant.
+        unquoted = f"string(from_json({text}, '{name} variant').{name})"
+        return f"""IF({value} IN ('"NaN"', '"Infinity"', '"-Infinity"'), {unquoted}, {value})"""
+    return value
 
 
 def _fault(text: str) -> str:
-    is_object = f"""_parsed.unparsed IS NULL AND size(_parsed._sealed) = 2
-        AND get(_parsed._sealed, 0) IS NOT NULL AND get(_parsed._sealed, 1)._seal = {_seal(text)}"""
+    is_object = " OR ".join(
+        f"""{parse}.unparsed IS NULL AND size({parse}._items) = 2 AND get({parse}._items, 0) IS NOT NULL
+            AND get({parse}._items, 1)._seal = string(crc32({text}))"""
+        for parse in ("_plain", "_loose")
+    )
     # Only lines that fail as an object pay for this parse, which takes a value of any kind.
     anything = _parse_sealed(text, "string")
-    is_value = f"""{anything}.unparsed IS NULL
-        AND slice({anything}._sealed, 2, 2) <=> array(concat('{{"_seal":', {_seal(text)}, '}}'))"""
+    is_value = f"{anything}.unparsed IS NULL AND slice({anything}._items, 2, 2) <=> array({_seal(text)})"
     # Spark also lets INF and +Infinity pass as numbers.
     has_foreign_number = f"""(contains({text}, 'INF') OR contains({text}, '+I'))
         AND regexp_replace({text}, {_JSON_STRING}, '') RLIKE 'INF|[+]I'"""
@@ -89,10 +108,3 @@ def _fault(text: str) -> str:
         WHEN NOT ({is_value}) THEN 'not_json'
         WHEN {text} NOT RLIKE '^[ \t\r\n]*[{{]' THEN 'not_object'
     END"""
-
-
-def _bare_booleans(text: str, raw: Mapping[str, str]) -> str:
-    # Read as text, true and "true" look alike. The rare record with either is parsed again.
-    values = ", ".join(raw.values())
-    schema = ddl(dict.fromkeys(raw, "boolean"))
-    return f"CASE WHEN 'true' IN ({values}) OR 'false' IN ({values}) THEN from_json({text}, '{schema}') END"

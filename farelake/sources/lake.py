@@ -58,6 +58,8 @@ class FolderLake:
 
     def numbered_lines(self, prefix: str) -> DataFrame:
         """The lines of the data objects under any prefix, with a ``line_no`` that also counts blank ones."""
+        if not self._storage.exists(self._folder(prefix)):
+            return self.spark.createDataFrame([], f"{_LINE_SCHEMA}, line_no bigint")
         scan = self.spark.read.options(**_DATA_FILES).text(self._folder(prefix))
         numbered = numbered_lines(scan, self._key, _MODIFIED)
         return numbered.withColumnRenamed("file_name", "object_key").where(_HAS_CONTENT)

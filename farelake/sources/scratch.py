@@ -5,8 +5,9 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from farelake.sources.storage import TemporaryFolder
 
@@ -44,6 +45,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """``materialize``, together with the value of an aggregate that is taken while the rows are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("measure")))
+    return stored, observation.get["measure"]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():

@@ -7,10 +7,11 @@ process finds the published tables again even if its catalog is only in memory.
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date, datetime, timezone
+from datetime import UTC, date, datetime
+from functools import partial
 from threading import RLock
 from uuid import uuid4
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farelake.schemas import ddl
+from farelake.session import side_by_side
 from farelake.sources.catalog import Layout, create_schema, point_table, point_view
 from farelake.sources.scratch import scratch_folder
 from farelake.sources.storage import Storage
@@ -46,6 +48,9 @@ class Release:
     views: dict[str, str] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
 
+    def has(self, relation: Relation) -> bool:
+        return str(relation) in self.tables or str(relation) in self.views
+
     def layers(self) -> set[str]:
         return {name.partition(".")[0] for name in [*self.tables, *self.views]}
 
@@ -86,7 +91,7 @@ class Warehouse:
         return f"{self._prefix}{relation}"
 
     def has(self, relation: Relation) -> bool:
-        return str(relation) in self._release.tables or str(relation) in self._release.views
+        return self._release.has(relation)
 
     def read(self, relation: Relation) -> DataFrame:
         """A published table or view, by its name in the catalog."""
@@ -171,26 +176,28 @@ class Warehouse:
 
 
 class Change:
-    """Writes that no reader sees yet. Each returns the rows it wrote, for the job's next step to build on."""
+    """Writes that no reader sees yet."""
 
     def __init__(self, warehouse: Warehouse, published: Release) -> None:
         self.warehouse = warehouse
         self.draft = Release()
         self._published = published
+        self._last_writes: dict[Relation, Layout] = {}
 
-    def replace(self, table: Relation, rows: DataFrame) -> DataFrame:
+    def replace(self, table: Relation, rows: DataFrame) -> None:
         """Replace all rows of a table, creating it if absent."""
-        self.draft.tables[str(table)], written = self._write(table, rows)
-        return written
+        self.draft.tables[str(table)] = self._write(table, rows)
 
-    def replace_days(self, table: Relation, rows: DataFrame) -> DataFrame:
+    def replace_all(self, tables: Mapping[Relation, DataFrame]) -> None:
+        """Replace several tables that do not depend on each other, all at once."""
+        side_by_side(self.warehouse.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
+
+    def replace_days(self, table: Relation, rows: DataFrame) -> None:
         """Replace the days that occur in ``rows``. The files of all other days stay where they are."""
-        current = self._layout(table)
-        layout, written = self._write(table, rows)
-        self.draft.tables[str(table)] = replace(layout, days=current.days | layout.days) if current else layout
-        return written
+        current, written = self._layout(table), self._write(table, rows)
+        self.draft.tables[str(table)] = replace(written, days=current.days | written.days) if current else written
 
-    def append(self, table: Relation, rows: DataFrame) -> DataFrame:
+    def append(self, table: Relation, rows: DataFrame) -> None:
         """Add rows to an unpartitioned table, creating it if absent."""
         if table.day_column:
             raise ValueError(f"{table} is partitioned by day; use replace_days")
@@ -199,18 +206,21 @@ class Change:
         if self._layout(table).borrowed:
             self.replace(table, self._scan(self._layout(table)))
         waiting = self.draft.tables[str(table)].additions if str(table) in self.draft.tables else []
-        layout, written = self._write(table, rows)
-        self.draft.tables[str(table)] = replace(self._layout(table), additions=[*waiting, layout.folder])
-        return written
+        additions = [*waiting, self._write(table, rows).folder]
+        self.draft.tables[str(table)] = replace(self._layout(table), additions=additions)
 
-    def attach(self, table: Relation, path: str, columns: str) -> DataFrame:
+    def attach(self, table: Relation, path: str, columns: str) -> None:
         """Publish existing Parquet data as a table without copying it. That data is never written to."""
-        layout = Layout(columns, Storage(self.warehouse.spark, path).root, borrowed=True)
-        self.draft.tables[str(table)] = layout
-        return self._scan(layout)
+        self.draft.tables[str(table)] = Layout(columns, Storage(self.warehouse.spark, path).root, borrowed=True)
+
+    def written(self, table: Relation) -> DataFrame:
+        """The rows of this change's last write to the table, for the job's next step to build on."""
+        return self._scan(self._last_writes[table])
 
     def define_view(self, view: Relation, source: Relation, query_over: Callable[[str], str]) -> None:
         """Define a view by a function from the name of its source to its SQL."""
+        if not (self.draft.has(source) or self._published.has(source)):
+            raise LookupError(f"{view} reads {source}, which does not exist yet")
         self.draft.views[str(view)] = query_over(f"{_PREFIX_MARK}{source}")
 
     def record_progress(self, job: str, step: int) -> None:
@@ -222,16 +232,18 @@ class Change:
         for name in self.draft.tables:
             if latest.tables.get(name) != self._published.tables.get(name):
                 raise ConcurrentChangeError(f"{name} was changed by another job; run this one again")
-        draft = self.draft
         return Release(
-            latest.number + 1, latest.tables | draft.tables, latest.views | draft.views, latest.progress | draft.progress
+            number=latest.number + 1,
+            tables=latest.tables | self.draft.tables,
+            views=latest.views | self.draft.views,
+            progress=latest.progress | self.draft.progress,
         )
 
     def _layout(self, table: Relation) -> Layout | None:
         return self.draft.tables.get(str(table)) or self._published.tables.get(str(table))
 
-    def _write(self, table: Relation, rows: DataFrame) -> tuple[Layout, DataFrame]:
-        version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
+    def _write(self, table: Relation, rows: DataFrame) -> Layout:
+        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
         folder = f"{self.warehouse.root}/{table.layer}/{table.name}/{version}"
         days = {}
         if table.day_column:
@@ -240,8 +252,8 @@ class Change:
             days = {name.partition("=")[2]: folder for name in self.warehouse.storage.names(folder) if "=" in name}
         else:
             rows.write.parquet(folder)
-        layout = Layout(ddl(dict(rows.dtypes)), folder, table.day_column, days)
-        return layout, self._scan(layout)
+        self._last_writes[table] = Layout(ddl(dict(rows.dtypes)), folder, table.day_column, days)
+        return self._last_writes[table]
 
     def _scan(self, layout: Layout) -> DataFrame:
         return self.warehouse.spark.read.schema(layout.columns).parquet(layout.folder)

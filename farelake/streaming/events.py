@@ -46,7 +46,7 @@ def start_distinct_events(topic: Topic, warehouse: Warehouse, every: str | None
 
 def start_live_facts(topic: Topic, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Merge each batch into the fact table. The table itself is the state, so the stream keeps none."""
-    return start_feeding(warehouse, "live_facts", staged_events(topic.stream()), merge_facts, every)
+    return start_feeding(warehouse, "live_facts", staged_events(topic.stream()), merge_facts, every, cache=False)
 
 
 def _append_events(change: Change, events: DataFrame) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.functions.times import utc_date
+from farelake.session import side_by_side
 from farelake.sources import json_records
 from farelake.sources.lake import DATA_SUFFIX, FOLDER_DATE, RAW_PREFIX, FolderLake
 from farelake.sources.storage import Storage
@@ -88,43 +89,54 @@ class LakeConsumer:
     def run_report(self) -> DataFrame:
         """Per run and partition, the messages it landed and rejected, and the highest offset consumed by its end."""
         ledger = self._read(f"{self._home}/ledger", _LEDGER_SCHEMA)
-        idle = ledger.select("msg_partition").distinct()
-        idle = idle.selectExpr("*", f"explode(sequence(1, {self._runs()})) AS run_no", "0L AS landed", "0L AS rejected")
-        runs = (
-            ledger.unionByName(idle, allowMissingColumns=True)
+        partitions = ledger.select("msg_partition").distinct()
+        every_run = f"explode(sequence(1, {self._runs()})) AS run_no"
+        zeros = partitions.selectExpr("msg_partition", every_run, "0L AS landed", "0L AS rejected")
+        so_far = Window.partitionBy("msg_partition").orderBy("run_no")
+        return (
+            ledger.unionByName(zeros, allowMissingColumns=True)
             .groupBy("run_no", "msg_partition")
-            .agg(*(F.sum(name).alias(name) for name in ("landed", "rejected")), F.max("last_offset").alias("last_offset"))
+            .agg(
+                F.sum("landed").alias("landed"),
+                F.sum("rejected").alias("rejected"),
+                F.max("last_offset").alias("last_offset"),
+            )
+            .withColumn("last_offset", F.max("last_offset").over(so_far))
         )
-        so_far = Window.partitionBy("msg_partition").orderBy("run_no")
-        return runs.withColumn("last_offset", F.max("last_offset").over(so_far))
 
     def _land(self, run_no: int, batch: Batch) -> None:
         """Write a batch out of sight, note that it is complete, then move it in. A replay only finishes the moves."""
-        name = f"{batch.stream_id}-{batch.number:09d}"
-        note = f"{self._home}/batches/{name}/complete"
-        if not self._storage.exists(note):
+        storage, name = self._storage, f"{batch.stream_id}-{batch.number:09d}"
+        attempts = f"{self._home}/batches/{name}"
+        note = f"{attempts}/complete"
+        if not storage.exists(note):
             attempt = uuid4().hex
-            self._write(batch.rows, run_no, f"{self._home}/batches/{name}/{attempt}")
-            self._storage.write_new_text(note, attempt)
-        written = f"{self._home}/batches/{name}/{self._storage.read_text(note)}"
-        for day in self._storage.names(f"{written}/lines"):
+            self._write(batch.rows, run_no, f"{attempts}/{attempt}")
+            storage.write_new_text(note, attempt)
+        written = f"{attempts}/{storage.read_text(note)}"
+        for day in storage.names(f"{written}/lines"):
             if day.startswith("ingestion_date="):
-                self._storage.move_into_place(f"{written}/lines/{day}", f"{self._storage.root}/{RAW_PREFIX}{day}/{name}")
-        self._storage.move_into_place(f"{written}/rejects", f"{self._rejects}/{name}")
-        self._storage.move_into_place(f"{written}/ledger", f"{self._home}/ledger/{name}")
+                storage.move_into_place(f"{written}/lines/{day}", f"{storage.root}/{RAW_PREFIX}{day}/{name}")
+        storage.move_into_place(f"{written}/rejects", f"{self._rejects}/{name}")
+        storage.move_into_place(f"{written}/ledger", f"{self._home}/ledger/{name}")
 
     def _write(self, messages: DataFrame, run_no: int, folder: str) -> None:
         one_line = f"replace(replace({MESSAGE_TEXT}, '\r', ' '), '\n', ' ') AS payload"
-        lines = messages.where("reason IS NULL").selectExpr("ingestion_date", one_line).write
-        lines.options(**_VERBATIM_LINES, maxRecordsPerFile=self._lines_per_file)
-        lines.partitionBy("ingestion_date").csv(f"{folder}/lines")
-        messages.where("reason IS NOT NULL").drop("ingestion_date").write.parquet(f"{folder}/rejects")
-        messages.groupBy("msg_partition").agg(
+        lines = messages.where("reason IS NULL").selectExpr("ingestion_date", one_line)
+        files = lines.write.partitionBy("ingestion_date").option("maxRecordsPerFile", self._lines_per_file)
+        rejects = messages.where("reason IS NOT NULL").drop("ingestion_date")
+        ledger = messages.groupBy("msg_partition").agg(
             F.lit(run_no).alias("run_no"),
             F.expr("count_if(reason IS NULL) AS landed"),
             F.count("reason").alias("rejected"),
             F.max("msg_offset").alias("last_offset"),
-        ).write.parquet(f"{folder}/ledger")
+        )
+        side_by_side(
+            self._spark,
+            partial(files.options(**_VERBATIM_LINES).csv, f"{folder}/lines"),
+            partial(rejects.write.parquet, f"{folder}/rejects"),
+            partial(ledger.write.parquet, f"{folder}/ledger"),
+        )
 
     def _runs(self) -> int:
         return int(self._storage.last_name(f"{self._home}/runs/[0-9]*") or 0)

@@ -53,9 +53,9 @@ def _match(change: Change, sightings: DataFrame) -> None:
     message_days = {*days_in(sent, "message_date"), *landing_days, *(day - _DAY for day in landing_days)}
 
     landed = landed.groupBy("event_key", "micros", "landing_date").agg(F.min("object_key").alias("object_key"))
-    changed = change.replace_days(LANDINGS, stored(LANDINGS, landed, landing_days).unionByName(landed))
+    change.replace_days(LANDINGS, stored(LANDINGS, landed, landing_days).unionByName(landed))
     other_days = {*message_days, *(day + _DAY for day in message_days)}.difference(landing_days)
-    landings = changed.unionByName(stored(LANDINGS, changed, other_days))
+    landings = change.written(LANDINGS).unionByName(stored(LANDINGS, landed, other_days))
 
     messages = stored(MESSAGE_LATENCY, sent, message_days).select(*sent.columns).unionByName(sent)
     matched = first_at_or_after(messages, landings, ["event_key"], "micros", "object_key", _MICROS_PER_HOUR)

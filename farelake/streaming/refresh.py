@@ -32,6 +32,8 @@ def start_refreshing(lake: Lake, warehouse: Warehouse, every: str | None = REFRE
     """
 
     def refresh(batch: Batch) -> None:
+        if batch.rows.isEmpty():
+            return
         merge = None
         with warehouse.change() as change:
             load = append_new_files(change, batch.rows)
@@ -42,6 +44,7 @@ def start_refreshing(lake: Lake, warehouse: Warehouse, every: str | None = REFRE
         if merge is None:
             check_models(warehouse)
         else:
-            require_passing({m: on_days(warehouse.read(m), "pickup_date", merge.days) for m in TESTED_MODELS})
+            changed = {model: on_days(warehouse.read(model), "pickup_date", merge.days) for model in TESTED_MODELS}
+            require_passing(changed)
 
     return start_batches(lake.line_stream(), refresh, warehouse.checkpoint_of("refresh"), every, cache=False)

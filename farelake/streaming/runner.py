@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +17,9 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_changing_settings = Lock()
 
 
 @dataclass(frozen=True)
@@ -31,7 +34,7 @@ class Batch:
 def start_batches(
     stream: DataFrame, handle: Callable[[Batch], None], checkpoint: str, every: str | None, cache: bool = True
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch that has rows, resuming from ``checkpoint``.
+    """Call ``handle`` with each batch, resuming from ``checkpoint``.
 
     With ``cache`` a batch is computed once and in full beforehand. A stateful stream needs that,
     because its state is saved only by tasks that run to their end.
@@ -40,9 +43,10 @@ def start_batches(
     def on_batch(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         try:
-            if rows.persist().count() if cache else not rows.isEmpty():
-                with scratch_scope():
-                    handle(Batch(rows, stream_id, number))
+            if cache:
+                rows.persist().count()
+            with scratch_scope():
+                handle(Batch(rows, stream_id, number))
         finally:
             rows.unpersist()
 
@@ -52,7 +56,12 @@ def start_batches(
 
 
 def start_feeding(
-    warehouse: Warehouse, job: str, stream: DataFrame, apply: Callable[[Change, DataFrame], object], every: str | None
+    warehouse: Warehouse,
+    job: str,
+    stream: DataFrame,
+    apply: Callable[[Change, DataFrame], object],
+    every: str | None,
+    cache: bool = True,
 ) -> StreamingQuery:
     """Apply each batch to the warehouse. Its number is published with its writes, so a replay is passed over."""
 
@@ -63,17 +72,18 @@ def start_feeding(
                 apply(change, batch.rows)
                 change.record_progress(batch.stream_id, batch.number)
 
-    return start_batches(stream, handle, warehouse.checkpoint_of(job), every)
+    return start_batches(stream, handle, warehouse.checkpoint_of(job), every, cache)
 
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so the defaults need to hold only until then."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
+    with _changing_settings:
+        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, _STATE_DEFAULTS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -1,5 +1,5 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -15,7 +15,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "3g",
+        "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
@@ -35,3 +39,17 @@ def data_dir() -> Path:
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.temporary(spark)
+
+
+@pytest.fixture
+def settings(spark) -> Iterator[Callable[[str, object], None]]:
+    """Change a setting of the session for the length of the test."""
+    before = {}
+
+    def change(key: str, value: object) -> None:
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, str(value))
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)

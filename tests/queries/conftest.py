@@ -1,30 +1,42 @@
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from tests.support.samples import awkward_tables
 from tests.support.snapshot import Snapshot
 
 
-@pytest.fixture(scope="session")
-def typical(data_dir) -> Snapshot:
-    return Snapshot(data_dir / "sf0.01")
+@pytest.fixture(scope="package")
+def datasets(data_dir, tmp_path_factory) -> dict[str, Snapshot]:
+    return {
+        "typical": Snapshot(data_dir / "sf0.01"),
+        "awkward": Snapshot.create(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        "empty": Snapshot.create(tmp_path_factory.mktemp("empty")),
+    }
 
 
-@pytest.fixture(scope="session")
-def awkward(tmp_path_factory) -> Snapshot:
-    return Snapshot.create(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+@pytest.fixture(scope="package")
+def started_queries(request, spark, datasets) -> Iterator[dict[tuple, Future]]:
+    """The queries of all selected tests. On small data one query leaves most cores idle, so several run at once."""
 
+    def run(query, dataset: str) -> pa.Table:
+        return query(spark, datasets[dataset].folder).toArrow()
 
-@pytest.fixture(scope="session")
-def empty(tmp_path_factory) -> Snapshot:
-    return Snapshot.create(tmp_path_factory.mktemp("empty"))
+    cases = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
+    wanted = dict.fromkeys((case["query"], case["dataset"]) for case in cases)
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {case: pool.submit(run, *case) for case in wanted}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture(params=["typical", "awkward", "empty"])
-def data(request) -> Snapshot:
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def data(datasets, dataset) -> Snapshot:
+    return datasets[dataset]
 
 
-@pytest.fixture(params=["typical", "awkward"])
-def filled(request) -> Snapshot:
-    """The datasets that have rows."""
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def result(started_queries, query, dataset) -> pa.Table:
+    """What the query that the test ``runs`` returns for ``data``."""
+    return started_queries[query, dataset].result(timeout=900)

@@ -2,9 +2,8 @@
 
 from importlib.resources import files
 
-import pytest
-
 from farelake.queries import analytics, ingestion, marts, quality, sql
+from tests.queries.cases import runs
 from tests.support.compare import assert_same_rows
 
 STATED_QUERIES = [
@@ -23,13 +22,13 @@ ORDERS = {
 }
 
 
-@pytest.mark.parametrize("query", STATED_QUERIES, ids=lambda query: query.__name__)
-def test_query_equals_its_statement(spark, data, query):
-    actual, expected = query(spark, data.folder).toArrow(), data.sql_table(query.__name__)
+@runs(*STATED_QUERIES)
+def test_query_equals_its_statement(query, result, data):
+    expected = data.sql_table(query.__name__)
 
-    assert [(f.name, f.type.id) for f in actual.schema] == [(f.name, f.type.id) for f in expected.schema]
-    assert_same_rows(actual.to_pylist(), expected.to_pylist())
+    assert [(f.name, f.type.id) for f in result.schema] == [(f.name, f.type.id) for f in expected.schema]
+    assert_same_rows(result, expected)
     if query.__name__ in ORDERS:
         columns, descending = ORDERS[query.__name__]
-        keys = [tuple(row.values()) for row in actual.select(columns).to_pylist()]
+        keys = [tuple(row.values()) for row in result.select(columns).to_pylist()]
         assert keys == sorted(keys, reverse=descending)

@@ -4,30 +4,33 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 from farelake.queries import analytics
+from tests.queries.cases import runs
 from tests.support.compare import tuples
 
 
-def test_distinct_locations_are_within_five_percent(spark, data):
+@runs(analytics.approx_distinct_locations)
+def test_distinct_locations_are_within_five_percent(result, data):
     rides, points = Counter(), defaultdict(set)
     for ride in data.sql("rides"):
         for period in (str(ride["pickup_date"]), ride["pickup_month"], "ALL"):
             rides[period] += 1
             points[period] |= {(ride[f"{end}_longitude"], ride[f"{end}_latitude"]) for end in ("pickup", "dropoff")}
 
-    estimates = tuples(analytics.approx_distinct_locations(spark, data.folder))
+    estimates = tuples(result)
     assert [row[:2] for row in estimates] == sorted(rides.items())
     for period, _, estimate in estimates:
         assert abs(estimate - len(points[period])) <= max(2, 0.05 * len(points[period]))
 
 
-def test_fare_quantiles_are_within_one_percent_in_rank(spark, data):
+@runs(analytics.approx_fare_quantiles)
+def test_fare_quantiles_are_within_one_percent_in_rank(result, data):
     groups = defaultdict(list)
     for ride in data.sql("fact_rides"):
         for measure in ("fare_amount", "trip_distance_km", "fare_per_km"):
             if ride[measure] is not None:
                 groups[ride["borough_approximation"], measure].append(ride[measure])
 
-    estimates = tuples(analytics.approx_fare_quantiles(spark, data.folder))
+    estimates = tuples(result)
     expected = [(*group, percent, len(groups[group])) for group in sorted(groups) for percent in (5, 25, 50, 75, 95, 99)]
     assert [row[:4] for row in estimates] == expected
     for borough, measure, percent, count, value in estimates:
@@ -37,12 +40,13 @@ def test_fare_quantiles_are_within_one_percent_in_rank(spark, data):
         assert bisect_left(values, value) <= -(-(percent + 1) * count // 100)
 
 
-def test_frequent_pickups_are_all_found_and_counted(spark, data):
+@runs(analytics.approx_frequent_pickups)
+def test_frequent_pickups_are_all_found_and_counted(result, data):
     pickups = [(row["pickup_longitude"], row["pickup_latitude"]) for row in data.sql("staged_copies")]
     counts = Counter(point for point in pickups if None not in point)
     total = counts.total()
 
-    found = tuples(analytics.approx_frequent_pickups(spark, data.folder))
+    found = tuples(result)
     assert {row[:2] for row in found} >= {point for point, count in counts.items() if count >= 0.003 * total}
     for longitude, latitude, estimate, reported_total in found:
         assert counts[longitude, latitude] >= 0.002 * total

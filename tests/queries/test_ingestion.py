@@ -10,6 +10,7 @@ import pytest
 from farelake.plans.staging import LoadError
 from farelake.queries import ingestion, marts
 from farelake.schemas import RECORD_TYPES
+from tests.queries.cases import FILLED, runs
 from tests.support import plain
 from tests.support.compare import assert_same_rows, dicts, tuples
 from tests.support.samples import LOADED
@@ -25,9 +26,10 @@ JSON_TYPES = {
 }
 
 
-def test_each_good_export_row_becomes_one_message(spark, data):
+@runs(ingestion.csv_publish)
+def test_each_good_export_row_becomes_one_message(result, data):
     lines = data.rows("ride_csv_lines")
-    published = dicts(ingestion.csv_publish(spark, data.folder))
+    published = dicts(result)
 
     texts = {(line["file_name"], line["line_no"]): line["line_text"] for line in lines}
     keys = defaultdict(set)
@@ -37,66 +39,84 @@ def test_each_good_export_row_becomes_one_message(spark, data):
     assert_same_rows(published, plain.csv_events(lines), tolerance=0)
 
 
-def test_each_good_message_lands_as_one_line(spark, data):
+@runs(ingestion.csv_rejected_rows)
+def test_every_other_export_row_is_set_aside(result, data):
+    lines = data.rows("ride_csv_lines")
+    texts = {(line["file_name"], line["line_no"]): line["line_text"] for line in lines if line["line_text"].strip()}
+    headers = {min(place for place in texts if place[0] == name) for name in dict(texts.keys())}
+    published = {(event["file_name"], event["line_no"]) for event in plain.csv_events(lines)}
+
+    expected = sorted((*place, texts[place]) for place in texts.keys() - headers - published)
+    assert tuples(result, "file_name", "line_no", "line_text") == expected
+
+
+@runs(ingestion.stream_ingest)
+def test_each_good_message_lands_as_one_line(result, data):
     expected = [
         {"ingestion_date": row["msg_time"].date(), "payload": re.sub("[\r\n]", " ", row["msg_value"].decode())}
         for row in plain.staged_from_topic(data.rows("ride_messages"))
     ]
-    assert_same_rows(ingestion.stream_ingest(spark, data.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_each_bad_message_is_quarantined_with_its_reason(spark, data):
+@runs(ingestion.stream_error_recovery)
+def test_each_bad_message_is_quarantined_with_its_reason(result, data):
     expected = [
         {name: message[name] for name in ("msg_partition", "msg_offset", "msg_time")}
         | {"reason": fault, "value_bytes": len(message["msg_value"] or b"")}
         for message in data.rows("ride_messages")
         if (fault := plain.parse(message["msg_value"])[0])
     ]
-    assert_same_rows(ingestion.stream_error_recovery(spark, data.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_staging_gets_one_typed_row_per_line(spark, filled):
-    staged = plain.staged_from_lake(filled.rows("lake_objects"))
+@runs(ingestion.staging_load, on=FILLED)
+def test_staging_gets_one_typed_row_per_line(result, data):
+    staged = plain.staged_from_lake(data.rows("lake_objects"))
     expected = [{name: row[name] for name in ("source_file", *RECORD_TYPES)} for row in staged]
-    assert_same_rows(ingestion.staging_load(spark, filled.folder), expected, tolerance=0)
+    assert_same_rows(result, expected, tolerance=0)
 
 
-def test_a_load_without_records_fails(spark, empty):
+def test_a_load_without_records_fails(spark, datasets):
     with pytest.raises(LoadError, match="no record"):
-        ingestion.staging_load(spark, empty.folder)
+        ingestion.staging_load(spark, datasets["empty"].folder)
 
 
-def test_staging_survives_the_trip_through_a_database(spark, data):
+@runs(ingestion.warehouse_jdbc)
+def test_staging_survives_the_trip_through_a_database(result, data):
     expected = [
         {name: None if isinstance(value, float) and not isfinite(value) else value for name, value in row.items()}
         for row in data.rows("rides_staging")
     ]
-    assert_same_rows(ingestion.warehouse_jdbc(spark, data.folder), expected, tolerance=0)
+    assert_same_rows(result, expected, tolerance=0)
 
 
-def test_compaction_keeps_every_line_of_every_day(spark, data):
+@runs(ingestion.lake_compaction)
+def test_compaction_keeps_every_line_of_every_day(result, data):
     days = defaultdict(list)
     for item, _, line in plain.lake_lines(data.rows("lake_objects")):
         folder = re.match(r"raw/ingestion_date=([^/]{10})/", item["object_key"])
         day = plain.wall_clock(folder and f"{folder[1]} 00:00:00") or item["last_modified"]
         days[day.date()].append((item["object_key"], len(line.encode())))
 
-    summary = tuples(ingestion.lake_compaction(spark, data.folder))
+    summary = tuples(result)
     expected = [(day, len(dict(lines)), len(lines), sum(size for _, size in lines)) for day, lines in days.items()]
     assert [row[:4] for row in summary] == sorted(expected)
     assert all(1 <= files <= objects for _, objects, _, _, files in summary)
 
 
-def test_screening_finds_every_malformed_line(spark, data):
+@runs(ingestion.lake_line_quarantine)
+def test_screening_finds_every_malformed_line(result, data):
     expected = [
         {"object_key": item["object_key"], "line_no": number, "reason": fault, "line_text": line}
         for item, number, line in plain.lake_lines(data.rows("lake_objects"), prefix="")
         if (fault := plain.parse(line)[0])
     ]
-    assert_same_rows(ingestion.lake_line_quarantine(spark, data.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_schema_drift_counts_keys_types_and_losses(spark, data):
+@runs(ingestion.lake_schema_drift)
+def test_schema_drift_counts_keys_types_and_losses(result, data):
     lines, lost = Counter(), Counter()
     for item, _, line in plain.lake_lines(data.rows("lake_objects")):
         record = plain.parse(line)[1] or {}
@@ -107,10 +127,11 @@ def test_schema_drift_counts_keys_types_and_losses(spark, data):
             lost[key] += value is not None and staged.get(name) is None
 
     expected = sorted((*key, count, lost[key]) for key, count in lines.items())
-    assert tuples(ingestion.lake_schema_drift(spark, data.folder)) == expected
+    assert tuples(result) == expected
 
 
-def test_reconciliation_compares_the_copies_of_each_event(spark, data):
+@runs(ingestion.delivery_reconciliation)
+def test_reconciliation_compares_the_copies_of_each_event(result, data):
     sent = Counter(map(plain.event_of, plain.staged_from_topic(data.rows("ride_messages"))))
     landed = Counter(map(plain.event_of, plain.staged_from_lake(data.rows("lake_objects"))))
     totals: dict[tuple[date | None, str], Counter] = defaultdict(Counter)
@@ -119,17 +140,20 @@ def test_reconciliation_compares_the_copies_of_each_event(spark, data):
         on_both = "matched" if surplus == 0 else "more_in_lake" if surplus > 0 else "fewer_in_lake"
         status = "topic_only" if not landed[event] else "lake_only" if not sent[event] else on_both
         time = plain.wall_clock(event[0])
-        totals[time and time.date(), status].update(distinct_events=1, topic_copies=sent[event], lake_copies=landed[event])
+        counts = totals[time and time.date(), status]
+        counts.update(distinct_events=1, topic_copies=sent[event], lake_copies=landed[event])
 
     expected = [{"pickup_date": day, "status": status, **counts} for (day, status), counts in totals.items()]
-    assert_same_rows(ingestion.delivery_reconciliation(spark, data.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_a_full_refresh_publishes_the_days_of_the_whole_lake(spark, data):
+@runs(marts.full_refresh)
+def test_a_full_refresh_publishes_the_days_of_the_whole_lake(result, data):
     staged = plain.staged_from_lake(data.rows("lake_objects"))
-    assert_same_rows(marts.full_refresh(spark, data.folder), data.sql("daily_metrics", staged))
+    assert_same_rows(result, data.sql("daily_metrics", staged))
 
 
-def test_exports_reach_the_borough_report(spark, data):
+@runs(marts.csv_to_marts)
+def test_exports_reach_the_borough_report(result, data):
     staged = [event | {"ingestion_timestamp": LOADED} for event in plain.csv_events(data.rows("ride_csv_lines"))]
-    assert_same_rows(marts.csv_to_marts(spark, data.folder), data.sql("borough_report", staged))
+    assert_same_rows(result, data.sql("borough_report", staged))

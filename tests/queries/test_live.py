@@ -6,6 +6,7 @@ from math import floor
 
 from farelake.queries import live
 from farelake.schemas import COORDINATES, EVENT_FIELDS
+from tests.queries.cases import runs
 from tests.support import plain
 from tests.support.compare import assert_same_rows, tuples
 
@@ -14,17 +15,19 @@ def staged(data):
     return plain.staged_from_topic(data.rows("ride_messages"))
 
 
-def test_each_distinct_event_passes_once(spark, data):
+@runs(live.stream_dedup_events)
+def test_each_distinct_event_passes_once(result, data):
     expected = [dict(zip(EVENT_FIELDS, event)) for event in set(map(plain.event_of, staged(data)))]
-    assert_same_rows(live.stream_dedup_events(spark, data.folder), expected, tolerance=0)
+    assert_same_rows(result, expected, tolerance=0)
 
 
-def test_live_facts_equal_the_batch_build(spark, data):
-    facts = live.stream_fact_upsert(spark, data.folder)
-    assert_same_rows(facts, data.sql_table("fact_rides", staged(data)).select(facts.columns).to_pylist())
+@runs(live.stream_fact_upsert)
+def test_live_facts_equal_the_batch_build(result, data):
+    assert_same_rows(result, data.sql_table("fact_rides", staged(data)).select(result.column_names))
 
 
-def test_hourly_demand_counts_each_ride_once(spark, data):
+@runs(live.stream_hourly_demand)
+def test_hourly_demand_counts_each_ride_once(result, data):
     key = ("pickup_date", "pickup_hour", "borough_approximation")
     hours = defaultdict(Counter)
     for ride in data.sql("rides", staged(data)):
@@ -32,10 +35,11 @@ def test_hourly_demand_counts_each_ride_once(spark, data):
         totals.update(rides=1, passengers=ride["passenger_count"] or 0, fare_revenue=ride["fare_amount"] or 0.0)
 
     expected = [dict(zip(key, hour)) | totals for hour, totals in hours.items()]
-    assert_same_rows(live.stream_hourly_demand(spark, data.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_each_message_counts_in_six_windows(spark, data):
+@runs(live.stream_topic_health)
+def test_each_message_counts_in_six_windows(result, data):
     windows = defaultdict(Counter)
     for message in data.rows("ride_messages"):
         fault, record = plain.parse(message["msg_value"])
@@ -48,10 +52,11 @@ def test_each_message_counts_in_six_windows(spark, data):
             )
 
     expected = [{"window_start": start, **totals} for start, totals in windows.items()]
-    assert_same_rows(live.stream_topic_health(spark, data.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_sessions_break_after_ten_quiet_minutes(spark, data):
+@runs(live.stream_pickup_sessions)
+def test_sessions_break_after_ten_quiet_minutes(result, data):
     pickups = sorted(
         (floor(ride["pickup_longitude"] * 1000), floor(ride["pickup_latitude"] * 1000), ride["pickup_time"])
         for ride in data.sql("rides", staged(data))
@@ -63,10 +68,11 @@ def test_sessions_break_after_ten_quiet_minutes(spark, data):
         sessions[-1][1].append(time)
 
     expected = [(*cell, str(times[0]), str(times[-1]), len(times)) for cell, times in sessions]
-    assert tuples(live.stream_pickup_sessions(spark, data.folder)) == expected
+    assert tuples(result) == expected
 
 
-def test_each_message_meets_its_first_landing_within_a_day(spark, data):
+@runs(live.stream_landing_latency)
+def test_each_message_meets_its_first_landing_within_a_day(result, data):
     landings = defaultdict(set)
     for row in plain.staged_from_lake(data.rows("lake_objects")):
         landings[plain.event_of(row)].add((row["ingestion_timestamp"], row["source_file"]))
@@ -74,9 +80,9 @@ def test_each_message_meets_its_first_landing_within_a_day(spark, data):
     expected = []
     for row in staged(data):
         sent = row["msg_time"]
-        in_time = [landing for landing in landings[plain.event_of(row)] if sent <= landing[0] <= sent + timedelta(days=1)]
+        in_time = [(at, key) for at, key in landings[plain.event_of(row)] if sent <= at <= sent + timedelta(days=1)]
         landed, key = min(in_time, default=(None, None))
         latency = landed and (landed - sent) // timedelta(milliseconds=1)
         origin = {name: row[name] for name in ("msg_partition", "msg_offset")}
         expected.append(origin | {"object_key": key, "landed_at": landed, "latency_ms": latency})
-    assert_same_rows(live.stream_landing_latency(spark, data.folder), expected)
+    assert_same_rows(result, expected)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from farelake.queries import analytics
+from tests.queries.cases import runs
 from tests.support.compare import dicts, tuples
 
 
@@ -26,7 +27,8 @@ def modularity(routes, district_of):
     return inside / len(routes) - sum((volume / volumes.total()) ** 2 for volume in volumes.values())
 
 
-def test_flow_ranks_solve_the_equations_of_the_walk(spark, data):
+@runs(analytics.cell_flow_rank)
+def test_flow_ranks_solve_the_equations_of_the_walk(result, data):
     routes = ride_routes(data)
     pickups, dropoffs = Counter(start for start, _ in routes), Counter(end for _, end in routes)
     index = {cell: n for n, cell in enumerate(sorted(pickups | dropoffs))}
@@ -35,12 +37,13 @@ def test_flow_ranks_solve_the_equations_of_the_walk(spark, data):
         follow[index[end], index[start]] += 0.85 / pickups[start]
     visits = np.linalg.solve(np.eye(len(index)) - follow, np.ones(len(index)))
 
-    ranks = tuples(analytics.cell_flow_rank(spark, data.folder))
+    ranks = tuples(result)
     assert [row[:4] for row in ranks] == [(*cell, pickups[cell], dropoffs[cell]) for cell in index]
     assert [row[4] for row in ranks] == pytest.approx(list(visits / visits.sum()), rel=1e-8)
 
 
-def test_travel_times_are_the_shortest(spark, data):
+@runs(analytics.travel_time_reach)
+def test_travel_times_are_the_shortest(result, data):
     starts, links = Counter(), defaultdict(lambda: defaultdict(list))
     for trip in data.sql("timed_trips"):
         start, end = route(trip)
@@ -54,12 +57,13 @@ def test_travel_times_are_the_shortest(spark, data):
             for end, durations in links[cell].items():
                 heapq.heappush(queue, (seconds + median_low(durations), legs + 1, end))
 
-    assert tuples(analytics.travel_time_reach(spark, data.folder)) == sorted((*cell, *way) for cell, way in best.items())
+    assert tuples(result) == sorted((*cell, *way) for cell, way in best.items())
 
 
-def test_districts_cover_every_cell_and_add_up(spark, data):
+@runs(analytics.mobility_districts)
+def test_districts_cover_every_cell_and_add_up(result, data):
     routes = ride_routes(data)
-    cells = dicts(analytics.mobility_districts(spark, data.folder))
+    cells = dicts(result)
     district = {(row["cell_x"], row["cell_y"]): row["district_id"] for row in cells}
     sizes, rides = Counter(district.values()), Counter(district[start] for start, _ in routes)
     internal = Counter(district[start] for start, end in routes if district[start] == district[end])
@@ -73,9 +77,10 @@ def test_districts_cover_every_cell_and_add_up(spark, data):
         assert row["internal_share"] == (pytest.approx(internal[n] / rides[n]) if rides[n] else None)
 
 
-def test_districts_follow_the_flows_better_than_the_boroughs(spark, typical):
-    cells = tuples(analytics.mobility_districts(spark, typical.folder), "cell_x", "cell_y", "district_id")
+@runs(analytics.mobility_districts, on=["typical"])
+def test_districts_follow_the_flows_better_than_the_boroughs(result, data):
+    cells = tuples(result, "cell_x", "cell_y", "district_id")
     district = {(x, y): n for x, y, n in cells}
-    borough = {route(ride)[0]: ride["borough_approximation"] for ride in typical.sql("rides")}
-    routes = ride_routes(typical)
+    borough = {route(ride)[0]: ride["borough_approximation"] for ride in data.sql("rides")}
+    routes = ride_routes(data)
     assert modularity(routes, district.get) > 1.5 * modularity(routes, borough.get)

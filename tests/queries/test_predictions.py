@@ -10,6 +10,7 @@ import pytest
 
 from farelake.models.trips import TRIP_FIELDS
 from farelake.queries import predictions
+from tests.queries.cases import FILLED, runs
 from tests.support.compare import assert_same_rows, dicts, tuples
 
 CUTOFF = date(2015, 3, 1)
@@ -20,52 +21,57 @@ def take(rows, column):
     return np.array([row.pop(column) for row in rows])
 
 
-def test_fares_are_quoted_with_half_the_error_of_the_median(spark, data):
+@runs(predictions.fare_prediction)
+def test_fares_are_quoted_with_half_the_error_of_the_median(result, data, dataset):
     rides = [ride for ride in data.sql("rides") if ride["ends_inside"]]
     known = {r["ride_id"]: r["fare_amount"] for r in rides if r["fare_amount"] and r["pickup_date"] < CUTOFF}
-    quotes = dicts(predictions.fare_prediction(spark, data.folder))
+    quotes = dicts(result)
     predicted = take(quotes, "predicted_fare")
 
     columns = ("ride_id", "pickup_date", "fare_amount")
     assert_same_rows(quotes, [{name: ride[name] for name in columns} for ride in rides if ride["ride_id"] not in known])
     assert all(isfinite(fare) and fare > 0 for fare in predicted)
-    if data.folder.endswith("sf0.01"):
+    if dataset == "typical":
         pairs = [(row["fare_amount"], fare) for row, fare in zip(quotes, predicted) if row["fare_amount"]]
         usual = median(known.values())
         assert fmean(abs(a - b) for a, b in pairs) <= 0.5 * fmean(abs(a - usual) for a, _ in pairs)
 
 
-def test_durations_beat_the_constant_quarter_of_an_hour(spark, data):
+@runs(predictions.trip_duration_prediction)
+def test_durations_beat_the_constant_quarter_of_an_hour(result, data, dataset):
     later = [trip for trip in data.sql("timed_trips") if trip["pickup_time"].date() >= CUTOFF]
-    trips = dicts(predictions.trip_duration_prediction(spark, data.folder))
+    trips = dicts(result)
     predicted = take(trips, "predicted_minutes")
 
-    assert_same_rows(trips, [{n: trip[n] for n in TRIP_FIELDS} | {"actual_minutes": trip["duration"] / 60} for trip in later])
+    expected = [{n: trip[n] for n in TRIP_FIELDS} | {"actual_minutes": trip["duration"] / 60} for trip in later]
+    assert_same_rows(trips, expected)
     assert all(isfinite(minutes) and minutes > 0 for minutes in predicted)
-    if data.folder.endswith("sf0.01"):
+    if dataset == "typical":
         actual = take(trips, "actual_minutes")
         assert abs(actual - predicted).mean() <= 0.7 * abs(actual - 15).mean()
 
 
-def test_the_forecast_beats_a_flat_rate(spark, data):
+@runs(predictions.demand_forecast)
+def test_the_forecast_beats_a_flat_rate(result, data, dataset):
     rides = data.sql("rides")
     hourly = Counter((ride["borough_approximation"], ride["pickup_date"], ride["pickup_hour"]) for ride in rides)
     past = [ride for ride in rides if ride["pickup_date"] < FORECAST_START]
     week = [(FORECAST_START + timedelta(days=n // 24), n % 24) for n in range(168)]
     slots = [(borough, *hour) for borough in sorted({ride["borough_approximation"] for ride in past}) for hour in week]
 
-    forecast = tuples(predictions.demand_forecast(spark, data.folder))
+    forecast = tuples(result)
     assert [row[:4] for row in forecast] == [(*slot, hourly[slot]) for slot in slots]
     assert all(isfinite(row[4]) and row[4] >= 0 for row in forecast)
-    if data.folder.endswith("sf0.01"):
+    if dataset == "typical":
         recent = Counter(r["borough_approximation"] for r in past if r["pickup_date"] >= FORECAST_START - timedelta(28))
         flat_error = sum((row[3] - recent[row[0]] / 672) ** 2 for row in forecast)
         assert sum((row[3] - row[4]) ** 2 for row in forecast) <= 0.85 * flat_error
 
 
-def test_waiting_points_lie_amid_their_nearest_pickups(spark, filled):
-    pickups = np.array([(84 * ride["pickup_longitude"], 111 * ride["pickup_latitude"]) for ride in filled.sql("rides")])
-    clusters = tuples(predictions.pickup_clusters(spark, filled.folder))
+@runs(predictions.pickup_clusters, on=FILLED)
+def test_waiting_points_lie_amid_their_nearest_pickups(result, data):
+    pickups = np.array([(84 * ride["pickup_longitude"], 111 * ride["pickup_latitude"]) for ride in data.sql("rides")])
+    clusters = tuples(result)
     centres = np.array([(84 * row[1], 111 * row[2]) for row in clusters])
     squares = ((pickups[:, None] - centres) ** 2).sum(axis=2)
 
@@ -78,11 +84,13 @@ def test_waiting_points_lie_amid_their_nearest_pickups(spark, filled):
     assert squares.min(axis=1).sum() <= 0.1 * ((pickups - pickups.mean(axis=0)) ** 2).sum()
 
 
-def test_no_rides_need_no_waiting_points(spark, empty):
-    assert predictions.pickup_clusters(spark, empty.folder).isEmpty()
+@runs(predictions.pickup_clusters, on=["empty"])
+def test_no_rides_need_no_waiting_points(result):
+    assert result.num_rows == 0
 
 
-def test_every_ride_gets_one_anomaly_score(spark, data):
-    scores = tuples(predictions.ride_anomaly_scores(spark, data.folder), "ride_id", "anomaly_score")
+@runs(predictions.ride_anomaly_scores)
+def test_every_ride_gets_one_anomaly_score(result, data):
+    scores = tuples(result, "ride_id", "anomaly_score")
     assert [ride_id for ride_id, _ in scores] == sorted(ride["ride_id"] for ride in data.sql("rides"))
     assert all(isfinite(score) and score >= 0 for _, score in scores)

@@ -4,30 +4,31 @@ from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from math import isclose, isnan
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-Rows = DataFrame | Iterable[Mapping]
+Rows = DataFrame | pa.Table | Iterable[Mapping]
 
 
-def dicts(rows: DataFrame) -> list[dict]:
-    """The rows in the order in which Spark returns them, with instants that know their zone."""
-    return rows.toArrow().to_pylist()
+def dicts(rows: Rows) -> list[dict]:
+    """The rows in the order in which they come, with instants that know their zone."""
+    if isinstance(rows, DataFrame):
+        rows = rows.toArrow()
+    return rows.to_pylist() if isinstance(rows, pa.Table) else list(rows)
 
 
-def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+def tuples(rows: Rows, *columns: str) -> list[tuple]:
     """Some or all columns of the rows, sorted with nulls first."""
-    chosen = rows.select(*columns) if columns else rows
-    return sorted((tuple(row.values()) for row in dicts(chosen)), key=_order)
+    return sorted((tuple(row[name] for name in columns or row) for row in dicts(rows)), key=_order)
 
 
 def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
     """Equal columns in equal order, and equal rows in any order. Doubles may differ by the relative tolerance."""
-    actual, expected = (dicts(rows) if isinstance(rows, DataFrame) else list(rows) for rows in (actual, expected))
+    actual, expected = dicts(actual), dicts(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     if expected:
         assert list(actual[0]) == list(expected[0])
-    found, wanted = (sorted((tuple(row.values()) for row in rows), key=_order) for rows in (actual, expected))
-    for row, other in zip(found, wanted):
+    for row, other in zip(tuples(actual), tuples(expected)):
         assert all(_same(a, b, tolerance) for a, b in zip(row, other)), f"{row} instead of {other}"
 
 

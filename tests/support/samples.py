@@ -5,6 +5,7 @@ import random
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from math import inf, nan
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -110,6 +111,13 @@ def lake_object(key: str, *lines: str, landed: datetime = LOADED, line_end: str
     return {"object_key": key, "last_modified": landed, "body": line_end.join(lines)}
 
 
+def write_files(root: Path, files: Mapping[str, str]) -> None:
+    """Write text files below a folder, with their line ends as given."""
+    for name, text in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(text.encode())
+
+
 def awkward_tables() -> dict[str, list[dict]]:
     """A dataset of edge cases, ties and crowds, in which one event makes up a third of staging."""
     chance = random.Random(7)
