@@ -75,6 +75,7 @@ def _add_ingestion(add: AddCommand) -> None:
 def _add_builds(add: AddCommand) -> None:
     add(commands.refresh, "lake", "warehouse").add_argument("--strict", action="store_true", help=_STRICT)
     add(commands.csv_to_marts, "csv", "topic", "lake", "warehouse")
+    add(commands.unused, "warehouse")
 
     watch = add(commands.watch, "lake", "warehouse")
     watch.add_argument("--every", default=REFRESH_INTERVAL, help="the trigger interval (default: %(default)s)")

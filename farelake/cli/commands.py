@@ -131,6 +131,12 @@ def counts(spark: SparkSession, args: Namespace) -> None:
     _deliver(row_counts(_warehouse(spark, args)), args)
 
 
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List the warehouse's folders that no published table uses. Nothing is deleted."""
+    for folder in _warehouse(spark, args).unused_folders():
+        print(folder)
+
+
 def inventory(spark: SparkSession, args: Namespace) -> None:
     """Count the lake's files, and say whether a refresh would run."""
     _deliver(delivery.lake_inventory(open_lake(spark, args.lake).raw_objects()), args)

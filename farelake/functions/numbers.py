@@ -22,11 +22,8 @@ def float_text(value: str) -> str:
     Ids are hashes of this text. Spark's own cast keeps a trailing ``.0`` and turns to exponents
     sooner, so it is used only for the magnitudes where the two agree.
     """
-    scientific = [f"format_string('%.{decimals}e', {value})" for decimals in (14, 15, 16)]
-    shortest = " ".join(f"WHEN try_cast({text} AS DOUBLE) = {value} THEN {text}" for text in scientific)
     return f"""CASE
-        WHEN abs({value}) >= 1e15 OR (abs({value}) < 1e-4 AND {value} != 0)
-            THEN regexp_replace(CASE {shortest} END, '[.]?0*e', 'e')
+        WHEN abs({value}) >= 1e15 OR (abs({value}) < 1e-4 AND {value} != 0) THEN {_with_exponent(value)}
         WHEN {value} = rint({value}) THEN string(bigint({value}))
         WHEN abs({value}) >= 1e-3 AND abs({value}) < 1e7 THEN string({value})
         ELSE trim(TRAILING '0' FROM string(CAST({value} AS DECIMAL(38, 22))))
@@ -73,6 +70,16 @@ def rounded_ratio(value: str, per: str) -> str:
     return _rounded_quotient(value, f"sum({per})", f"try_cast({exact_sum(per)} AS DECIMAL(22, 2)) * 0.001")
 
 
+def _with_exponent(value: str) -> str:
+    digits_15, digits_16, digits_17 = (f"format_string('%.{decimals}e', {value})" for decimals in (14, 15, 16))
+    # Java gets 16 digits of a long whole number by rounding 17, so a 4 in that place can become a 5 and carry.
+    rounded_twice = f"substr(string(try_cast(abs({value}) AS BIGINT)), 17, 1) = '4' AND contains({digits_17}, '5e')"
+    candidates = f"array({digits_15}, IF({rounded_twice}, replace({digits_17}, '5e', 'e'), {digits_16}), {digits_17})"
+    # The lambda also keeps a wide projection from being fused into one method too large for the JVM to compile.
+    shortest = f"get(filter({candidates}, digits -> try_cast(digits AS DOUBLE) = {value}), 0)"
+    return f"regexp_replace({shortest}, '[.]?0*e', 'e')"
+
+
 def _rounded_quotient(value: str, divisor: str, thousandth_of_divisor: str) -> str:
     # Spark's decimal division rounds, and rounding twice can move a cent; whole thousandths cannot.
     # Sums that overflow a decimal are far beyond the cents a double can hold, and use double arithmetic.

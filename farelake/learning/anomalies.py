@@ -26,6 +26,8 @@ _ASPECTS = {
     "fare": (_band("fare_amount", 3, 10_000), _band("trip_distance_km", 3, 100), 1.5),
 }
 
+_SHOWN = ("ride_id", "pickup_datetime", "borough_approximation", "passenger_count", "trip_distance_km", "fare_amount")
+
 
 def anomaly_scores(facts: DataFrame) -> DataFrame:
     """Each ride's ``anomaly_score``, the part that each aspect adds to it and the ``main_reason``.
@@ -42,7 +44,6 @@ def anomaly_scores(facts: DataFrame) -> DataFrame:
     commonest = F.max("count").over(Window.partitionBy("bin.aspect", "bin.context"))
     surprises = Lookup(counts.select("bin", F.log(commonest / F.col("count")).alias("surprise")), ["bin"])
 
-    shown = ["ride_id", "pickup_datetime", "borough_approximation", "passenger_count", "trip_distance_km", "fare_amount"]
     rides = facts
     for name, (_, _, weight) in _ASPECTS.items():
         rides = surprises.join_to(rides.withColumn("bin", F.expr(bins[name])))
@@ -50,7 +51,7 @@ def anomaly_scores(facts: DataFrame) -> DataFrame:
     parts = [f"{name}_score" for name in _ASPECTS]
     reasons = " ".join(f"WHEN {name}_score THEN '{name}'" for name in _ASPECTS)
     return rides.selectExpr(
-        *shown,
+        *_SHOWN,
         f"{' + '.join(parts)} AS anomaly_score",
         f"CASE greatest({', '.join(parts)}) WHEN 0 THEN 'none' {reasons} END AS main_reason",
         *parts,

@@ -5,7 +5,7 @@ from datetime import date
 from math import log
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +20,8 @@ _EAST_KM = f"{KM_PER_LONGITUDE}D * (dropoff_longitude - pickup_longitude)"
 _NORTH_KM = f"{KM_PER_LATITUDE}D * (dropoff_latitude - pickup_latitude)"
 _INPUTS = {
     "_km": f"hypot({_EAST_KM}, {_NORTH_KM})",
-    "_street_km": f"abs({_EAST_KM}) + abs({_NORTH_KM})",
+    "_log_km": f"ln(1 + hypot({_EAST_KM}, {_NORTH_KM}))",
+    "_log_street_km": f"ln(1 + abs({_EAST_KM}) + abs({_NORTH_KM}))",
     "_hour": f"hour({PICKUP_TIME})",
     "_weekend": f"weekday({PICKUP_TIME}) >= 5",
 }
@@ -28,11 +29,11 @@ _INPUTS = {
 # Traffic hardly touches the fixed part of a very short trip, so its effects fade in with distance.
 _ON_THE_ROAD = "_km / (_km + 1)"
 _FEATURES = (
-    *(f"greatest(log1p(_km) - log1p({knot}D), 0D)" for knot in (0, 0.5, 1, 2, 5, 10, 20)),
+    *(f"greatest(_log_km - log1p({knot}D), 0D)" for knot in (0, 0.5, 1, 2, 5, 10, 20)),
     *(f"IF(_hour = {hour}, {_ON_THE_ROAD}, 0D)" for hour in range(1, 24)),
     f"IF(_weekend, {_ON_THE_ROAD}, 0D)",
-    "IF(_hour BETWEEN 7 AND 19, log1p(_km), 0D)",
-    "log1p(_street_km) - log1p(_km)",
+    "IF(_hour BETWEEN 7 AND 19, _log_km, 0D)",
+    "_log_street_km - _log_km",
     *COORDINATES,
 )
 
@@ -47,7 +48,7 @@ class TripModel:
     Fitting sums normal equations in the tasks, and scoring is a plain column expression.
     """
 
-    regression: LinearRegressionModel
+    regression: GeneralizedLinearRegressionModel
 
     @classmethod
     def fit(cls, trips: DataFrame, target: str, default: float) -> "TripModel":
@@ -55,7 +56,7 @@ class TripModel:
 
         Without any trips the model predicts ``default``.
         """
-        learner = LinearRegression(solver="normal", regParam=1e-5, weightCol="weight")
+        learner = GeneralizedLinearRegression(family="gaussian", regParam=1e-5, weightCol="weight")
         features = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")).alias("features")
         with scratch_scope():
             examples = materialize(_with_inputs(trips).selectExpr(*_INPUTS, *COORDINATES, f"ln({target}) AS label"))
@@ -68,7 +69,7 @@ class TripModel:
 
     @classmethod
     def load(cls, path: str) -> "TripModel":
-        return cls(LinearRegressionModel.load(path))
+        return cls(GeneralizedLinearRegressionModel.load(path))
 
     def save(self, path: str) -> None:
         """Save the model to a folder that does not exist yet."""

@@ -5,6 +5,8 @@ Here the seeds come from a coarse map of the pickups, and the passes over all pi
 numbers, so the same rides always give the same points.
 """
 
+from math import hypot
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +16,10 @@ from farelake.sources.scratch import materialize
 
 Point = tuple[float, float]
 
-_KM_PER_DEGREE = np.array([KM_PER_LONGITUDE, KM_PER_LATITUDE])
-
-# On this grid the service area has fewer than 10,000 cells.
+# On this grid the service area has fewer than 10,000 cells, however many rides there are.
 _MAP_CELLS_PER_DEGREE = 200
 _SEED_TRIALS = 6
+_SEED_CANDIDATES = 5
 _SEED_PASSES = 25
 
 
@@ -32,34 +33,45 @@ def waiting_points(facts: DataFrame, count: int = 20, tolerance_km: float = 0.05
     centres = _seeds(points, count)
     while centres:
         assigned = _assign(points, centres)
-        microdegrees = [F.expr(f"sum(rides * bigint((pickup_{axis} - {axis}) * 1e6))") for axis in ("longitude", "latitude")]
-        sums = np.array(assigned.groupBy("longitude", "latitude").agg(F.sum("rides"), *microdegrees).collect())
-        shifts = sums[:, 3:] / sums[:, 2:3] / 1e6
-        spare = _worst_served(assigned, count - len(sums))
-        if not spare and len(sums) == len(centres) and np.hypot(*(shifts * _KM_PER_DEGREE).T).max() <= tolerance_km:
+        means = _means(assigned)
+        spare = _worst_served(assigned, count - len(means))
+        if not spare and all(centre in means and _km(centre, means[centre]) <= tolerance_km for centre in centres):
             break
-        centres = sorted({*map(tuple, (sums[:, :2] + shifts).tolist()), *spare})
+        centres = sorted({*means.values(), *spare})
     clusters = _assign(points, centres or [(0.0, 0.0)]).groupBy("cluster_id", "longitude", "latitude")
     return clusters.agg(F.sum("rides").alias("rides"), F.expr("sum(rides * squared_km) AS squared_km"))
 
 
+def _km(one: Point, other: Point) -> float:
+    return hypot(KM_PER_LONGITUDE * (one[0] - other[0]), KM_PER_LATITUDE * (one[1] - other[1]))
+
+
 def _assign(points: DataFrame, centres: list[Point]) -> DataFrame:
     """Each point with its nearest centre. Ties go to the earlier centre."""
-    offsets = [(f"(at_x - {x}D)", f"(at_y - {y}D)") for x, y in (np.array(centres) * _KM_PER_DEGREE).tolist()]
-    squares = ", ".join(f"{dx} * {dx} + {dy} * {dy}" for dx, dy in offsets)
-    longitudes, latitudes = (", ".join(f"{degrees}D" for degrees in axis) for axis in zip(*centres))
+    squares = ", ".join(
+        f"pow(at_x - {KM_PER_LONGITUDE * longitude}D, 2) + pow(at_y - {KM_PER_LATITUDE * latitude}D, 2)"
+        for longitude, latitude in centres
+    )
+    longitudes, latitudes = (F.lit(np.array(axis)) for axis in zip(*centres))
     return (
         points.selectExpr("*", *plane("at", PICKUP))
         .selectExpr(*points.columns, f"array({squares}) AS squares")
-        .selectExpr("*", "array_min(squares) AS squared_km", "int(array_position(squares, squared_km)) AS cluster_id")
-        .selectExpr(
-            "* EXCEPT (squares)",
-            f"element_at(array({longitudes}), cluster_id) AS longitude",
-            f"element_at(array({latitudes}), cluster_id) AS latitude",
-        )
+        .withColumn("squared_km", F.array_min("squares"))
+        .withColumn("cluster_id", F.array_position("squares", F.col("squared_km")).cast("int"))
+        .withColumn("longitude", F.element_at(longitudes, F.col("cluster_id")))
+        .withColumn("latitude", F.element_at(latitudes, F.col("cluster_id")))
     )
 
 
+def _means(assigned: DataFrame) -> dict[Point, Point]:
+    """The mean pickup of each centre that has rides. Offsets are summed in whole microdegrees."""
+    means = [
+        F.expr(f"{axis} + sum(rides * bigint((pickup_{axis} - {axis}) * 1e6)) / sum(rides) / 1e6")
+        for axis in ("longitude", "latitude")
+    ]
+    return {row[:2]: row[2:] for row in assigned.groupBy("longitude", "latitude").agg(*means).collect()}
+
+
 def _worst_served(assigned: DataFrame, wanted: int) -> list[Point]:
     """New centres for those that are missing or have no ride."""
     if wanted <= 0:
@@ -74,24 +86,25 @@ def _seeds(points: DataFrame, count: int) -> list[Point]:
     heat_map = np.array(sorted(cells.groupBy("cell_x", "cell_y").sum("rides").collect()), dtype=float)
     if not len(heat_map):
         return []
-    places, rides = (heat_map[:, :2] + 0.5) / _MAP_CELLS_PER_DEGREE * _KM_PER_DEGREE, heat_map[:, 2]
+    km_per_degree = np.array([KM_PER_LONGITUDE, KM_PER_LATITUDE])
+    places, rides = (heat_map[:, :2] + 0.5) / _MAP_CELLS_PER_DEGREE * km_per_degree, heat_map[:, 2]
     trials = [_trial(places, rides, min(count, len(places)), np.random.default_rng(n)) for n in range(_SEED_TRIALS)]
     best = min(trials, key=lambda centres: rides @ _squared_km(places, centres).min(axis=1))
-    return sorted(set(map(tuple, (best / _KM_PER_DEGREE).tolist())))
+    return sorted({(longitude, latitude) for longitude, latitude in (best / km_per_degree).tolist()})
 
 
 def _trial(places: np.ndarray, rides: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     centres = places[[rides.argmax()]]
     nearest = _squared_km(places, centres)[:, 0]
     while len(centres) < count:
-        candidates = places[random.choice(len(places), size=5, p=rides * nearest / (rides @ nearest))]
+        candidates = places[random.choice(len(places), _SEED_CANDIDATES, p=rides * nearest / (rides @ nearest))]
         outcomes = np.minimum(nearest[:, None], _squared_km(places, candidates))
         best = (rides @ outcomes).argmin()
         centres, nearest = np.vstack([centres, candidates[best]]), outcomes[:, best]
     for _ in range(_SEED_PASSES):
         owner = _squared_km(places, centres).argmin(axis=1)
-        weight, *moments = (np.bincount(owner, weights, count) for weights in (rides, *(places.T * rides)))
-        centres[weight > 0] = np.transpose(moments)[weight > 0] / weight[weight > 0, None]
+        for centre in np.unique(owner):
+            centres[centre] = np.average(places[owner == centre], axis=0, weights=rides[owner == centre])
     return centres
 
 

@@ -8,7 +8,8 @@ def computed_once(rows: DataFrame, **expressions: str) -> DataFrame:
 
     Catalyst pushes a later filter below a plain projection by copying the expressions into it,
     which would parse a line once for every field the filter mentions. It never does so for the
-    output of a generator, so the columns come from one that yields a single row.
+    output of a generator, so the columns pass through one that yields a single row.
     """
     fields = ", ".join(f"'{name}', {expression}" for name, expression in expressions.items())
-    return rows.selectExpr("*", f"inline(array(named_struct({fields})))")
+    computed = rows.selectExpr("*", f"named_struct({fields}) AS _computed")
+    return computed.selectExpr(*rows.columns, "inline(array(_computed))")

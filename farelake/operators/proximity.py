@@ -9,17 +9,19 @@ its box lies within reach. Only where the edge of the reach cuts a box are its m
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.skew import Lookup, salted_join, shuffle_width
 from farelake.sources.scratch import materialize
 
 _AXES = ("start_x", "start_y", "end_x", "end_y")
+_TIME_AND_AXES = ("second", *_AXES)
 
 # A cell is this many radii wide, which keeps its diagonal just under one radius.
 _CELL_RADII = 0.7
 _MEMBERS_PER_SHARD = 256
+_BROADCAST_BOX_LIMIT = 100_000
 
 
 @dataclass(frozen=True)
@@ -68,57 +70,73 @@ def neighbours(journeys: DataFrame, reach: Reach, same: Sequence[str] = ()) -> D
     ``id``, the ``gap`` in seconds, the number of ``members`` in reach and the ``first`` id among
     them. The journey counts itself, in the row where ``is_own`` is true.
     """
-    clump = F.expr(f"struct({', '.join(['second', *same, *(f'{reach.cell(a, a)} AS {a}' for a in _AXES)])})")
-    journeys = materialize(journeys.select("id", "second", *_AXES, *same))
-    clumps = materialize(
-        journeys.groupBy(clump.alias("clump")).agg(
-            F.count("*").alias("members"),
-            F.min("id").alias("first"),
-            *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
-            *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
-        )
-    )
-    near = _near_boxes(journeys, clumps, reach, same)
-    whole = reach.covers([f"greatest({axis} - low_{axis}, high_{axis} - {axis})" for axis in _AXES])
-    taken_whole = near.where(whole).select("id", "gap", "members", "first", (F.col("clump") == clump).alias("is_own"))
-
-    # A clump with all its members at one position is never cut.
-    wide = clumps.where(" OR ".join(f"low_{axis} < high_{axis}" for axis in _AXES))
-    shards = F.expr(f"int(least(ceil(members / {_MEMBERS_PER_SHARD}), {shuffle_width(journeys)}))")
-    wide = Lookup(wide.select("clump", shards.alias("shards")), ["clump"])
+    clump = F.struct("second", *same, *(F.expr(reach.cell(axis, axis)).alias(f"cell_{axis}") for axis in _AXES))
+    journeys = materialize(journeys.select("id", *_TIME_AND_AXES, *same))
+    probes = _in_blocks_around(journeys, reach, same)
+    boxes = materialize(_boxes(journeys, clump, reach, same))
+
+    nearest = reach.covers([f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0D)" for axis in _AXES])
+    farthest = reach.covers([f"greatest({axis} - low_{axis}, high_{axis} - {axis})" for axis in _AXES])
+    whole = _in_time(salted_join(probes, boxes, ["block"]), reach, same).where(farthest)
+    whole = whole.select("id", "gap", "members", "first", (F.col("clump") == clump).alias("is_own"))
+
+    # Most clumps are a single position, which no edge can cut.
+    has_extent = " OR ".join(f"low_{axis} < high_{axis}" for axis in _AXES)
+    wide = Lookup(boxes.where(has_extent), ["block"], _BROADCAST_BOX_LIMIT)
     if not wide.size:
-        return taken_whole
-    members = wide.join_to(journeys.withColumn("clump", clump))
-    cut = near.where(f"NOT {whole}").select("id", "gap", "clump", *_AXES, F.pmod(F.hash("id"), shards).alias("shard"))
-    return taken_whole.unionByName(_members_in_reach(cut, members, reach).withColumn("is_own", F.lit(False)))
-
-
-def _near_boxes(journeys: DataFrame, clumps: DataFrame, reach: Reach, same: Sequence[str]) -> DataFrame:
-    """Each journey with each clump whose box comes within its reach."""
-    probes = journeys
-    for axis in ("second", *_AXES):
-        probes = probes.selectExpr("*", f"explode({reach.blocks_around(axis)}) AS block_{axis}")
-    homes = clumps.selectExpr(
-        "*",
-        *(f"clump.{name}" for name in same),
-        f"{reach.block('second', 'clump.second')} AS block_second",
-        *(f"{reach.block(axis, f'low_{axis}')} AS block_{axis}" for axis in _AXES),
-    )
-    nearest = [f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0D)" for axis in _AXES]
-    return (
-        salted_join(probes, homes, [*same, *(f"block_{axis}" for axis in ("second", *_AXES))])
-        .withColumn("gap", F.expr("abs(second - clump.second)"))
-        .where(f"gap <= {reach.seconds} AND {reach.covers(nearest)}")
+        return whole
+    cut = _in_time(wide.join_to(probes), reach, same).where(f"{nearest} AND NOT {farthest}")
+    at_home = journeys.withColumn("block", _block_key(same, [reach.block(axis, axis) for axis in _TIME_AND_AXES]))
+    members = wide.join_to(at_home).where(F.col("clump") == clump)
+    return whole.unionByName(_members_in_reach(cut, members, reach).withColumn("is_own", F.lit(False)))
+
+
+def _block_key(same: Sequence[str], blocks: Sequence[str]) -> Column:
+    """One number joins much faster than many. Blocks that happen to share it only add candidates that are too far."""
+    return F.xxhash64(*same, *map(F.expr, blocks))
+
+
+def _in_blocks_around(journeys: DataFrame, reach: Reach, same: Sequence[str]) -> DataFrame:
+    """A copy of each journey for every ``block`` that its reach touches."""
+    copies = journeys
+    for axis in _TIME_AND_AXES:
+        copies = copies.selectExpr("*", f"explode({reach.blocks_around(axis)}) AS block_{axis}")
+    key = _block_key(same, [f"block_{axis}" for axis in _TIME_AND_AXES])
+    return copies.select(*journeys.columns, key.alias("block"))
+
+
+def _boxes(journeys: DataFrame, clump: Column, reach: Reach, same: Sequence[str]) -> DataFrame:
+    """Each ``clump`` with its number of ``members``, its ``first`` id, its bounding box and its ``block``."""
+    parts = journeys.select(clump.alias("clump")).select("clump.*").columns
+    boxes = journeys.groupBy(*(clump[part].alias(part) for part in parts)).agg(
+        F.count("*").alias("members"),
+        F.min("id").alias("first"),
+        *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
+        *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
     )
+    blocks = [reach.block("second", "second"), *(reach.block(axis, f"low_{axis}") for axis in _AXES)]
+    return boxes.withColumns({"clump": F.struct(*parts), "block": _block_key(same, blocks)}).drop(*parts)
+
+
+def _in_time(pairs: DataFrame, reach: Reach, same: Sequence[str]) -> DataFrame:
+    """The pairs of a journey and a clump that are close enough in time and alike, with their ``gap``."""
+    conditions = [f"gap <= {reach.seconds}", *(f"{name} = clump.{name}" for name in same)]
+    return pairs.withColumn("gap", F.expr("abs(second - clump.second)")).where(" AND ".join(conditions))
 
 
 def _members_in_reach(cut: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
     """Test the distinct positions in a cut clump one by one. A large clump is copied to several shards."""
+    shards = f"int(least(ceil(members / {_MEMBERS_PER_SHARD}), {shuffle_width(cut)}))"
+    asking = cut.selectExpr("id", "gap", "clump", *_AXES, f"pmod(hash(id), {shards}) AS shard")
     positions = (
-        members.groupBy("clump", "shards", *(F.col(axis).alias(f"their_{axis}") for axis in _AXES))
+        members.groupBy("clump", F.expr(f"{shards} AS shards"), *(F.col(a).alias(f"their_{a}") for a in _AXES))
         .agg(F.count("*").alias("members"), F.min("id").alias("first"))
         .selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
     )
-    in_reach = cut.join(positions, ["clump", "shard"]).where(reach.covers([f"{a} - their_{a}" for a in _AXES]))
-    totals = in_reach.groupBy("id", "gap", "clump").agg(F.sum("members").alias("members"), F.min("first").alias("first"))
-    return totals.drop("clump")
+    return (
+        asking.join(positions, ["clump", "shard"])
+        .where(reach.covers([f"{axis} - their_{axis}" for axis in _AXES]))
+        .groupBy("id", "gap", "clump")
+        .agg(F.sum("members").alias("members"), F.min("first").alias("first"))
+        .drop("clump")
+    )

@@ -21,14 +21,14 @@ def shuffle_width(rows: DataFrame) -> int:
 
 
 def spread(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Deal a scan out evenly ahead of costly per-row work, if it has no more splits than there are cores.
+    """Deal a scan out evenly ahead of costly per-row work, if it is a few small files.
 
     A larger scan keeps the cluster busy as it is, and is not shuffled. A stream is sized by
     ``like``, a batch scan of the same files.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = (scan if like is None else like).rdd.getNumPartitions()
-    return scan.repartition(cores) if splits <= cores else scan
+    cores, sized = scan.sparkSession.sparkContext.defaultParallelism, scan if like is None else like
+    is_small = sized.rdd.getNumPartitions() <= cores and len(sized.inputFiles()) < cores
+    return scan.repartition(cores) if is_small else scan
 
 
 class Lookup:

@@ -3,11 +3,12 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.schemas import EVENT_FIELDS, EVENT_SCHEMA
 from farelake.sources import csv_exports
+from farelake.sources.scratch import materialize_and_measure, scratch_scope
 from farelake.sources.topic import MESSAGE_TEXT, Topic
 
 logger = logging.getLogger(__name__)
@@ -28,13 +29,14 @@ def publish_csv(path: str, topic: Topic, rejects_path: str) -> PublishReport:
     are appended to the Parquet table at ``rejects_path`` instead.
     """
     rows = csv_exports.parse_rows(csv_exports.read_lines(topic.spark, path))
-    tally = Observation()
-    counted = rows.observe(tally, F.count("*").alias("rows"), F.count("bad_field").alias("rejected"))
-    # Rejects go first: should this write fail, nothing has been sent that a rerun would send again.
-    rejects = counted.where("bad_field IS NOT NULL").select(*_ORIGIN, "bad_field", "line_text")
-    rejects.write.mode("append").parquet(rejects_path)
-    topic.publish(to_messages(rows.where("bad_field IS NULL")))
-    report = PublishReport(tally.get["rows"] - tally.get["rejected"], tally.get["rejected"])
+    rows = rows.withColumn("line_text", F.when(F.isnotnull("bad_field"), F.col("line_text")))
+    with scratch_scope():
+        rows, counts = materialize_and_measure(rows, F.expr("array(count_if(bad_field IS NULL), count(bad_field))"))
+        # Rejects go first: should this write fail, nothing has been sent that a rerun would send again.
+        rejects = rows.where("bad_field IS NOT NULL").select(*_ORIGIN, "bad_field", "line_text")
+        rejects.write.mode("append").parquet(rejects_path)
+        topic.publish(to_messages(rows.where("bad_field IS NULL")))
+    report = PublishReport(*counts)
     logger.info("published %d rows and set %d aside", report.published, report.rejected)
     return report
 

@@ -58,4 +58,5 @@ def stream_landing_latency(spark: SparkSession, folder: str) -> DataFrame:
     """How soon each message landed in the lake; nulls for those that did not within a day."""
     dataset, warehouse = Dataset(spark, folder), Warehouse.temporary(spark)
     latency.start_landing_latency(dataset.topic(), dataset.lake(), warehouse).awaitTermination()
-    return warehouse.read(MESSAGE_LATENCY).select("msg_partition", "msg_offset", "object_key", "landed_at", "latency_ms")
+    messages = warehouse.read(MESSAGE_LATENCY)
+    return messages.select("msg_partition", "msg_offset", "object_key", "landed_at", "latency_ms")

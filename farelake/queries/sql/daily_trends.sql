@@ -1,5 +1,6 @@
 -- uses: rides
-WITH days AS (SELECT borough_approximation, pickup_date, count(*) AS n, sum(fare_amount) AS revenue FROM rides GROUP BY ALL)
+WITH days AS (SELECT borough_approximation, pickup_date, count(*) AS n, sum(fare_amount) AS revenue
+FROM rides GROUP BY ALL)
 SELECT borough_approximation, d.pickup_date, d.n AS rides,
     coalesce(max(e.n) FILTER (e.pickup_date = d.pickup_date - 7), 0) AS rides_week_before,
     sum(e.n) FILTER (e.pickup_date > d.pickup_date - 7) / 7 AS rides_7d_avg,

@@ -10,6 +10,7 @@ from farelake.models.base import per_event
 from farelake.models.gold import facts_at_first_arrival
 from farelake.models.silver import IS_RIDE
 from farelake.operators.ranking import quantile, ranked_values
+from farelake.schemas import EVENT_FIELDS
 
 
 def load_stats(staging: DataFrame) -> DataFrame:
@@ -30,9 +31,7 @@ def ride_lineage(staging: DataFrame) -> DataFrame:
         F.expr("min((-unix_micros(ingestion_timestamp), source_file)).source_file AS last_file"),
         F.max("ingestion_timestamp").alias("last_ingested"),
     )
-    return rides.where(IS_RIDE).selectExpr(
-        f"{ride_id()} AS ride_id", "copies", "source_files", "first_file", "first_ingested", "last_file", "last_ingested"
-    )
+    return rides.where(IS_RIDE).selectExpr(f"{ride_id()} AS ride_id", "*").drop(*EVENT_FIELDS)
 
 
 def arrival_lags(staging: DataFrame, late_after_seconds: int = SECONDS_PER_DAY) -> DataFrame:

@@ -35,7 +35,8 @@ def delivery_reconciliation(messages: DataFrame, lines: DataFrame) -> DataFrame:
     sent = json_records.records(messages, MESSAGE_TEXT, EVENT_TYPES).selectExpr(*EVENT_FIELDS, "true AS is_message")
     landed = json_records.records(spread(lines), "line_text", EVENT_TYPES)
     copies = sent.unionByName(landed.selectExpr(*EVENT_FIELDS, "false AS is_message"))
-    events = per_event(copies, F.expr("count_if(is_message) AS in_topic"), F.expr("count_if(NOT is_message) AS in_lake"))
+    counts = (F.expr("count_if(is_message) AS in_topic"), F.expr("count_if(NOT is_message) AS in_lake"))
+    events = per_event(copies, *counts)
     return events.groupBy(F.expr(f"{PICKUP_DATE} AS pickup_date"), F.expr(f"{_DELIVERY_STATUS} AS status")).agg(
         F.count("*").alias("distinct_events"),
         F.sum("in_topic").alias("topic_copies"),

@@ -16,18 +16,13 @@ DUPLICATE_REACH = Reach(seconds=2, start_radius=0.015, end_radius=0.015, block_c
 def pooling_matches(facts: DataFrame, reach: Reach = POOLING_REACH) -> DataFrame:
     """Each ride that could have shared a cab: its number of partners, and the one nearest in time."""
     near = neighbours(_journeys(facts.where(DROPOFF_IN_AREA)), reach)
+    partners = near.withColumn("partners", F.expr("members - int(is_own)")).where("partners > 0")
     # The first ride of a clump finds only itself there, so the others offer themselves to it.
-    offers = near.selectExpr(
-        "gap", "stack(2, id, members, `first`, IF(is_own AND id != `first`, `first`, NULL), 0L, id) AS (ride_id, n, other)"
-    )
-    rides = (
-        offers.where("ride_id IS NOT NULL")
-        .groupBy("ride_id")
-        .agg(F.expr("sum(n) - 1 AS partners"), F.expr("min((gap, other)) FILTER (WHERE other != ride_id) AS best"))
-    )
-    return rides.where("partners > 0").selectExpr(
-        "ride_id", "partners", "best.other AS best_partner_id", "int(best.gap) AS gap_seconds"
-    )
+    to_first = "CASE WHEN is_own THEN `first` END, 0L, id"
+    offers = partners.selectExpr("gap", f"stack(2, id, partners, `first`, {to_first}) AS (ride_id, partners, other)")
+    best = F.expr("min((gap, other)) FILTER (WHERE other != ride_id) AS best")
+    rides = offers.where("ride_id IS NOT NULL").groupBy("ride_id").agg(F.sum("partners").alias("partners"), best)
+    return rides.selectExpr("ride_id", "partners", "best.other AS best_partner_id", "int(best.gap) AS gap_seconds")
 
 
 def near_duplicate_groups(facts: DataFrame, reach: Reach = DUPLICATE_REACH) -> DataFrame:

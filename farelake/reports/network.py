@@ -77,30 +77,28 @@ def travel_times(trips: DataFrame) -> DataFrame:
 def mobility_districts(facts: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Each cell's district: a group of cells that exchange more rides with each other than chance would have it.
 
-    Districts are numbered from 1, busiest first. ``internal_share`` is the share of the rides
+    A district is named ``x:y`` after its busiest cell. ``internal_share`` is the share of the rides
     starting in a district that also end there.
     """
     links = _ride_links(facts)
     labels = communities(links, resolution)
-    between = links.join(labels.toDF("source", "community"), "source").join(labels.toDF("target", "to"), "target")
-    internal = between.where("community = to").groupBy("community").agg(F.sum("weight").alias("internal"))
-    cells = _traffic(links).join(labels, "node")
-    districts = cells.groupBy("community").agg(
-        F.count("*").alias("district_cells"), F.sum("pickups").alias("district_rides"), F.min("node").alias("corner")
+    within = links.join(labels.toDF("source", "community"), "source").join(
+        labels.toDF("target", "community"), ["target", "community"]
     )
-    # The grid bounds the districts to a few thousand, so one sorted list can number them.
-    in_order = districts.selectExpr("sort_array(collect_list((-district_rides, corner, community))).community AS labels")
-    numbers = in_order.selectExpr("posexplode(labels) AS (position, community)")
-    return (
-        cells.join(districts.join(numbers, "community").join(internal, "community", "left"), "community")
-    ).selectExpr(
-        *_cell_of("node", "cell"),
-        "position + 1 AS district_id",
+    staying = within.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("staying"))
+    cells = _traffic(links).join(labels, "node").join(staying, "node", "left").fillna(0)
+
+    district = Window.partitionBy("community")
+    district_rides = F.sum("pickups").over(district)
+    return cells.selectExpr("*", *_cell_of("node", "cell")).select(
+        "cell_x",
+        "cell_y",
+        F.expr("max_by(concat(cell_x, ':', cell_y), (pickups, -node))").over(district).alias("district_id"),
         "pickups",
         "dropoffs",
-        "district_cells",
-        "district_rides",
-        "try_divide(coalesce(internal, 0), district_rides) AS internal_share",
+        F.count("*").over(district).alias("district_cells"),
+        district_rides.alias("district_rides"),
+        F.try_divide(F.sum("staying").over(district), district_rides).alias("internal_share"),
     )
 
 

@@ -27,7 +27,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     An archive is a Parquet table of those three columns, at a path that ends in ``.parquet``.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return spread(spark.read.schema(CSV_LINE_SCHEMA).parquet(path))
+        return spark.read.schema(CSV_LINE_SCHEMA).parquet(path)
     return numbered_lines(spark.read.text(path, recursiveFileLookup=True), "_metadata.file_path")
 
 
@@ -38,15 +38,17 @@ def parse_rows(lines: DataFrame) -> DataFrame:
     other text, and is null for a good row. Blanks, NaN and infinities are merely missing numbers.
     """
     lines = lines.where(not_blank("line_text"))
-    rows = Lookup(_headers(lines), ["file_name"]).join_to(lines).where("line_no > header_line")
-    fields = computed_once(rows, fields=_split("line_text"))
-    texts = computed_once(fields, **{f"{name}_text": _unquote(f"get(fields, {name}_at)") for name in EVENT_FIELDS})
-    numbers = computed_once(texts, **{name: number_in(f"{name}_text") for name in _NUMBER_FIELDS})
+    rows = Lookup(_headers(lines), ["file_name"]).join_to(spread(lines)).where("line_no > header_line")
+    numbers = (
+        rows.selectExpr("*", f"{_split('line_text')} AS fields")
+        .selectExpr("*", *(f"{_unquote(f'get(fields, {name}_at)')} AS {name}_text" for name in EVENT_FIELDS))
+        .selectExpr("*", *(f"{number_in(f'{name}_text')} AS {name}" for name in _NUMBER_FIELDS))
+    )
     junk = [f"WHEN {name} IS NULL AND {name}_text NOT RLIKE {_NO_NUMBER} THEN '{name}'" for name in _NUMBER_FIELDS]
-    return numbers.selectExpr(
+    return computed_once(numbers, bad_field=f"CASE {' '.join(junk)} END").selectExpr(
         *lines.columns,
         "xxhash64(fields) AS row_hash",
-        f"CASE {' '.join(junk)} END AS bad_field",
+        "bad_field",
         "nullif(pickup_datetime_text, '') AS pickup_datetime",
         *(f"try_cast({finite(name)} AS {EVENT_TYPES[name]}) AS {name}" for name in _NUMBER_FIELDS),
     )

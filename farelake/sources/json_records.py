@@ -13,7 +13,6 @@ from farelake.functions.text import number_in, quoted
 from farelake.operators.projection import computed_once
 from farelake.schemas import ddl
 
-_STRICT = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'unparsed')"
 _JSON_STRING = quoted(r'"((?:[^"\\]++|\\.)*+)"')
 
 
@@ -27,8 +26,9 @@ def decode(rows: DataFrame, text: str, types: Mapping[str, str]) -> DataFrame:
     # Nearly every record has the expected types and is parsed once. The others are parsed again
     # into variants, which cost several times as much but tell the number 2.7 from the text "2.7".
     any_types = {name: kind if kind == "string" else "variant" for name, kind in types.items()}
-    parsed = computed_once(rows, _plain=_parse_object(text, types))
-    parsed = computed_once(parsed, _loose=f"IF(_plain.unparsed IS NULL, NULL, {_parse_object(text, any_types)})")
+    plain, loose = _parse_object(text, types, allow_nan=False), _parse_object(text, any_types, allow_nan=True)
+    parsed = rows.selectExpr("*", f"{plain} AS _plain")
+    parsed = parsed.selectExpr("*", f"CASE WHEN _plain.unparsed IS NOT NULL THEN {loose} END AS _loose")
     fields = {name: _typed_field(text, name, kind) for name, kind in types.items()}
     return computed_once(parsed, fault=_fault(text), **fields).selectExpr(
         *rows.columns,
@@ -64,15 +64,23 @@ def _seal(text: str) -> str:
     return f"""concat('{{"_seal":"', crc32({text}), '"}}')"""
 
 
-def _parse_sealed(text: str, item_type: str) -> str:
+def _parse_sealed(text: str, item_type: str, allow_nan: bool) -> str:
     # from_json stops after the first value and ignores whatever follows. So the text is put in a list,
     # followed by its own checksum: it is exactly one value if that checksum comes back as item two of two.
     wrapped = f"""concat('{{"_items":[', {text}, ',', {_seal(text)}, ']}}')"""
-    return f"from_json({wrapped}, '_items array<{item_type}>, unparsed string', {_STRICT})"
+    options = f"""map(
+        'allowSingleQuotes', 'false', 'allowNonNumericNumbers', '{allow_nan}', 'columnNameOfCorruptRecord', 'unparsed'
+    )"""
+    return f"from_json({wrapped}, '_items array<{item_type}>, unparsed string', {options})"
 
 
-def _parse_object(text: str, types: Mapping[str, str]) -> str:
-    return _parse_sealed(text, f"struct<{ddl({**types, '_seal': 'string'})}>")
+def _parse_object(text: str, types: Mapping[str, str], allow_nan: bool) -> str:
+    return _parse_sealed(text, f"struct<{ddl({**types, '_seal': 'string'})}>", allow_nan)
+
+
+def _is_object(text: str, parsed: str) -> str:
+    return f"""{parsed}.unparsed IS NULL AND size({parsed}._items) = 2 AND get({parsed}._items, 0) IS NOT NULL
+        AND get({parsed}._items, 1)._seal = string(crc32({text}))"""
 
 
 def _typed_field(text: str, name: str, kind: str) -> str:
@@ -89,13 +97,8 @@ def _typed_field(text: str, name: str, kind: str) -> str:
 
 
 def _fault(text: str) -> str:
-    is_object = " OR ".join(
-        f"""{parse}.unparsed IS NULL AND size({parse}._items) = 2 AND get({parse}._items, 0) IS NOT NULL
-            AND get({parse}._items, 1)._seal = string(crc32({text}))"""
-        for parse in ("_plain", "_loose")
-    )
     # Only lines that fail as an object pay for this parse, which takes a value of any kind.
-    anything = _parse_sealed(text, "string")
+    anything = _parse_sealed(text, "string", allow_nan=True)
     is_value = f"{anything}.unparsed IS NULL AND slice({anything}._items, 2, 2) <=> array({_seal(text)})"
     # Spark also lets INF and +Infinity pass as numbers.
     has_foreign_number = f"""(contains({text}, 'INF') OR contains({text}, '+I'))
@@ -103,8 +106,9 @@ def _fault(text: str) -> str:
     return f"""CASE
         WHEN {text} IS NULL OR {text} = '' THEN 'empty'
         WHEN NOT is_valid_utf8({text}) THEN 'bad_utf8'
+        WHEN {_is_object(text, '_plain')} THEN NULL
         WHEN {has_foreign_number} THEN 'not_json'
-        WHEN {is_object} THEN NULL
+        WHEN {_is_object(text, '_loose')} THEN NULL
         WHEN NOT ({is_value}) THEN 'not_json'
         WHEN {text} NOT RLIKE '^[ \t\r\n]*[{{]' THEN 'not_object'
     END"""

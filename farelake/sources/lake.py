@@ -23,6 +23,9 @@ _LINE_SCHEMA = "object_key string, last_modified timestamp, line_text string"
 _MODIFIED = "_metadata.file_modification_time AS last_modified"
 _DATA_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{DATA_SUFFIX}"}
 
+# Splitting at one character is several times as fast as splitting at a pattern.
+_BODY_LINES = r"split(IF(contains(body, '\r'), replace(replace(body, '\r\n', '\n'), '\r', '\n'), body), '\n')"
+
 # By default a file stream passes over files stamped a week before its newest, and fails on files withdrawn since.
 _EVERY_ARRIVAL = {"maxFileAge": "36500d", "ignoreMissingFiles": "true"}
 
@@ -107,7 +110,7 @@ class PackedLake:
     @staticmethod
     def _lines_of(objects: DataFrame, prefix: str) -> DataFrame:
         data = objects.where(f"startswith(object_key, {quoted(prefix)}) AND endswith(object_key, '{DATA_SUFFIX}')")
-        lines = data.selectExpr("object_key", "last_modified", "posexplode(split(body, '\r\n?|\n')) AS (i, line_text)")
+        lines = data.selectExpr("object_key", "last_modified", f"posexplode({_BODY_LINES}) AS (i, line_text)")
         return lines.where(_HAS_CONTENT).selectExpr("object_key", "last_modified", "line_text", "i + 1L AS line_no")
 
 

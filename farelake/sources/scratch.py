@@ -34,12 +34,12 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a scratch table and cut their lineage.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once into a scratch table and cut their lineage. ``spark`` reads them back, if given.
 
     Later steps read only the columns they need from it, and the planner knows its true size.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

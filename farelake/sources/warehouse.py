@@ -48,6 +48,14 @@ class Release:
     views: dict[str, str] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
 
+    @classmethod
+    def from_json(cls, text: str) -> "Release":
+        saved = json.loads(text)
+        return cls(**saved | {"tables": {name: Layout(**layout) for name, layout in saved["tables"].items()}})
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
     def has(self, relation: Relation) -> bool:
         return str(relation) in self.tables or str(relation) in self.views
 
@@ -156,21 +164,25 @@ class Warehouse:
             unused += sorted(written - {layout.folder, *layout.days.values()})
         return unused
 
+    def _release_path(self, number: int) -> str:
+        return f"{self.root}/_releases/{number:012d}"
+
     def _latest_release(self) -> Release:
-        name = self.storage.last_name(f"{self.root}/_releases/*.json")
-        if name is None:
-            return Release()
-        saved = json.loads(self.storage.read_text(f"{self.root}/_releases/{name}"))
-        return Release(**saved | {"tables": {table: Layout(**layout) for table, layout in saved["tables"].items()}})
+        # Only the first look lists the folder, which grows with every batch of a stream.
+        number = self._release.number or int(self.storage.last_name(f"{self.root}/_releases/[0-9]*") or 0)
+        while self.storage.exists(self._release_path(number + 1)):
+            number += 1
+        if number == self._release.number:
+            return self._release
+        return Release.from_json(self.storage.read_text(self._release_path(number)))
 
     def _publish(self, change: "Change", attempts: int = 20) -> None:
         with self._lock:
             for _ in range(attempts):
                 release = change.on_top_of(self._latest_release())
-                path = f"{self.root}/_releases/{release.number:012d}.json"
                 # A job that writes other tables may take the number first.
                 with suppress(FileExistsError):
-                    self.storage.write_new_text(path, json.dumps(asdict(release)))
+                    self.storage.write_new_text(self._release_path(release.number), release.to_json())
                     return self.catch_up()
         raise ConcurrentChangeError(f"could not add a release to {self.root}")
 

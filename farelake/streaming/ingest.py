@@ -111,7 +111,11 @@ class LakeConsumer:
         note = f"{attempts}/complete"
         if not storage.exists(note):
             attempt = uuid4().hex
-            self._write(batch.rows, run_no, f"{attempts}/{attempt}")
+            try:
+                batch.rows.persist().count()
+                self._write(batch.rows, run_no, f"{attempts}/{attempt}")
+            finally:
+                batch.rows.unpersist()
             storage.write_new_text(note, attempt)
         written = f"{attempts}/{storage.read_text(note)}"
         for day in storage.names(f"{written}/lines"):

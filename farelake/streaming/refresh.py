@@ -21,7 +21,7 @@ def start_loading(lake: Lake, warehouse: Warehouse, every: str | None = None) ->
         with warehouse.change() as change:
             append_new_files(change, batch.rows)
 
-    return start_batches(lake.line_stream(), load, warehouse.checkpoint_of("load"), every, cache=False)
+    return start_batches(lake.line_stream(), load, warehouse.checkpoint_of("load"), every)
 
 
 def start_refreshing(lake: Lake, warehouse: Warehouse, every: str | None = REFRESH_INTERVAL) -> StreamingQuery:
@@ -47,4 +47,4 @@ def start_refreshing(lake: Lake, warehouse: Warehouse, every: str | None = REFRE
             changed = {model: on_days(warehouse.read(model), "pickup_date", merge.days) for model in TESTED_MODELS}
             require_passing(changed)
 
-    return start_batches(lake.line_stream(), refresh, warehouse.checkpoint_of("refresh"), every, cache=False)
+    return start_batches(lake.line_stream(), refresh, warehouse.checkpoint_of("refresh"), every)

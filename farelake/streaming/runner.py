@@ -8,7 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.sources.scratch import scratch_scope
+from farelake.sources.scratch import materialize, scratch_scope
 from farelake.sources.warehouse import Change, Warehouse
 
 # State without a watermark outgrows the heap, so it lives on disk unless the session says otherwise.
@@ -32,23 +32,14 @@ class Batch:
 
 
 def start_batches(
-    stream: DataFrame, handle: Callable[[Batch], None], checkpoint: str, every: str | None, cache: bool = True
+    stream: DataFrame, handle: Callable[[Batch], None], checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch, resuming from ``checkpoint``.
-
-    With ``cache`` a batch is computed once and in full beforehand. A stateful stream needs that,
-    because its state is saved only by tasks that run to their end.
-    """
+    """Call ``handle`` with each batch, resuming from ``checkpoint``. A batch's scratch space ends with it."""
 
     def on_batch(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        try:
-            if cache:
-                rows.persist().count()
-            with scratch_scope():
-                handle(Batch(rows, stream_id, number))
-        finally:
-            rows.unpersist()
+        with scratch_scope():
+            handle(Batch(rows, stream_id, number))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     with _state_defaults(stream.sparkSession):
@@ -56,23 +47,21 @@ def start_batches(
 
 
 def start_feeding(
-    warehouse: Warehouse,
-    job: str,
-    stream: DataFrame,
-    apply: Callable[[Change, DataFrame], object],
-    every: str | None,
-    cache: bool = True,
+    warehouse: Warehouse, job: str, stream: DataFrame, apply: Callable[[Change, DataFrame], object], every: str | None
 ) -> StreamingQuery:
     """Apply each batch to the warehouse. Its number is published with its writes, so a replay is passed over."""
 
     def handle(batch: Batch) -> None:
+        # A stateful stream saves its state only if the batch is computed in full, even a replayed one.
+        # Its session also goes without adaptive execution, so the rows are read back in the warehouse's.
+        rows = materialize(batch.rows, warehouse.spark)
         with warehouse.change() as change:
             done = warehouse.progress_of(batch.stream_id)
             if done is None or batch.number > done:
-                apply(change, batch.rows)
+                apply(change, rows)
                 change.record_progress(batch.stream_id, batch.number)
 
-    return start_batches(stream, handle, warehouse.checkpoint_of(job), every, cache)
+    return start_batches(stream, handle, warehouse.checkpoint_of(job), every)
 
 
 @contextmanager

@@ -58,8 +58,8 @@ def test_ride_ids_hash_the_uncleaned_event(facts):
 
 
 def test_facts_carry_borough_calendar_and_ratios(facts):
-    calendar = ("pickup_day_of_week", "pickup_hour")
-    assert tuples(facts, *calendar, "borough_approximation", "trip_distance_km", "implied_speed_kmh", "fare_per_km") == [
+    labels = ("pickup_day_of_week", "pickup_hour", "borough_approximation")
+    assert tuples(facts, *labels, "trip_distance_km", "implied_speed_kmh", "fare_per_km") == [
         (0, 0, "Bronx", 12.21, 780.0, 2.46),
         (0, 9, "Queens", 13.43, 0.0, 1.51),
         (1, 6, "Staten Island", 4.76, None, None),

@@ -35,7 +35,8 @@ def test_the_walk_leaves_loops_and_dead_ends_by_jumping(spark):
 
 def test_loosely_tied_cliques_are_communities(spark):
     cliques = [range(start, start + 6) for start in (0, 10, 20)]
-    links = [(a, b, 5) for clique in cliques for a, b in combinations(clique, 2)] + [(0, 10, 1), (11, 20, 1), (30, 30, 2)]
+    links = [(a, b, 5) for clique in cliques for a, b in combinations(clique, 2)]
+    links += [(0, 10, 1), (11, 20, 1), (30, 30, 2)]
 
     members = defaultdict(list)
     for node, community in tuples(communities(spark.createDataFrame(links, ["source", "target", "weight"]))):

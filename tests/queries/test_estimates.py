@@ -31,7 +31,8 @@ def test_fare_quantiles_are_within_one_percent_in_rank(result, data):
                 groups[ride["borough_approximation"], measure].append(ride[measure])
 
     estimates = tuples(result)
-    expected = [(*group, percent, len(groups[group])) for group in sorted(groups) for percent in (5, 25, 50, 75, 95, 99)]
+    percents = (5, 25, 50, 75, 95, 99)
+    expected = [(*group, percent, len(groups[group])) for group in sorted(groups) for percent in percents]
     assert [row[:4] for row in estimates] == expected
     for borough, measure, percent, count, value in estimates:
         values = sorted(groups[borough, measure])

@@ -14,7 +14,8 @@ from tests.support.compare import dicts, tuples
 
 
 def route(ride):
-    return tuple((floor(ride[f"{e}_longitude"] * 100), floor(ride[f"{e}_latitude"] * 100)) for e in ("pickup", "dropoff"))
+    ends = ("pickup", "dropoff")
+    return tuple((floor(ride[f"{end}_longitude"] * 100), floor(ride[f"{end}_latitude"] * 100)) for end in ends)
 
 
 def ride_routes(data):
@@ -69,8 +70,10 @@ def test_districts_cover_every_cell_and_add_up(result, data):
     internal = Counter(district[start] for start, end in routes if district[start] == district[end])
 
     assert len(cells) == len(district) == len({cell for ends in routes for cell in ends})
-    assert sorted(sizes) == list(range(1, len(sizes) + 1))
-    assert [rides[n] for n in sorted(sizes)] == sorted((rides[n] for n in sizes), reverse=True)
+    pickups = Counter(start for start, _ in routes)
+    for name in sizes:
+        x, y = min((cell for cell in district if district[cell] == name), key=lambda cell: (-pickups[cell], cell))
+        assert name == f"{x}:{y}"
     for row in cells:
         n = row["district_id"]
         assert (row["district_cells"], row["district_rides"]) == (sizes[n], rides[n])

@@ -15,7 +15,7 @@ from tests.support.samples import awkward_tables, write_files
 def test_each_export_binds_to_its_own_header(spark, tmp_path):
     exports = {
         "a.csv": "fare_amount,passenger_count\r\n7.5,2\r\n\r\n$9.50,1\r\n7.5,2\r\n",
-        "depot/b.csv": '﻿remark,passenger_count,fare_amount\n"late, wet",3,8',
+        "depot/b.csv": '\ufeffremark,passenger_count,fare_amount\n"late, wet",3,8',
     }
     write_files(tmp_path / "exports", exports)
     topic = open_topic(spark, f"{tmp_path}/topic")

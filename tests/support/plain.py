@@ -12,6 +12,7 @@ from farelake.schemas import EVENT_FIELDS, RECORD_TYPES
 
 _DECIMAL = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", re.ASCII)
 _INTEGER = re.compile(r"[+-]?\d+", re.ASCII)
+_NO_NUMBER = re.compile("([+-]?(nan|inf|infinity))?", re.IGNORECASE)
 
 
 def parse(value: bytes | str | None) -> tuple[str | None, dict | None]:
@@ -83,7 +84,7 @@ def csv_events(lines: Iterable[Mapping]) -> list[dict]:
         for number, fields in rows[1:]:
             written = dict(zip(rows[0][1], fields))
             texts = {name: written.get(name, "").strip() for name in EVENT_FIELDS[1:]}
-            if all(_DECIMAL.fullmatch(t) or re.fullmatch("([+-]?(nan|inf|infinity))?", t.lower()) for t in texts.values()):
+            if all(_DECIMAL.fullmatch(t) or _NO_NUMBER.fullmatch(t) for t in texts.values()):
                 numbers = {name: _as_double(text) for name, text in texts.items()}
                 numbers["passenger_count"] = _as_count(numbers["passenger_count"])
                 time = written.get("pickup_datetime") or None

@@ -39,6 +39,7 @@ LOOSE_RECORDS = [
     '{"passenger_count": [2], "vendor_id": [1,"a"], "payment_type": {"kind":"card"}, "rate_code_id": NaN}',
     '{"passenger_count": "1e2", "pickup_datetime": "", "payment_type": " Cr\\u00e9dit \\"\\\\ \\n\u00e9\U0001f695"}',
     '{"passenger_count": "", "note": "INF, +Infinity and {\\"a\\": 1} are only text here", "": null}',
+    '{"fare_amount": {"a": 1, "a": 2}, "extra": 3, "passenger_count": "5"}',
     '{"passenger_count": 1e30, "vendor_id": "\\"NaN\\"", "payment_type": "NaN", "extra": -0, "mta_tax": 0e0}',
 ]
 
@@ -123,7 +124,8 @@ def awkward_tables() -> dict[str, list[dict]]:
     chance = random.Random(7)
     odd = [staged(**{name: value}) for name, values in _ODD_VALUES.items() for value in values]
     swapped = dict(zip(COORDINATES, (40.75, -73.98, 40.76, -73.97)))
-    odd += [staged(**{name: swapped[name] for name in ends}) for ends in (COORDINATES[:2], COORDINATES[2:], COORDINATES)]
+    for ends in (COORDINATES[:2], COORDINATES[2:], COORDINATES):
+        odd.append(staged(**{name: swapped[name] for name in ends}))
     odd += [staged(**dict.fromkeys(EVENT_FIELDS))] * 2
     rides = odd + [_random_ride(chance) for _ in range(900)]
     replays = [ride | _random_delivery(chance) for ride in chance.choices(rides, k=200) + [staged()] * 600]
@@ -159,9 +161,10 @@ def _random_ride(chance: random.Random) -> dict:
 
 
 def _random_delivery(chance: random.Random) -> dict:
+    shift = timedelta(hours=chance.randrange(-40, 41, 20), microseconds=chance.randrange(2))
     return {
         "source_file": f"raw/{chance.choice('aAbZé')}.jsonl",
-        "ingestion_timestamp": LOADED + timedelta(hours=chance.randrange(-40, 41, 20), microseconds=chance.randrange(2)),
+        "ingestion_timestamp": LOADED + shift,
         "vendor_id": chance.choice([None, "", " ", "north", " North ", "ÖST"]),
         "payment_type": chance.choice([None, None, "", "card", " CARD", "Cash", "CRÉDIT", "\tcash", "v" * 2000]),
         "tip_amount": chance.choice([None, nan, -1.0, 0.0, 1.005, 2.0]),
@@ -172,7 +175,8 @@ def _random_delivery(chance: random.Random) -> dict:
 
 def _messages(chance: random.Random, lines: list[str]) -> list[dict]:
     spread_out = record().replace(", ", ",\r\n  ")
-    values = [*lines, *LOOSE_RECORDS, *MALFORMED_RECORDS, spread_out, " ", None, b"", b'{"note": "\xff"}', b"\xed\xa0\x80"]
+    not_text = [None, b"", b'{"note": "\xff"}', b"\xed\xa0\x80"]
+    values = [*lines, *LOOSE_RECORDS, *MALFORMED_RECORDS, spread_out, " ", *not_text]
     chance.shuffle(values)
     hours = [0, 0, 0.5, 20.5, 24, 24.001, 170]
     return [
