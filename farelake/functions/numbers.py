@@ -71,13 +71,16 @@ def rounded_ratio(value: str, per: str) -> str:
 
 
 def _with_exponent(value: str) -> str:
-    digits_15, digits_16, digits_17 = (f"format_string('%.{decimals}e', {value})" for decimals in (14, 15, 16))
-    # Java gets 16 digits of a long whole number by rounding 17, so a 4 in that place can become a 5 and carry.
-    rounded_twice = f"substr(string(try_cast(abs({value}) AS BIGINT)), 17, 1) = '4' AND contains({digits_17}, '5e')"
-    candidates = f"array({digits_15}, IF({rounded_twice}, replace({digits_17}, '5e', 'e'), {digits_16}), {digits_17})"
-    # The lambda also keeps a wide projection from being fused into one method too large for the JVM to compile.
-    shortest = f"get(filter({candidates}, digits -> try_cast(digits AS DOUBLE) = {value}), 0)"
-    return f"regexp_replace({shortest}, '[.]?0*e', 'e')"
+    """The first of the forms with 14, 15 and 16 places that reads back as the value."""
+    size, limb = f"abs({value})", 2**62
+    # Java 17 can get the last digit of a large whole number wrong, so its digits are worked out in decimal.
+    whole = f"CAST(bigint({size} / {limb}D) AS DECIMAL(19)) * {limb} + bigint({size} % {limb}D)"
+    rounded = f"(bigint(left(concat({whole}, '0'), places + 2)) + 5) DIV 10"
+    exact_places = f"IF({size} BETWEEN 1e16 AND 1e37, substr(string({rounded}), 2, places), '')"
+    form = f"overlay(format_string(concat('%.', places, 'e'), {size}), {exact_places}, 3)"
+    # The lambdas also keep a wide projection from being fused into one method too large for the JVM to compile.
+    forms = f"filter(transform(array(14, 15, 16), places -> {form}), form -> double(form) = {size})"
+    return f"concat(IF({value} < 0, '-', ''), regexp_replace(get({forms}, 0), '[.]?0*e', 'e'))"
 
 
 def _rounded_quotient(value: str, divisor: str, thousandth_of_divisor: str) -> str:

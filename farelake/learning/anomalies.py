@@ -1,5 +1,7 @@
 """Scores of how unusual each ride is, from histograms of all rides (after Goldstein and Dengel's HBOS, 2012)."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,24 +9,41 @@ from farelake.functions.geo import DROPOFF_IN_AREA
 from farelake.operators.skew import Lookup
 
 
-def _band(value: str, per_doubling: int, highest: int) -> str:
-    return f"floor(log2(1 + IF({value} > {highest}, {highest}, {value})) * {per_doubling})"
+@dataclass(frozen=True)
+class Aspect:
+    """A banded value, the context in which it is compared, and its weight in the score.
+
+    A measure's bands are logarithmic, ``per_doubling`` of them each time it doubles. A category has none.
+    """
+
+    name: str
+    value: str
+    context: str = "0"
+    weight: float = 1.0
+    per_doubling: int = 0
+
+    def bin(self) -> str:
+        band = _band(self.value, self.per_doubling) if self.per_doubling else self.value
+        return f"named_struct('aspect', '{self.name}', 'context', bigint({self.context}), 'band', bigint({band}))"
+
+
+def _band(measure: str, per_doubling: int) -> str:
+    return f"floor(log2(0.25D + IF({measure} > 1e6, 1e6, {measure})) * {per_doubling})"
 
 
 def _area(end: str) -> str:
     return f"floor({end}_longitude * 25) * 10000 + floor({end}_latitude * 25)"
 
 
-# Each aspect is a banded value, the context in which it is compared, and its weight in the score.
 # Quiet places and hours are legitimate, so they weigh less than what a meter can get wrong.
-_ASPECTS = {
-    "pickup_place": (_area("pickup"), "0", 0.4),
-    "dropoff_place": (f"IF({DROPOFF_IN_AREA}, {_area('dropoff')}, 0)", "0", 0.4),
-    "time": ("pickup_hour", "hash(borough_approximation, pickup_day_of_week IN (0, 6))", 0.5),
-    "distance": (f"IF(trip_distance_km = 0, -1, {_band('trip_distance_km', 1, 100)})", _area("pickup"), 1.0),
-    "passengers": (_band("passenger_count", 4, 1000), "0", 1.0),
-    "fare": (_band("fare_amount", 3, 10_000), _band("trip_distance_km", 3, 100), 1.5),
-}
+_ASPECTS = (
+    Aspect("pickup_place", _area("pickup"), weight=0.4),
+    Aspect("dropoff_place", f"IF({DROPOFF_IN_AREA}, {_area('dropoff')}, 0)", weight=0.4),
+    Aspect("time", "pickup_hour", "hash(borough_approximation, pickup_day_of_week IN (0, 6))", weight=0.5),
+    Aspect("distance", "trip_distance_km", _area("pickup"), per_doubling=1),
+    Aspect("passengers", "passenger_count", per_doubling=4),
+    Aspect("fare", "fare_amount", _band("trip_distance_km", 3), weight=1.5, per_doubling=3),
+)
 
 _SHOWN = ("ride_id", "pickup_datetime", "borough_approximation", "passenger_count", "trip_distance_km", "fare_amount")
 
@@ -32,27 +51,31 @@ _SHOWN = ("ride_id", "pickup_datetime", "borough_approximation", "passenger_coun
 def anomaly_scores(facts: DataFrame) -> DataFrame:
     """Each ride's ``anomaly_score``, the part that each aspect adds to it and the ``main_reason``.
 
-    An aspect scores the weighted logarithm of how much rarer the ride's value is than the commonest
-    in its context: a fare among rides of that length, a distance among rides from that area. The
-    most ordinary ride scores 0, and a missing value is as odd as it is rare. ``facts`` is read twice.
+    An aspect scores the logarithm of how much rarer the ride's value is than the commonest in its
+    context: a fare among rides of that length, a distance among rides from that area. A measure also
+    scores one for each doubling between the two. The most ordinary ride scores 0, and a missing
+    value is as odd as it is rare. ``facts`` is read twice.
     """
-    bins = {
-        name: f"named_struct('aspect', {index}, 'context', bigint({context}), 'value', bigint({value}))"
-        for index, (name, (value, context, _)) in enumerate(_ASPECTS.items())
-    }
-    counts = facts.selectExpr(f"explode(array({', '.join(bins.values())})) AS bin").groupBy("bin").count()
-    commonest = F.max("count").over(Window.partitionBy("bin.aspect", "bin.context"))
-    surprises = Lookup(counts.select("bin", F.log(commonest / F.col("count")).alias("surprise")), ["bin"])
-
-    rides = facts
-    for name, (_, _, weight) in _ASPECTS.items():
-        rides = surprises.join_to(rides.withColumn("bin", F.expr(bins[name])))
-        rides = rides.withColumn(f"{name}_score", weight * F.col("surprise")).drop("bin", "surprise")
-    parts = [f"{name}_score" for name in _ASPECTS]
-    reasons = " ".join(f"WHEN {name}_score THEN '{name}'" for name in _ASPECTS)
+    surprises, rides = Lookup(_surprises(facts), ["bin"]), facts
+    for aspect in _ASPECTS:
+        rides = surprises.join_to(rides.withColumn("bin", F.expr(aspect.bin())))
+        rides = rides.withColumn(f"{aspect.name}_score", aspect.weight * F.col("surprise")).drop("bin", "surprise")
+    parts = [f"{aspect.name}_score" for aspect in _ASPECTS]
+    reasons = " ".join(f"WHEN {aspect.name}_score THEN '{aspect.name}'" for aspect in _ASPECTS)
     return rides.selectExpr(
         *_SHOWN,
         f"{' + '.join(parts)} AS anomaly_score",
         f"CASE greatest({', '.join(parts)}) WHEN 0 THEN 'none' {reasons} END AS main_reason",
         *parts,
     )
+
+
+def _surprises(facts: DataFrame) -> DataFrame:
+    """The histograms of all aspects from one pass, as the ``surprise`` of each ``bin``."""
+    bins = [F.expr(f"struct({aspect.bin()} AS bin, {aspect.per_doubling} AS per_doubling)") for aspect in _ASPECTS]
+    counts = facts.select(F.inline(F.array(*bins))).groupBy("bin", "per_doubling").agg(F.count("*").alias("rides"))
+    commonest = F.max(F.struct("rides", "bin.band")).over(Window.partitionBy("bin.aspect", "bin.context"))
+    doublings = "coalesce(try_divide(abs(bin.band - commonest.band), per_doubling), 0)"
+    return counts.withColumn("commonest", commonest).selectExpr(
+        "bin", f"ln(commonest.rides / rides) + {doublings} AS surprise"
+    )

@@ -18,20 +18,19 @@ _FARE_WITHOUT_HISTORY = 10.0
 
 _EAST_KM = f"{KM_PER_LONGITUDE}D * (dropoff_longitude - pickup_longitude)"
 _NORTH_KM = f"{KM_PER_LATITUDE}D * (dropoff_latitude - pickup_latitude)"
+_KM = f"hypot({_EAST_KM}, {_NORTH_KM})"
 _INPUTS = {
-    "_km": f"hypot({_EAST_KM}, {_NORTH_KM})",
-    "_log_km": f"ln(1 + hypot({_EAST_KM}, {_NORTH_KM}))",
+    "_log_km": f"ln(1 + {_KM})",
     "_log_street_km": f"ln(1 + abs({_EAST_KM}) + abs({_NORTH_KM}))",
+    # Traffic hardly touches the fixed part of a very short trip, so its effects fade in with distance.
+    "_on_the_road": f"{_KM} / ({_KM} + 1)",
     "_hour": f"hour({PICKUP_TIME})",
     "_weekend": f"weekday({PICKUP_TIME}) >= 5",
 }
-
-# Traffic hardly touches the fixed part of a very short trip, so its effects fade in with distance.
-_ON_THE_ROAD = "_km / (_km + 1)"
 _FEATURES = (
     *(f"greatest(_log_km - log1p({knot}D), 0D)" for knot in (0, 0.5, 1, 2, 5, 10, 20)),
-    *(f"IF(_hour = {hour}, {_ON_THE_ROAD}, 0D)" for hour in range(1, 24)),
-    f"IF(_weekend, {_ON_THE_ROAD}, 0D)",
+    *(f"IF(_hour = {hour}, _on_the_road, 0D)" for hour in range(1, 24)),
+    "IF(_weekend, _on_the_road, 0D)",
     "IF(_hour BETWEEN 7 AND 19, _log_km, 0D)",
     "_log_street_km - _log_km",
     *COORDINATES,

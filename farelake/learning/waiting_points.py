@@ -1,26 +1,26 @@
 """Waiting points close to the pickups, by k-means.
 
-Spark ML's k-means draws its seeds partition by partition, so its answer changes with the cluster.
-Here the seeds come from a coarse map of the pickups, and the passes over all pickups sum whole
-numbers, so the same rides always give the same points.
+Most iterations run on a map of rides per cell, whose size does not grow with the rides. A few passes
+over the exact pickups then finish the centres. Both sum whole numbers, so the same rides always give
+the same points.
 """
 
 from math import hypot
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.geo import KM_PER_LATITUDE, KM_PER_LONGITUDE, PICKUP, PICKUP_IN_AREA, cell, plane
-from farelake.sources.scratch import materialize
+from farelake.functions.geo import KM_PER_LATITUDE, KM_PER_LONGITUDE, PICKUP, cell, plane
+from farelake.sources.scratch import materialize_and_measure
 
 Point = tuple[float, float]
 
-# On this grid the service area has fewer than 10,000 cells, however many rides there are.
-_MAP_CELLS_PER_DEGREE = 200
-_SEED_TRIALS = 6
-_SEED_CANDIDATES = 5
-_SEED_PASSES = 25
+_MAP_CELLS_PER_DEGREE = 1000
+_MAP_ROWS = 30_000
+_MAP_PARTITIONS = 4
+_MAP_TOLERANCE_KM = 0.03
 
 
 def waiting_points(facts: DataFrame, count: int = 20, tolerance_km: float = 0.05) -> DataFrame:
@@ -29,8 +29,8 @@ def waiting_points(facts: DataFrame, count: int = 20, tolerance_km: float = 0.05
     Every centre has a ride and lies within ``tolerance_km`` of the mean of its rides. There are
     fewer centres only if there are fewer distinct pickup points.
     """
-    points = materialize(facts.groupBy(*PICKUP).agg(F.count("*").alias("rides")))
-    centres = _seeds(points, count)
+    points, rides = materialize_and_measure(facts.groupBy(*PICKUP).agg(F.count("*").alias("rides")), F.sum("rides"))
+    centres = _centres_on_map(points, rides, count) if rides else []
     while centres:
         assigned = _assign(points, centres)
         means = _means(assigned)
@@ -52,7 +52,7 @@ def _assign(points: DataFrame, centres: list[Point]) -> DataFrame:
         f"pow(at_x - {KM_PER_LONGITUDE * longitude}D, 2) + pow(at_y - {KM_PER_LATITUDE * latitude}D, 2)"
         for longitude, latitude in centres
     )
-    longitudes, latitudes = (F.lit(np.array(axis)) for axis in zip(*centres))
+    longitudes, latitudes = (F.lit(list(axis)) for axis in zip(*centres))
     return (
         points.selectExpr("*", *plane("at", PICKUP))
         .selectExpr(*points.columns, f"array({squares}) AS squares")
@@ -80,33 +80,20 @@ def _worst_served(assigned: DataFrame, wanted: int) -> list[Point]:
     return [tuple(point) for point in worst.select(*PICKUP).take(wanted)]
 
 
-def _seeds(points: DataFrame, count: int) -> list[Point]:
-    """The best of a few k-means++ starts on a map of rides per cell."""
-    cells = points.where(PICKUP_IN_AREA).selectExpr(*cell("cell", PICKUP, _MAP_CELLS_PER_DEGREE), "rides")
-    heat_map = np.array(sorted(cells.groupBy("cell_x", "cell_y").sum("rides").collect()), dtype=float)
-    if not len(heat_map):
-        return []
-    km_per_degree = np.array([KM_PER_LONGITUDE, KM_PER_LATITUDE])
-    places, rides = (heat_map[:, :2] + 0.5) / _MAP_CELLS_PER_DEGREE * km_per_degree, heat_map[:, 2]
-    trials = [_trial(places, rides, min(count, len(places)), np.random.default_rng(n)) for n in range(_SEED_TRIALS)]
-    best = min(trials, key=lambda centres: rides @ _squared_km(places, centres).min(axis=1))
-    return sorted({(longitude, latitude) for longitude, latitude in (best / km_per_degree).tolist()})
-
-
-def _trial(places: np.ndarray, rides: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    centres = places[[rides.argmax()]]
-    nearest = _squared_km(places, centres)[:, 0]
-    while len(centres) < count:
-        candidates = places[random.choice(len(places), _SEED_CANDIDATES, p=rides * nearest / (rides @ nearest))]
-        outcomes = np.minimum(nearest[:, None], _squared_km(places, candidates))
-        best = (rides @ outcomes).argmin()
-        centres, nearest = np.vstack([centres, candidates[best]]), outcomes[:, best]
-    for _ in range(_SEED_PASSES):
-        owner = _squared_km(places, centres).argmin(axis=1)
-        for centre in np.unique(owner):
-            centres[centre] = np.average(places[owner == centre], axis=0, weights=rides[owner == centre])
-    return centres
-
-
-def _squared_km(places: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return (places[:, :1] - centres[:, 0]) ** 2 + (places[:, 1:] - centres[:, 1]) ** 2
+def _centres_on_map(points: DataFrame, rides: int, count: int) -> list[Point]:
+    cells = points.selectExpr(*cell("cell", PICKUP, _MAP_CELLS_PER_DEGREE), "rides")
+    cells = cells.groupBy("cell_x", "cell_y").agg(F.sum("rides").alias("rides"))
+    # KMeans draws its seeds partition by partition and without regard to weight. So the cells are put
+    # in a fixed order, and a busy one is split into several rows.
+    copies = F.ceil(F.col("rides") * min(1.0, _MAP_ROWS / rides))
+    position = F.array(F.col("cell_x") * KM_PER_LONGITUDE, F.col("cell_y") * KM_PER_LATITUDE)
+    examples = (
+        cells.repartition(_MAP_PARTITIONS, "cell_x", "cell_y")
+        .sortWithinPartitions("cell_x", "cell_y")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+        .select(array_to_vector(position).alias("features"), F.ceil(F.col("rides") / copies).alias("weight"))
+    )
+    tolerance = _MAP_TOLERANCE_KM * _MAP_CELLS_PER_DEGREE
+    model = KMeans(k=count, weightCol="weight", seed=1, tol=tolerance, maxIter=100).fit(examples)
+    found = [(x / KM_PER_LONGITUDE, y / KM_PER_LATITUDE) for x, y in model.clusterCenters()]
+    return sorted({tuple(float(index + 0.5) / _MAP_CELLS_PER_DEGREE for index in centre) for centre in found})

@@ -1,8 +1,10 @@
 """Data tests for any table. Each returns its violations, so an empty result means that it passed."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.numbers import canonical
@@ -14,13 +16,13 @@ _INTEGERS = ("tinyint", "smallint", "int", "bigint")
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """The non-null values that occur more than once, with their ``occurrences``."""
-    counts = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("occurrences"))
+    counts = rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("occurrences"))
     return counts.where("occurrences > 1")
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and column with nulls, ``null_rows`` out of ``group_rows``. NaN and infinities count as null."""
-    nulls = [F.expr(f"count_if({_value(rows, name)} IS NULL) AS {name}") for name in columns]
+    nulls = [F.count_if(_finite(rows, name).isNull()).alias(name) for name in columns]
     groups = rows.groupBy(*by).agg(F.count("*").alias("group_rows"), *nulls)
     counts = groups.unpivot([*by, "group_rows"], list(columns), "column_name", "null_rows")
     return counts.where("null_rows > 0").select(*by, "column_name", "null_rows", "group_rows")
@@ -28,14 +30,10 @@ def null_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 
 def out_of_range(rows: DataFrame, bounds: Mapping[str, tuple[float, float]], keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and column whose finite value lies outside its bounds, ends included."""
-    bad = {
-        name: f"CASE WHEN {name} NOT BETWEEN {low}D AND {high}D THEN double({_value(rows, name)}) END"
-        for name, (low, high) in bounds.items()
-    }
-    pairs = ", ".join(f"'{name}', {value}" for name, value in bad.items())
-    suspects = rows.where(" OR ".join(f"{name} < {low}D OR {name} > {high}D" for name, (low, high) in bounds.items()))
-    values = suspects.selectExpr(*keep, f"stack({len(bad)}, {pairs}) AS (column_name, bad_value)")
-    return values.where("bad_value IS NOT NULL")
+    outside = {name: (F.col(name) < low) | (F.col(name) > high) for name, (low, high) in bounds.items()}
+    bad_values = [F.when(is_bad, _finite(rows, name).cast("double")).alias(name) for name, is_bad in outside.items()]
+    suspects = rows.where(reduce(or_, outside.values()))
+    return suspects.unpivot(list(keep), bad_values, "column_name", "bad_value").where("bad_value IS NOT NULL")
 
 
 def orphans(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,43 +46,40 @@ def profile(rows: DataFrame) -> DataFrame:
 
     All columns share one scan and one shuffle of their distinct values.
     """
-    slots = ", ".join(f"{index}, {_slots(name, kind)}" for index, (name, kind) in enumerate(rows.dtypes))
-    cells = rows.selectExpr(f"stack({len(rows.columns)}, {slots}) AS (column_index, text, whole, fraction)")
+    slots = [slot for index, column in enumerate(rows.dtypes) for slot in (F.lit(index), *_slots(*column))]
+    cells = rows.select(F.stack(F.lit(len(rows.columns)), *slots).alias("index", "text", "whole", "fraction"))
     values = cells.groupBy(*cells.columns).agg(F.count("*").alias("n"))
-    number = f"coalesce(double(whole), {canonical('fraction')})"
-    is_null = "text IS NULL AND whole IS NULL AND fraction IS NULL"
-    measures = values.groupBy("column_index").agg(
-        F.expr(f"sum(n) FILTER (WHERE {is_null}) AS null_rows"),
-        F.expr(f"sum(n) FILTER (WHERE fraction IS NOT NULL AND {number} IS NULL) AS non_finite_rows"),
-        F.expr(f"count(text) + count({number}) AS distinct_values"),
-        F.expr(f"min({number}) AS least"),
-        F.expr(f"max({number}) AS greatest"),
-        F.expr("max(length(text)) AS longest"),
+    measures = (
+        values.withColumn("number", F.coalesce(F.col("whole").cast("double"), _finite(values, "fraction")))
+        .groupBy("index")
+        .agg(
+            F.expr("sum(n) FILTER (WHERE text IS NULL AND whole IS NULL AND fraction IS NULL) AS null_rows"),
+            F.expr("sum(n) FILTER (WHERE fraction IS NOT NULL AND number IS NULL) AS non_finite_rows"),
+            (F.count("text") + F.count("number")).alias("distinct_values"),
+            F.min("number").alias("least"),
+            F.max("number").alias("greatest"),
+            F.max(F.length("text")).alias("longest"),
+        )
     )
-    listed = ", ".join(
-        f"({index}, '{name}', {kind in _FLOATS + _INTEGERS}, {kind == 'string'})"
-        for index, (name, kind) in enumerate(rows.dtypes)
-    )
-    columns = rows.sparkSession.sql(f"VALUES {listed}").toDF("column_index", "column_name", "is_number", "is_text")
-    return columns.join(measures, "column_index", "left").selectExpr(
-        "column_name",
-        *(f"coalesce({count}, 0) AS {count}" for count in ("null_rows", "non_finite_rows", "distinct_values")),
-        "IF(is_number, least, NULL) AS min_value",
-        "IF(is_number, greatest, NULL) AS max_value",
-        "IF(is_text, longest, NULL) AS max_length",
+    # An empty table has no values, but its columns are still listed.
+    listed = [F.struct(F.lit(name).alias("name"), F.lit(kind).alias("kind")) for name, kind in rows.dtypes]
+    columns = rows.sparkSession.tvf.posexplode(F.array(*listed)).toDF("index", "column")
+    kind = F.col("column.kind")
+    return columns.join(measures, "index", "left").select(
+        F.col("column.name").alias("column_name"),
+        *(F.coalesce(count, F.lit(0)).alias(count) for count in ("null_rows", "non_finite_rows", "distinct_values")),
+        F.when(kind.isin(*_FLOATS, *_INTEGERS), F.col("least")).alias("min_value"),
+        F.when(kind.isin(*_FLOATS, *_INTEGERS), F.col("greatest")).alias("max_value"),
+        F.when(kind == "string", F.col("longest")).alias("max_length"),
     )
 
 
-def _value(rows: DataFrame, column: str) -> str:
-    return canonical(column) if dict(rows.dtypes)[column] in _FLOATS else column
+def _finite(rows: DataFrame, column: str) -> Column:
+    return F.expr(canonical(f"`{column}`")) if dict(rows.dtypes)[column] in _FLOATS else F.col(column)
 
 
-def _slots(column: str, kind: str) -> str:
+def _slots(column: str, kind: str) -> list[Column]:
     """A column as text, whole number and fraction, of which only one is filled. Numbers stay binary."""
-    if kind in _FLOATS:
-        return f"string(NULL), bigint(NULL), double({column})"
-    if kind in _INTEGERS:
-        return f"string(NULL), bigint({column}), double(NULL)"
-    if kind == "timestamp":
-        return f"string(NULL), unix_micros({column}), double(NULL)"
-    return f"string({column}), bigint(NULL), double(NULL)"
+    value = F.unix_micros(column) if kind == "timestamp" else F.col(column)
+    filled = "double" if kind in _FLOATS else "bigint" if kind in (*_INTEGERS, "timestamp") else "string"
+    return [(value if slot == filled else F.lit(None)).cast(slot) for slot in ("string", "bigint", "double")]

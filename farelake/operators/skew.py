@@ -1,6 +1,8 @@
 """Joins and scans that stay balanced when one key or one file holds a large share of the rows."""
 
+from collections import Counter
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,9 @@ BROADCAST_ROW_LIMIT = 500_000
 
 SHARD = "_shard"
 
-_MOST_HOT_KEYS = 1_000
+# Keys with a smaller share of the rows are left to adaptive execution's own skew handling.
+_LEAST_HOT_SHARE = 0.002
+_SKETCH_GROUPS = 64
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -21,14 +25,14 @@ def shuffle_width(rows: DataFrame) -> int:
 
 
 def spread(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Deal a scan out evenly ahead of costly per-row work, if it is a few small files.
+    """Deal a scan out evenly ahead of costly per-row work, if it has so few splits that one could dominate.
 
     A larger scan keeps the cluster busy as it is, and is not shuffled. A stream is sized by
     ``like``, a batch scan of the same files.
     """
-    cores, sized = scan.sparkSession.sparkContext.defaultParallelism, scan if like is None else like
-    is_small = sized.rdd.getNumPartitions() <= cores and len(sized.inputFiles()) < cores
-    return scan.repartition(cores) if is_small else scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    splits = (scan if like is None else like).rdd.getNumPartitions()
+    return scan.repartition(cores) if splits < 2 * cores else scan
 
 
 class Lookup:
@@ -55,23 +59,35 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
 def shard_hot_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Add a ``SHARD`` column to both sides, so that each row meets all its partners within its keys and shard.
 
-    A first pass over the keys of ``rows`` finds the hot ones. Their rows are dealt into shards, and
-    their partners in ``other`` are copied to every shard. All other keys have a single shard.
+    A first pass over the keys of ``rows`` finds the hot ones. Each gets shards in proportion to its
+    rows, which are dealt into them, and its partners in ``other`` are copied to every one.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    shards = shuffle_width(rows)
-    hot = _frequent(rows, key_hash, share=0.25 / shards)
+    key_hash, width = f"xxhash64(`{'`, `'.join(keys)}`)", shuffle_width(rows)
+    total, frequent = frequent_values(rows, key_hash, share=max(0.5 / width, _LEAST_HOT_SHARE))
+    hot = {key: min(width, ceil(4 * width * count / total)) for key, count in frequent.items() if count > 1}
     if not hot:
         return rows.withColumn(SHARD, F.lit(0)), other.withColumn(SHARD, F.lit(0))
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot))})")
+    hot_keys, hot_shards = ", ".join(map(str, hot)), ", ".join(f"{key}, {shards}" for key, shards in hot.items())
+    shards = F.expr(f"IF({key_hash} IN ({hot_keys}), map({hot_shards})[{key_hash}], 1)")
     # The partition id tells identical rows apart and, unlike a random number, is the same when a task is retried.
-    own_shard = F.when(is_hot, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(shards))).otherwise(0)
-    every_shard = F.explode(F.sequence(F.lit(0), F.when(is_hot, shards - 1).otherwise(0)))
+    dealt = rows.withColumn(SHARD, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), shards))
     same_types = other.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    return rows.withColumn(SHARD, own_shard), same_types.withColumn(SHARD, every_shard)
+    return dealt, same_types.withColumn(SHARD, F.explode(F.sequence(F.lit(0), shards - 1)))
 
 
-def _frequent(rows: DataFrame, value: str, share: float) -> list[int]:
-    sketch = f"approx_top_k({value}, {_MOST_HOT_KEYS}, {4 * _MOST_HOT_KEYS})"
-    total, leaders = rows.selectExpr("count(*)", sketch).first()
-    return [item for item, count in leaders if count > max(1, total * share)]
+def frequent_values(rows: DataFrame, value: str, share: float) -> tuple[int, dict[int, int]]:
+    """The number of rows, and estimated counts of the frequent values of a whole-number expression.
+
+    Every value with at least ``share`` of the rows is found, as are some with half of that. Only
+    sketches are shuffled, and those of very many tasks are merged in several groups instead of one.
+    """
+    most = ceil(2 / share)
+    sketches = rows.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(
+        F.count("*").alias("size"), F.expr(f"approx_top_k({value}, {most}, {6 * most}) AS leaders")
+    )
+    leaders = f"map_from_entries(filter(leaders, leader -> leader.count >= size * {share / 2}D))"
+    total, counts = 0, Counter()
+    for size, group_counts in sketches.selectExpr("size", leaders).collect():
+        total += size
+        counts.update(group_counts)
+    return total, {item: count for item, count in counts.items() if count >= total * share / 2}

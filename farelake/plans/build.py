@@ -10,9 +10,22 @@ from farelake.models.base import base_view
 from farelake.models.gold import daily_metrics, fact_rides, facts_from_staging, location_dimension
 from farelake.models.scope import ALL_RIDES, Scope
 from farelake.models.silver import silver_view
+from farelake.plans.staging import loads_so_far
 from farelake.plans.tables import BASE, DAILY, FACTS, LOCATIONS, MODELS, SILVER, STAGING
 from farelake.sources.warehouse import Change, Relation, Warehouse
 
+_JOB = "marts"
+
+
+def note_marts(change: Change, run_no: int | None) -> None:
+    """Record up to which staging load the marts hold every ride; ``None`` if that is not known."""
+    change.record_progress(_JOB, run_no)
+
+
+def marts_follow_staging(warehouse: Warehouse) -> bool:
+    """Whether the marts hold every staged ride, so that the next load can be merged into them."""
+    return warehouse.progress_of(_JOB) == loads_so_far(warehouse)
+
 
 def select_models(patterns: Iterable[str]) -> list[Relation]:
     """The models whose names match any of the patterns, such as ``fact_*``, in build order."""
@@ -55,7 +68,7 @@ def build_models(
     with warehouse.change() as change:
         define_views(change, models, strict)
     with warehouse.change() as change:
-        facts = None
+        run_no, facts = loads_so_far(warehouse), None
         if FACTS in models:
             change.replace(FACTS, fact_rides(scope.narrow(warehouse.read(SILVER))))
         if FACTS in models and (LOCATIONS in models or DAILY in models):
@@ -67,3 +80,5 @@ def build_models(
         if DAILY in models:
             marts[DAILY] = daily_metrics(scope.narrow(warehouse.read(FACTS)) if facts is None else facts)
         change.replace_all(marts)
+        is_complete = scope == ALL_RIDES and all(mart in models for mart in (FACTS, LOCATIONS, DAILY))
+        note_marts(change, run_no if is_complete else None)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.times import utc_date
-from farelake.operators.skew import spread
 from farelake.plans.tables import COMPACTED_LINES, QUARANTINED_LINES, SCREENED_LINES
 from farelake.sources import json_records
 from farelake.sources.lake import FOLDER_DATE, Lake
@@ -42,7 +41,7 @@ def screen(lake: Lake, warehouse: Warehouse, prefix: str = "") -> DataFrame:
     The default covers the whole lake, unchecked uploads included. Return the quarantine.
     """
     with scratch_scope(), warehouse.change() as change:
-        lines = spread(lake.numbered_lines(prefix).drop("last_modified"))
+        lines = lake.numbered_lines(prefix).drop("last_modified")
         checked = materialize(json_records.decode(lines, "line_text", {}))
         bad = checked.where("fault IS NOT NULL").selectExpr("object_key", "line_no", "fault AS reason", "line_text")
         good = checked.where("fault IS NULL").drop("fault")

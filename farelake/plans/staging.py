@@ -11,11 +11,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from farelake.operators.skew import Lookup, spread
+from farelake.operators.skew import Lookup
 from farelake.plans.tables import LOADED_FILES, STAGING
 from farelake.schemas import RECORD_TYPES
 from farelake.sources import json_records
-from farelake.sources.warehouse import Change, Relation
+from farelake.sources.warehouse import Change, Relation, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -30,6 +30,7 @@ class LoadError(RuntimeError):
 class Load:
     """The staged rows of one load, and how many records and non-empty files they came from."""
 
+    run_no: int
     rows: DataFrame
     records: int
     files: int
@@ -44,10 +45,15 @@ def staged_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def loads_so_far(warehouse: Warehouse) -> int:
+    """The ``run_no`` of the last published load."""
+    return warehouse.progress_of(_JOB) or 0
+
+
 def reload_staging(change: Change, lines: DataFrame) -> Load:
     """Replace staging with the given lake lines. Raise ``LoadError`` if there are none."""
     with _naming_malformed_lines():
-        change.replace(STAGING, staged_rows(spread(lines)))
+        change.replace(STAGING, staged_rows(lines))
     load = _record_files(change, change.replace)
     if not load.records:
         raise LoadError("the lake holds no record to load")
@@ -60,14 +66,13 @@ def append_new_files(change: Change, lines: DataFrame) -> Load:
     The rows and the list of loaded files are published together, so an interrupted run leaves no
     file half loaded and its retry loads none twice.
     """
-    fresh = spread(lines)
     if change.warehouse.has(LOADED_FILES):
         loaded = change.warehouse.read(LOADED_FILES).selectExpr("source_file AS object_key")
         # The list of all loaded files grows with the lake; its overlap with one delivery is small.
         seen_again = loaded.join(lines.select("object_key").distinct(), "object_key", "left_semi")
-        fresh = Lookup(seen_again, ["object_key"]).join_to(fresh, "left_anti")
+        lines = Lookup(seen_again, ["object_key"]).join_to(lines, "left_anti")
     with _naming_malformed_lines():
-        change.append(STAGING, staged_rows(fresh))
+        change.append(STAGING, staged_rows(lines))
     return _record_files(change, change.append)
 
 
@@ -84,12 +89,12 @@ def _naming_malformed_lines() -> Iterator[None]:
 
 def _record_files(change: Change, write: Callable[[Relation, DataFrame], None]) -> Load:
     """Write the files of the rows just staged to the list of loaded files, under the next run number."""
-    run_no = (change.warehouse.progress_of(_JOB) or 0) + 1
+    run_no = loads_so_far(change.warehouse) + 1
     change.record_progress(_JOB, run_no)
     rows, totals = change.written(STAGING), Observation()
     files = rows.groupBy("source_file").agg(F.lit(run_no).alias("run_no"), F.count("*").alias("records"))
     measures = (F.expr("coalesce(sum(records), 0) AS records"), F.count("*").alias("files"))
     write(LOADED_FILES, files.observe(totals, *measures))
-    load = Load(rows, **totals.get)
+    load = Load(run_no, rows, **totals.get)
     logger.info("staged %d records from %d files", load.records, load.files)
     return load

@@ -7,7 +7,7 @@ from farelake.models import gold
 from farelake.models.scope import BUSINESS_SCOPE
 from farelake.plans import end_to_end, refresh
 from farelake.plans.build import build_models
-from farelake.plans.data_tests import row_counts
+from farelake.plans.data_tests import check_models, row_counts
 from farelake.plans.merge import add_locations, merge_facts, restate_days
 from farelake.plans.tables import AUDIT_TIMES, BASE, DAILY, FACTS, LOCATIONS, MODELS, SILVER, STAGING
 from farelake.queries._inputs import facts_in, warehouse_with
@@ -75,6 +75,7 @@ def selective_refresh(spark: SparkSession, folder: str) -> DataFrame:
     with warehouse.change() as change:
         change.append(STAGING, Dataset(spark, folder).delta())
     build_models(warehouse, [FACTS], BUSINESS_SCOPE)
+    check_models(warehouse, [FACTS])
     after = row_counts(warehouse, MODELS.values()).toDF("model_name", "rows_after")
     rebuilt = (F.col("model_name") == FACTS.name).alias("rebuilt")
     return before.join(after, "model_name").select("model_name", rebuilt, "rows_before", "rows_after")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from farelake.functions.times import utc_date
 from farelake.models.base import per_event
 from farelake.models.silver import PICKUP_DATE
-from farelake.operators.skew import spread
 from farelake.schemas import EVENT_FIELDS, EVENT_TYPES, RECORD_TYPES
 from farelake.sources import json_records
 from farelake.sources.lake import DATA_SUFFIX
@@ -33,7 +32,7 @@ def lake_inventory(raw_objects: DataFrame) -> DataFrame:
 def delivery_reconciliation(messages: DataFrame, lines: DataFrame) -> DataFrame:
     """Per pickup date, the distinct events that were lost, delivered as sent, or landed too seldom or too often."""
     sent = json_records.records(messages, MESSAGE_TEXT, EVENT_TYPES).selectExpr(*EVENT_FIELDS, "true AS is_message")
-    landed = json_records.records(spread(lines), "line_text", EVENT_TYPES)
+    landed = json_records.records(lines, "line_text", EVENT_TYPES)
     copies = sent.unionByName(landed.selectExpr(*EVENT_FIELDS, "false AS is_message"))
     counts = (F.expr("count_if(is_message) AS in_topic"), F.expr("count_if(NOT is_message) AS in_lake"))
     events = per_event(copies, *counts)
@@ -46,7 +45,7 @@ def delivery_reconciliation(messages: DataFrame, lines: DataFrame) -> DataFrame:
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Per UTC landing date, the JSON keys and types that arrived, and how many of their values staging loses."""
-    records = json_records.records(spread(lines), "line_text", RECORD_TYPES)
+    records = json_records.records(lines, "line_text", RECORD_TYPES)
     # Null for a key that staging does not read.
     staged = f"CASE field_name {' '.join(f'WHEN {name!r} THEN {name} IS NOT NULL' for name in RECORD_TYPES)} END"
     fields = json_records.top_level_fields(records, "line_text").selectExpr(

@@ -10,6 +10,7 @@ from farelake.functions.times import month_text
 from farelake.models.base import comparable
 from farelake.models.gold import ride_endpoints
 from farelake.operators.ranking import first_per_group
+from farelake.operators.skew import frequent_values
 
 FARE_MEASURES = ("fare_amount", "trip_distance_km", "fare_per_km")
 PERCENTILES = (5, 25, 50, 75, 95, 99)
@@ -53,13 +54,11 @@ def frequent_pickups(staging: DataFrame, share: float = 0.0025) -> DataFrame:
     """The exact points that hold at least ``share`` of the raw pickups, such as cab stands and stuck readings.
 
     Nearly all points are different, and counting them all would shuffle the table. A frequent-items
-    sketch names at most ``2 / share`` candidates instead, and a second scan counts only those.
+    sketch names about ``2 / share`` candidates at most, and a second scan counts only those.
     """
     points = staging.selectExpr(*comparable(PICKUP)).toDF("longitude", "latitude").dropna()
     points = points.withColumn("point_hash", F.xxhash64("longitude", "latitude"))
-    candidates = int(2 / share)
-    sketch = f"approx_top_k(point_hash, {candidates}, {10 * candidates})"
-    total, hashes = points.selectExpr("count(*)", f"{sketch}.item").first()
+    total, hashes = frequent_values(points, "point_hash", share)
     is_candidate = f"point_hash IN ({', '.join(map(str, hashes))})" if hashes else "false"
     counts = points.where(is_candidate).groupBy("longitude", "latitude").agg(F.count("*").alias("approx_rows"))
     return counts.where(F.col("approx_rows") >= share * total).withColumn("total_rows", F.lit(total).cast("bigint"))

@@ -7,6 +7,7 @@ at LF, CRLF or CR, and those of only white space are left out.
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.functions.text import not_blank, quoted
+from farelake.operators.skew import spread
 from farelake.schemas import LAKE_OBJECT_SCHEMA
 from farelake.sources.storage import Storage
 from farelake.sources.text_files import numbered_lines, path_below
@@ -107,11 +108,12 @@ class PackedLake:
             return self.spark.createDataFrame([], LAKE_OBJECT_SCHEMA)
         return self.spark.read.schema(LAKE_OBJECT_SCHEMA).parquet(self._storage.root)
 
-    @staticmethod
-    def _lines_of(objects: DataFrame, prefix: str) -> DataFrame:
+    def _lines_of(self, objects: DataFrame, prefix: str) -> DataFrame:
         data = objects.where(f"startswith(object_key, {quoted(prefix)}) AND endswith(object_key, '{DATA_SUFFIX}')")
         lines = data.selectExpr("object_key", "last_modified", f"posexplode({_BODY_LINES}) AS (i, line_text)")
-        return lines.where(_HAS_CONTENT).selectExpr("object_key", "last_modified", "line_text", "i + 1L AS line_no")
+        lines = lines.where(_HAS_CONTENT).selectExpr("object_key", "last_modified", "line_text", "i + 1L AS line_no")
+        # Unlike a text file, an object cannot be split between tasks until it is cut into lines.
+        return spread(lines, like=self._objects())
 
 
 Lake = FolderLake | PackedLake

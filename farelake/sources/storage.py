@@ -10,6 +10,7 @@ class Storage:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._text = getattr(spark._jvm, "org.apache.commons.io.IOUtils")
         self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         qualified = self._fs.makeQualified(self._path(root))
         self.root = qualified.toString().rstrip("/")
@@ -39,7 +40,7 @@ class Storage:
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return self._text.toString(stream, "UTF-8")
         finally:
             stream.close()
 

@@ -46,7 +46,7 @@ class Release:
     number: int = 0
     tables: dict[str, Layout] = field(default_factory=dict)
     views: dict[str, str] = field(default_factory=dict)
-    progress: dict[str, int] = field(default_factory=dict)
+    progress: dict[str, int | None] = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, text: str) -> "Release":
@@ -103,6 +103,8 @@ class Warehouse:
 
     def read(self, relation: Relation) -> DataFrame:
         """A published table or view, by its name in the catalog."""
+        if not self.has(relation):
+            raise LookupError(f"{relation} is not published in {self.root}")
         rows = self.spark.table(self.name_of(relation))
         if relation.day_column:
             # The catalog moves a partition column to the end.
@@ -235,7 +237,7 @@ class Change:
             raise LookupError(f"{view} reads {source}, which does not exist yet")
         self.draft.views[str(view)] = query_over(f"{_PREFIX_MARK}{source}")
 
-    def record_progress(self, job: str, step: int) -> None:
+    def record_progress(self, job: str, step: int | None) -> None:
         """Publish a job's step together with its writes, so that a rerun can tell that it was done."""
         self.draft.progress[job] = step
 

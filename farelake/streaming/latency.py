@@ -15,7 +15,6 @@ from farelake.functions.keys import event_key
 from farelake.functions.times import utc_date
 from farelake.models.base import comparable
 from farelake.operators.asof import first_at_or_after
-from farelake.operators.skew import spread
 from farelake.plans.tables import LANDINGS, MESSAGE_LATENCY
 from farelake.schemas import EVENT_TYPES
 from farelake.sources import json_records
@@ -31,9 +30,8 @@ _DEADLINE_MICROS = 24 * _MICROS_PER_HOUR
 
 def start_landing_latency(topic: Topic, lake: Lake, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep, for each good message, the first lake object to hold its event within a day of its sending."""
-    lines = spread(lake.line_stream(), like=lake.lines())
     sent = _sightings(topic.stream(), MESSAGE_TEXT, "msg_time", "msg_partition", "msg_offset")
-    landed = _sightings(lines, "line_text", "last_modified", "object_key")
+    landed = _sightings(lake.line_stream(), "line_text", "last_modified", "object_key")
     both = sent.unionByName(landed, allowMissingColumns=True)
     return start_feeding(warehouse, MESSAGE_LATENCY.name, both, _match, every)
 

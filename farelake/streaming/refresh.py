@@ -2,13 +2,10 @@
 
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.plans.build import build_from_rows
-from farelake.plans.data_tests import TESTED_MODELS, check_models, require_passing
-from farelake.plans.merge import merge_marts
+from farelake.plans.refresh import incremental_refresh
 from farelake.plans.staging import append_new_files
-from farelake.plans.tables import MODELS, STAGING
 from farelake.sources.lake import Lake
-from farelake.sources.warehouse import Warehouse, on_days
+from farelake.sources.warehouse import Warehouse
 from farelake.streaming.runner import Batch, start_batches
 
 REFRESH_INTERVAL = "10 minutes"
@@ -25,26 +22,13 @@ def start_loading(lake: Lake, warehouse: Warehouse, every: str | None = None) ->
 
 
 def start_refreshing(lake: Lake, warehouse: Warehouse, every: str | None = REFRESH_INTERVAL) -> StreamingQuery:
-    """After each trigger with new files, publish the tables that a full refresh would, and test them.
+    """Refresh the warehouse after each trigger that brings new lines.
 
-    Only the new files are loaded, and only the days they change are rewritten and tested again. A
-    trigger takes all files that are waiting, so a restart catches up in a single refresh.
+    A trigger takes all files that are waiting, so a restart catches up in a single refresh.
     """
 
     def refresh(batch: Batch) -> None:
-        if batch.rows.isEmpty():
-            return
-        merge = None
-        with warehouse.change() as change:
-            load = append_new_files(change, batch.rows)
-            if all(warehouse.has(model) for model in MODELS.values()):
-                merge = merge_marts(change, load.rows)
-            else:
-                build_from_rows(change, warehouse.read_or_empty(STAGING, load.rows).unionByName(load.rows))
-        if merge is None:
-            check_models(warehouse)
-        else:
-            changed = {model: on_days(warehouse.read(model), "pickup_date", merge.days) for model in TESTED_MODELS}
-            require_passing(changed)
+        if not batch.rows.isEmpty():
+            incremental_refresh(batch.rows, warehouse)
 
     return start_batches(lake.line_stream(), refresh, warehouse.checkpoint_of("refresh"), every)

@@ -36,3 +36,11 @@ def test_a_profile_covers_every_column(readings):
         ("meter", 1, 0, 3, 1.0, 3.0, None),
         ("reading", 1, 2, 2, 0.0, 5.0, None),
     ]
+
+
+def test_column_names_need_not_be_identifiers(readings):
+    rows = readings.withColumnRenamed("reading", "meter reading")
+    assert checks.null_counts(rows, ["meter reading"]).count() == 1
+    assert checks.out_of_range(rows, {"meter reading": (0, 1)}).count() == 1
+    assert checks.orphans(rows, rows, ["meter reading"]).isEmpty()
+    assert checks.profile(rows).count() == 3

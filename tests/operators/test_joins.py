@@ -8,7 +8,7 @@ import pytest
 
 from farelake.operators.asof import first_at_or_after
 from farelake.operators.proximity import Reach, neighbours
-from farelake.operators.skew import SHARD, Lookup, salted_join, shard_hot_keys, spread
+from farelake.operators.skew import SHARD, Lookup, frequent_values, salted_join, shard_hot_keys, spread
 from tests.support.compare import assert_same_rows, dicts, tuples
 from tests.support.plans import plan_of
 
@@ -28,10 +28,17 @@ def test_a_salted_join_equals_the_plain_one(skewed, partners, how):
     assert_same_rows(salted_join(skewed, partners, ["key"], how), skewed.join(partners, "key", how))
 
 
-def test_only_hot_keys_are_dealt_out(skewed, partners):
+def test_hot_keys_get_shards_in_proportion_to_their_rows(skewed, partners):
     dealt, copied = shard_hot_keys(skewed, partners, ["key"])
     assert max(Counter(tuples(dealt, "key", SHARD)).values()) < 200
-    assert Counter(tuples(copied, "label")) == {("a",): 8, ("b",): 8, ("c",): 1, ("d",): 8, ("e",): 1}
+    assert Counter(tuples(copied, "label")) == {("a",): 8, ("b",): 8, ("c",): 1, ("d",): 3, ("e",): 1}
+
+
+def test_a_frequent_value_is_found_even_if_few_tasks_hold_it(spark):
+    rows = spark.range(200_000, numPartitions=100)
+    total, counts = frequent_values(rows, "CASE WHEN id < 2000 THEN -1 WHEN id % 50 = 0 THEN -2 ELSE id END", 0.01)
+    assert total == 200_000
+    assert counts == pytest.approx({-1: 2000, -2: 3960}, abs=200)
 
 
 def test_a_lookup_is_broadcast_only_within_its_limit(skewed, partners, settings):
@@ -45,7 +52,7 @@ def test_a_lookup_is_broadcast_only_within_its_limit(skewed, partners, settings)
 def test_only_a_scan_with_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
-    assert "Exchange" not in plan_of(spread(spark.range(100, numPartitions=cores + 1)))
+    assert "Exchange" not in plan_of(spread(spark.range(100, numPartitions=2 * cores)))
 
 
 @pytest.mark.parametrize("slot", [1, 25, 10_000])

@@ -1,9 +1,10 @@
 import pytest
 
+from farelake.models.scope import BUSINESS_SCOPE
 from farelake.plans import build, lake_upkeep
 from farelake.plans.data_tests import DataTestError, check_report, row_counts
-from farelake.plans.refresh import full_refresh
-from farelake.plans.staging import LoadError, reload_staging
+from farelake.plans.refresh import full_refresh, incremental_refresh
+from farelake.plans.staging import LoadError, append_new_files, reload_staging
 from farelake.plans.tables import BASE, DAILY, FACTS, MODELS, SCREENED_LINES, SILVER, STAGING
 from farelake.sources.lake import open_lake
 from tests.support.compare import tuples
@@ -44,6 +45,24 @@ def test_a_failed_refresh_keeps_the_tables_and_its_retry_catches_up(spark, lake,
     assert_marts_follow_from(warehouse.read(STAGING), warehouse)
 
 
+@pytest.mark.parametrize("meanwhile", ["a load alone", "a narrowed build"])
+def test_marts_that_were_left_behind_are_rebuilt_and_not_merged_into(lake, warehouse, tmp_path, meanwhile):
+    write_files(tmp_path, {"raw/a.jsonl": record(pickup_datetime="2015-03-01 10:00:00")})
+    full_refresh(lake, warehouse)
+    assert build.marts_follow_staging(warehouse)
+
+    write_files(tmp_path, {"raw/b.jsonl": record()})
+    if meanwhile == "a load alone":
+        with warehouse.change() as change:
+            append_new_files(change, lake.lines())
+    else:
+        build.build_models(warehouse, [FACTS], BUSINESS_SCOPE)
+    incremental_refresh(lake.lines(), warehouse)
+
+    assert (warehouse.read(STAGING).count(), warehouse.read(FACTS).count()) == (2, 2)
+    assert build.marts_follow_staging(warehouse)
+
+
 def test_a_failed_data_test_fails_the_run_but_leaves_the_new_tables(lake, warehouse, tmp_path, monkeypatch):
     correct = build.facts_from_staging
     monkeypatch.setattr(build, "facts_from_staging", lambda *args: correct(*args).union(correct(*args)))

@@ -29,7 +29,8 @@ def test_a_change_is_invisible_until_it_ends_and_lost_if_it_fails(spark, warehou
 
     warehouse.catch_up()
     assert warehouse.read(NUMBERS).count() == 1
-    assert not warehouse.has(OTHERS)
+    with pytest.raises(LookupError, match="not published"):
+        warehouse.read(OTHERS)
 
 
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, warehouse):

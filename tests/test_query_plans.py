@@ -10,8 +10,9 @@ from farelake.plans.staging import staged_rows
 from farelake.plans.tables import FACTS
 from farelake.queries import analytics, quality
 from farelake.sources.dataset import Dataset
+from farelake.sources.lake import open_lake
 from tests.support.plans import plan_of
-from tests.support.samples import staged, staging_frame
+from tests.support.samples import staged, staging_frame, write_files
 
 
 @pytest.fixture(scope="module")
@@ -36,8 +37,9 @@ def test_daily_metrics_neither_hash_ids_nor_multiply_rows(dataset):
     assert not re.search("md5|Expand|SortAggregate", plan)
 
 
-def test_loading_lines_needs_no_shuffle_and_no_python(dataset):
-    plan = plan_of(staged_rows(dataset.lake().lines()))
+def test_loading_lines_needs_no_shuffle_and_no_python(spark, tmp_path):
+    write_files(tmp_path, {"raw/a.jsonl": "{}"})
+    plan = plan_of(staged_rows(open_lake(spark, str(tmp_path)).lines()))
     assert shuffles(plan) == 0
     assert "Python" not in plan
 
