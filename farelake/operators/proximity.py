@@ -1,18 +1,20 @@
 """An exact self-join of journeys that start and end close together at nearly the same time.
 
-A crowd of n journeys at one spot has n² pairs, so pairs are never listed. Journeys of the same
-second and the same small cells form a *clump*, whose members are all within reach of each other.
-A journey is compared with the bounding boxes of the clumps around it, and takes a clump whole if
-its box lies within reach. Only where the edge of the reach cuts a box are its members looked at.
+Journeys meet in the blocks of a grid over time and both ends. But n journeys at one spot have n²
+pairs, so many journeys of the same second and the same small cells are treated as one *crowd*,
+whose members are all within reach of each other. A journey takes a crowd whole if its bounding box
+lies within reach. Only where the edge of the reach cuts a box is that box halved, again and again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from farelake.operators.skew import Lookup, salted_join, shuffle_width
+from farelake.operators.skew import Lookup, salted_join
 from farelake.sources.scratch import materialize
 
 _AXES = ("start_x", "start_y", "end_x", "end_y")
@@ -20,8 +22,9 @@ _TIME_AND_AXES = ("second", *_AXES)
 
 # A cell is this many radii wide, which keeps its diagonal just under one radius.
 _CELL_RADII = 0.7
-_MEMBERS_PER_SHARD = 256
-_BROADCAST_BOX_LIMIT = 100_000
+_BROADCAST_CROWD_LIMIT = 100_000
+# A part of a crowd with this many members is cheaper to compare one by one than to halve.
+_SMALL_PART = 32
 
 
 @dataclass(frozen=True)
@@ -29,7 +32,7 @@ class Reach:
     """How far apart two journeys may be, limits included.
 
     The search grid has blocks of ``block_cells`` cells a side. Wider blocks copy each journey to
-    fewer of them but compare it with more clumps; the result is the same.
+    fewer of them but compare it with more others; the result is the same.
     """
 
     seconds: int
@@ -62,33 +65,39 @@ class Reach:
         return f"sequence({self.block(axis, f'{axis} - {margin}')}, {self.block(axis, f'{axis} + {margin}')})"
 
 
-def neighbours(journeys: DataFrame, reach: Reach, same: Sequence[str] = ()) -> DataFrame:
-    """One row per journey and clump with members in its reach, its own clump included.
+def neighbours(
+    journeys: DataFrame, reach: Reach, same: Sequence[str] = (), crowd_size: int = 32, shard_rows: int = 20_000
+) -> DataFrame:
+    """For each journey, rows that together stand for every journey in its reach exactly once, itself included.
 
     ``journeys`` has a unique ``id``, a whole ``second``, the four planar coordinates ``start_x`` to
-    ``end_y`` and the non-null ``same`` columns, which must be equal. The result has the journey's
-    ``id``, the ``gap`` in seconds, the number of ``members`` in reach and the ``first`` id among
-    them. The journey counts itself, in the row where ``is_own`` is true.
+    ``end_y`` and the non-null ``same`` columns, which must be equal. A row of the result stands for one
+    journey or for some of a crowd. It has the asking journey's ``id``, the ``gap`` in seconds, the number
+    of ``members`` and the ``first`` id among them, and ``is_own`` if the asking journey is one of them.
     """
-    clump = F.struct("second", *same, *(F.expr(reach.cell(axis, axis)).alias(f"cell_{axis}") for axis in _AXES))
     journeys = materialize(journeys.select("id", *_TIME_AND_AXES, *same))
     probes = _in_blocks_around(journeys, reach, same)
-    boxes = materialize(_boxes(journeys, clump, reach, same))
-
+    cells = [F.expr(reach.cell(axis, axis)).alias(f"cell_{axis}") for axis in _AXES]
+    home = _block_key(same, [reach.block(axis, axis) for axis in _TIME_AND_AXES])
+    spot = F.struct("second", *same, *cells)
+    placed = journeys.select("id", *_AXES, spot.alias("spot"), home.alias("block"))
+
+    crowded_spots = placed.groupBy("spot").count().where(F.col("count") >= crowd_size).select("spot")
+    crowded = Lookup(crowded_spots, ["spot"], _BROADCAST_CROWD_LIMIT)
+    if not crowded.size:
+        return _one_by_one(probes, placed, reach, same)
+
+    members = crowded.join_to(placed)
+    near = _in_time(Lookup(_boxes(members), ["block"], _BROADCAST_CROWD_LIMIT).join_to(probes), reach, same)
     nearest = reach.covers([f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0D)" for axis in _AXES])
     farthest = reach.covers([f"greatest({axis} - low_{axis}, high_{axis} - {axis})" for axis in _AXES])
-    whole = _in_time(salted_join(probes, boxes, ["block"]), reach, same).where(farthest)
-    whole = whole.select("id", "gap", "members", "first", (F.col("clump") == clump).alias("is_own"))
-
-    # Most clumps are a single position, which no edge can cut.
-    has_extent = " OR ".join(f"low_{axis} < high_{axis}" for axis in _AXES)
-    wide = Lookup(boxes.where(has_extent), ["block"], _BROADCAST_BOX_LIMIT)
-    if not wide.size:
-        return whole
-    cut = _in_time(wide.join_to(probes), reach, same).where(f"{nearest} AND NOT {farthest}")
-    at_home = journeys.withColumn("block", _block_key(same, [reach.block(axis, axis) for axis in _TIME_AND_AXES]))
-    members = wide.join_to(at_home).where(F.col("clump") == clump)
-    return whole.unionByName(_members_in_reach(cut, members, reach).withColumn("is_own", F.lit(False)))
+    whole = near.where(farthest).select("id", "gap", "members", "first", (F.col("spot") == spot).alias("is_own"))
+    cut = materialize(near.where(f"{nearest} AND NOT {farthest}").select("id", "gap", *_AXES, "spot", "members"))
+    return (
+        _one_by_one(probes, crowded.join_to(placed, "left_anti"), reach, same)
+        .unionByName(whole)
+        .unionByName(_parts_of_crowds(cut, members, reach, shard_rows).withColumn("is_own", F.lit(False)))
+    )
 
 
 def _block_key(same: Sequence[str], blocks: Sequence[str]) -> Column:
@@ -105,38 +114,85 @@ def _in_blocks_around(journeys: DataFrame, reach: Reach, same: Sequence[str]) ->
     return copies.select(*journeys.columns, key.alias("block"))
 
 
-def _boxes(journeys: DataFrame, clump: Column, reach: Reach, same: Sequence[str]) -> DataFrame:
-    """Each ``clump`` with its number of ``members``, its ``first`` id, its bounding box and its ``block``."""
-    parts = journeys.select(clump.alias("clump")).select("clump.*").columns
-    boxes = journeys.groupBy(*(clump[part].alias(part) for part in parts)).agg(
+def _in_time(pairs: DataFrame, reach: Reach, same: Sequence[str]) -> DataFrame:
+    """The pairs of a journey and a ``spot`` that are close enough in time and alike, with their ``gap``."""
+    conditions = [f"gap <= {reach.seconds}", *(f"{name} = spot.{name}" for name in same)]
+    return pairs.withColumn("gap", F.expr("bigint(abs(second - spot.second))")).where(" AND ".join(conditions))
+
+
+def _one_by_one(probes: DataFrame, others: DataFrame, reach: Reach, same: Sequence[str]) -> DataFrame:
+    """The journeys in reach that are in no crowd. The spots in reach bound their number."""
+    others = others.selectExpr("block", "spot", "id AS first", *(f"{axis} AS their_{axis}" for axis in _AXES))
+    pairs = _in_time(salted_join(probes, others, ["block"]), reach, same)
+    in_reach = pairs.where(reach.covers([f"{axis} - their_{axis}" for axis in _AXES]))
+    return in_reach.selectExpr("id", "gap", "1L AS members", "first", "id = first AS is_own")
+
+
+def _boxes(members: DataFrame) -> DataFrame:
+    """Each crowd's number of ``members``, ``first`` id and bounding box."""
+    return members.groupBy("block", "spot").agg(
         F.count("*").alias("members"),
         F.min("id").alias("first"),
         *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
         *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
     )
-    blocks = [reach.block("second", "second"), *(reach.block(axis, f"low_{axis}") for axis in _AXES)]
-    return boxes.withColumns({"clump": F.struct(*parts), "block": _block_key(same, blocks)}).drop(*parts)
 
 
-def _in_time(pairs: DataFrame, reach: Reach, same: Sequence[str]) -> DataFrame:
-    """The pairs of a journey and a clump that are close enough in time and alike, with their ``gap``."""
-    conditions = [f"gap <= {reach.seconds}", *(f"{name} = clump.{name}" for name in same)]
-    return pairs.withColumn("gap", F.expr("abs(second - clump.second)")).where(" AND ".join(conditions))
-
-
-def _members_in_reach(cut: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
-    """Test the distinct positions in a cut clump one by one. A large clump is copied to several shards."""
-    shards = f"int(least(ceil(members / {_MEMBERS_PER_SHARD}), {shuffle_width(cut)}))"
-    asking = cut.selectExpr("id", "gap", "clump", *_AXES, f"pmod(hash(id), {shards}) AS shard")
-    positions = (
-        members.groupBy("clump", F.expr(f"{shards} AS shards"), *(F.col(a).alias(f"their_{a}") for a in _AXES))
-        .agg(F.count("*").alias("members"), F.min("id").alias("first"))
-        .selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-    )
-    return (
-        asking.join(positions, ["clump", "shard"])
-        .where(reach.covers([f"{axis} - their_{axis}" for axis in _AXES]))
-        .groupBy("id", "gap", "clump")
-        .agg(F.sum("members").alias("members"), F.min("first").alias("first"))
-        .drop("clump")
+def _parts_of_crowds(cut: DataFrame, members: DataFrame, reach: Reach, shard_rows: int) -> DataFrame:
+    """Search the cut crowds. Each shard of a crowd's members meets each shard of the journeys that ask about it."""
+    sizes = cut.groupBy("spot").agg(
+        F.ceil(F.count("*") / shard_rows).alias("asking_shards"),
+        F.ceil(F.max("members") / shard_rows).alias("member_shards"),
     )
+    shards = Lookup(sizes, ["spot"], _BROADCAST_CROWD_LIMIT)
+
+    def grouped(rows: DataFrame, side: str, other_side: str) -> GroupedData:
+        own = F.pmod(F.xxhash64("id"), f"{side}_shards").alias(f"{side}_shard")
+        every = F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_shards") - 1)).alias(f"{other_side}_shard")
+        return shards.join_to(rows).select(*rows.columns, own, every).groupBy("spot", "asking_shard", "member_shard")
+
+    id_type = dict(cut.dtypes)["id"]
+    groups = grouped(cut, "asking", "member").cogroup(grouped(members, "member", "asking"))
+    return groups.applyInArrow(_search(reach), f"id {id_type}, gap bigint, members bigint, first {id_type}")
+
+
+def _search(reach: Reach) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A task function that halves the members' box until each part is wholly in or out of each journey's reach."""
+    radii = np.array([reach.radius(axis) for axis in _AXES])
+
+    def covers(offsets: np.ndarray) -> np.ndarray:
+        squares = offsets * offsets
+        return (np.sqrt(squares[0] + squares[1]) <= radii[0]) & (np.sqrt(squares[2] + squares[3]) <= radii[2])
+
+    def search(asking: pa.Table, members: pa.Table) -> pa.Table:
+        members = members.sort_by("id")
+        ours, theirs = (np.array([table[axis].to_numpy() for axis in _AXES]) for table in (asking, members))
+        counts, first = np.zeros(len(asking), np.int64), np.full(len(asking), len(members))
+        pending = [(np.arange(len(asking)), np.arange(len(members)))] if len(members) else []
+        while pending:
+            who, part = pending.pop()
+            here, there = ours.take(who, axis=1), theirs.take(part, axis=1)
+            low, high = there.min(axis=1, keepdims=True), there.max(axis=1, keepdims=True)
+            is_whole = covers(np.maximum(here - low, high - here))
+            whole, cut = who[is_whole], who[~is_whole & covers(here - here.clip(low, high))]
+            counts[whole] += len(part)
+            first[whole] = np.minimum(first[whole], part[0])
+            if len(cut) and len(part) <= _SMALL_PART:
+                in_reach = covers(ours.take(cut, axis=1)[:, None, :] - there[:, :, None])
+                counts[cut] += in_reach.sum(axis=0)
+                first[cut] = np.minimum(first[cut], np.where(in_reach, part[:, None], len(members)).min(axis=0))
+            elif len(cut):
+                axis = ((high - low).ravel() / radii).argmax()
+                is_lower = there[axis] - low[axis] < high[axis] - there[axis]
+                pending += [(cut, part[is_lower]), (cut, part[~is_lower])]
+        found = np.flatnonzero(counts)
+        return pa.table(
+            {
+                "id": asking["id"].take(found),
+                "gap": asking["gap"].take(found),
+                "members": counts[found],
+                "first": members["id"].take(first[found]),
+            }
+        )
+
+    return search

@@ -17,7 +17,7 @@ def pooling_matches(facts: DataFrame, reach: Reach = POOLING_REACH) -> DataFrame
     """Each ride that could have shared a cab: its number of partners, and the one nearest in time."""
     near = neighbours(_journeys(facts.where(DROPOFF_IN_AREA)), reach)
     partners = near.withColumn("partners", F.expr("members - int(is_own)")).where("partners > 0")
-    # The first ride of a clump finds only itself there, so the others offer themselves to it.
+    # The first ride of a crowd finds only itself there, so the others offer themselves to it.
     to_first = "CASE WHEN is_own THEN `first` END, 0L, id"
     offers = partners.selectExpr("gap", f"stack(2, id, partners, `first`, {to_first}) AS (ride_id, partners, other)")
     best = F.expr("min((gap, other)) FILTER (WHERE other != ride_id) AS best")
@@ -29,7 +29,7 @@ def near_duplicate_groups(facts: DataFrame, reach: Reach = DUPLICATE_REACH) -> D
     """Rides with equal fares that chains of near matches connect. A group is named by its smallest ``ride_id``."""
     # Cleaned fares are positive, which leaves zero free to stand for a missing one.
     near = neighbours(_journeys(facts, "coalesce(fare_amount, 0D) AS fare"), reach, same=["fare"])
-    # A clump is connected in itself, so one link into it is as good as a link to each member.
+    # A crowd is connected in itself, so one link into it is as good as a link to each member.
     members = connected_components(near.select("id", "first")).toDF("ride_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return salted_join(members, sizes, ["group_id"]).select("ride_id", "group_id", "group_size")

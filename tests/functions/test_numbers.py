@@ -34,7 +34,8 @@ def test_canonical_doubles_are_finite_and_have_one_zero(spark):
 
 def test_doubles_print_in_their_shortest_form(spark):
     chance = random.Random(1)
-    values = [0.0, -74.0, 40.7, 1e-4, 9.99e-5, 3.3e-5, 0.001, 1e7, 12345678.9, 1e15, 1e15 - 1, 1e16, 1e23, 2e23, 1.5e300]
+    values = [0.0, -74.0, 40.7, 1e-4, 9.99e-5, 3.3e-5, 0.001, 1e7, 12345678.9]
+    values += [1e15 - 1, 1e15, 1e16, 1e23, 2e23, 1.5e300]
     values += [round(chance.uniform(-75, 75), chance.randrange(1, 16)) for _ in range(5000)]
     values += [chance.uniform(-1, 1) * 10.0 ** chance.randrange(-30, 30) for _ in range(5000)]
     assert apply(spark, numbers.float_text, values) == list(map(shortest, values))

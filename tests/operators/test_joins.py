@@ -1,15 +1,17 @@
 """The joins for skewed data return what a plain or brute-force join returns, and really spread a hot key."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
 from math import dist
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelake.operators.asof import first_at_or_after
 from farelake.operators.proximity import Reach, neighbours
 from farelake.operators.skew import SHARD, Lookup, frequent_values, salted_join, shard_hot_keys, spread
-from tests.support.compare import assert_same_rows, dicts, tuples
+from tests.support.compare import assert_same_rows, tuples
 from tests.support.plans import plan_of
 
 
@@ -80,27 +82,25 @@ def test_the_as_of_join_finds_the_first_candidate_across_slots(spark, slot):
     assert tuples(joined) == [(*row, *first(*row[1:])) for row in rows]
 
 
-@pytest.mark.parametrize("block_cells", [2, 6])
-def test_neighbours_are_counted_exactly_in_a_crowd(spark, block_cells):
+@pytest.mark.parametrize(("block_cells", "crowd_size", "shard_rows"), [(2, 1000, 1000), (2, 8, 1000), (6, 3, 40)])
+def test_neighbours_are_counted_exactly_in_a_crowd(spark, block_cells, crowd_size, shard_rows):
     chance = random.Random(4)
 
     def place():
         return chance.choice([0.0, 0.0, 1.0, -2.0, chance.uniform(-0.1, 0.1), chance.uniform(-3, 3)])
 
     journeys = [(n, chance.choice([0, 0, 3, -4, 9]), place(), place(), place(), place(), n % 2) for n in range(900)]
+    journeys += [(n, 0, *(chance.uniform(0, 0.69) for _ in range(4)), 0) for n in range(900, 1200)]
     columns = ["id", "second", "start_x", "start_y", "end_x", "end_y", "kind"]
-    near = neighbours(spark.createDataFrame(journeys, columns), Reach(3, 1.0, 2.0, block_cells), same=["kind"])
-
-    expected = Counter(
-        (a[0], abs(a[1] - b[1]))
-        for a in journeys
-        for b in journeys
-        if a[6] == b[6] and abs(a[1] - b[1]) <= 3 and dist(a[2:4], b[2:4]) <= 1 and dist(a[4:6], b[4:6]) <= 2
-    )
-    found = Counter()
-    for row in dicts(near):
-        found[row["id"], row["gap"]] += row["members"]
-    assert found == expected
+    reach = Reach(3, 1.0, 2.0, block_cells)
+    near = neighbours(spark.createDataFrame(journeys, columns), reach, ["kind"], crowd_size, shard_rows)
+
+    in_reach = defaultdict(list)
+    for a, b in product(journeys, journeys):
+        if a[6] == b[6] and abs(a[1] - b[1]) <= 3 and dist(a[2:4], b[2:4]) <= 1 and dist(a[4:6], b[4:6]) <= 2:
+            in_reach[a[0], abs(a[1] - b[1])].append(b[0])
+    found = tuples(near.groupBy("id", "gap").agg(F.sum("members"), F.min("first")))
+    assert found == sorted((*key, len(ids), min(ids)) for key, ids in in_reach.items())
 
 
 def test_a_crowd_at_one_spot_yields_one_row_for_each_member(spark):

@@ -133,7 +133,7 @@ def awkward_tables() -> dict[str, list[dict]]:
     delta += [_random_ride(chance) for _ in range(60)] + [staged(pickup_datetime="2015-03-20 10:00:00")] * 2
     lines = [json.dumps({name: row[name] for name in RECORD_TYPES}) for row in rides[:400] + replays[150:400]]
     return {
-        "rides_staging": rides + replays,
+        "rides_staging": rides + replays + _rush(),
         "staging_delta": delta,
         "ride_messages": _messages(chance, lines),
         "lake_objects": _objects(chance, lines),
@@ -160,6 +160,11 @@ def _random_ride(chance: random.Random) -> dict:
     )
 
 
+def _rush() -> list[dict]:
+    """Many rides that leave in the same second, for places a few metres apart."""
+    return [staged(dropoff_latitude=round(40.785 + n / 500_000, 6)) for n in range(150)]
+
+
 def _random_delivery(chance: random.Random) -> dict:
     shift = timedelta(hours=chance.randrange(-40, 41, 20), microseconds=chance.randrange(2))
     return {

@@ -18,6 +18,7 @@ EXPORT = f"""{','.join(EVENT_FIELDS)}
 2015-02-03 18:00:00,-73.95,40.68,-73.968,40.785,1,30
 2015-02-03 18:05:00,0,0,0,0,1,5
 """
+COUNTS = {"rides_staging": 4, "silver_rides": 2, "fact_rides": 2, "location_dimension": 3, "daily_metrics": 2}
 
 
 class Project:
@@ -66,15 +67,14 @@ def test_the_lake_holds_what_was_sent(project):
 
 
 def test_a_selection_rebuilds_only_its_models_with_its_overrides(project):
-    whole = {"rides_staging": 4, "silver_rides": 2, "fact_rides": 2, "location_dimension": 3, "daily_metrics": 2}
     january = json.dumps({"filter_end_date": "2015-01-31"})
     assert project.run("run", "warehouse", "--select", "fact_*", "--vars", january) == 0
-    assert project.counts() == whole | {"fact_rides": 1}
+    assert project.counts() == COUNTS | {"fact_rides": 1}
     assert project.run("run", "warehouse", "--select", "daily_metrics", "location_dimension") == 0
-    assert project.counts() == whole | {"fact_rides": 1, "daily_metrics": 1}
+    assert project.counts() == COUNTS | {"fact_rides": 1, "daily_metrics": 1}
     assert project.run("test", "warehouse", "--select", "fact_rides") == 0
     assert project.run("run", "warehouse") == 0
-    assert project.counts() == whole
+    assert project.counts() == COUNTS
 
 
 def test_staging_is_exported_over_jdbc(spark, project):
@@ -89,6 +89,31 @@ def test_a_saved_model_scores_rides_later(project):
     assert [fare for _, fare in predictions] == pytest.approx([11.5, 30], abs=0.05)
 
 
+def test_upkeep_and_live_jobs_publish_their_tables(project):
+    assert project.run("compact", "lake warehouse") == 0
+    assert project.run("live", "topic warehouse", "events") == 0
+    assert project.run("latency", "topic lake warehouse") == 0
+    tables = ("raw.compacted_lines", "live.distinct_events", "live.message_latency")
+    assert [project.spark.table(f"{project.folder.name}_{table}").count() for table in tables] == [4, 3, 4]
+    assert project.result("forecast", "warehouse", "--start", "2015-02-09").count() == 2 * 168
+
+
+def test_publishing_twice_doubles_staging_but_no_mart(spark, tmp_path, capsys):
+    project = Project(spark, tmp_path)
+    write_files(tmp_path, {"csv/rides.csv": EXPORT})
+    assert project.run("csv-to-marts", "csv topic lake warehouse") == 0
+    assert project.run("publish", "csv topic rejects") == 0
+    assert project.run("consume", "topic lake") == 0
+    assert project.run("watch", "lake warehouse", "--once") == 0
+    assert project.run("load", "lake warehouse", "--new-files") == 0
+    assert project.counts() == COUNTS | {"rides_staging": 8}
+
+    assert project.run("screen", "lake warehouse", "--load") == 0
+    assert project.run("unused", "warehouse") == 0
+    assert "raw/rides_staging/" in capsys.readouterr().out
+    assert project.counts()["rides_staging"] == 8
+
+
 def test_failures_give_a_failing_exit_status(spark, project, tmp_path, caplog):
     assert project.run("run", "warehouse", "--select", "no_such_model") == 1
     with pytest.raises(SystemExit, match="2"):
