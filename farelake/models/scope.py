@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farelake.functions.geo import BUSINESS_AREA, PICKUP, SERVICE_AREA, Box
 
@@ -45,10 +46,21 @@ class Scope:
     def narrow(self, rides: DataFrame) -> DataFrame:
         """Keep the silver or fact rides within the scope. On the stored facts, dates prune whole partitions."""
         if self.first_date:
-            rides = rides.where(f"pickup_date >= DATE '{self.first_date}'")
+            rides = rides.where(F.col("pickup_date") >= self.first_date)
         if self.last_date:
-            rides = rides.where(f"pickup_date <= DATE '{self.last_date}'")
-        return rides.where(self.box.holds(*PICKUP)) if self.box else rides
+            rides = rides.where(F.col("pickup_date") <= self.last_date)
+        return self.candidates(rides)
+
+    def candidates(self, staging: DataFrame) -> DataFrame:
+        """Keep the staged rows whose ride would lie within the scope, by conditions that reach the Parquet scan.
+
+        A readable pickup time starts with its date, so its text sorts as the date does.
+        """
+        if self.first_date:
+            staging = staging.where(F.col("pickup_datetime") >= f"{self.first_date}")
+        if self.last_date:
+            staging = staging.where(F.col("pickup_datetime") < f"{self.last_date}~")
+        return staging.where(self.box.holds(*PICKUP)) if self.box else staging
 
 
 ALL_RIDES = Scope()

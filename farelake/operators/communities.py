@@ -23,7 +23,9 @@ def communities(
     """
     ties, total = _ties(links)
     state = ties.where("node = other").selectExpr("node", "node AS community", "degree AS volume")
-    for step in range(1, most_steps + 1 if total else 0):
+    if not total:
+        return state.drop("volume")
+    for step in range(1, most_steps + 1):
         state = _move_nodes(ties, state, resolution / total, step)
         if step % _STEPS_PER_TEST == 0:
             state, moved = materialize_and_measure(state, F.sum("moved"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.models.gold import facts_from_staging
+from farelake.models.scope import ALL_RIDES, Scope
 from farelake.plans.build import build_models
 from farelake.plans.tables import STAGING
 from farelake.schemas import STAGING_SCHEMA
@@ -15,9 +16,9 @@ def staging_in(spark: SparkSession, folder: str) -> DataFrame:
     return Dataset(spark, folder).staging()
 
 
-def facts_in(spark: SparkSession, folder: str) -> DataFrame:
+def facts_in(spark: SparkSession, folder: str, scope: Scope = ALL_RIDES) -> DataFrame:
     """The facts as a plan over staging, for a report that reads them once."""
-    return facts_from_staging(staging_in(spark, folder))
+    return facts_from_staging(scope.candidates(staging_in(spark, folder)))
 
 
 def stored_facts_in(spark: SparkSession, folder: str, *columns: str) -> DataFrame:

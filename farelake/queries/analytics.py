@@ -14,7 +14,7 @@ from farelake.schemas import COORDINATES
 
 def date_range_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The rides of the business date window."""
-    rides = replace(BUSINESS_SCOPE, box=None).narrow(facts_in(spark, folder))
+    rides = facts_in(spark, folder, replace(BUSINESS_SCOPE, box=None))
     return rides.select(
         "ride_id", "pickup_datetime", "pickup_date", "borough_approximation", "fare_amount", "trip_distance_km"
     )
@@ -22,7 +22,7 @@ def date_range_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def bbox_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The rides that start in the business area."""
-    rides = Scope(box=BUSINESS_SCOPE.box).narrow(facts_in(spark, folder))
+    rides = facts_in(spark, folder, Scope(box=BUSINESS_SCOPE.box))
     return rides.select("ride_id", "pickup_date", *PICKUP, "borough_approximation", "fare_amount")
 
 

@@ -1,3 +1,5 @@
+"""Refreshes of small lakes. Their rides and broken lines are made up for the tests."""
+
 import pytest
 
 from farelake.models.scope import BUSINESS_SCOPE

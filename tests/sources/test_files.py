@@ -1,4 +1,4 @@
-"""Exports and lakes as real files."""
+"""Exports and lakes as files on disk. Their contents are made up for the tests."""
 
 import pytest
 

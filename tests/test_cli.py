@@ -1,4 +1,4 @@
-"""The commands, one after another on the same small warehouse."""
+"""The commands, one after another on the same small warehouse. Its rides and broken lines are made up."""
 
 import json
 from pathlib import Path

@@ -44,6 +44,13 @@ def test_loading_lines_needs_no_shuffle_and_no_python(spark, tmp_path):
     assert "Python" not in plan
 
 
+def test_business_filters_reach_the_scan_of_staging(spark, dataset):
+    dates = plan_of(analytics.date_range_filter(spark, dataset.folder))
+    box = plan_of(analytics.bbox_filter(spark, dataset.folder))
+    assert "GreaterThanOrEqual(pickup_datetime,2015-01-01)" in dates
+    assert "GreaterThanOrEqual(pickup_longitude,-74.05)" in box
+
+
 def test_a_date_window_prunes_the_stored_facts(spark, warehouse):
     facts = warehouse.replace(FACTS, facts_from_staging(staging_frame(spark, [staged()])))
     assert re.search(r"PartitionFilters: .*pickup_date#\d+ >= 2015-01-01", plan_of(BUSINESS_SCOPE.narrow(facts)))
