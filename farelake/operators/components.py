@@ -10,22 +10,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.skew import salted_join
-from farelake.sources.scratch import materialize
+from farelake.sources.scratch import materialize, materialize_and_measure
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """Each ``node`` that the two-column ``edges`` link to another, with the smallest node of its ``component``.
 
-    Tasks first contract the edges they happen to hold. The steps that follow are logarithmic in
+    Tasks first contract about ``links_per_task`` edges each. The steps that follow are logarithmic in
     number, and none gathers a component or the neighbours of a node in one task.
     """
     one, other = edges.columns
     links = edges.where(f"{one} != {other}").selectExpr(
         f"greatest({one}, {other}) AS child", f"least({one}, {other}) AS parent"
     )
-    links = materialize(links.distinct().mapInArrow(_contraction(batches_at_once=100), links.schema))
+    links, count = materialize_and_measure(links.distinct(), F.count("*"))
+    chunks = links.coalesce(count // links_per_task + 1)
+    links = materialize(chunks.mapInArrow(_contraction(batches_at_once=100), links.schema))
     while not _are_stars(links):
         large = _with_lowest_parent_of(links, "parent").selectExpr("child", "coalesce(lowest, parent) AS parent")
         siblings = _with_lowest_parent_of(materialize(large.distinct()), "child")

@@ -15,7 +15,7 @@ def test_components_span_tasks_whether_chain_or_star(spark, settings):
     chain = random.Random(6).sample(range(100), 100)
     edges = [*pairwise(chain), *((n, 999) for n in range(500, 900)), (7, 7), (2000, 2000), (1001, 1000), (1000, 1001)]
 
-    components = connected_components(spark.createDataFrame(edges, ["a", "b"]))
+    components = connected_components(spark.createDataFrame(edges, ["a", "b"]), links_per_task=10)
     star = [(n, 500) for n in (*range(500, 900), 999)]
     assert tuples(components) == [*((n, 0) for n in range(100)), *star, (1000, 1000), (1001, 1000)]
 
