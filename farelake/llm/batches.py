@@ -29,6 +29,21 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], schema
     return rows.mapInArrow(lambda batches: map(pa.record_batch, map(compute, text_slices(batches, "text"))), schema)
 
 
+def count_events(rows: DataFrame, events: Callable[[pa.RecordBatch], np.ndarray], kinds: int) -> np.ndarray:
+    """How often ``events`` gives each number below ``kinds``, over all slices of rows. Tasks shuffle only counts."""
+
+    def count(batches: Batches) -> Batches:
+        counts = np.zeros(kinds, np.int64)
+        for batch in text_slices(batches, "text"):
+            counts += np.bincount(events(batch), minlength=kinds)
+        yield pa.record_batch({"kind": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    seen, counts = rows.mapInArrow(count, "kind long, count long").groupBy("kind").sum("count").toArrow().columns
+    totals = np.zeros(kinds, np.int64)
+    totals[seen.to_numpy()] = counts.to_numpy()
+    return totals
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where runs of these sizes start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -55,6 +70,11 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def runs_between(data: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes from each edge to the next, without copying them."""
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, end to end. Two words have the same code exactly if they have the same bytes."""
@@ -72,9 +92,8 @@ class Words:
         is_edge[1:-1] = classes[1:] != classes[:-1]
         is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)
-        runs = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
         word_runs = np.flatnonzero(classes[edges[:-1]])
-        coded = runs.take(word_runs).dictionary_encode()
+        coded = runs_between(data, edges).take(word_runs).dictionary_encode()
         return Words(coded.indices.to_numpy(), coded.dictionary, np.diff(np.searchsorted(edges[word_runs], offsets)))
 
     def hashes(self) -> np.ndarray:

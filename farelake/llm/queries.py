@@ -1,15 +1,34 @@
 """Each operator as a function of ``(spark, folder)``, to try it on the Parquet tables of a corpus."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm import chat, exact_dedup, line_dedup, mixing, quality_rules
+from farelake.llm import (
+    chat,
+    exact_dedup,
+    importance,
+    jaccard,
+    line_dedup,
+    mixing,
+    packing,
+    quality_rules,
+    secret_scan,
+    token_files,
+)
+from farelake.llm.markov import RandomnessModel
+from farelake.llm.tokenizing import tokenizer_file
+from farelake.sources.scratch import scratch_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's importance weight towards those labelled good, and whether resampling draws it."""
+    return importance.resample_like_good(table(spark, folder, "documents"), table(spark, folder, "labels")).drop("key")
+
+
 def repeated_chunks_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the multi-line chunks that stand earlier in the corpus."""
     cleaned = line_dedup.remove_repeated_chunks(table(spark, folder, "documents"))
@@ -22,6 +41,36 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.selectExpr("doc_id", "keep_id", "group_size", "kept", "digest AS text_sha256")
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets: counts and a digest of those that patterns find, and a list of all."""
+    docs = table(spark, folder, "documents")
+    model = RandomnessModel.fit(secret_scan.corpus_samples(docs).unionByName(secret_scan.generated_samples(spark)))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])))
+
+    return secret_scan.scan_secrets(docs, model).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERN_KINDS),
+        F.sha2(listed(of_kind(*secret_scan.PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def packing_layout(docs: DataFrame) -> DataFrame:
+    """Where each piece of the documents lies in sequences of 2,048 byte-level tokens, with its ids' checksum."""
+    pieces = packing.cut_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=1)
+    return packing.pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``packing_layout`` of all documents."""
+    return packing_layout(table(spark, folder, "documents"))
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its calibrated sampling probability, and whether it is drawn."""
     return mixing.mix_documents(table(spark, folder, "documents")).drop("key")
@@ -41,6 +90,19 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group under links of five-word shingles at a Jaccard similarity of 0.8 or more."""
+    return jaccard.jaccard_components(table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place, length and checksum, as read back from token files that were just written."""
+    output = f"{scratch_folder(spark)}/tokens"
+    token_files.write_token_files(table(spark, folder, "documents"), output, tokenizer_file("word_bpe_49k.json"), 2)
+    stored = token_files.read_token_files(spark, output)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's counts, and whether it passes the rules at the cutoffs certified for its language."""
     judged = quality_rules.judge_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))

@@ -2,6 +2,7 @@
 
 import random
 import re
+import struct
 from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
@@ -12,6 +13,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from farelake.llm.tokenizing import tokenizer_file
 
 SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
 
@@ -74,3 +78,14 @@ def words_of(text: str | None) -> list[str]:
 
 def lower_ascii(text: str | None) -> str:
     return (text or "").translate(str.maketrans(ascii_uppercase, ascii_lowercase))
+
+
+def whole_text_ids(vocabulary: str, texts: Iterable[str | None], end_id: int) -> list[list[int]]:
+    tokenizer = Tokenizer.from_file(tokenizer_file(vocabulary))
+    tokenizer.encode_special_tokens = True
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    return [[*encoding.ids, end_id] for encoding in encodings]
+
+
+def as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
