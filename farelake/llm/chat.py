@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.llm.arrays import stretch
+
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
 # A fold copies its state at every step, so long conversations are folded in stretches of this many turns.
@@ -26,7 +28,7 @@ def format_conversations(
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``conv_id``, ``part``, ``formatted`` and ``mask``.
 
-    The mask is the formatted text cut into stretches, each with its ``text`` and whether it bears ``loss``.
+    The mask is the formatted text cut into pieces, each with its ``text`` and whether it bears ``loss``.
     Exactly the texts of ``loss_roles`` do. Null texts and roles are empty, and rows without a ``conv_id`` form
     one conversation. Rows without a turn number come last, ties go by role and text, and repeated rows stay.
 
@@ -60,9 +62,9 @@ def read_turns(formatted: Column) -> Column:
 
 
 def loss_text(mask: Column) -> Column:
-    """All text that bears loss, unescaped, with nothing between its stretches."""
-    stretches = F.filter(mask, lambda stretch: stretch["loss"])
-    return F.concat_ws("", F.transform(stretches, lambda stretch: unescape(stretch["text"])))
+    """All text that bears loss, unescaped, with nothing between its pieces."""
+    pieces = F.filter(mask, lambda piece: piece["loss"])
+    return F.concat_ws("", F.transform(pieces, lambda piece: unescape(piece["text"])))
 
 
 def escape(text: Column) -> Column:
@@ -83,13 +85,15 @@ def _merge_roles(turns: Column) -> Column:
         merged = F.array_append(F.slice(blocks, 1, F.size(blocks) - 1), extended)
         return F.when(last["role"] == turn["role"], merged).otherwise(F.array_append(blocks, opened))
 
-    none = F.array().cast("array<struct<role: string, texts: array<string>>>")
-    starts = F.sequence(F.lit(1), F.size(turns), F.lit(_FOLD_TURNS))
-    return F.flatten(F.transform(starts, lambda start: F.aggregate(F.slice(turns, start, _FOLD_TURNS), none, add_turn)))
+    def fold(start: Column) -> Column:
+        none = F.array().cast("array<struct<role: string, texts: array<string>>>")
+        return F.aggregate(stretch(turns, start, F.least(start + _FOLD_TURNS, F.size(turns))), none, add_turn)
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.size(turns) - 1, F.lit(_FOLD_TURNS)), fold))
 
 
 def _render(blocks: Column, loss_roles: Sequence[str]) -> Column:
-    def stretch(text: Column, loss: Column) -> Column:
+    def piece(text: Column, loss: Column) -> Column:
         return F.struct(text.alias("text"), loss.alias("loss"))
 
     def render_block(block: Column, place: Column) -> Column:
@@ -99,8 +103,8 @@ def _render(blocks: Column, loss_roles: Sequence[str]) -> Column:
 
         def render_turn(text: Column, index: Column) -> Column:
             marker = F.when(opens & (index == 0), header).otherwise(SEPARATOR)
-            return F.array(stretch(marker, F.lit(False)), stretch(escape(text), role.isin(*loss_roles)))
+            return F.array(piece(marker, F.lit(False)), piece(escape(text), role.isin(*loss_roles)))
 
         return F.flatten(F.transform(block["texts"], render_turn))
 
-    return F.array_append(F.flatten(F.transform(blocks, render_block)), stretch(F.lit(END), F.lit(False)))
+    return F.array_append(F.flatten(F.transform(blocks, render_block)), piece(F.lit(END), F.lit(False)))

@@ -12,6 +12,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.llm.arrays import stretch
 from farelake.llm.documents import WORD, row_key, text
 from farelake.operators.skew import Lookup, salted_join
 from farelake.sources.scratch import materialize
@@ -47,7 +48,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking(), kee
     spans = repeated_places(hashed, keep_first).select("place.*").groupBy("key")
     removals = spans.agg(F.sort_array(F.collect_set(F.struct("first", "lines"))).alias("removed"))
     marked = docs.select(row_key(), text()).join(materialize(removals), "key", "left")
-    split = marked.select("key", F.split("text", "\n").alias("lines"), F.coalesce("removed", F.array()).alias("removed"))
+    split = marked.withColumns({"lines": F.split("text", "\n"), "removed": F.coalesce("removed", F.array())})
     return split.select(
         "key.doc_id",
         F.concat_ws("\n", _without(F.col("lines"), F.col("removed"))).alias("text"),
@@ -68,7 +69,7 @@ def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
         end = F.coalesce(F.get("cuts", index + 1), F.size("all_lines"))
 
         def chunk(first: Column) -> Column:
-            own = F.slice("all_lines", first + 1, F.least(end - first, F.lit(chunking.max_lines)))
+            own = stretch(F.col("all_lines"), first, F.least(end, first + chunking.max_lines))
             return F.struct(first.alias("first"), own.alias("own"))
 
         return F.transform(F.sequence(start, end - 1, F.lit(chunking.max_lines)), chunk)
@@ -119,4 +120,4 @@ def _cuts(rolling: Column, min_lines: int) -> Column:
 def _without(lines: Column, removed: Column) -> Column:
     starts = F.array_prepend(F.transform(removed, lambda span: span["first"] + span["lines"]), 0)
     ends = F.array_append(removed["first"], F.size(lines))
-    return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start)))
+    return F.flatten(F.zip_with(starts, ends, lambda start, end: stretch(lines, start, end)))

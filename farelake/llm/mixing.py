@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.llm.arrays import let
 from farelake.llm.documents import WORD, keep_rows, row_key, text, uniform
 from farelake.operators.skew import Lookup
 from farelake.sources.scratch import materialize, materialize_and_measure
@@ -71,7 +72,7 @@ def lexical_topic(content: Column, topics: int = 8) -> Column:
         others = (F.struct(F.size(F.array_remove(used, group)), F.lit(group).alias("group")) for group in range(topics))
         return F.array_min(F.array(*others))["group"]
 
-    return F.transform(F.array(groups), most_used)[0]
+    return let(groups, most_used)
 
 
 def mix_documents(
