@@ -29,6 +29,7 @@ def decode(rows: DataFrame, text: str, types: Mapping[str, str]) -> DataFrame:
     plain, loose = _parse_object(text, types, allow_nan=False), _parse_object(text, any_types, allow_nan=True)
     parsed = rows.selectExpr("*", f"{plain} AS _plain")
     parsed = parsed.selectExpr("*", f"CASE WHEN _plain.unparsed IS NOT NULL THEN {loose} END AS _loose")
+    parsed = parsed.selectExpr("*", f"{_loose_record(text, any_types)} AS _record")
     fields = {name: _typed_field(text, name, kind) for name, kind in types.items()}
     return computed_once(parsed, fault=_fault(text), **fields).selectExpr(
         *rows.columns,
@@ -44,9 +45,7 @@ def records(rows: DataFrame, text: str, types: Mapping[str, str]) -> DataFrame:
 
 def top_level_fields(rows: DataFrame, text: str) -> DataFrame:
     """One row per key of each record, with ``field_name`` and ``json_type``. Of a repeated key the last counts."""
-    # A mark at the start of every JSON string keeps "[1]" and [1] apart once both are read as text.
-    marked = f"""regexp_replace({text}, {_JSON_STRING}, '"s$1"')"""
-    fields = computed_once(rows, _fields=f"map_entries(from_json({marked}, 'map<string, string>'))")
+    fields = computed_once(rows, _fields=f"map_entries(from_json({_marked(text)}, 'map<string, string>'))")
     is_last = "NOT array_contains(slice(_fields.key, i + 2, size(_fields)), field.key)"
     has_repeats = "size(array_distinct(_fields.key)) < size(_fields)"
     last_of_each = f"inline(IF({has_repeats}, filter(_fields, (field, i) -> {is_last}), _fields)) AS (_key, _value)"
@@ -59,6 +58,30 @@ def top_level_fields(rows: DataFrame, text: str) -> DataFrame:
     )
 
 
+def _marked(text: str) -> str:
+    """A mark at the start of every JSON string keeps "[1]" and [1] apart once both are read as text."""
+    return f"""regexp_replace({text}, {_JSON_STRING}, '"s$1"')"""
+
+
+def _loose_record(text: str, any_types: Mapping[str, str]) -> str:
+    """The fields of the loose parse. A variant cannot hold a repeated key, and the parse that meets one goes astray.
+
+    Such a record is read once more as text alone, and each value becomes a variant by itself.
+    """
+    if "variant" not in any_types.values():
+        return "get(_loose._items, 0)"
+    texts = f"from_json({text}, '{ddl(dict.fromkeys(any_types, 'string'))}')"
+    marks = f"from_json({_marked(text)}, '{ddl({f's{name}': 'string' for name in any_types})}')"
+    as_variant = "IF(startswith({0}, 's'), CAST(substr({0}, 2) AS VARIANT), try_parse_json({0}))"
+    fields = ", ".join(
+        f"'{name}', {f'read.texts.{name}' if kind == 'string' else as_variant.format(f'read.marks.s{name}')}"
+        for name, kind in any_types.items()
+    )
+    record = f"named_struct({fields}, '_seal', '')"
+    again = f"transform(array(named_struct('texts', {texts}, 'marks', {marks})), read -> {record})[0]"
+    return f"IF(_loose.unparsed IS NULL, get(_loose._items, 0), {again})"
+
+
 def _seal(text: str) -> str:
     """A JSON object that holds the text's checksum."""
     return f"""concat('{{"_seal":"', crc32({text}), '"}}')"""
@@ -84,7 +107,7 @@ def _is_object(text: str, parsed: str) -> str:
 
 
 def _typed_field(text: str, name: str, kind: str) -> str:
-    plain, loose = (f"get({parse}._items, 0).{name}" for parse in ("_plain", "_loose"))
+    plain, loose = f"get(_plain._items, 0).{name}", f"_record.{name}"
     lenient = f"try_cast({loose} AS {kind})"
     if kind == "double":
         lenient = f"IF(schema_of_variant({loose}) = 'STRING', {number_in(f'string({loose})')}, {lenient})"
