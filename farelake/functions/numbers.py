@@ -85,10 +85,10 @@ def _with_exponent(value: str) -> str:
 
 def _rounded_quotient(value: str, divisor: str, thousandth_of_divisor: str) -> str:
     # Spark's decimal division rounds, and rounding twice can move a cent; whole thousandths cannot.
-    # Sums that overflow a decimal are far beyond the cents a double can hold, and use double arithmetic.
+    # They fit a bigint up to 9.2e15, and past 2 ** 53, a little before that, a double holds no cents anyway.
     estimate = f"try_divide(sum({value}), {divisor})"
     return f"""CASE
-        WHEN {estimate} < 1e13 AND sum({value}) < 1e19 AND {divisor} < 1e19
-            THEN (({exact_sum(value)} DIV nullif({thousandth_of_divisor}, 0) + 5) DIV 10) / 100D
+        WHEN {estimate} < 9.1e15 AND sum({value}) < 1e19 AND {divisor} < 1e19
+            THEN double((({exact_sum(value)} DIV nullif({thousandth_of_divisor}, 0) + 5) DIV 10) * 0.01)
         ELSE round({estimate}, 2)
     END"""
