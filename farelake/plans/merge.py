@@ -1,4 +1,4 @@
-"""Bring the stored marts up to date with a new load, at a cost that follows the load and not the history.
+"""Bring the stored marts up to date with a new load. What is written follows the load, and not the history.
 
 Each step leaves its table as a rebuild over all loads would, and changes nothing if it is repeated.
 """
@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.models.gold import daily_metrics, facts_from_staging, location_dimension
+from farelake.plans.build import note_marts
 from farelake.plans.tables import DAILY, FACTS, LOCATIONS
 from farelake.session import side_by_side
 from farelake.sources.scratch import materialize
-from farelake.sources.warehouse import Change, days_in
+from farelake.sources.warehouse import Change, days_in, on_days
 
 
 @dataclass(frozen=True)
@@ -25,13 +26,14 @@ class FactMerge:
     days: list[date]
 
     def inserted(self) -> DataFrame:
-        return self.changes.where("merge_action = 'inserted'")
+        return self.changes.where("merge_action = 'inserted'").drop("merge_action")
 
 
 def merge_facts(change: Change, staged: DataFrame) -> FactMerge:
-    """Insert unknown rides, and move the ingestion time of known ones forward.
+    """Append unknown rides, and move the ingestion time of known ones forward. No stored ride is rewritten.
 
-    A ride's id fixes its pickup date, so only the load's dates are read and only changed ones rewritten.
+    A ride's id fixes its pickup date, so only the load's dates are read. The other marts count as out of
+    date afterwards, unless the caller merges into them too and then says so with ``note_marts``.
     """
     incoming = materialize(facts_from_staging(staged))
     known = change.warehouse.read_or_empty(FACTS, incoming, days_in(incoming, "pickup_date"))
@@ -41,11 +43,12 @@ def merge_facts(change: Change, staged: DataFrame) -> FactMerge:
         .where("known_since IS NULL OR ingestion_timestamp > known_since")
         .select(*incoming.columns, action.alias("merge_action"))
     )
-    days = days_in(changes, "pickup_date")
-    superseded = changes.where("merge_action = 'updated'").select("ride_id")
-    kept = change.warehouse.read_or_empty(FACTS, incoming, days).join(superseded, "ride_id", "left_anti")
-    change.replace_days(FACTS, changes.drop("merge_action").unionByName(kept))
-    return FactMerge(changes, days)
+    merge = FactMerge(changes, days_in(changes, "pickup_date"))
+    change.append(FACTS, merge.inserted())
+    updated = changes.where("merge_action = 'updated'")
+    change.advance(FACTS, updated, ["pickup_date", "ride_id"], "ingestion_timestamp")
+    note_marts(change, None)
+    return merge
 
 
 def add_locations(change: Change, rides: DataFrame) -> None:
@@ -62,17 +65,24 @@ def restate_days(change: Change, merge: FactMerge) -> DataFrame:
 
     Return those dates with their former totals, ``rides_before`` and ``revenue_before``.
     """
-    days = merge.inserted().select("pickup_date").distinct()
-    restated = daily_metrics(change.written(FACTS)).join(days, "pickup_date", "left_semi")
-    stored = change.warehouse.read_or_empty(DAILY, restated)
-    change.replace(DAILY, stored.join(days, "pickup_date", "left_anti").unionByName(restated))
-    return days.join(stored, "pickup_date", "left").selectExpr(
+    inserted = merge.inserted()
+    days = days_in(inserted, "pickup_date")
+    restated = daily_metrics(change.warehouse.read_or_empty(FACTS, inserted, days).unionByName(inserted))
+    before = replace_daily(change, restated, days)
+    return inserted.select("pickup_date").distinct().join(before, "pickup_date", "left").selectExpr(
         "pickup_date", "coalesce(total_rides, 0) AS rides_before", "total_fare_revenue AS revenue_before"
     )
 
 
+def replace_daily(change: Change, restated: DataFrame, days: list[date]) -> DataFrame:
+    """Put the restated metrics in place of those of the given days, and return the rows that these had."""
+    stored = change.warehouse.read_or_empty(DAILY, restated)
+    change.replace(DAILY, stored.where(~F.col("pickup_date").isin(days)).unionByName(restated))
+    return on_days(stored, "pickup_date", days)
+
+
 def merge_marts(change: Change, staged: DataFrame) -> FactMerge:
-    """Merge a load into all three marts."""
+    """Merge a load into all three marts, which must all hold the same rides."""
     merge = merge_facts(change, staged)
     side_by_side(
         change.warehouse.spark, partial(add_locations, change, merge.inserted()), partial(restate_days, change, merge)

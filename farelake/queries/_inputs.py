@@ -6,7 +6,7 @@ from farelake.models.gold import facts_from_staging
 from farelake.models.scope import ALL_RIDES, Scope
 from farelake.plans.build import build_models
 from farelake.plans.tables import STAGING
-from farelake.schemas import STAGING_SCHEMA
+from farelake.schemas import STAGING_TYPES
 from farelake.sources.dataset import Dataset
 from farelake.sources.scratch import materialize
 from farelake.sources.warehouse import Relation, Warehouse
@@ -30,6 +30,6 @@ def warehouse_with(spark: SparkSession, folder: str, *models: Relation) -> Wareh
     """A temporary warehouse over the dataset's staging table, with the given models built."""
     warehouse = Warehouse.temporary(spark)
     with warehouse.change() as change:
-        change.attach(STAGING, Dataset(spark, folder).path(STAGING.name), STAGING_SCHEMA)
+        change.attach(STAGING, Dataset(spark, folder).path(STAGING.name), STAGING_TYPES)
     build_models(warehouse, models)
     return warehouse

@@ -1,70 +1,117 @@
-"""Catalog statements that give names to folders of Parquet files. None of them touches the files."""
+"""Catalog statements that give names to folders of Parquet files. None of them touches the files.
 
-from dataclasses import dataclass, field
-from uuid import uuid4
+A published table is a view over external tables, one generation of them for each release. Readers know only
+the view, and redefining it is a single step, so they find all the old rows or all the new, and never no table.
+"""
+
+import re
+from dataclasses import dataclass, field, replace
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
 from farelake.functions.text import quoted
+from farelake.schemas import ddl
 
 
 @dataclass(frozen=True)
-class Layout:
-    """Where the rows of a table lie.
+class Part:
+    """The folder of one write and, in a table by day, those of its ``days`` that still count.
 
-    ``days`` maps each date of a partitioned table to the folder of the write that last produced it.
-    ``additions`` are appended folders that belong inside ``folder``. A ``borrowed`` folder is someone else's.
+    An appended part has a ``tier``: how often its rows have been merged. A ``borrowed`` folder is someone else's.
     """
 
-    columns: str
     folder: str
-    day_column: str | None = None
-    days: dict[str, str] = field(default_factory=dict)
-    additions: list[str] = field(default_factory=list)
+    days: list[str] = field(default_factory=list)
+    tier: int | None = None
     borrowed: bool = False
 
 
+@dataclass(frozen=True)
+class Layout:
+    """The names and types of a table's columns, and where its rows lie.
+
+    ``advances`` is a side table of keys and, in its last column, later values for the rows with these keys.
+    """
+
+    columns: dict[str, str]
+    parts: list[Part]
+    day_column: str | None = None
+    advances: "Layout | None" = None
+
+    @classmethod
+    def from_dict(cls, saved: dict) -> "Layout":
+        advances = saved["advances"] and cls.from_dict(saved["advances"])
+        return cls(**saved | {"parts": [Part(**part) for part in saved["parts"]], "advances": advances})
+
+    def folders(self) -> set[str]:
+        return {part.folder for part in self.parts} | (self.advances.folders() if self.advances else set())
+
+    def without_days(self, days: set[str]) -> "Layout":
+        parts = [replace(part, days=left) for part in self.parts if (left := sorted({*part.days} - days))]
+        advances = self.advances and self.advances.without_days(days)
+        return replace(self, parts=parts, advances=advances if advances and advances.parts else None)
+
+
 def create_schema(spark: SparkSession, name: str, folder: str) -> None:
     """Create a schema if it is absent."""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {quoted(folder)}")
 
 
-def point_table(spark: SparkSession, name: str, layout: Layout) -> None:
-    """Make ``schema.table`` an external table over the layout, showing readers all old or all new rows."""
-    existing = spark.catalog.getTable(name) if spark.catalog.tableExists(name) else None
-    if existing and existing.tableType != "EXTERNAL":
+def point_table(spark: SparkSession, name: str, layout: Layout, release: int) -> None:
+    """Make ``schema.table`` show the rows of the layout."""
+    schema, _, table = name.partition(".")
+    generation = f"_{table}_{release:012d}"
+    if point_view(spark, name, _rows_query(spark, f"{schema}.{generation}", layout)):
+        listed = [row.tableName for row in spark.sql(f"SHOW TABLES IN {schema} LIKE '_{table}_*'").collect()]
+        older = {own: own.rpartition("_")[0] for own in listed if re.fullmatch(rf"_{table}_\d{{12}}_\w{{16}}", own)}
+        # A reader may just have looked the view up, so the generation before this one stays.
+        expired = sorted({*older.values()} - {generation})[:-1]
+        for own in (own for own in older if older[own] in expired):
+            spark.sql(f"DROP TABLE IF EXISTS {schema}.{own}")
+
+
+def point_view(spark: SparkSession, name: str, query: str) -> bool:
+    """Create or redefine the view ``schema.view``, and say whether it existed."""
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE VIEW {name} AS {query}")
+        return False
+    if spark.catalog.getTable(name).tableType != "VIEW":
         raise ValueError(f"the catalog already has a {name} that is not this warehouse's; choose a schema prefix")
-    # The comment identifies the definition, and so tells whether the existing table can stay.
-    definition = layout.folder if layout.day_column else layout.columns
-    if existing and existing.description == definition:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(layout.folder)}")
-        spark.catalog.refreshTable(name)
-    elif existing or layout.day_column:
-        # Partitions are registered one after another, so the table is put together under another name.
-        successor = f"{name}_{uuid4().hex}"
-        _create_table(spark, successor, layout, definition)
-        if existing:
-            spark.sql(f"DROP TABLE {name}")
-        spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
-    else:
-        _create_table(spark, name, layout, definition)
-
-
-def point_view(spark: SparkSession, name: str, query: str) -> None:
-    """Create or redefine the view ``schema.view``."""
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
-
-
-def _create_table(spark: SparkSession, name: str, layout: Layout, comment: str) -> None:
-    day = layout.day_column
-    arrangement = f"PARTITIONED BY ({day})" if day else "OPTIONS (recursiveFileLookup 'true')"
-    spark.sql(
-        f"CREATE TABLE {name} ({layout.columns}) USING parquet {arrangement}"
-        f" LOCATION {quoted(layout.folder)} COMMENT {quoted(comment)}"
-    )
-    partitions = [
-        f"PARTITION ({day} = '{value}') LOCATION {quoted(f'{folder}/{day}={value}')}"
-        for value, folder in layout.days.items()
-    ]
-    if partitions:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
+    # CREATE OR REPLACE would drop the view first.
+    spark.sql(f"ALTER VIEW {name} AS {query}")
+    return True
+
+
+def _rows_query(spark: SparkSession, generation: str, layout: Layout) -> str:
+    """Register the layout's folders, and return the SQL for its rows."""
+    groups = [[part] for part in layout.parts if part.borrowed] + [[part for part in layout.parts if not part.borrowed]]
+    tables = [_external_table(spark, generation, replace(layout, parts=parts)) for parts in groups if parts]
+    stored = " UNION ALL ".join(f"SELECT `{'`, `'.join(layout.columns)}` FROM {table}" for table in tables)
+    if not layout.advances:
+        return stored
+    *keys, moved = layout.advances.columns
+    # The side is unique by its keys, so Spark drops the join from any query that does not use the moved column.
+    side = _rows_query(spark, generation, layout.advances)
+    latest = f"SELECT {', '.join(keys)}, max({moved}) AS _latest FROM ({side}) GROUP BY ALL"
+    columns = [f"greatest({name}, _latest) AS {name}" if name == moved else f"`{name}`" for name in layout.columns]
+    return f"SELECT {', '.join(columns)} FROM ({stored}) LEFT JOIN ({latest}) USING ({', '.join(keys)})"
+
+
+def _external_table(spark: SparkSession, generation: str, layout: Layout) -> str:
+    """Create a table over the parts, or complete one that a failed job began, and return its name."""
+    name, day = f"{generation}_{sha256(repr(layout).encode()).hexdigest()[:16]}", layout.day_column
+    in_files = {column: kind for column, kind in layout.columns.items() if column != day}
+    create = f"CREATE TABLE IF NOT EXISTS {name} ({ddl(in_files)}) USING parquet"
+    home = f"LOCATION {quoted(layout.parts[0].folder)}"
+    if len(layout.parts) == 1 and not day:
+        spark.sql(f"{create} OPTIONS (recursiveFileLookup 'true') {home}")
+        return name
+    spark.sql(f"{create} PARTITIONED BY ({f'{day} DATE, ' if day else ''}_part INT) {home}")
+    places = {}
+    for number, part in enumerate(layout.parts):
+        by_day = {f"{day} = '{value}', _part = {number}": f"{part.folder}/{day}={value}" for value in part.days}
+        places |= by_day if day else {f"_part = {number}": part.folder}
+    if partitions := " ".join(f"PARTITION ({spec}) LOCATION {quoted(folder)}" for spec, folder in places.items()):
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+    return name

@@ -7,25 +7,29 @@ process finds the published tables again even if its catalog is only in memory.
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, date, datetime
-from functools import partial
+from functools import partial, reduce
 from threading import RLock
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from farelake.schemas import ddl
 from farelake.session import side_by_side
-from farelake.sources.catalog import Layout, create_schema, point_table, point_view
+from farelake.sources.catalog import Layout, Part, create_schema, point_table, point_view
 from farelake.sources.scratch import scratch_folder
 from farelake.sources.storage import Storage
 
 _PREFIX_MARK = "<schema prefix>"
 
+# So many appended parts of one tier are merged into one of the next. A row is thus rewritten a few times in
+# the life of its table, and the number of folders grows with the logarithm of the number of appends.
+PARTS_PER_TIER = 16
+
 
 @dataclass(frozen=True)
 class Relation:
@@ -46,12 +50,12 @@ class Release:
     number: int = 0
     tables: dict[str, Layout] = field(default_factory=dict)
     views: dict[str, str] = field(default_factory=dict)
-    progress: dict[str, int | None] = field(default_factory=dict)
+    progress: dict[str, Any] = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, text: str) -> "Release":
         saved = json.loads(text)
-        return cls(**saved | {"tables": {name: Layout(**layout) for name, layout in saved["tables"].items()}})
+        return cls(**saved | {"tables": {name: Layout.from_dict(layout) for name, layout in saved["tables"].items()}})
 
     def to_json(self) -> str:
         return json.dumps(asdict(self))
@@ -68,7 +72,7 @@ def days_in(rows: DataFrame, column: str) -> list[date]:
     return [day for (day,) in rows.select(column).distinct().collect()]
 
 
-def on_days(rows: DataFrame, column: str, days: Iterable[date]) -> DataFrame:
+def on_days(rows: DataFrame, column: str, days: Iterable[date | str]) -> DataFrame:
     """The rows of the given dates. As literals they prune partitions before any file is listed."""
     listed = ", ".join(f"DATE '{day}'" for day in days)
     return rows.where(f"{column} IN ({listed})" if listed else "false")
@@ -105,11 +109,7 @@ class Warehouse:
         """A published table or view, by its name in the catalog."""
         if not self.has(relation):
             raise LookupError(f"{relation} is not published in {self.root}")
-        rows = self.spark.table(self.name_of(relation))
-        if relation.day_column:
-            # The catalog moves a partition column to the end.
-            return rows.select(*StructType.fromDDL(self._release.tables[str(relation)].columns).names)
-        return rows
+        return self.spark.table(self.name_of(relation))
 
     def read_or_empty(self, relation: Relation, like: DataFrame, days: Iterable[date] | None = None) -> DataFrame:
         """A table, or only some of its days; before its first write, no rows in the shape of ``like``."""
@@ -117,8 +117,8 @@ class Warehouse:
             return like.limit(0)
         return self.read(relation) if days is None else on_days(self.read(relation), relation.day_column, days)
 
-    def progress_of(self, job: str) -> int | None:
-        """The last step that the job recorded together with a published change."""
+    def progress_of(self, job: str) -> Any:
+        """What the job last recorded together with a published change."""
         return self._release.progress.get(job)
 
     def checkpoint_of(self, job: str) -> str:
@@ -148,9 +148,7 @@ class Warehouse:
                 create_schema(self.spark, self._prefix + layer, f"{self.root}/{layer}")
             for name, layout in latest.tables.items():
                 if layout != self._release.tables.get(name):
-                    for addition in layout.additions:
-                        self.storage.move_into_place(addition, f"{layout.folder}/{addition.rpartition('/')[2]}")
-                    point_table(self.spark, self._prefix + name, layout)
+                    point_table(self.spark, self._prefix + name, layout, latest.number)
             for name, query in latest.views.items():
                 if query != self._release.views.get(name):
                     point_view(self.spark, self._prefix + name, query.replace(_PREFIX_MARK, self._prefix))
@@ -163,7 +161,7 @@ class Warehouse:
         for name, layout in self._release.tables.items():
             home = f"{self.root}/{name.replace('.', '/')}"
             written = {f"{home}/{version}" for version in self.storage.names(home)}
-            unused += sorted(written - {layout.folder, *layout.days.values()})
+            unused += sorted(written - layout.folders())
         return unused
 
     def _release_path(self, number: int) -> str:
@@ -206,30 +204,37 @@ class Change:
         """Replace several tables that do not depend on each other, all at once."""
         side_by_side(self.warehouse.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
 
-    def replace_days(self, table: Relation, rows: DataFrame) -> None:
-        """Replace the days that occur in ``rows``. The files of all other days stay where they are."""
-        current, written = self._layout(table), self._write(table, rows)
-        self.draft.tables[str(table)] = replace(written, days=current.days | written.days) if current else written
+    def replace_days(self, table: Relation, rows: DataFrame, days: Iterable[date] = ()) -> None:
+        """Replace the given days and those that occur in ``rows``. The files of all others stay where they are."""
+        written = self._write(table, rows)
+        rest = (self._layout(table) or written).without_days({*map(str, days), *written.parts[0].days})
+        self.draft.tables[str(table)] = replace(rest, parts=rest.parts + written.parts)
 
     def append(self, table: Relation, rows: DataFrame) -> None:
-        """Add rows to an unpartitioned table, creating it if absent."""
-        if table.day_column:
-            raise ValueError(f"{table} is partitioned by day; use replace_days")
-        if self._layout(table) is None:
-            return self.replace(table, rows)
-        if self._layout(table).borrowed:
-            self.replace(table, self._scan(self._layout(table)))
-        waiting = self.draft.tables[str(table)].additions if str(table) in self.draft.tables else []
-        additions = [*waiting, self._write(table, rows).folder]
-        self.draft.tables[str(table)] = replace(self._layout(table), additions=additions)
-
-    def attach(self, table: Relation, path: str, columns: str) -> None:
+        """Add rows to a table as new files, creating it if absent."""
+        if current := self._layout(table):
+            self.draft.tables[str(table)] = self._extended(table, current, self._write(table, rows))
+        else:
+            self.replace(table, rows)
+
+    def advance(self, table: Relation, rows: DataFrame, keys: Sequence[str], column: str) -> None:
+        """Raise a column of the stored rows with these keys to the given values, without rewriting them.
+
+        The values wait in a side table until the rows are next replaced. Keys include any day column.
+        """
+        current, written = self._layout(table), self._store(table, rows.select(*keys, column))
+        advances = self._extended(table, current.advances or replace(written, parts=[]), written)
+        self.draft.tables[str(table)] = replace(current, advances=advances if advances.parts else None)
+
+    def attach(self, table: Relation, path: str, columns: Mapping[str, str]) -> None:
         """Publish existing Parquet data as a table without copying it. That data is never written to."""
-        self.draft.tables[str(table)] = Layout(columns, Storage(self.warehouse.spark, path).root, borrowed=True)
+        part = Part(Storage(self.warehouse.spark, path).root, borrowed=True)
+        self.draft.tables[str(table)] = Layout(dict(columns), [part])
 
     def written(self, table: Relation) -> DataFrame:
         """The rows of this change's last write to the table, for the job's next step to build on."""
-        return self._scan(self._last_writes[table])
+        layout = self._last_writes[table]
+        return self._scan(layout, *layout.parts)
 
     def define_view(self, view: Relation, source: Relation, query_over: Callable[[str], str]) -> None:
         """Define a view by a function from the name of its source to its SQL."""
@@ -237,8 +242,8 @@ class Change:
             raise LookupError(f"{view} reads {source}, which does not exist yet")
         self.draft.views[str(view)] = query_over(f"{_PREFIX_MARK}{source}")
 
-    def record_progress(self, job: str, step: int | None) -> None:
-        """Publish a job's step together with its writes, so that a rerun can tell that it was done."""
+    def record_progress(self, job: str, step: Any) -> None:
+        """Publish a job's step, any JSON value, together with its writes, so that a rerun can tell that it was done."""
         self.draft.progress[job] = step
 
     def on_top_of(self, latest: Release) -> Release:
@@ -257,17 +262,37 @@ class Change:
         return self.draft.tables.get(str(table)) or self._published.tables.get(str(table))
 
     def _write(self, table: Relation, rows: DataFrame) -> Layout:
+        self._last_writes[table] = self._store(table, rows)
+        return self._last_writes[table]
+
+    def _store(self, table: Relation, rows: DataFrame) -> Layout:
         version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
         folder = f"{self.warehouse.root}/{table.layer}/{table.name}/{version}"
-        days = {}
+        days = []
         if table.day_column:
             # Rebalancing gathers each day into few files, and still splits a heavy day over many tasks.
             rows.hint("rebalance", table.day_column).write.partitionBy(table.day_column).parquet(folder)
-            days = {name.partition("=")[2]: folder for name in self.warehouse.storage.names(folder) if "=" in name}
+            days = [name.partition("=")[2] for name in self.warehouse.storage.names(folder) if "=" in name]
         else:
             rows.write.parquet(folder)
-        self._last_writes[table] = Layout(ddl(dict(rows.dtypes)), folder, table.day_column, days)
-        return self._last_writes[table]
+        return Layout(dict(rows.dtypes), [Part(folder, days)], table.day_column)
+
+    def _extended(self, table: Relation, layout: Layout, written: Layout) -> Layout:
+        """The layout with the written part, unless that has no day, and with any full tier merged."""
+        parts = layout.parts + [replace(part, tier=0) for part in written.parts if part.days or not table.day_column]
+        tier = 0
+        while len(full := [part for part in parts if part.tier == tier]) >= PARTS_PER_TIER:
+            tier += 1
+            merged = replace(self._merged(table, layout, full), tier=tier)
+            parts = [part for part in parts if part not in full] + [merged]
+        return replace(layout, parts=parts)
+
+    def _merged(self, table: Relation, layout: Layout, parts: list[Part]) -> Part:
+        if day := table.day_column:
+            rows = reduce(DataFrame.union, (on_days(self._scan(layout, part), day, part.days) for part in parts))
+        else:
+            rows = reduce(DataFrame.union, (self._scan(layout, part) for part in parts)).hint("rebalance")
+        return self._store(table, rows).parts[0]
 
-    def _scan(self, layout: Layout) -> DataFrame:
-        return self.warehouse.spark.read.schema(layout.columns).parquet(layout.folder)
+    def _scan(self, layout: Layout, part: Part) -> DataFrame:
+        return self.warehouse.spark.read.schema(ddl(layout.columns)).parquet(part.folder)

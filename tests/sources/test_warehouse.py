@@ -1,13 +1,16 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelake.sources.scratch import materialize, scratch_folder, scratch_scope
 from farelake.sources.storage import Storage
 from farelake.sources.warehouse import ConcurrentChangeError, Relation, Warehouse
 from tests.support.compare import tuples
+from tests.support.plans import plan_of
 from tests.support.samples import write_files
 
 NUMBERS, OTHERS, DOUBLED = (Relation("raw", name) for name in ("numbers", "others", "doubled"))
@@ -70,10 +73,50 @@ def test_replacing_days_leaves_the_files_of_the_others(spark, warehouse):
 def test_appending_to_attached_data_leaves_it_untouched(spark, warehouse, tmp_path):
     spark.range(2).write.parquet(f"{tmp_path}/theirs")
     with warehouse.change() as change:
-        change.attach(NUMBERS, f"{tmp_path}/theirs", "id bigint")
+        change.attach(NUMBERS, f"{tmp_path}/theirs", {"id": "bigint"})
     with warehouse.change() as change:
         change.append(NUMBERS, spark.range(3))
     assert (warehouse.read(NUMBERS).count(), spark.read.parquet(f"{tmp_path}/theirs").count()) == (5, 2)
+    assert spark.read.parquet(f"{warehouse.root}/raw/numbers/*").count() == 3
+
+
+@pytest.mark.parametrize("table", [NUMBERS, DAYS])
+def test_many_appends_end_in_few_folders(spark, warehouse, monkeypatch, table):
+    monkeypatch.setattr("farelake.sources.warehouse.PARTS_PER_TIER", 2)
+    for n in range(5):
+        with warehouse.change() as change:
+            change.append(table, spark.sql(f"SELECT DATE '{MONDAY}' AS day, {n} AS n"))
+    assert tuples(warehouse.read(table)) == [(MONDAY, n) for n in range(5)]
+    assert len(warehouse.read(table).select(F.input_file_name()).distinct().collect()) == 2
+    assert len(spark.catalog.listTables(warehouse.name_of(table).partition(".")[0], "_*")) == 2
+
+
+def test_advanced_values_show_at_once_and_end_with_their_day(spark, warehouse):
+    def rows(*values):
+        return spark.createDataFrame(values, "day date, id int, n int")
+
+    warehouse.replace(DAYS, rows((MONDAY, 1, 5), (MONDAY, 2, 5), (TUESDAY, 3, 5)))
+    with warehouse.change() as change:
+        change.advance(DAYS, rows((MONDAY, 1, 8), (TUESDAY, 3, 9)), ["day", "id"], "n")
+        change.advance(DAYS, rows((MONDAY, 1, 7)), ["day", "id"], "n")
+    assert tuples(warehouse.read(DAYS), "id", "n") == [(1, 8), (2, 5), (3, 9)]
+    assert "Join" not in plan_of(warehouse.read(DAYS).select("day", "id"))
+    with warehouse.change() as change:
+        change.replace_days(DAYS, rows((TUESDAY, 3, 1)))
+    assert tuples(Warehouse(spark, warehouse.root, "advanced_").read(DAYS), "id", "n") == [(1, 8), (2, 5), (3, 1)]
+
+
+def test_a_polling_reader_never_misses_a_table_that_is_republished(spark, warehouse):
+    def publish(n):
+        warehouse.replace(DAYS, spark.range(20).selectExpr(f"date_add(DATE '{MONDAY}', int(id)) AS day", f"{n} AS n"))
+
+    publish(0)
+    with ThreadPoolExecutor() as pool:
+        publishing = pool.submit(lambda: list(map(publish, range(1, 5))))
+        while not publishing.done():
+            assert spark.table(warehouse.name_of(DAYS)).columns == ["day", "n"]
+        publishing.result()
+    assert tuples(warehouse.read(DAYS).groupBy("n").count()) == [(4, 20)]
 
 
 def test_overlapping_jobs_conflict_only_over_the_same_table(spark, warehouse):
