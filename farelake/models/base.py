@@ -5,9 +5,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.geo import PICKUP, PICKUP_IN_AREA
 from farelake.functions.numbers import canonical
 from farelake.schemas import EVENT_FIELDS, STAGING_TYPES
 
+IN_AREA = "pickup_in_area"
+
 _LATEST_COPY = ("max(ingestion_timestamp) AS ingestion_timestamp", "current_timestamp() AS loaded_at")
 
 
@@ -31,7 +34,11 @@ def base_rides(staging: DataFrame) -> DataFrame:
 
 
 def base_view(staging: str) -> str:
-    """``base_rides`` as the definition of a view over the named table."""
+    """``base_rides`` as the definition of a view over the named table, with one more column, ``IN_AREA``.
+
+    A condition on the cleaned coordinates cannot reach the Parquet scan, but one on that column does.
+    """
     event = ", ".join(EVENT_FIELDS)
-    copies = f"SELECT {', '.join(comparable())}, ingestion_timestamp FROM {staging}"
-    return f"SELECT {event}, {', '.join(_LATEST_COPY)} FROM ({copies}) GROUP BY {event}"
+    in_area = f"{' AND '.join(f'{name} IS NOT NULL' for name in PICKUP)} AND {PICKUP_IN_AREA} AS {IN_AREA}"
+    copies = f"SELECT {', '.join(comparable())}, ingestion_timestamp, {in_area} FROM {staging}"
+    return f"SELECT {event}, {', '.join(_LATEST_COPY)}, {IN_AREA} FROM ({copies}) GROUP BY {event}, {IN_AREA}"

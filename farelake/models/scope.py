@@ -1,8 +1,10 @@
 """Business filters that narrow rides to a window of dates and a box."""
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,5 +65,21 @@ class Scope:
         return staging.where(self.box.holds(*PICKUP)) if self.box else staging
 
 
+def written_on_days(rows: DataFrame, days: Iterable[date], most_ranges: int = 16) -> DataFrame:
+    """The rows whose pickup time starts with one of the dates, by a condition that reaches the Parquet scan.
+
+    The scan gets ranges of text, which skip the longest gaps between the dates.
+    """
+    days = sorted(set(days))
+    if not days:
+        return rows.limit(0)
+    gaps = [(before, after) for before, after in pairwise(days) if (after - before).days > 1]
+    longest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: most_ranges - 1]
+    ends = [days[0], *(day for gap in sorted(longest) for day in gap), days[-1]]
+    ranges = map("(pickup_datetime >= '{}' AND pickup_datetime < '{}~')".format, ends[::2], ends[1::2])
+    listed = ", ".join(f"'{day}'" for day in days)
+    return rows.where(f"({' OR '.join(ranges)}) AND left(pickup_datetime, 10) IN ({listed})")
+
+
 ALL_RIDES = Scope()
 BUSINESS_SCOPE = Scope(date(2015, 1, 1), date(2015, 1, 31), BUSINESS_AREA)

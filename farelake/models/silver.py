@@ -6,6 +6,7 @@ from farelake.functions.geo import PICKUP, PICKUP_IN_AREA, borough, trip_distanc
 from farelake.functions.keys import ride_id
 from farelake.functions.numbers import positive
 from farelake.functions.times import day_of_week, wall_clock
+from farelake.models.base import IN_AREA
 from farelake.schemas import COORDINATES, EVENT_FIELDS
 
 # Events carry no dropoff time, so every ride is taken to last this long.
@@ -36,16 +37,13 @@ def silver_rides(base: DataFrame, strict: bool = False, trip_minutes: int = ASSU
     A bad fare or passenger count is nulled, but keeps its ride. With ``strict``, an unreadable
     pickup time fails the job instead of dropping the event.
     """
-    return base.where(_condition(strict)).selectExpr(*_columns(trip_minutes))
+    return base.where(_IS_RIDE_OR_FAIL if strict else IS_RIDE).selectExpr(*_columns(trip_minutes))
 
 
 def silver_view(base: str, strict: bool = False, trip_minutes: int = ASSUMED_TRIP_MINUTES) -> str:
-    """``silver_rides`` as the definition of a view over the named relation."""
-    return f"SELECT {', '.join(_columns(trip_minutes))} FROM {base} WHERE {_condition(strict)}"
-
-
-def _condition(strict: bool) -> str:
-    return _IS_RIDE_OR_FAIL if strict else IS_RIDE
+    """``silver_rides`` as the definition of a view over the named base view."""
+    condition = _IS_RIDE_OR_FAIL if strict else f"{IN_AREA} AND {HAS_COORDINATES} AND {PICKUP_TIME} IS NOT NULL"
+    return f"SELECT {', '.join(_columns(trip_minutes))} FROM {base} WHERE {condition}"
 
 
 def _columns(trip_minutes: int) -> list[str]:

@@ -3,11 +3,12 @@
 from collections.abc import Collection, Iterable
 from fnmatch import fnmatchcase
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from farelake.models.base import base_view
-from farelake.models.gold import daily_metrics, fact_rides, facts_from_staging, location_dimension
+from farelake.models.gold import daily_metrics, fact_rides, location_dimension
 from farelake.models.scope import ALL_RIDES, Scope
 from farelake.models.silver import silver_view
 from farelake.plans.staging import loads_so_far
@@ -49,7 +50,7 @@ def define_views(change: Change, views: Collection[Relation] = (BASE, SILVER), s
 def build_from_rows(change: Change, staging: DataFrame, strict: bool = False) -> None:
     """Add all five models to a change, built from staging rows that need not be published yet."""
     define_views(change, strict=strict)
-    change.replace(FACTS, facts_from_staging(staging, strict))
+    change.replace(FACTS, fact_rides(_silver_over(staging, strict)))
     facts = change.written(FACTS)
     change.replace_all({LOCATIONS: location_dimension(facts), DAILY: daily_metrics(facts)})
 
@@ -82,3 +83,14 @@ def build_models(
         change.replace_all(marts)
         is_complete = scope == ALL_RIDES and all(mart in models for mart in (FACTS, LOCATIONS, DAILY))
         note_marts(change, run_no if is_complete else None)
+
+
+def _silver_over(staging: DataFrame, strict: bool) -> DataFrame:
+    """The silver view as it will be once these rows are published: the same views, under temporary names."""
+    spark, draft = staging.sparkSession, f"staging_{uuid4().hex}"
+    staging.createTempView(draft)
+    try:
+        views = f"WITH base AS ({base_view(draft)}), silver AS ({silver_view('base', strict)})"
+        return spark.sql(f"{views} SELECT * FROM silver")
+    finally:
+        spark.catalog.dropTempView(draft)

@@ -5,12 +5,12 @@ import logging
 from pyspark.sql import DataFrame
 
 from farelake.plans.build import build_from_rows, marts_follow_staging, note_marts
-from farelake.plans.data_tests import TESTED_MODELS, check_models, require_passing
+from farelake.plans.data_tests import check_untested, note_untested
 from farelake.plans.merge import merge_marts
 from farelake.plans.staging import Load, append_new_files, reload_staging
 from farelake.plans.tables import STAGING
 from farelake.sources.lake import Lake
-from farelake.sources.warehouse import Warehouse, on_days
+from farelake.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -29,26 +29,25 @@ def full_refresh(lake: Lake, warehouse: Warehouse, strict: bool = False) -> Load
         load = reload_staging(change, lake.lines())
         build_from_rows(change, load.rows, strict)
         note_marts(change, load.run_no)
-    check_models(warehouse)
+        note_untested(change)
+    check_untested(warehouse)
     return load
 
 
 def incremental_refresh(lines: DataFrame, warehouse: Warehouse) -> Load:
     """Add newly arrived lake lines, and publish the tables that a full refresh would.
 
-    Only the days that the lines change are rewritten and tested again. Marts that are missing, or
-    that another job has left behind staging, are rebuilt instead.
+    The lines are merged, and the days that they change are tested, along with any that have not
+    passed yet. Marts that are missing, or that another job has changed or left behind, are rebuilt.
     """
     with warehouse.change() as change:
         can_merge = marts_follow_staging(warehouse)
         load = append_new_files(change, lines)
         if can_merge:
-            days = merge_marts(change, load.rows).days
+            note_untested(change, merge_marts(change, load.rows).days)
         else:
             build_from_rows(change, warehouse.read_or_empty(STAGING, load.rows).unionByName(load.rows))
+            note_untested(change)
         note_marts(change, load.run_no)
-    if can_merge:
-        require_passing({model: on_days(warehouse.read(model), "pickup_date", days) for model in TESTED_MODELS})
-    else:
-        check_models(warehouse)
+    check_untested(warehouse)
     return load

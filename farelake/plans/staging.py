@@ -53,7 +53,7 @@ def loads_so_far(warehouse: Warehouse) -> int:
 def reload_staging(change: Change, lines: DataFrame) -> Load:
     """Replace staging with the given lake lines. Raise ``LoadError`` if there are none."""
     with _naming_malformed_lines():
-        change.replace(STAGING, staged_rows(lines))
+        change.replace(STAGING, _by_pickup(staged_rows(lines)))
     load = _record_files(change, change.replace)
     if not load.records:
         raise LoadError("the lake holds no record to load")
@@ -72,10 +72,15 @@ def append_new_files(change: Change, lines: DataFrame) -> Load:
         seen_again = loaded.join(lines.select("object_key").distinct(), "object_key", "left_semi")
         lines = Lookup(seen_again, ["object_key"]).join_to(lines, "left_anti")
     with _naming_malformed_lines():
-        change.append(STAGING, staged_rows(lines))
+        change.append(STAGING, _by_pickup(staged_rows(lines)))
     return _record_files(change, change.append)
 
 
+def _by_pickup(rows: DataFrame) -> DataFrame:
+    """Within each file, so that Parquet's statistics let a search for some days skip the others."""
+    return rows.sortWithinPartitions("pickup_datetime")
+
+
 @contextmanager
 def _naming_malformed_lines() -> Iterator[None]:
     """Turn the task failure that ``staged_rows`` causes into a ``LoadError``. Spark wraps it in various ways."""

@@ -1,14 +1,17 @@
 """The plans have the shape that keeps them cheap on a large cluster."""
 
 import re
+from datetime import date
 
 import pytest
 
 from farelake.models.gold import daily_metrics, facts_from_staging
 from farelake.models.scope import BUSINESS_SCOPE
+from farelake.plans import data_tests
 from farelake.plans.staging import staged_rows
-from farelake.plans.tables import FACTS
-from farelake.queries import analytics, quality
+from farelake.plans.tables import BASE, FACTS, SILVER
+from farelake.queries import analytics, marts, quality
+from farelake.queries._inputs import warehouse_with
 from farelake.sources.dataset import Dataset
 from farelake.sources.lake import open_lake
 from tests.support.plans import plan_of
@@ -32,6 +35,26 @@ def test_facts_take_one_shuffle_of_a_pruned_and_filtered_scan(dataset):
     assert "vendor_id" not in plan
 
 
+def pushed_filters(plan: str) -> str:
+    return " ".join(re.findall("PushedFilters: .*", plan))
+
+
+def test_the_service_area_reaches_the_scan_through_the_published_views(spark, dataset):
+    plan = plan_of(marts.silver_rides(spark, dataset.folder))
+    assert shuffles(plan) == 1
+    assert "GreaterThanOrEqual(pickup_longitude,-74.3)" in pushed_filters(plan)
+
+
+def test_the_data_tests_of_a_trigger_read_only_its_days(spark, dataset):
+    warehouse = warehouse_with(spark, dataset.folder, BASE, SILVER, FACTS)
+    rows = data_tests.tested_rows(warehouse, [date(2015, 1, 5), date(2015, 1, 6), date(2015, 2, 1)])
+    pushed = pushed_filters(plan_of(rows[SILVER]))
+    assert "LessThanOrEqual(pickup_latitude,40.9)" in pushed
+    assert "And(GreaterThanOrEqual(pickup_datetime,2015-01-05),LessThan(pickup_datetime,2015-01-06~))" in pushed
+    assert re.search("PartitionFilters: .*2015-02-01", plan_of(rows[FACTS]))
+    assert rows[SILVER].count() == rows[FACTS].count() > 0
+
+
 def test_daily_metrics_neither_hash_ids_nor_multiply_rows(dataset):
     plan = plan_of(daily_metrics(facts_from_staging(dataset.staging())))
     assert not re.search("md5|Expand|SortAggregate", plan)
