@@ -12,5 +12,10 @@ from farelake.streaming.ingest import LakeConsumer
 def csv_to_marts(csv_path: str, topic: Topic, lake_root: str, warehouse: Warehouse) -> Load | None:
     """Publish the exports, land the topic's backlog in the lake and refresh the warehouse from it."""
     publish_csv(csv_path, topic, rejects_path=f"{lake_root}/rejected_rows")
-    LakeConsumer(topic, lake_root).start().awaitTermination()
+    return topic_to_marts(topic, lake_root, warehouse)
+
+
+def topic_to_marts(topic: Topic, lake_root: str, warehouse: Warehouse, date_by_message: bool = False) -> Load | None:
+    """Land the topic's backlog beside what other writers put in the lake, and refresh the warehouse from it all."""
+    LakeConsumer(topic, lake_root, date_by_message=date_by_message).start().awaitTermination()
     return full_refresh(FolderLake(warehouse.spark, lake_root), warehouse)

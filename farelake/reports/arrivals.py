@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from farelake.functions.geo import PICKUP_IN_AREA
 from farelake.functions.keys import ride_id
 from farelake.functions.times import SECONDS_PER_DAY, utc_date, wall_seconds
-from farelake.models.base import per_event
+from farelake.models.base import comparable, per_event
 from farelake.models.gold import facts_at_first_arrival
-from farelake.models.silver import IS_RIDE
+from farelake.models.silver import IS_RIDE, PICKUP_DATE
 from farelake.operators.ranking import quantile, ranked_values
 from farelake.schemas import EVENT_FIELDS
+from farelake.sources.lake import LANDED_KEY
 
 
 def load_stats(staging: DataFrame) -> DataFrame:
@@ -20,6 +21,16 @@ def load_stats(staging: DataFrame) -> DataFrame:
     return files.withColumn("totals", totals).select("source_file", "records", "totals.*")
 
 
+def rows_by_origin(daily: DataFrame, staging: DataFrame) -> DataFrame:
+    """Each day's totals, and the staged copies of its rides that other writers and that the consumer landed."""
+    copies = staging.where(PICKUP_IN_AREA).selectExpr("source_file", *comparable()).where(IS_RIDE)
+    origins = copies.groupBy(F.expr(f"{PICKUP_DATE} AS pickup_date")).agg(
+        F.count_if(~F.col("source_file").rlike(LANDED_KEY)).alias("object_rows"),
+        F.count_if(F.col("source_file").rlike(LANDED_KEY)).alias("landed_rows"),
+    )
+    return daily.select("pickup_date", "total_rides", "total_fare_revenue").join(origins, "pickup_date")
+
+
 def ride_lineage(staging: DataFrame) -> DataFrame:
     """Each ride's number of copies and files, and the first and last file to deliver it. Ties go by file name."""
     rides = per_event(

@@ -4,21 +4,32 @@ Jobs see either kind as lines with ``object_key``, ``last_modified`` and ``line_
 at LF, CRLF or CR, and those of only white space are left out.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.functions.text import not_blank, quoted
 from farelake.operators.skew import spread
 from farelake.schemas import LAKE_OBJECT_SCHEMA
+from farelake.sources.objects import LISTING_SCHEMA, ObjectFolder
+from farelake.sources.scratch import materialize_and_measure, scratch_scope
 from farelake.sources.storage import Storage
 from farelake.sources.text_files import numbered_lines, path_below
 
 RAW_PREFIX = "raw/"
+CONSUMERS_PREFIX = "_consumers/"
 DATA_SUFFIX = ".jsonl"
 
 # The date of the folder that an object lies in; null if it lies in none, or the date is not real.
 _DATED_FOLDER = f"^{RAW_PREFIX}ingestion_date=((?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/"
 FOLDER_DATE = f"try_cast(regexp_extract(object_key, '{_DATED_FOLDER}') AS DATE)"
 
+# Consumers land each batch in a folder named after their stream's id and the batch's number.
+LANDED_KEY = f"{_DATED_FOLDER}[0-9a-f-]{{36}}-[0-9]{{9,}}/"
+
 _HAS_CONTENT = not_blank("line_text")
 _LINE_SCHEMA = "object_key string, last_modified timestamp, line_text string"
 _MODIFIED = "_metadata.file_modification_time AS last_modified"
@@ -27,12 +38,28 @@ _DATA_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{DATA_SUFFIX}
 # Splitting at one character is several times as fast as splitting at a pattern.
 _BODY_LINES = r"split(IF(contains(body, '\r'), replace(replace(body, '\r\n', '\n'), '\r', '\n'), body), '\n')"
 
-# By default a file stream passes over files stamped a week before its newest, and fails on files withdrawn since.
-_EVERY_ARRIVAL = {"maxFileAge": "36500d", "ignoreMissingFiles": "true"}
+# By default a file stream passes over files stamped a week before its newest.
+_EVERY_ARRIVAL = {"maxFileAge": "36500d"}
+
+# The keys that Spark's file readers take for bookkeeping.
+_HIDDEN_KEY = "(^|/)[_.]|[.]_COPYING_/"
+_noticing = Lock()
+
+
+@dataclass(frozen=True)
+class LineStream:
+    """A stream of lines. Unless it is ``None``, ``poll`` must be called to let the stream notice all new objects."""
+
+    rows: DataFrame
+    poll: Callable[[], None] | None = None
 
 
 class FolderLake:
-    """A lake under a folder or an ``s3a://`` bucket. Names that start with ``_`` or ``.`` are not data."""
+    """A lake under a folder or an ``s3a://`` bucket.
+
+    Spark's text reader takes the objects that it can see. Those with a name that starts with ``_`` or a dot,
+    or in a folder whose name does, are listed and read by ``ObjectFolder``.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -44,35 +71,72 @@ class FolderLake:
 
     def raw_objects(self) -> DataFrame:
         """The ``object_key`` of everything under ``raw/``, from the listing alone. Empty files count."""
-        folder = self._folder(RAW_PREFIX)
-        found = self.spark.read.text(folder, recursiveFileLookup=True).inputFiles() if self.has_raw_objects() else []
-        paths = self.spark.createDataFrame(found, "string")
-        return paths.selectExpr(f"{path_below(self._storage, 'value')} AS object_key")
+        if not self._storage.exists(self._folder(RAW_PREFIX)):
+            return self.spark.createDataFrame([], "object_key string")
+        return self._objects(RAW_PREFIX).listing(self.spark).selectExpr(f"'{RAW_PREFIX}' || name AS object_key")
 
     def lines(self) -> DataFrame:
         """The lines of the data objects under ``raw/``. Large files are split between tasks."""
         if not self._storage.exists(self._folder(RAW_PREFIX)):
             return self.spark.createDataFrame([], _LINE_SCHEMA)
-        return self._lines_of(self.spark.read.options(**_DATA_FILES).text(self._folder(RAW_PREFIX)))
+        visible = self._lines_of(self.spark.read.options(**_DATA_FILES).text(self._folder(RAW_PREFIX)))
+        return self._with_hidden(visible, RAW_PREFIX)
 
-    def line_stream(self) -> DataFrame:
-        """``lines`` as a stream, in which every object arrives whole."""
+    def line_stream(self, checkpoint: str) -> LineStream:
+        """``lines`` as a stream, in which every object arrives whole. One that is gone before it is read fails it.
+
+        Polling writes a notice of each new hidden object below the stream's ``checkpoint``.
+        """
         source = self._storage.stream_source(self._folder(RAW_PREFIX))
-        return self._lines_of(self.spark.readStream.options(**_DATA_FILES, **_EVERY_ARRIVAL).text(source))
+        visible = self._lines_of(self.spark.readStream.options(**_DATA_FILES, **_EVERY_ARRIVAL).text(source))
+        notices = Storage(self.spark, checkpoint).stream_source(f"{checkpoint}/notices")
+
+        def poll() -> None:
+            with _noticing, scratch_scope():
+                noticed = self.spark.read.schema(LISTING_SCHEMA).parquet(notices)
+                unnoticed = self._hidden(RAW_PREFIX).join(noticed, "name", "left_anti")
+                new, count = materialize_and_measure(unnoticed, F.count("*"))
+                if count:
+                    new.write.mode("append").parquet(notices)
+
+        arrivals = self.spark.readStream.schema(LISTING_SCHEMA).options(**_EVERY_ARRIVAL).parquet(notices)
+        return LineStream(visible.unionByName(self._read(arrivals, RAW_PREFIX).select(*visible.columns)), poll)
 
     def numbered_lines(self, prefix: str) -> DataFrame:
         """The lines of the data objects under any prefix, with a ``line_no`` that also counts blank ones."""
         if not self._storage.exists(self._folder(prefix)):
             return self.spark.createDataFrame([], f"{_LINE_SCHEMA}, line_no bigint")
         scan = self.spark.read.options(**_DATA_FILES).text(self._folder(prefix))
-        numbered = numbered_lines(scan, self._key, _MODIFIED)
-        return numbered.withColumnRenamed("file_name", "object_key").where(_HAS_CONTENT)
+        numbered = numbered_lines(scan, self._key, _MODIFIED).withColumnRenamed("file_name", "object_key")
+        return self._with_hidden(self._visible(numbered), f"{prefix.rstrip('/')}/".lstrip("/"))
 
     def _folder(self, prefix: str) -> str:
         return f"{self._storage.root}/{prefix}"
 
+    def _objects(self, prefix: str) -> ObjectFolder:
+        return ObjectFolder.at(self._storage, self._folder(prefix))
+
     def _lines_of(self, scan: DataFrame) -> DataFrame:
-        return scan.selectExpr(f"{self._key} AS object_key", _MODIFIED, "value AS line_text").where(_HAS_CONTENT)
+        return self._visible(scan.selectExpr(f"{self._key} AS object_key", _MODIFIED, "value AS line_text"))
+
+    @staticmethod
+    def _visible(lines: DataFrame) -> DataFrame:
+        # Spark does show a few hidden names, such as those with an equals sign. They must not be read twice.
+        return lines.where(f"{_HAS_CONTENT} AND object_key NOT RLIKE '{_HIDDEN_KEY}'")
+
+    def _hidden(self, prefix: str) -> DataFrame:
+        """The listing of the hidden data objects, but for those that a consumer has not landed yet."""
+        key = F.concat(F.lit(prefix), "name")
+        is_data = key.endswith(DATA_SUFFIX) & ~key.startswith(CONSUMERS_PREFIX)
+        return self._objects(prefix).listing(self.spark).where(is_data & key.rlike(_HIDDEN_KEY))
+
+    def _with_hidden(self, visible: DataFrame, prefix: str) -> DataFrame:
+        hidden, count = materialize_and_measure(self._hidden(prefix), F.count("*"))
+        return visible.unionByName(self._read(hidden, prefix).select(*visible.columns)) if count else visible
+
+    def _read(self, listed: DataFrame, prefix: str) -> DataFrame:
+        lines = self._objects(prefix).lines(listed.repartition(self.spark.sparkContext.defaultParallelism, "name"))
+        return lines.withColumn("object_key", F.concat(F.lit(prefix), "name")).where(_HAS_CONTENT)
 
 
 class PackedLake:
@@ -93,11 +157,11 @@ class PackedLake:
         """The lines of the data objects under ``raw/``."""
         return self.numbered_lines(RAW_PREFIX).drop("line_no")
 
-    def line_stream(self) -> DataFrame:
+    def line_stream(self, checkpoint: str) -> LineStream:
         """``lines`` as a stream over the Parquet files that are added to the table."""
         reader = self.spark.readStream.schema(LAKE_OBJECT_SCHEMA).options(**_EVERY_ARRIVAL)
         objects = reader.parquet(self._storage.stream_source(self._storage.root))
-        return self._lines_of(objects, RAW_PREFIX).drop("line_no")
+        return LineStream(self._lines_of(objects, RAW_PREFIX).drop("line_no"))
 
     def numbered_lines(self, prefix: str) -> DataFrame:
         """The lines of the data objects under any prefix, with a ``line_no`` that also counts blank ones."""

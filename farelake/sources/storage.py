@@ -19,6 +19,15 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def resolve(self, folder: str) -> tuple[str, str, str]:
+        """The scheme, authority and path of an existing folder, behind any mount table."""
+        uri = self._fs.resolvePath(self._path(folder)).toUri()
+        return uri.getScheme(), uri.getAuthority() or "", uri.getPath().rstrip("/")
+
+    def setting(self, key: str) -> str | None:
+        """A Hadoop setting as the file system sees it."""
+        return self._fs.getConf().get(key)
+
     def has_files(self, folder: str) -> bool:
         """Whether there is any file at any depth. The listing stops at the first."""
         return self.exists(folder) and self._fs.listFiles(self._path(folder), True).hasNext()

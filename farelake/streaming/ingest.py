@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farelake.functions.times import utc_date
 from farelake.session import side_by_side
 from farelake.sources import json_records
-from farelake.sources.lake import DATA_SUFFIX, FOLDER_DATE, RAW_PREFIX, FolderLake
+from farelake.sources.lake import CONSUMERS_PREFIX, DATA_SUFFIX, FOLDER_DATE, RAW_PREFIX, FolderLake
 from farelake.sources.storage import Storage
 from farelake.sources.topic import MESSAGE_TEXT, Topic
 from farelake.streaming.runner import Batch, start_batches
@@ -60,7 +60,7 @@ class LakeConsumer:
         self._storage = Storage(topic.spark, lake_root)
         self._lines_per_file = lines_per_file
         self._clock = "msg_time" if date_by_message else "current_timestamp()"
-        self._home = f"{self._storage.root}/_consumers/{name}"
+        self._home = f"{self._storage.root}/{CONSUMERS_PREFIX}{name}"
         self._rejects = f"{self._storage.root}/rejected/{name}"
 
     def start(self, every: str | None = None) -> StreamingQuery:

@@ -2,7 +2,7 @@
 
 A stream-to-stream join would need a watermark to report unmatched messages, and would pair every
 copy of an event with every other. Both sides are kept in tables by day instead, and each batch
-repeats an as-of join for the days that it can affect.
+runs an as-of join for its own messages and for the stored ones whose events it brings.
 """
 
 from datetime import timedelta
@@ -15,10 +15,12 @@ from farelake.functions.keys import event_key
 from farelake.functions.times import utc_date
 from farelake.models.base import comparable
 from farelake.operators.asof import first_at_or_after
+from farelake.operators.skew import Lookup
 from farelake.plans.tables import LANDINGS, MESSAGE_LATENCY
 from farelake.schemas import EVENT_TYPES
 from farelake.sources import json_records
 from farelake.sources.lake import Lake
+from farelake.sources.scratch import materialize
 from farelake.sources.topic import MESSAGE_TEXT, Topic
 from farelake.sources.warehouse import Change, Warehouse, days_in
 from farelake.streaming.runner import start_feeding
@@ -26,14 +28,17 @@ from farelake.streaming.runner import start_feeding
 _DAY = timedelta(days=1)
 _MICROS_PER_HOUR = 3_600_000_000
 _DEADLINE_MICROS = 24 * _MICROS_PER_HOUR
+_MESSAGE = ["msg_partition", "msg_offset"]
+_NO_MATCH = ("bigint(NULL) AS next_time", "string(NULL) AS next_label")
 
 
 def start_landing_latency(topic: Topic, lake: Lake, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep, for each good message, the first lake object to hold its event within a day of its sending."""
     sent = _sightings(topic.stream(), MESSAGE_TEXT, "msg_time", "msg_partition", "msg_offset")
-    landed = _sightings(lake.line_stream(), "line_text", "last_modified", "object_key")
+    lines = lake.line_stream(warehouse.checkpoint_of(MESSAGE_LATENCY.name))
+    landed = _sightings(lines.rows, "line_text", "last_modified", "object_key")
     both = sent.unionByName(landed, allowMissingColumns=True)
-    return start_feeding(warehouse, MESSAGE_LATENCY.name, both, _match, every)
+    return start_feeding(warehouse, MESSAGE_LATENCY.name, both, _match, every, lines.poll)
 
 
 def _sightings(rows: DataFrame, text: str, time: str, *origin: str) -> DataFrame:
@@ -44,24 +49,40 @@ def _sightings(rows: DataFrame, text: str, time: str, *origin: str) -> DataFrame
 
 
 def _match(change: Change, sightings: DataFrame) -> None:
+    """Append the batch's sightings. A day of messages is rewritten only if a stored match on it changes."""
     stored = change.warehouse.read_or_empty
     sent = sightings.where("object_key IS NULL").drop("object_key").withColumnRenamed("day", "message_date")
     landed = sightings.where("object_key IS NOT NULL").withColumnRenamed("day", "landing_date")
-    landing_days = days_in(landed, "landing_date")
-    message_days = {*days_in(sent, "message_date"), *landing_days, *(day - _DAY for day in landing_days)}
+    open_days = {day - back * _DAY for day in days_in(landed, "landing_date") for back in (0, 1)}
+    message_days = {*days_in(sent, "message_date"), *open_days}
 
     landed = landed.groupBy("event_key", "micros", "landing_date").agg(F.min("object_key").alias("object_key"))
-    change.replace_days(LANDINGS, stored(LANDINGS, landed, landing_days).unionByName(landed))
-    other_days = {*message_days, *(day + _DAY for day in message_days)}.difference(landing_days)
-    landings = change.written(LANDINGS).unionByName(stored(LANDINGS, landed, other_days))
+    change.append(LANDINGS, landed)
+    arrived = change.written(LANDINGS)
+    landings = stored(LANDINGS, landed, {*message_days, *(day + _DAY for day in message_days)}).unionByName(arrived)
 
-    messages = stored(MESSAGE_LATENCY, sent, message_days).select(*sent.columns).unionByName(sent)
-    matched = first_at_or_after(messages, landings, ["event_key"], "micros", "object_key", _MICROS_PER_HOUR)
+    earlier = stored(MESSAGE_LATENCY, _with_latency(sent.selectExpr("*", *_NO_MATCH), sent.columns), open_days)
+    events = Lookup(sightings.select("event_key").distinct(), ["event_key"])
+    messages = events.join_to(earlier.select(*sent.columns), "left_semi").unionByName(sent)
+    candidates = events.join_to(landings, "left_semi")
+    found = first_at_or_after(messages, candidates, ["event_key"], "micros", "object_key", _MICROS_PER_HOUR)
+    matched = materialize(_with_latency(found, sent.columns))
+
+    before = earlier.selectExpr(*_MESSAGE, "(object_key, landed_at) AS before")
+    compared = materialize(matched.join(before, _MESSAGE, "left"))
+    changed_days = days_in(compared.where("before != (object_key, landed_at)"), "message_date")
+    is_changed = F.col("message_date").isin(changed_days)
+    change.append(MESSAGE_LATENCY, compared.where(F.isnull("before") & ~is_changed).select(*matched.columns))
+    if changed_days:
+        others = earlier.where(is_changed).join(matched, _MESSAGE, "left_anti")
+        change.replace_days(MESSAGE_LATENCY, matched.where(is_changed).unionByName(others))
+
+
+def _with_latency(matched: DataFrame, columns: list[str]) -> DataFrame:
     in_time = f"next_time - micros <= {_DEADLINE_MICROS}"
-    latencies = matched.selectExpr(
-        *sent.columns,
+    return matched.selectExpr(
+        *columns,
         f"IF({in_time}, next_label, NULL) AS object_key",
         f"IF({in_time}, timestamp_micros(next_time), NULL) AS landed_at",
         f"IF({in_time}, (next_time - micros) DIV 1000, NULL) AS latency_ms",
     )
-    change.replace_days(MESSAGE_LATENCY, latencies)

@@ -1,7 +1,10 @@
 """Keep staging and the marts current as files arrive in the lake."""
 
+from collections.abc import Callable
+
 from pyspark.sql.streaming import StreamingQuery
 
+from farelake.plans.data_tests import check_untested
 from farelake.plans.refresh import incremental_refresh
 from farelake.plans.staging import append_new_files
 from farelake.sources.lake import Lake
@@ -18,17 +21,24 @@ def start_loading(lake: Lake, warehouse: Warehouse, every: str | None = None) ->
         with warehouse.change() as change:
             append_new_files(change, batch.rows)
 
-    return start_batches(lake.line_stream(), load, warehouse.checkpoint_of("load"), every)
+    return _start(lake, load, warehouse.checkpoint_of("load"), every)
 
 
 def start_refreshing(lake: Lake, warehouse: Warehouse, every: str | None = REFRESH_INTERVAL) -> StreamingQuery:
     """Refresh the warehouse after each trigger that brings new lines.
 
-    A trigger takes all files that are waiting, so a restart catches up in a single refresh.
+    A trigger takes all files that are waiting, so a restart catches up in a single refresh. While
+    published days have not passed their data tests, the stream does not start.
     """
+    check_untested(warehouse)
 
     def refresh(batch: Batch) -> None:
         if not batch.rows.isEmpty():
             incremental_refresh(batch.rows, warehouse)
 
-    return start_batches(lake.line_stream(), refresh, warehouse.checkpoint_of("refresh"), every)
+    return _start(lake, refresh, warehouse.checkpoint_of("refresh"), every)
+
+
+def _start(lake: Lake, handle: Callable[[Batch], None], checkpoint: str, every: str | None) -> StreamingQuery:
+    lines = lake.line_stream(checkpoint)
+    return start_batches(lines.rows, handle, checkpoint, every, lines.poll)

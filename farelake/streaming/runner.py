@@ -1,9 +1,11 @@
 """Start streams whose batches take effect exactly once."""
 
+import logging
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from threading import Lock
+from threading import Lock, Thread
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from farelake.sources.scratch import materialize, scratch_scope
 from farelake.sources.warehouse import Change, Warehouse
 
+logger = logging.getLogger(__name__)
+
+Poll = Callable[[], None] | None
+
 # State without a watermark outgrows the heap, so it lives on disk unless the session says otherwise.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,9 +38,12 @@ class Batch:
 
 
 def start_batches(
-    stream: DataFrame, handle: Callable[[Batch], None], checkpoint: str, every: str | None
+    stream: DataFrame, handle: Callable[[Batch], None], checkpoint: str, every: str | None, poll: Poll = None
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch, resuming from ``checkpoint``. A batch's scratch space ends with it."""
+    """Call ``handle`` with each batch, resuming from ``checkpoint``. A batch's scratch space ends with it.
+
+    ``poll`` is called before the first trigger, and then once in every interval for as long as the stream runs.
+    """
 
     def on_batch(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -42,12 +51,23 @@ def start_batches(
             handle(Batch(rows, stream_id, number))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    if poll:
+        poll()
     with _state_defaults(stream.sparkSession):
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    if poll and every:
+        trigger = getattr(stream.sparkSession._jvm, "org.apache.spark.sql.streaming.Trigger").ProcessingTime(every)
+        Thread(target=_keep_polling, args=(query, poll, trigger.intervalMs() / 1000), daemon=True).start()
+    return query
 
 
 def start_feeding(
-    warehouse: Warehouse, job: str, stream: DataFrame, apply: Callable[[Change, DataFrame], object], every: str | None
+    warehouse: Warehouse,
+    job: str,
+    stream: DataFrame,
+    apply: Callable[[Change, DataFrame], object],
+    every: str | None,
+    poll: Poll = None,
 ) -> StreamingQuery:
     """Apply each batch to the warehouse. Its number is published with its writes, so a replay is passed over."""
 
@@ -61,7 +81,18 @@ def start_feeding(
                 apply(change, rows)
                 change.record_progress(batch.stream_id, batch.number)
 
-    return start_batches(stream, handle, warehouse.checkpoint_of(job), every)
+    return start_batches(stream, handle, warehouse.checkpoint_of(job), every, poll)
+
+
+def _keep_polling(query: StreamingQuery, poll: Callable[[], None], seconds: float) -> None:
+    while True:
+        time.sleep(seconds)
+        if not query.isActive:
+            return
+        try:
+            poll()
+        except Exception:
+            logger.exception("could not look for new objects; the next poll will catch up")
 
 
 @contextmanager

@@ -5,13 +5,18 @@ import pytest
 from farelake.models.scope import BUSINESS_SCOPE
 from farelake.plans import build, lake_upkeep
 from farelake.plans.data_tests import DataTestError, check_report, row_counts
+from farelake.plans.end_to_end import topic_to_marts
 from farelake.plans.refresh import full_refresh, incremental_refresh
 from farelake.plans.staging import LoadError, append_new_files, reload_staging
 from farelake.plans.tables import BASE, DAILY, FACTS, MODELS, SCREENED_LINES, SILVER, STAGING
+from farelake.reports.arrivals import rows_by_origin
 from farelake.sources.lake import open_lake
+from farelake.sources.topic import open_topic
+from farelake.sources.warehouse import Warehouse
 from tests.support.compare import tuples
 from tests.support.marts import assert_marts_follow_from
-from tests.support.samples import record, write_files
+from tests.support.samples import message, record, write_files
+from tests.support.snapshot import write_table
 
 
 @pytest.fixture
@@ -66,8 +71,8 @@ def test_marts_that_were_left_behind_are_rebuilt_and_not_merged_into(lake, wareh
 
 
 def test_a_failed_data_test_fails_the_run_but_leaves_the_new_tables(lake, warehouse, tmp_path, monkeypatch):
-    correct = build.facts_from_staging
-    monkeypatch.setattr(build, "facts_from_staging", lambda *args: correct(*args).union(correct(*args)))
+    correct = build.fact_rides
+    monkeypatch.setattr(build, "fact_rides", lambda *args: correct(*args).union(correct(*args)))
     write_files(tmp_path, {"raw/a.jsonl": record()})
 
     with pytest.raises(DataTestError, match="unique of fact_rides.ride_id"):
@@ -75,6 +80,18 @@ def test_a_failed_data_test_fails_the_run_but_leaves_the_new_tables(lake, wareho
     assert warehouse.read(FACTS).count() == 2
 
 
+def test_consuming_and_refreshing_work_on_another_scheme_and_can_be_repeated(spark, tmp_path):
+    write_files(tmp_path / "bucket/lake", {"raw/_fleet/a.jsonl": record(), "raw/b.jsonl": record(fare_amount=1)})
+    messages = [message(1, record()), message(2, record(fare_amount=2))]
+    write_table(tmp_path / "topic/a.parquet", "ride_messages", messages)
+    spark.conf.set("fs.viewfs.mounttable.trial.link./bucket", f"file://{tmp_path}/bucket")
+    warehouse = Warehouse(spark, "viewfs://trial/bucket/warehouse", prefix="mounted_")
+    for _ in range(2):
+        topic_to_marts(open_topic(spark, f"{tmp_path}/topic"), "viewfs://trial/bucket/lake", warehouse)
+        days = rows_by_origin(warehouse.read(DAILY), warehouse.read(STAGING))
+        assert tuples(days.drop("pickup_date")) == [(3, 14.5, 2, 2)]
+
+
 def test_all_data_tests_are_reported_when_some_fail(spark):
     broken = spark.createDataFrame([("a",), ("a",), ("a",), ("b",), (None,), (None,)], "ride_id string")
     assert tuples(check_report({FACTS: broken, SILVER: broken.limit(0)}).drop("column_name")) == [

@@ -9,7 +9,8 @@ from farelake.sources.lake import open_lake
 from farelake.sources.topic import open_topic
 from tests.support import plain
 from tests.support.compare import tuples
-from tests.support.samples import awkward_tables, write_files
+from tests.support.samples import awkward_tables, lake_object, write_files
+from tests.support.snapshot import write_table
 
 
 def test_each_export_binds_to_its_own_header(spark, tmp_path):
@@ -46,6 +47,27 @@ def test_a_folder_lake_yields_the_lines_of_its_data_files(spark, tmp_path):
     assert tuples(lake_inventory(lake.raw_objects())) == [(10, 8, "load")]
 
 
+def test_names_that_spark_hides_are_objects_like_any_other(spark, tmp_path):
+    keys = ["a.jsonl", "_b.jsonl", ".c.jsonl", "_fleet/d.jsonl", "x=1/.e/f.jsonl", "_g=1/h.jsonl", "_SUCCESS"]
+    objects = [lake_object(f"raw/{key}", "é", " ", f"{key}\rlast", line_end="\r\n") for key in keys]
+    write_files(tmp_path / "my lake", {item["object_key"]: item["body"] for item in objects})
+    write_table(tmp_path / "lake.parquet", "lake_objects", objects)
+    folder, packed = (open_lake(spark, f"{tmp_path}/{name}") for name in ("my lake", "lake.parquet"))
+
+    assert folder.lines().count() == 18
+    assert tuples(folder.raw_objects()) == tuples(packed.raw_objects())
+    assert tuples(folder.lines(), "object_key", "line_text") == tuples(packed.lines(), "object_key", "line_text")
+    numbered = [tuples(lake.numbered_lines(""), "object_key", "line_no", "line_text") for lake in (folder, packed)]
+    assert numbered[0] == numbered[1]
+
+
+def test_the_inventory_and_the_refresh_agree_about_a_lone_marker(spark, tmp_path):
+    write_files(tmp_path, {"raw/_SUCCESS": ""})
+    lake = open_lake(spark, str(tmp_path))
+    assert lake.has_raw_objects()
+    assert tuples(lake_inventory(lake.raw_objects())) == [(1, 0, "load")]
+
+
 @pytest.mark.parametrize("name", ["lake", "lake.parquet"])
 def test_a_missing_lake_is_empty(spark, tmp_path, name):
     lake = open_lake(spark, f"{tmp_path}/{name}")

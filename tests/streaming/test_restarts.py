@@ -1,10 +1,14 @@
 """A stream that gets its input in pieces, is restarted and replays a batch ends like one that gets it all at once."""
 
+import time
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from farelake.plans import tables
+from farelake.plans.build import build_models
+from farelake.plans.data_tests import DataTestError
 from farelake.session import side_by_side
 from farelake.sources.lake import open_lake
 from farelake.sources.topic import FolderTopic
@@ -13,7 +17,7 @@ from farelake.streaming import events, latency, monitors, sessions
 from farelake.streaming.refresh import start_loading, start_refreshing
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.marts import assert_marts_follow_from
-from tests.support.samples import awkward_tables, record, write_files
+from tests.support.samples import awkward_tables, message, record, write_files
 from tests.support.snapshot import write_table
 
 SAMPLES = awkward_tables()
@@ -102,3 +106,49 @@ def test_triggered_refreshes_restate_old_days_and_catch_up_at_once(spark, wareho
     assert [rides for _, rides in tuples(warehouse.read(tables.DAILY), "pickup_date", "total_rides")] == [2, 1]
     assert warehouse.read(tables.STAGING).count() == 4
     assert_marts_follow_from(warehouse.read(tables.STAGING), warehouse)
+
+
+def test_hidden_objects_arrive_once_whether_before_or_during_a_run(spark, warehouse, tmp_path):
+    lake = open_lake(spark, f"{tmp_path}/lake")
+    write_files(tmp_path, {"lake/raw/_b.jsonl": record(), "lake/raw/_fleet/d.jsonl": record(), "c": record()})
+    stream = start_loading(lake, warehouse, every="1 second")
+    stream.processAllAvailable()
+    (tmp_path / "c").rename(tmp_path / "lake/raw/.c.jsonl")
+    deadline = time.monotonic() + 120
+    while warehouse.read(tables.LOADED_FILES).count() < 3 and time.monotonic() < deadline:
+        stream.processAllAvailable()
+    stream.stop()
+    start_loading(lake, warehouse).awaitTermination()
+
+    expected = [("raw/.c.jsonl",), ("raw/_b.jsonl",), ("raw/_fleet/d.jsonl",)]
+    assert tuples(warehouse.read(tables.STAGING), "source_file") == expected
+
+
+def test_a_refresh_mends_the_marts_after_live_facts_have_gone_ahead(spark, warehouse, tmp_path):
+    lake, other = open_lake(spark, f"{tmp_path}/lake"), record(dropoff_latitude=40.8)
+    write_files(tmp_path, {"lake/raw/a.jsonl": record()})
+    start_refreshing(lake, warehouse, every=None).awaitTermination()
+    write_table(tmp_path / "topic/a.parquet", "ride_messages", [message(1, other)])
+    events.start_live_facts(FolderTopic(spark, f"{tmp_path}/topic"), warehouse).awaitTermination()
+    write_files(tmp_path, {"lake/raw/b.jsonl": other})
+    start_refreshing(lake, warehouse, every=None).awaitTermination()
+
+    assert tuples(warehouse.read(tables.DAILY), "total_rides") == [(2,)]
+    assert_marts_follow_from(warehouse.read(tables.STAGING), warehouse)
+
+
+def test_a_failed_data_test_fails_every_restart_until_the_data_is_mended(spark, warehouse, tmp_path):
+    lake = open_lake(spark, f"{tmp_path}/lake")
+    write_files(tmp_path, {"lake/raw/a.jsonl": record()})
+    start_refreshing(lake, warehouse, every=None).awaitTermination()
+    with warehouse.change() as change:
+        change.append(tables.FACTS, warehouse.read(tables.FACTS))
+    write_files(tmp_path, {"lake/raw/b.jsonl": record(fare_amount=20)})
+
+    with pytest.raises(StreamingQueryException, match="unique of fact_rides"):
+        start_refreshing(lake, warehouse, every=None).awaitTermination()
+    with pytest.raises(DataTestError, match="unique of fact_rides"):
+        start_refreshing(lake, Warehouse(spark, warehouse.root, prefix="restarted_"), every=None)
+    build_models(warehouse)
+    start_refreshing(lake, warehouse, every=None).awaitTermination()
+    assert warehouse.read(tables.FACTS).count() == 2
