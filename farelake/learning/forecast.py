@@ -18,27 +18,29 @@ _FACTORS = (
     (("weekday", "pickup_hour"), 200),
     (("borough_approximation", "pickup_hour"), 200),
     (("borough_approximation", "weekday", "pickup_hour"), 1000),
+    # Doubting the factors shifts a borough's total, so its level is set once more.
+    (("borough_approximation",), 0),
 )
 
 
-def forecast_week(facts: DataFrame, start: date, history_weeks: int = 12) -> DataFrame:
+def forecast_week(facts: DataFrame, start: date, half_life_weeks: float = 8) -> DataFrame:
     """Forecast and actual rides for each of the 168 hours from ``start``, for boroughs with earlier rides.
 
     The forecast is a borough's level times factors for hour and weekday, scaled by the growth of
     the last two weeks. Thinly supported factors stay near one, so that a quiet borough borrows the
-    city's rhythm. Only recent weeks count, which also shuts out the dates of wrong meter clocks.
+    city's rhythm. All earlier days count, but old, thin and unusual ones count less.
     """
     until_end = facts.where(f"pickup_date < DATE '{start + timedelta(weeks=1)}'")
     hourly = materialize(until_end.groupBy(_SLOT).agg(F.count("*").alias("rides")))
     past = hourly.where(f"pickup_date < DATE '{start}'")
-    days = _usual_days(past.where(f"pickup_date >= DATE '{start - timedelta(weeks=history_weeks)}'"))
+    days = materialize(_weighted_days(past, half_life_weeks))
 
     week = ["borough_approximation", "weekday", "pickup_hour"]
-    seen = past.join(days, "pickup_date").groupBy(week).agg(F.sum("rides").alias("seen"))
+    seen = past.join(days, "pickup_date").groupBy(week).agg(F.expr("sum(rides * weight) AS seen"))
     slots = (
         _hours_of_week(past, start)
         .join(seen, week, "left")
-        .join(days.groupBy("weekday").agg(F.count("*").alias("days")), "weekday", "left")
+        .join(days.groupBy("weekday").agg(F.sum("weight").alias("days")), "weekday", "left")
         .join(hourly, _SLOT, "left")
         .fillna(0)
         .withColumn("rate", F.lit(1.0))
@@ -48,21 +50,31 @@ def forecast_week(facts: DataFrame, start: date, history_weeks: int = 12) -> Dat
         factor = F.try_divide(F.sum("seen").over(within) + prior, F.expr("sum(rate * days)").over(within) + prior)
         slots = slots.withColumn("rate", F.col("rate") * F.coalesce(factor, F.lit(0.0)))
 
-    lately = days.where(f"pickup_date >= DATE '{start - timedelta(weeks=2)}'")
-    growth = lately.selectExpr("coalesce((sum(day_rides) + 200) / (sum(weekday_mean) + 200), 1)").scalar()
+    lately = days.where("age < 14")
+    growth = lately.selectExpr("coalesce((sum(weight * day_rides) + 200) / (sum(weight * usual) + 200), 1)").scalar()
     forecast = F.round(F.col("rate") * growth, 4)
     return slots.select(*_SLOT, F.col("rides").alias("actual_rides"), forecast.alias("forecast_rides"))
 
 
-def _usual_days(hourly: DataFrame) -> DataFrame:
-    """The days whose city-wide rides are near the median of their weekday: no holidays, storms or outages."""
-    days = hourly.groupBy("pickup_date", F.weekday("pickup_date").alias("weekday"))
-    same_weekday = Window.partitionBy("weekday")
+def _weighted_days(hourly: DataFrame, half_life_weeks: float) -> DataFrame:
+    """Each day with its ``age``, its ``weight`` and the ``usual`` rides of its weekday. The calendar bounds them.
+
+    A day is thin if it has under a tenth of the rides of the median ride's day, as the dates of wrong meter
+    clocks do. Ages count back from the last day that is not thin. A day is unusual if it lies far from the
+    median of its weekday, as holidays, storms and outages do.
+    """
+    days = materialize(hourly.groupBy("pickup_date").agg(F.sum("rides").alias("day_rides")))
+    ample = days.selectExpr("coalesce(percentile(day_rides, 0.5, day_rides) / 10, 1)").first()[0]
+    latest = days.where(F.col("day_rides") >= ample).selectExpr("max(pickup_date)").scalar()
+    aged = days.withColumns({"weekday": F.weekday("pickup_date"), "age": F.abs(F.datediff(latest, "pickup_date"))})
+    trust = f"pow(0.5, age / {7 * half_life_weeks}D) * pow(least(1, day_rides / {ample}D), 2)"
+    same_weekday = "OVER (PARTITION BY weekday)"
+    deviation = "(day_rides - typical) / (0.15 * typical + 3 * sqrt(typical))"
     return (
-        days.agg(F.sum("rides").alias("day_rides"))
-        .withColumn("typical", F.expr("percentile_approx(day_rides, 0.5)").over(same_weekday))
-        .where("abs(day_rides - typical) <= 0.15 * typical + 3 * sqrt(typical)")
-        .withColumn("weekday_mean", F.avg("day_rides").over(same_weekday))
+        aged.selectExpr("*", f"{trust} AS trust")
+        .selectExpr("*", f"percentile(day_rides, 0.5, bigint(1000 * trust * day_rides)) {same_weekday} AS typical")
+        .selectExpr("*", f"trust / (1 + coalesce(pow({deviation}, 8), 0)) AS weight")
+        .selectExpr("*", f"try_divide(sum(weight * day_rides) {same_weekday}, sum(weight) {same_weekday}) AS usual")
     )
 
 

@@ -18,8 +18,10 @@ from farelake.sources.scratch import materialize_and_measure
 Point = tuple[float, float]
 
 _MAP_CELLS_PER_DEGREE = 1000
-_MAP_ROWS = 30_000
-_MAP_PARTITIONS = 4
+# The map has a row per cell and this many more, and weighs this much in all, whatever the number of rides.
+_MAP_ROWS, _MAP_WEIGHT = 30_000, 10**8
+# A fixed number, so that the seeds do not depend on the cluster.
+_MAP_PARTITIONS = 8
 _MAP_TOLERANCE_KM = 0.03
 
 
@@ -84,14 +86,15 @@ def _centres_on_map(points: DataFrame, rides: int, count: int) -> list[Point]:
     cells = points.selectExpr(*cell("cell", PICKUP, _MAP_CELLS_PER_DEGREE), "rides")
     cells = cells.groupBy("cell_x", "cell_y").agg(F.sum("rides").alias("rides"))
     # KMeans draws its seeds partition by partition and without regard to weight. So the cells are put
-    # in a fixed order, and a busy one is split into several rows.
-    copies = F.ceil(F.col("rides") * min(1.0, _MAP_ROWS / rides))
+    # in a fixed order, and each is split into rows in proportion to its share of the rides.
+    share = F.col("rides") / rides
+    copies = F.ceil(share * _MAP_ROWS)
     position = F.array(F.col("cell_x") * KM_PER_LONGITUDE, F.col("cell_y") * KM_PER_LATITUDE)
     examples = (
         cells.repartition(_MAP_PARTITIONS, "cell_x", "cell_y")
         .sortWithinPartitions("cell_x", "cell_y")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
-        .select(array_to_vector(position).alias("features"), F.ceil(F.col("rides") / copies).alias("weight"))
+        .select(array_to_vector(position).alias("features"), F.ceil(share * _MAP_WEIGHT / copies).alias("weight"))
     )
     tolerance = _MAP_TOLERANCE_KM * _MAP_CELLS_PER_DEGREE
     model = KMeans(k=count, weightCol="weight", seed=1, tol=tolerance, maxIter=100).fit(examples)

@@ -49,10 +49,22 @@ def test_a_forecast_ignores_later_rides_and_stray_dates(facts):
     assert without.groupBy().sum("forecast_rides").first()[0] == pytest.approx(500, rel=0.05)
 
 
+def test_a_forecast_learns_from_history_of_any_age(facts):
+    long_ago = facts.withColumn("pickup_date", F.date_sub("pickup_date", 7 * 60))
+    lone_stray = facts.limit(1).withColumn("pickup_date", F.lit(date(2015, 1, 20)))
+    forecast = forecast_week(long_ago.union(lone_stray), CUTOFF)
+    assert forecast.groupBy().sum("forecast_rides").first()[0] == pytest.approx(500, rel=0.05)
+
+
 def test_waiting_points_do_not_depend_on_partitioning(facts):
     assert_same_rows(waiting_points(facts, count=4), waiting_points(facts.repartition(7), count=4))
 
 
+def test_waiting_points_do_not_depend_on_the_number_of_rides(facts):
+    many = facts.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(64))))
+    assert_same_rows(*(waiting_points(rides, count=4).select("longitude", "latitude") for rides in (facts, many)))
+
+
 def test_few_pickup_points_get_one_centre_each(spark):
     rides = spark.createDataFrame([(-73.99, 40.75), (-73.99, 40.75), (-73.990001, 40.75), (-73.9, 40.7)])
     centres = waiting_points(rides.toDF("pickup_longitude", "pickup_latitude"))
