@@ -1,22 +1,31 @@
-"""Communities of a weighted graph, by label propagation that raises modularity (Barber and Clark, 2009)."""
+"""Communities of a weighted graph, in two levels.
+
+Label propagation that raises modularity (Barber and Clark, 2009) groups the nodes. The far smaller graph of
+those groups is then merged greedily (Clauset, Newman and Moore, 2004).
+"""
+
+from collections import Counter
+from collections.abc import Hashable, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.sources.scratch import materialize_and_measure
 
-# If all nodes moved at once, neighbours would swap labels for ever. So one node in this many sits each step out.
-_RESTING_ONE_IN = 4
 _STEPS_PER_TEST = 5
+# The merging runs in one process, and refuses graphs with more links between groups than this.
+_MOST_GROUP_LINKS = 1_000_000
 
 
 def communities(
-    links: DataFrame, resolution: float = 1.0, tolerance: float = 0.01, most_steps: int = 40
+    links: DataFrame, resolution: float = 1.0, tolerance: float = 0.01, internal_share: float = 0.5
 ) -> DataFrame:
     """Each ``node`` of ``source``, ``target``, ``weight`` with the label of its ``community``.
 
-    Direction is ignored. Every node starts alone, and in each step joins the neighbouring community
-    in which modularity gains most, until the nodes that move hold at most ``tolerance`` of all weight.
+    Every node starts alone, and in each step joins the neighbouring group in which modularity gains most,
+    until the nodes that would still move hold at most ``tolerance`` of all weight. Groups then merge while
+    that raises modularity, and until each keeps more than ``internal_share`` of the weight that starts in it.
     A higher ``resolution`` gives smaller communities. With whole weights the result is repeatable.
 
     The links may be many, but a community's nodes pass through one window, which suits a grid of cells.
@@ -25,13 +34,45 @@ def communities(
     state = ties.where("node = other").selectExpr("node", "node AS community", "degree AS volume")
     if not total:
         return state.drop("volume")
-    for step in range(1, most_steps + 1):
+    for step in count(1):
         state = _move_nodes(ties, state, resolution / total, step)
         if step % _STEPS_PER_TEST == 0:
-            state, moved = materialize_and_measure(state, F.sum("moved"))
-            if moved <= tolerance * total:
+            state, restless = materialize_and_measure(state, F.sum("restless"))
+            if restless <= tolerance * total:
                 break
-    return state.select("node", "community")
+    labels = state.select("node", "community")
+    labelled = links.join(labels.toDF("source", "start"), "source").join(labels.toDF("target", "end"), "target")
+    flows = labelled.groupBy("start", "end").sum("weight").take(_MOST_GROUP_LINKS + 1)
+    if len(flows) > _MOST_GROUP_LINKS:
+        raise ValueError("too many groups remain to be merged; choose a lower resolution")
+    merged = _merge_groups(flows, resolution / total, internal_share)
+    renaming = F.map_from_arrays(F.lit(list(merged)), F.lit(list(merged.values())))
+    return labels.withColumn("community", F.element_at(renaming, F.col("community")).cast(labels.dtypes[1][1]))
+
+
+def _merge_groups(flows: Sequence[tuple], penalty: float, internal_share: float) -> dict[Hashable, Hashable]:
+    """The community of each group, from the ``(start, end, weight)`` of the flows between groups."""
+    community = {group: group for flow in flows for group in flow[:2]}
+    while True:
+        leaving, staying, volume, between = Counter(), Counter(), Counter(), Counter()
+        for start, end, weight in flows:
+            one, other = community[start], community[end]
+            leaving[one] += weight
+            volume[one] += weight
+            volume[other] += weight
+            if one == other:
+                staying[one] += weight
+            else:
+                between[min(one, other), max(one, other)] += weight
+        gains = {pair: weight - penalty * volume[pair[0]] * volume[pair[1]] for pair, weight in between.items()}
+        if max(gains.values(), default=0) <= 0:
+            leaky = {own for pair in gains for own in pair if staying[own] <= internal_share * leaving[own]}
+            if not leaky:
+                return community
+            smallest = min(leaky, key=lambda own: (volume[own], own))
+            gains = {pair: gain for pair, gain in gains.items() if smallest in pair}
+        kept, absorbed = max(gains, key=lambda pair: (gains[pair], pair))
+        community = {group: kept if own == absorbed else own for group, own in community.items()}
 
 
 def _ties(links: DataFrame) -> tuple[DataFrame, int | None]:
@@ -47,17 +88,23 @@ def _ties(links: DataFrame) -> tuple[DataFrame, int | None]:
 
 
 def _move_nodes(ties: DataFrame, state: DataFrame, penalty: float, step: int) -> DataFrame:
-    """One step. The state has each node's ``community``, that community's ``volume`` and the degree that ``moved``."""
+    """One step. The state has each node's ``community``, its ``volume``, and the node's degree if it is ``restless``.
+
+    If all nodes moved at once, neighbours would swap labels for ever. So some sit each step out, and the
+    longer it takes the more do, until moves no longer clash and each one raises modularity.
+    """
     offers = (
         ties.join(state.selectExpr("node AS other", "community", "volume"), "other")
         .groupBy("node", "degree", "community", "volume")
         .agg(F.sum("weight").alias("pull"), F.expr("any(node = other) AS is_own"))
     )
     gain = f"pull - {penalty}D * degree * (volume - IF(is_own, degree, 0))"
+    may_move = f"pmod(hash(node, {step}), {20 + step}) < 16"
+    best = F.expr(f"max(struct({gain} AS gain, is_own, community)) AS best")
     choices = (
-        offers.where(f"is_own OR pmod(hash(node, {step}), {_RESTING_ONE_IN}) > 0")
-        .groupBy("node", "degree")
-        .agg(F.expr(f"max(struct({gain} AS gain, is_own, community)) AS best"))
-        .selectExpr("node", "degree", "best.community", "IF(best.is_own, 0, degree) AS moved")
+        offers.groupBy("node", "degree")
+        .agg(best, F.max_by("community", "is_own").alias("own"))
+        .selectExpr("node", "degree", f"IF({may_move}, best.community, own) AS community", "best.is_own AS is_content")
     )
-    return choices.withColumn("volume", F.sum("degree").over(Window.partitionBy("community")))
+    volume = F.sum("degree").over(Window.partitionBy("community"))
+    return choices.withColumns({"volume": volume, "restless": F.expr("IF(is_content, 0, degree)")})

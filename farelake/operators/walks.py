@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from farelake.sources.scratch import materialize, materialize_and_measure
 
+# A graph this small is walked faster by one task, without shuffles.
+_MOVES_FOR_ONE_TASK = 200_000
+
 
 def long_run_shares(
     links: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, steps_per_test: int = 10
@@ -22,13 +25,16 @@ def long_run_shares(
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
     nodes, count = materialize_and_measure(_nodes(links, damping), F.count("*"))
-    moves = materialize(_moves(links, nodes, damping, count))
+    moves, size = materialize_and_measure(_moves(links, nodes, damping, count), F.count("*"))
+    is_small = size <= _MOVES_FOR_ONE_TASK
+    moves = F.broadcast(moves) if is_small else moves
 
     # The walk is linear, so a second column that starts one step behind stays one step behind.
     start = nodes.selectExpr("named_struct('node', node) AS place", "0D AS mass", "1D AS before")
     first = start.join(moves, "place").selectExpr("next_place AS place", "chance AS mass", "0D AS before")
     state, moved = start.unionByName(first), float("inf")
     while moved > tolerance * count:
+        state = state.coalesce(1) if is_small else state
         for _ in range(steps_per_test):
             arrivals = state.join(moves, "place").groupBy(F.col("next_place").alias("place"))
             state = arrivals.agg(F.expr("sum(mass * chance) AS mass"), F.expr("sum(before * chance) AS before"))

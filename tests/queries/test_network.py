@@ -78,6 +78,7 @@ def test_districts_cover_every_cell_and_add_up(result, data):
         n = row["district_id"]
         assert (row["district_cells"], row["district_rides"]) == (sizes[n], rides[n])
         assert row["internal_share"] == (pytest.approx(internal[n] / rides[n]) if rides[n] else None)
+        assert row["internal_share"] > 0.5
 
 
 @runs(analytics.mobility_districts, on=["typical"])
