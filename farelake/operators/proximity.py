@@ -11,14 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from farelake.operators.skew import Lookup, salted_join
 from farelake.sources.scratch import materialize
 
-_AXES = ("start_x", "start_y", "end_x", "end_y")
-_TIME_AND_AXES = ("second", *_AXES)
+AXES = ("start_x", "start_y", "end_x", "end_y")
+TIME_AND_AXES = ("second", *AXES)
 
 # A cell is this many radii wide, which keeps its diagonal just under one radius.
 _CELL_RADII = 0.7
@@ -75,12 +75,11 @@ def neighbours(
     journey or for some of a crowd. It has the asking journey's ``id``, the ``gap`` in seconds, the number
     of ``members`` and the ``first`` id among them, and ``is_own`` if the asking journey is one of them.
     """
-    journeys = materialize(journeys.select("id", *_TIME_AND_AXES, *same))
-    probes = _in_blocks_around(journeys, reach, same)
-    cells = [F.expr(reach.cell(axis, axis)).alias(f"cell_{axis}") for axis in _AXES]
-    home = _block_key(same, [reach.block(axis, axis) for axis in _TIME_AND_AXES])
+    journeys = materialize(journeys.select("id", *TIME_AND_AXES, *same))
+    probes = in_blocks_around(journeys, reach, same)
+    cells = [F.expr(reach.cell(axis, axis)).alias(f"cell_{axis}") for axis in AXES]
     spot = F.struct("second", *same, *cells)
-    placed = journeys.select("id", *_AXES, spot.alias("spot"), home.alias("block"))
+    placed = journeys.select("id", *AXES, spot.alias("spot"), home_block(reach, same).alias("block"))
 
     crowded_spots = placed.groupBy("spot").count().where(F.col("count") >= crowd_size).select("spot")
     crowded = Lookup(crowded_spots, ["spot"], _BROADCAST_CROWD_LIMIT)
@@ -89,10 +88,10 @@ def neighbours(
 
     members = crowded.join_to(placed)
     near = _in_time(Lookup(_boxes(members), ["block"], _BROADCAST_CROWD_LIMIT).join_to(probes), reach, same)
-    nearest = reach.covers([f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0D)" for axis in _AXES])
-    farthest = reach.covers([f"greatest({axis} - low_{axis}, high_{axis} - {axis})" for axis in _AXES])
+    nearest = reach.covers([f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0D)" for axis in AXES])
+    farthest = reach.covers([f"greatest({axis} - low_{axis}, high_{axis} - {axis})" for axis in AXES])
     whole = near.where(farthest).select("id", "gap", "members", "first", (F.col("spot") == spot).alias("is_own"))
-    cut = materialize(near.where(f"{nearest} AND NOT {farthest}").select("id", "gap", *_AXES, "spot", "members"))
+    cut = materialize(near.where(f"{nearest} AND NOT {farthest}").select("id", "gap", *AXES, "spot", "members"))
     return (
         _one_by_one(probes, crowded.join_to(placed, "left_anti"), reach, same)
         .unionByName(whole)
@@ -105,12 +104,17 @@ def _block_key(same: Sequence[str], blocks: Sequence[str]) -> Column:
     return F.xxhash64(*same, *map(F.expr, blocks))
 
 
-def _in_blocks_around(journeys: DataFrame, reach: Reach, same: Sequence[str]) -> DataFrame:
+def home_block(reach: Reach, same: Sequence[str] = ()) -> Column:
+    """The block in which a journey lies."""
+    return _block_key(same, [reach.block(axis, axis) for axis in TIME_AND_AXES])
+
+
+def in_blocks_around(journeys: DataFrame, reach: Reach, same: Sequence[str] = ()) -> DataFrame:
     """A copy of each journey for every ``block`` that its reach touches."""
     copies = journeys
-    for axis in _TIME_AND_AXES:
+    for axis in TIME_AND_AXES:
         copies = copies.selectExpr("*", f"explode({reach.blocks_around(axis)}) AS block_{axis}")
-    key = _block_key(same, [f"block_{axis}" for axis in _TIME_AND_AXES])
+    key = _block_key(same, [f"block_{axis}" for axis in TIME_AND_AXES])
     return copies.select(*journeys.columns, key.alias("block"))
 
 
@@ -122,9 +126,9 @@ def _in_time(pairs: DataFrame, reach: Reach, same: Sequence[str]) -> DataFrame:
 
 def _one_by_one(probes: DataFrame, others: DataFrame, reach: Reach, same: Sequence[str]) -> DataFrame:
     """The journeys in reach that are in no crowd. The spots in reach bound their number."""
-    others = others.selectExpr("block", "spot", "id AS first", *(f"{axis} AS their_{axis}" for axis in _AXES))
+    others = others.selectExpr("block", "spot", "id AS first", *(f"{axis} AS their_{axis}" for axis in AXES))
     pairs = _in_time(salted_join(probes, others, ["block"]), reach, same)
-    in_reach = pairs.where(reach.covers([f"{axis} - their_{axis}" for axis in _AXES]))
+    in_reach = pairs.where(reach.covers([f"{axis} - their_{axis}" for axis in AXES]))
     return in_reach.selectExpr("id", "gap", "1L AS members", "first", "id = first AS is_own")
 
 
@@ -133,32 +137,37 @@ def _boxes(members: DataFrame) -> DataFrame:
     return members.groupBy("block", "spot").agg(
         F.count("*").alias("members"),
         F.min("id").alias("first"),
-        *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
-        *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
+        *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
+        *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
     )
 
 
-def _parts_of_crowds(cut: DataFrame, members: DataFrame, reach: Reach, shard_rows: int) -> DataFrame:
-    """Search the cut crowds. Each shard of a crowd's members meets each shard of the journeys that ask about it."""
-    sizes = cut.groupBy("spot").agg(
+def shard_by_shard(asking: DataFrame, members: DataFrame, key: str, shard_rows: int) -> PandasCogroupedOps:
+    """Let each shard of a key's members meet each shard of the rows that ask about it and know its ``members``."""
+    sizes = asking.groupBy(key).agg(
         F.ceil(F.count("*") / shard_rows).alias("asking_shards"),
         F.ceil(F.max("members") / shard_rows).alias("member_shards"),
     )
-    shards = Lookup(sizes, ["spot"], _BROADCAST_CROWD_LIMIT)
+    shards = Lookup(sizes, [key], _BROADCAST_CROWD_LIMIT)
 
     def grouped(rows: DataFrame, side: str, other_side: str) -> GroupedData:
         own = F.pmod(F.xxhash64("id"), f"{side}_shards").alias(f"{side}_shard")
         every = F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_shards") - 1)).alias(f"{other_side}_shard")
-        return shards.join_to(rows).select(*rows.columns, own, every).groupBy("spot", "asking_shard", "member_shard")
+        return shards.join_to(rows).select(*rows.columns, own, every).groupBy(key, "asking_shard", "member_shard")
 
+    return grouped(asking, "asking", "member").cogroup(grouped(members, "member", "asking"))
+
+
+def _parts_of_crowds(cut: DataFrame, members: DataFrame, reach: Reach, shard_rows: int) -> DataFrame:
+    """Search the crowds that the edge of a journey's reach cuts."""
     id_type = dict(cut.dtypes)["id"]
-    groups = grouped(cut, "asking", "member").cogroup(grouped(members, "member", "asking"))
+    groups = shard_by_shard(cut, members, "spot", shard_rows)
     return groups.applyInArrow(_search(reach), f"id {id_type}, gap bigint, members bigint, first {id_type}")
 
 
 def _search(reach: Reach) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """A task function that halves the members' box until each part is wholly in or out of each journey's reach."""
-    radii = np.array([reach.radius(axis) for axis in _AXES])
+    radii = np.array([reach.radius(axis) for axis in AXES])
 
     def covers(offsets: np.ndarray) -> np.ndarray:
         squares = offsets * offsets
@@ -166,7 +175,7 @@ def _search(reach: Reach) -> Callable[[pa.Table, pa.Table], pa.Table]:
 
     def search(asking: pa.Table, members: pa.Table) -> pa.Table:
         members = members.sort_by("id")
-        ours, theirs = (np.array([table[axis].to_numpy() for axis in _AXES]) for table in (asking, members))
+        ours, theirs = (np.array([table[axis].to_numpy() for axis in AXES]) for table in (asking, members))
         counts, first = np.zeros(len(asking), np.int64), np.full(len(asking), len(members))
         pending = [(np.arange(len(asking)), np.arange(len(members)))] if len(members) else []
         while pending:

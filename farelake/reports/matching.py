@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from farelake.functions.geo import DROPOFF, DROPOFF_IN_AREA, PICKUP, plane
 from farelake.functions.times import wall_seconds
 from farelake.operators.components import connected_components
+from farelake.operators.partners import partners
 from farelake.operators.proximity import Reach, neighbours
 from farelake.operators.skew import salted_join
 
@@ -15,14 +16,8 @@ DUPLICATE_REACH = Reach(seconds=2, start_radius=0.015, end_radius=0.015, block_c
 
 def pooling_matches(facts: DataFrame, reach: Reach = POOLING_REACH) -> DataFrame:
     """Each ride that could have shared a cab: its number of partners, and the one nearest in time."""
-    near = neighbours(_journeys(facts.where(DROPOFF_IN_AREA)), reach)
-    partners = near.withColumn("partners", F.expr("members - int(is_own)")).where("partners > 0")
-    # The first ride of a crowd finds only itself there, so the others offer themselves to it.
-    to_first = "CASE WHEN is_own THEN `first` END, 0L, id"
-    offers = partners.selectExpr("gap", f"stack(2, id, partners, `first`, {to_first}) AS (ride_id, partners, other)")
-    best = F.expr("min((gap, other)) FILTER (WHERE other != ride_id) AS best")
-    rides = offers.where("ride_id IS NOT NULL").groupBy("ride_id").agg(F.sum("partners").alias("partners"), best)
-    return rides.selectExpr("ride_id", "partners", "best.other AS best_partner_id", "int(best.gap) AS gap_seconds")
+    rides = partners(_journeys(facts.where(DROPOFF_IN_AREA)), reach)
+    return rides.selectExpr("id AS ride_id", "partners", "nearest AS best_partner_id", "int(gap) AS gap_seconds")
 
 
 def near_duplicate_groups(facts: DataFrame, reach: Reach = DUPLICATE_REACH) -> DataFrame:

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.operators.asof import first_at_or_after
+from farelake.operators.partners import partners as partners_of
+from farelake.operators.partners import partners_by_part
 from farelake.operators.proximity import Reach, neighbours
 from farelake.operators.skew import SHARD, Lookup, frequent_values, salted_join, shard_hot_keys, spread
 from tests.support.compare import assert_same_rows, tuples
@@ -107,3 +109,32 @@ def test_a_crowd_at_one_spot_yields_one_row_for_each_member(spark):
     axes = (f"0.3D + id / 1e7 AS {axis}" for axis in ("start_x", "start_y", "end_x", "end_y"))
     near = neighbours(spark.range(50_000).selectExpr("id", "0L AS second", *axes), Reach(3, 1.0, 1.0))
     assert tuples(near.groupBy("members", "first").count()) == [(50_000, 0, 50_000)]
+
+
+def busy_stand(spark, rides: int):
+    """Rides from two points over a quarter of an hour, many of them to the same place or exactly a radius from it."""
+    chance = random.Random(5)
+
+    def place():
+        return chance.choice([0.0, 0.0, 0.5, chance.uniform(-1, 1)])
+
+    journeys = [(n, chance.randrange(900), chance.choice([0.0, 0.2]), 0.0, place(), place()) for n in range(rides)]
+    return journeys, spark.createDataFrame(journeys, ["id", "second", "start_x", "start_y", "end_x", "end_y"])
+
+
+@pytest.mark.parametrize(("busy_block", "shard_rows"), [(64, 20_000), (2, 300)])
+def test_partners_at_a_busy_stand_equal_brute_force(spark, busy_block, shard_rows):
+    journeys, frame = busy_stand(spark, 1500)
+    near = defaultdict(list)
+    for a, b in product(journeys, journeys):
+        if a is not b and abs(a[1] - b[1]) <= 180 and dist(a[2:4], b[2:4]) <= 0.2 and dist(a[4:], b[4:]) <= 0.5:
+            near[a[0]].append((abs(a[1] - b[1]), b[0]))
+    found = partners_of(frame, Reach(180, 0.2, 0.5), busy_block, shard_rows)
+    expected = sorted((n, len(own), *min(own)) for n, own in near.items())
+    assert tuples(found, "id", "partners", "gap", "nearest") == expected
+
+
+def test_partners_are_counted_without_being_listed(spark):
+    found = partners_by_part(busy_stand(spark, 10_000)[1], Reach(180, 0.2, 0.5), 64, 20_000)
+    rows, pairs = found.agg(F.count("*"), F.sum("partners")).first()
+    assert pairs > 10_000_000 and rows < 200_000
