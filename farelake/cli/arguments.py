@@ -17,6 +17,7 @@ _PLACES = {
     "topic": "kafka://host:port/name, or a folder that stands in for the topic",
     "lake": "the lake's root: a folder or an s3a:// bucket",
     "warehouse": "the warehouse's root: a folder or an s3a:// bucket",
+    "staged": "a Parquet folder of staging rows that are not merged yet",
     "model": "the folder of a saved model",
 }
 _EVERY = "keep running with this trigger interval, such as '30 seconds'; by default, work off the backlog and stop"
@@ -64,17 +65,21 @@ def _add_ingestion(add: AddCommand) -> None:
     screen.add_argument("--prefix", default="", help="check only the objects under this folder of the lake")
     screen.add_argument("--load", action="store_true", help="then reload staging from the good lines")
 
-    export = add(commands.export, "warehouse")
-    export.add_argument("--url", required=True, help="the JDBC URL of the database")
-    export.add_argument("--table", default=STAGING.name)
-    export.add_argument("--properties", help="a JSON file with the user, the password and other connection settings")
-    export.add_argument("--connections", type=int, default=Database.connections)
-    export.add_argument("--page-rows", type=int, default=Database.page_rows)
+    staging, marts = add(commands.export, "warehouse"), add(commands.export_marts, "warehouse")
+    staging.add_argument("--table", default=STAGING.name)
+    marts.add_argument("--schema", default="gold")
+    for export in (staging, marts):
+        export.add_argument("--url", required=True, help="the JDBC URL of the database")
+        export.add_argument("--properties", help="a JSON file with the user, the password and other settings")
+        export.add_argument("--connections", type=int, default=Database.connections)
+        export.add_argument("--page-rows", type=int, default=Database.page_rows)
 
 
 def _add_builds(add: AddCommand) -> None:
     add(commands.refresh, "lake", "warehouse").add_argument("--strict", action="store_true", help=_STRICT)
     add(commands.csv_to_marts, "csv", "topic", "lake", "warehouse")
+    add(commands.topic_to_marts, "topic", "lake", "warehouse")
+    add(commands.compact_facts, "warehouse")
     add(commands.unused, "warehouse")
 
     watch = add(commands.watch, "lake", "warehouse")
@@ -107,10 +112,17 @@ def _add_analytics(add: AddCommand) -> None:
     train.add_argument("target", choices=("fare", "duration"))
     train.add_argument("--before", type=date.fromisoformat, required=True, help="learn from rides before this day")
 
+    withdraw = add(commands.withdraw, "warehouse")
+    which = withdraw.add_mutually_exclusive_group(required=True)
+    which.add_argument("--files", nargs="+", help="the keys of the lake objects")
+    which.add_argument("--loaded", nargs=2, type=date.fromisoformat, help="the first and last UTC date of their loads")
+
     for command in (
         report,
         sql,
         forecast,
+        withdraw,
+        add(commands.compare_load, "staged", "warehouse"),
         add(commands.predict, "warehouse", "model"),
         add(commands.counts, "warehouse"),
         add(commands.inventory, "lake"),

@@ -5,20 +5,24 @@ from argparse import Namespace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.learning.forecast import forecast_week
 from farelake.learning.trip_models import TripModel, train_duration_model, train_fare_model
+from farelake.models.gold import facts_from_staging
 from farelake.models.trips import timed_trips
-from farelake.plans import end_to_end, lake_upkeep
+from farelake.plans import end_to_end, lake_upkeep, rollback
 from farelake.plans.build import build_models, select_models
 from farelake.plans.data_tests import check_models, row_counts
-from farelake.plans.export import export_staging
+from farelake.plans.export import export_gold, export_staging
 from farelake.plans.publish import publish_csv
 from farelake.plans.refresh import full_refresh
 from farelake.plans.reporting import run_report
 from farelake.plans.staging import reload_staging
 from farelake.plans.tables import FACTS, SCREENED_LINES, STAGING
 from farelake.reports import delivery
+from farelake.reports.drift import load_drift
+from farelake.schemas import STAGING_SCHEMA
 from farelake.sources.jdbc import Database
 from farelake.sources.lake import open_lake
 from farelake.sources.topic import open_topic
@@ -74,9 +78,12 @@ def screen(spark: SparkSession, args: Namespace) -> None:
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Mirror the staging table in a relational database."""
-    properties = json.loads(Path(args.properties).read_text()) if args.properties else {}
-    database = Database(spark, args.url, properties, args.connections, args.page_rows)
-    export_staging(_warehouse(spark, args).read(STAGING), database, args.table)
+    export_staging(_warehouse(spark, args).read(STAGING), _database(spark, args), args.table)
+
+
+def export_marts(spark: SparkSession, args: Namespace) -> None:
+    """Replace the three gold tables in a relational database, all at once."""
+    export_gold(_warehouse(spark, args), _database(spark, args), args.schema)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
@@ -89,6 +96,28 @@ def csv_to_marts(spark: SparkSession, args: Namespace) -> None:
     end_to_end.csv_to_marts(args.csv, open_topic(spark, args.topic), args.lake, _warehouse(spark, args))
 
 
+def topic_to_marts(spark: SparkSession, args: Namespace) -> None:
+    """Consume and refresh in one go."""
+    end_to_end.topic_to_marts(open_topic(spark, args.topic), args.lake, _warehouse(spark, args))
+
+
+def withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take lake files out of staging, undo what they added to the marts, and list the gold rows that changed."""
+    warehouse = _warehouse(spark, args)
+    if args.files:
+        files = spark.tvf.explode(F.lit(args.files)).toDF("source_file")
+    else:
+        files = rollback.files_loaded_between(warehouse, *args.loaded)
+    _deliver(rollback.withdraw_files(warehouse, files), args)
+
+
+def compact_facts(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the facts in one piece, with all that merges have added to them."""
+    warehouse = _warehouse(spark, args)
+    with warehouse.change() as change:
+        change.replace(FACTS, warehouse.read(FACTS))
+
+
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Keep staging and the marts current as files arrive in the lake."""
     every = None if args.once else args.every
@@ -147,6 +176,12 @@ def drift(spark: SparkSession, args: Namespace) -> None:
     _deliver(delivery.schema_drift(open_lake(spark, args.lake).lines()), args)
 
 
+def compare_load(spark: SparkSession, args: Namespace) -> None:
+    """Test whether the new rides of a load are distributed like the published facts."""
+    incoming = facts_from_staging(spark.read.schema(STAGING_SCHEMA).parquet(args.staged))
+    _deliver(load_drift(_warehouse(spark, args).read(FACTS), incoming), args)
+
+
 def reconcile(spark: SparkSession, args: Namespace) -> None:
     """Compare the topic and the lake event by event."""
     messages, lines = open_topic(spark, args.topic).read(), open_lake(spark, args.lake).lines()
@@ -178,6 +213,11 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.schema_prefix)
 
 
+def _database(spark: SparkSession, args: Namespace) -> Database:
+    properties = json.loads(Path(args.properties).read_text()) if args.properties else {}
+    return Database(spark, args.url, properties, args.connections, args.page_rows)
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)

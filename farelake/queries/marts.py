@@ -1,19 +1,24 @@
 """The five models: built, refreshed and merged. Results leave out the audit times, which differ from run to run."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.models import gold
+from farelake.models.base import IN_AREA
 from farelake.models.scope import BUSINESS_SCOPE
-from farelake.plans import end_to_end, refresh
+from farelake.plans import end_to_end, refresh, rollback
 from farelake.plans.build import build_models
 from farelake.plans.data_tests import check_models, row_counts
+from farelake.plans.export import export_gold
 from farelake.plans.merge import add_locations, merge_facts, restate_days
 from farelake.plans.tables import AUDIT_TIMES, BASE, DAILY, FACTS, LOCATIONS, MODELS, SILVER, STAGING
 from farelake.queries._inputs import facts_in, warehouse_with
-from farelake.reports.revenue import borough_report
+from farelake.reports.revenue import borough_overview, borough_report
 from farelake.schemas import STAGING_SCHEMA
 from farelake.sources.dataset import Dataset
+from farelake.sources.jdbc import Database
 from farelake.sources.scratch import materialize, scratch_folder
 from farelake.sources.topic import open_topic
 from farelake.sources.warehouse import Warehouse
@@ -21,7 +26,7 @@ from farelake.sources.warehouse import Warehouse
 
 def base_rides(spark: SparkSession, folder: str) -> DataFrame:
     """The base view: each distinct staged event with its latest ingestion."""
-    return warehouse_with(spark, folder, BASE).read(BASE).drop(*AUDIT_TIMES)
+    return warehouse_with(spark, folder, BASE).read(BASE).drop(IN_AREA, *AUDIT_TIMES)
 
 
 def silver_rides(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,14 +42,14 @@ def fact_rides(spark: SparkSession, folder: str) -> DataFrame:
 
 def location_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The location table, from south to north."""
-    locations = Warehouse.temporary(spark).replace(LOCATIONS, gold.location_dimension(facts_in(spark, folder)))
+    locations = warehouse_with(spark, folder, BASE, SILVER, LOCATIONS).read(LOCATIONS)
     return locations.drop(*AUDIT_TIMES).orderBy("latitude", "longitude")
 
 
 def daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The daily table, newest first."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.replace(DAILY, gold.daily_metrics(facts_in(spark, folder)))
+    warehouse = warehouse_with(spark, folder, BASE, SILVER)
+    warehouse.replace(DAILY, gold.daily_metrics(gold.fact_rides(warehouse.read(SILVER))))
     return published_days(warehouse)
 
 
@@ -117,6 +122,28 @@ def daily_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return published_days(warehouse).join(restated, "pickup_date")
 
 
+def load_rollback(spark: SparkSession, folder: str) -> DataFrame:
+    """Withdraw the files loaded in the first half of February 2015, and return the gold rows that change."""
+    warehouse = warehouse_with(spark, folder, *MODELS.values())
+    files = rollback.files_loaded_between(warehouse, date(2015, 2, 1), date(2015, 2, 14))
+    return rollback.withdraw_files(warehouse, files)
+
+
+def gold_warehouse_export(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
+    """Publish the marts to a database before and after the next load, and sum up what its tables then hold.
+
+    Without a ``database`` an embedded one stands in, which works in local mode only.
+    """
+    database = database or Database.embedded(spark)
+    warehouse = warehouse_with(spark, folder, *MODELS.values())
+    export_gold(warehouse, database)
+    with warehouse.change() as change:
+        change.append(STAGING, Dataset(spark, folder).delta())
+    build_models(warehouse)
+    tables = export_gold(warehouse, database)
+    return borough_overview(tables[FACTS], tables[LOCATIONS], tables[DAILY])
+
+
 def published_days(warehouse: Warehouse) -> DataFrame:
     """A warehouse's daily table, newest first; no rows if nothing is published yet."""
     days = warehouse.read(DAILY) if warehouse.has(DAILY) else gold.daily_metrics(_no_facts(warehouse.spark))

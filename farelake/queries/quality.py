@@ -5,19 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.models.base import base_rides
 from farelake.models.gold import facts_from_staging, location_dimension, ride_endpoints
 from farelake.operators import checks
-from farelake.plans.data_tests import TESTED_MODELS, check_report
+from farelake.plans.data_tests import require_passing, tested_rows
 from farelake.plans.tables import BASE, FACTS, REJECTED_RIDES, SILVER
-from farelake.queries._inputs import facts_in, staging_in, warehouse_with
-from farelake.reports import arrivals, cleaning
+from farelake.queries._inputs import facts_in, staging_in, stored_facts_in, warehouse_with
+from farelake.reports import arrivals, cleaning, drift
 from farelake.sources.dataset import Dataset
 from farelake.sources.scratch import materialize
 from farelake.sources.warehouse import Warehouse
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish silver and the facts, and return the result of each declared data test."""
+    """Publish silver and the facts, and return the result of each declared data test. Any failure raises."""
     warehouse = warehouse_with(spark, folder, BASE, SILVER, FACTS)
-    return check_report({model: warehouse.read(model) for model in TESTED_MODELS})
+    return require_passing(tested_rows(warehouse))
 
 
 def unique_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,15 +36,19 @@ def range_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def relationship_check(spark: SparkSession, folder: str) -> DataFrame:
-    """The ride endpoints that the location dimension lacks once the next load is staged.
-
-    The dimension is made of the endpoints of the earlier rides, so only those of the new load can be missing.
-    """
-    endpoints = materialize(ride_endpoints(facts_from_staging(Dataset(spark, folder).delta()), "ride_id"))
+    """The ride endpoints that the location dimension lacks once the next load is staged."""
+    both_loads = staging_in(spark, folder).unionByName(Dataset(spark, folder).delta())
+    endpoints = materialize(ride_endpoints(facts_from_staging(both_loads), "ride_id"))
     orphans = checks.orphans(endpoints, location_dimension(facts_in(spark, folder)), ["longitude", "latitude"])
     return orphans.select(*endpoints.columns)
 
 
+def load_drift_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per borough and measure, whether the next load's new rides are distributed like the staged ones."""
+    facts = stored_facts_in(spark, folder, "ride_id", "borough_approximation", *drift.MEASURES)
+    return drift.load_drift(facts, facts_from_staging(Dataset(spark, folder).delta()))
+
+
 def staging_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, distinct values, numeric range and longest text of every staging column."""
     return checks.profile(staging_in(spark, folder))

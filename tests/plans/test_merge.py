@@ -4,6 +4,7 @@ import pytest
 
 from farelake.plans.build import build_from_rows
 from farelake.plans.merge import merge_marts
+from farelake.plans.rollback import withdraw_files
 from farelake.plans.tables import FACTS, STAGING
 from tests.support.compare import assert_same_rows, dicts, tuples
 from tests.support.marts import assert_marts_follow_from
@@ -38,3 +39,44 @@ def test_a_merge_equals_a_rebuild_however_often_it_is_tried(spark, warehouse):
         assert merge_marts(change, load).days == []
     assert_same_rows(warehouse.read(FACTS), merged)
     assert_marts_follow_from(history.union(load), warehouse)
+
+
+def test_a_load_that_touches_every_day_writes_only_its_own_rows(spark, warehouse):
+    def stored_rows():
+        return spark.read.parquet(f"{warehouse.root}/gold/fact_rides", recursiveFileLookup=True).count()
+
+    days = range(1, 10)
+    history = staging_frame(spark, [ride(day, fare_amount=float(fare)) for day in days for fare in range(100)])
+    late_and_replayed = [ride(day, LOADED + HOUR, fare_amount=fare) for day in days for fare in (0.5, 1.0)]
+    load = staging_frame(spark, late_and_replayed)
+    with warehouse.change() as change:
+        change.replace(STAGING, history)
+        build_from_rows(change, history)
+    for _ in range(2):
+        with warehouse.change() as change:
+            merge_marts(change, load)
+        assert stored_rows() == 900 + len(late_and_replayed)
+    assert_marts_follow_from(history.union(load), warehouse)
+
+
+def test_withdrawing_a_merged_file_undoes_the_merge_once(spark, warehouse):
+    history = staging_frame(spark, [ride(1), ride(2)])
+    bad = [ride(1, LOADED + HOUR), ride(2, fare_amount=30.0), ride(3, dropoff_latitude=40.8)]
+    load = staging_frame(spark, [row | {"source_file": "raw/bad.jsonl"} for row in bad])
+    with warehouse.change() as change:
+        change.replace(STAGING, history.union(load))
+        build_from_rows(change, history)
+    with warehouse.change() as change:
+        merge_marts(change, load)
+
+    assert tuples(withdraw_files(warehouse, load).drop("row_key")) == [
+        ("daily_metrics", "deleted", None, None, None),
+        ("daily_metrics", "updated", None, 1, 11.5),
+        ("fact_rides", "deleted", None, None, None),
+        ("fact_rides", "deleted", None, None, None),
+        ("fact_rides", "updated", LOADED, None, None),
+        ("location_dimension", "deleted", None, None, None),
+    ]
+    assert withdraw_files(warehouse, load).isEmpty()
+    assert_same_rows(warehouse.read(STAGING), history)
+    assert_marts_follow_from(history, warehouse)

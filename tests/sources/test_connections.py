@@ -1,5 +1,8 @@
 """Topics, databases and object stores, as far as they can be tested without a server."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from farelake.schemas import MESSAGE_SCHEMA
 from farelake.session import object_store_settings
 from farelake.sources.jdbc import Database
@@ -35,15 +38,37 @@ def test_a_folder_topic_gives_equal_keys_one_partition_and_rising_offsets(spark,
     assert first[2] < second[2]
 
 
-def test_a_refill_keeps_the_definition_and_a_split_scan_misses_no_row(spark):
+def test_a_refill_keeps_the_definition(spark):
     database = Database.embedded(spark)
     database.refill("readings", spark.createDataFrame([(0.5,)], "x double"))
     database.refill("readings", spark.createDataFrame([(None,), (1,), (2,), (2,), (3,)], "x int"))
 
-    scan = database.scan("readings", "x", [2.0, 2.0, 3.0])
-    assert scan.dtypes == [("x", "double")]
-    assert scan.rdd.getNumPartitions() == 3
-    assert tuples(scan) == [(None,), (1.0,), (2.0,), (2.0,), (3.0,)]
+    assert database.scan("readings").dtypes == [("x", "double")]
+    assert tuples(database.scan("readings")) == [(None,), (1.0,), (2.0,), (2.0,), (3.0,)]
+
+
+def test_a_split_scan_spreads_hot_values_and_misses_no_row(spark):
+    number = "CASE id % 3 WHEN 0 THEN 500D WHEN 1 THEN id END AS x"
+    rows = spark.range(1200).selectExpr(number, """IF(id > 5, "it's file " || id % 100, NULL) AS file""")
+    database = Database.embedded(spark)
+    database.refill("readings", rows)
+
+    scan = database.scan_evenly("readings", rows, ["x", "file"])
+    assert tuples(scan) == tuples(rows)
+    shares = [share for _, share in tuples(scan.groupBy(F.spark_partition_id()).count())]
+    assert len(shares) == database.connections and max(shares) < 180
+
+
+def test_tables_are_replaced_together_or_not_at_all(spark):
+    database = Database.embedded(spark)
+    for count in (5, 2):
+        database.replace_together("gold", {"a": spark.range(count), "b": spark.range(count)})
+    with pytest.raises(Exception, match="broken on purpose"):
+        broken = spark.range(3).selectExpr("bigint(raise_error('broken on purpose')) AS id")
+        database.replace_together("gold", {"a": spark.range(9), "b": broken})
+
+    assert tuples(database.scan("gold.a")) == tuples(database.scan("gold.b")) == [(0,), (1,)]
+    assert database.count("(SELECT * FROM sys.systables WHERE tabletype = 'T') own") == 2
 
 
 def test_an_object_store_uses_tls_unless_its_address_says_otherwise():

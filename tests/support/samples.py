@@ -42,7 +42,7 @@ LOOSE_RECORDS = [
     '{"fare_amount": {"a": 1, "a": 2}, "extra": 3, "passenger_count": "5"}',
     '{"extra":{"k":{"a":1,"a":2},"fare_amount":99},"passenger_count":1}',
     '{"fare_amount":3,"fare_amount":{"a":1,"a":2},"passenger_count":1}',
-    '{"extra":[{"a":1,"a":2}],"passenger_count":2.7,"mta_tax":" .5","tip_amount":true,"fare_amount":NaN,"vendor_id":"v"}',
+    '{"extra":[{"a":1,"a":2}],"passenger_count":2.7,"mta_tax":" .5","tip_amount":true,"vendor_id":"v"}',
     '{"passenger_count": 1e30, "vendor_id": "\\"NaN\\"", "payment_type": "NaN", "extra": -0, "mta_tax": 0e0}',
 ]
 

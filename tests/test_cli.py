@@ -10,7 +10,7 @@ from farelake.plans.reporting import REPORTS
 from farelake.schemas import EVENT_FIELDS
 from farelake.sources.jdbc import Database
 from tests.support.compare import tuples
-from tests.support.samples import write_files
+from tests.support.samples import staged, staging_frame, write_files
 
 EXPORT = f"""{','.join(EVENT_FIELDS)}
 2015-01-20 09:10:00,-73.985,40.758,-73.968,40.785,2,11.5
@@ -77,10 +77,18 @@ def test_a_selection_rebuilds_only_its_models_with_its_overrides(project):
     assert project.counts() == COUNTS
 
 
-def test_staging_is_exported_over_jdbc(spark, project):
+def test_staging_and_marts_are_exported_over_jdbc(spark, project):
     database = Database.embedded(spark)
     assert project.run("export", "warehouse", "--url", database.url, "--table", "mirror") == 0
     assert database.count("mirror") == 4
+    assert project.run("export-marts", "warehouse", "--url", database.url, "--schema", "marts") == 0
+    assert database.count("marts.location_dimension") == 3
+
+
+def test_a_load_is_compared_with_the_published_facts(spark, project):
+    staging_frame(spark, [staged(fare_amount=99.0)]).write.parquet(f"{project.folder}/staged")
+    tests = project.result("compare-load", "staged warehouse").where("measure = 'fare_amount' AND new_values > 0")
+    assert tuples(tests, "borough_approximation", "max_gap") == [("ALL", 1.0), ("Manhattan", 1.0)]
 
 
 def test_a_saved_model_scores_rides_later(project):
@@ -111,7 +119,11 @@ def test_publishing_twice_doubles_staging_but_no_mart(spark, tmp_path, capsys):
     assert project.run("screen", "lake warehouse", "--load") == 0
     assert project.run("unused", "warehouse") == 0
     assert "raw/rides_staging/" in capsys.readouterr().out
-    assert project.counts()["rides_staging"] == 8
+    assert project.run("compact-facts", "warehouse") == 0
+    assert project.counts() == COUNTS | {"rides_staging": 8}
+
+    assert project.result("withdraw", "warehouse", "--loaded", "2000-01-01", "2999-01-01").count() == 2 + 3 + 2
+    assert set(project.counts().values()) == {0}
 
 
 def test_failures_give_a_failing_exit_status(spark, project, tmp_path, caplog):
