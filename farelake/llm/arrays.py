@@ -12,5 +12,5 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def stretch(array: Column, start: Column, end: Column) -> Column:
-    """The entries from ``start``, counted from 0, to before ``end``. An interpreted ``slice`` copies the whole array."""
+    """The entries from ``start``, counted from 0, to before ``end``. An interpreted ``slice`` copies them all."""
     return F.when(start < end, F.transform(F.sequence(start, end - 1), lambda at: array[at])).otherwise(F.array())

@@ -32,7 +32,7 @@ class RandomnessModel:
 
     @staticmethod
     def fit(samples: DataFrame) -> "RandomnessModel":
-        """Count the transitions in every ``text`` by its label ``is_random``. Rows with a null in either are skipped."""
+        """Count the transitions in every ``text`` by its label ``is_random``. Rows with a null are skipped."""
 
         def events(batch: pa.RecordBatch) -> np.ndarray:
             rows, transitions = _transitions(batch["text"])

@@ -13,11 +13,10 @@ from tests.llm.corpus import ODD_ROWS, bag, documents, words_of
 def skewed(spark):
     """A hot source whose language and topic differ from those of the others."""
     chance = random.Random(0)
-    sources = chance.choices(["crawl", "books", None], [6, 2, 2], k=6000)
-    rows = [
-        (number, "word " * chance.randint(5, 40), chance.choices(["en", "de"], [4, 1 + 3 * (source != "crawl")])[0], source)
-        for number, source in enumerate(sources)
-    ]
+    rows = []
+    for number, source in enumerate(chance.choices(["crawl", "books", None], [6, 2, 2], k=6000)):
+        lang = "en" if chance.random() < (0.8 if source == "crawl" else 0.5) else "de"
+        rows.append((number, "word " * chance.randint(5, 40), lang, source))
     return documents(spark, rows).withColumn("subject", F.expr("IF(doc_id % 3 = 0, 'law', 'news')"))
 
 

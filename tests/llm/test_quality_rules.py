@@ -34,9 +34,9 @@ def test_the_query_counts_like_brute_force_and_keeps_good_documents(spark, data_
     judged = {row.doc_id: row for row in queries.quality_verdicts(spark, str(folder)).collect()}
     docs = stored(folder)
     assert [judged[doc["doc_id"]][:7] for doc in docs] == [base_counts(doc["doc_id"], doc["text"]) for doc in docs]
-    english = {doc["doc_id"] for doc in docs if doc["lang"] == "en"}
-    passing = [label for label in stored(folder, "labels") if not judged[label["doc_id"]].base_failed]
-    outcomes = Counter((label["quality"], judged[label["doc_id"]].kept) for label in passing if label["doc_id"] in english)
+    english = {doc["doc_id"] for doc in docs if doc["lang"] == "en" and not judged[doc["doc_id"]].base_failed}
+    known = [label for label in stored(folder, "labels") if label["doc_id"] in english]
+    outcomes = Counter((label["quality"], judged[label["doc_id"]].kept) for label in known)
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]
 

@@ -22,8 +22,9 @@ SHAPES = [
 
 
 def by_pattern(text):
-    matches = ((kind, match, group, least) for kind, shape, group, least in SHAPES for match in re.finditer(shape, text))
-    spans = [(kind, *match.span()) for kind, match, group, least in matches if len(match[group]) >= least]
+    spans = []
+    for kind, shape, group, least in SHAPES:
+        spans += [(kind, *match.span()) for match in re.finditer(shape, text) if len(match[group]) >= least]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -51,7 +52,7 @@ def test_the_query_finds_what_the_patterns_find_and_leaves_prose_alone(spark, da
 
 def test_the_edges_of_the_patterns(spark, model):
     chance = random.Random(0)
-    parts = ["token", "API_KEY", "ſecret", "=", " : ", '"', "😀", "abcd", "0123456789abcdef", "AKIA", "ABCDEF", " ", "\n"]
+    parts = ["token", "API_KEY", "ſecret", "=", " : ", '"', "😀", "abcd", "0123456789abcdef", "AKIA", "ABCDEF", *" \n"]
     texts = ["".join(chance.choices(parts, k=40)) for _ in range(2000)]
     found = [[span for span in spans if span[0] != "random"] for spans in spans_of(spark, model, texts)]
     assert found == list(map(by_pattern, texts))
@@ -75,7 +76,8 @@ def test_held_out_accuracy(model):
 def test_odd_rows(spark, model):
     docs = documents(spark, ODD_ROWS)
     assert corpus_samples(docs).count() == 0
-    assert bag(scan_secrets(docs, model).selectExpr("doc_id", "size(spans)")) == Counter((row[0], 0) for row in ODD_ROWS)
+    found = scan_secrets(docs, model).selectExpr("doc_id", "size(spans)")
+    assert bag(found) == Counter((row[0], 0) for row in ODD_ROWS)
 
 
 def test_an_empty_table(spark):

@@ -1,3 +1,4 @@
+import random
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -17,8 +18,9 @@ VOCABULARY = "word_bpe_49k.json"
 
 
 @examples(deadline=None, database=None)
-@given(st.integers(0, 700), st.integers(0, 32), st.integers(0, 32), st.integers(1, 100), st.randoms(use_true_random=True))
-def test_any_range_of_any_numbers_comes_back(count, bits, outlier_bits, percentile, chance):
+@given(st.integers(0, 700), st.integers(0, 32), st.integers(0, 32), st.integers(1, 100), st.integers())
+def test_any_range_of_any_numbers_comes_back(count, bits, outlier_bits, percentile, seed):
+    chance = random.Random(seed)
     numbers = [chance.getrandbits(outlier_bits if chance.random() < 0.1 else bits) for _ in range(count)]
     blocks = pfor.Blocks(pfor.compress(np.array(numbers, np.uint32), percentile))
     start, stop = sorted(chance.choices(range(count + 1), k=2))
