@@ -57,7 +57,11 @@ def _combine_locally(batches: Batches) -> Batches:
 
 
 def _merge_salted(local: DataFrame) -> DataFrame:
-    """Elect the ``leader`` of each text within a salt. Only the row that holds it carries the text further."""
+    """Elect the ``leader`` of each text within a salt, and send one envoy on with the text and no members.
+
+    The members go on without the text. All of a salt's then take the same way, so a task that is run again
+    may batch them differently without harm.
+    """
     ranked = Window.partitionBy("digest", "salt", "content").orderBy(F.desc("best"))
     group = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     merged = local.withColumn("best", F.col("members")[0]).select(
@@ -66,12 +70,15 @@ def _merge_salted(local: DataFrame) -> DataFrame:
         F.sum(F.size("members")).over(group).alias("salt_size"),
         (F.row_number().over(ranked) == 1).alias("wins_salt"),
     )
-    return merged.withColumn("content", F.when(F.col("wins_salt"), F.col("content")))
+    roles = merged.selectExpr("*", "explode(IF(wins_salt, array(true, false), array(false))) AS is_envoy")
+    return roles.withColumns(
+        {"content": F.expr("IF(is_envoy, content, NULL)"), "members": F.expr("IF(is_envoy, NULL, members)")}
+    )
 
 
 def _combine_winners(salted: DataFrame) -> DataFrame:
-    """Give each salt's winner the ``verdict`` on its text. The other rows stay spread over their salts."""
-    apart = salted.withColumn("lane", F.when(~F.col("wins_salt"), F.col("salt")))
+    """Give each envoy the ``verdict`` on its text. The members stay spread over their salts."""
+    apart = salted.withColumn("lane", F.expr("IF(is_envoy, NULL, salt)"))
     ranked = Window.partitionBy("digest", "lane", "content").orderBy(F.desc("leader"), "salt")
     group = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     verdict = F.struct(
@@ -79,7 +86,7 @@ def _combine_winners(salted: DataFrame) -> DataFrame:
         F.sum("salt_size").over(group).alias("group_size"),
         (F.row_number().over(ranked) == 1).alias("wins_overall"),
     )
-    return apart.withColumn("verdict", F.when(F.col("wins_salt"), verdict)).drop("content")
+    return apart.withColumn("verdict", F.when(F.col("is_envoy"), verdict)).drop("content")
 
 
 def _tell_members(combined: DataFrame) -> DataFrame:
