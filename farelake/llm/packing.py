@@ -63,20 +63,15 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, classes: int = LENG
     """
     classes = min(classes, capacity)
     size = F.expr(f"IF(length BETWEEN 1 AND {capacity:d}, (length * {classes:d}L - 1) DIV {capacity:d} + 1, NULL)")
-    drawn = pieces.select(F.struct("*").alias("piece"), size.alias("size")).withColumn("draw", uniform("piece", seed))
-    stored = materialize(drawn.withColumn("band", F.floor(F.col("draw") * shuffle_width(pieces))))
+    numbered = pieces.select(F.struct("*").alias("piece"), size.alias("size"), F.monotonically_increasing_id())
+    stored = materialize(numbered.toDF("piece", "size", "number").withColumn("draw", uniform("piece", seed)))
     histogram = dict(stored.groupBy("size").count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-    ranked = with_preceding(stored, ["size"], "band", ["draw", "piece"], F.lit(1))
-    # The plan has a few patterns per length class at most, however many pieces there are.
-    slots = F.broadcast(_slots(pieces.sparkSession, cutting_plan(histogram, classes)))
-    placed = ranked.join(slots, "size").where("preceding >= first_rank AND preceding < end_rank")
-    assigned = placed.withColumn("sequence_id", F.expr("first_sequence + (preceding - first_rank) DIV per_sequence"))
-    sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "preceding")
-    offset = F.sum("piece.length").over(sequence) - F.col("piece.length")
+    places = _places(stored.select("number", "size", "draw", "piece.length"), cutting_plan(histogram, classes))
+    placed = stored.join(places.hint("shuffle_hash"), "number")
     piece = F.col("piece").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
-    return assigned.withColumn("offset", offset).select(piece.alias("piece")).select("piece.*")
+    return placed.select(piece.alias("piece")).select("piece.*")
 
 
 def sequences(packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -87,6 +82,18 @@ def sequences(packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -
     return parts.select("sequence_id", F.col("parts.length").alias("lengths"), padded.alias("ids"))
 
 
+def _places(pieces: DataFrame, plan: Counter[Pattern]) -> DataFrame:
+    """The ``sequence_id`` and ``offset`` for each piece's ``number``. Only these narrow rows are ranked."""
+    banded = pieces.withColumn("band", F.floor(F.col("draw") * shuffle_width(pieces)))
+    ranked = with_preceding(banded, ["size"], "band", ["draw", "number"], F.lit(1))
+    # The plan has a few patterns per length class at most, however many pieces there are.
+    slots = F.broadcast(_slots(pieces.sparkSession, plan))
+    slotted = ranked.join(slots, "size").where("preceding >= first_rank AND preceding < end_rank")
+    assigned = slotted.withColumn("sequence_id", F.expr("first_sequence + (preceding - first_rank) DIV per_sequence"))
+    sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "preceding")
+    return assigned.select("number", "sequence_id", (F.sum("length").over(sequence) - F.col("length")).alias("offset"))
+
+
 def _slots(spark: SparkSession, plan: Counter[Pattern]) -> DataFrame:
     """For each pattern and size in it, the ranks of the pieces that it takes and the sequences that they fill."""
     rows, taken, first_sequence = [], Counter(), 0

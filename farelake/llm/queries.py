@@ -60,10 +60,12 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
+def packing_layout(docs: DataFrame, with_ids: bool = False) -> DataFrame:
     """Where each piece of the documents lies in sequences of 2,048 byte-level tokens, with its ids' checksum."""
     pieces = packing.cut_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=1)
-    return packing.pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    described, ids = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"], ["ids"] if with_ids else []
+    packed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).select(*described, *ids))
+    return packed.select(*described, "sequence_id", "offset", *ids)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
