@@ -36,8 +36,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return packing_layout(docs)
+    """Give every piece of every document, with its token ids, its place in a training sequence."""
+    return packing_layout(docs, with_ids=True)
 
 
 STAGES = [
