@@ -47,7 +47,8 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking(), kee
     hashed = chunks.select(F.struct("key", "first", "lines").alias("place"), "chunk", F.xxhash64("chunk").alias("hash"))
     spans = repeated_places(hashed, keep_first).select("place.*").groupBy("key")
     removals = spans.agg(F.sort_array(F.collect_set(F.struct("first", "lines"))).alias("removed"))
-    marked = docs.select(row_key(), text()).join(materialize(removals), "key", "left")
+    # A row of removals grows with its document, so they are never broadcast, and a hash join spares sorting the texts.
+    marked = docs.select(row_key(), text()).join(materialize(removals).hint("shuffle_hash"), "key", "left")
     split = marked.withColumns({"lines": F.split("text", "\n"), "removed": F.coalesce("removed", F.array())})
     return split.select(
         "key.doc_id",
