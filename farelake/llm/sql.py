@@ -14,3 +14,35 @@ SELECT doc_id,
 FROM normalised
 WINDOW copies AS (PARTITION BY content)
 """
+
+NEAR_DUPLICATES = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id,
+           regexp_extract_all(
+               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x20\x09-\x0D]+'
+           ) AS words
+    FROM documents
+), sets AS (
+    SELECT doc_id,
+           list_distinct(list_transform(
+               range(greatest(len(words) - 4, sign(len(words)))),
+               lambda skipped: array_to_string(words[skipped + 1:skipped + 5], ' ')
+           )) AS shingles
+    FROM worded
+), members AS (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS (
+    SELECT one.doc_id, other.doc_id AS other_id
+    FROM members one JOIN members other USING (shingle)
+    GROUP BY one.doc_id, other.doc_id, one.size, other.size
+    HAVING 100 * count(*) >= 80 * (one.size + other.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS reached_id FROM sets
+    UNION
+    SELECT links.doc_id, reached_id FROM links JOIN reached ON reached.doc_id = other_id
+)
+SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(reached_id) AS component_id
+FROM sets JOIN reached USING (doc_id)
+GROUP BY doc_id
+"""
