@@ -147,7 +147,8 @@ def gold_warehouse_export(spark: SparkSession, folder: str, database: Database |
 def published_days(warehouse: Warehouse) -> DataFrame:
     """A warehouse's daily table, newest first; no rows if nothing is published yet."""
     days = warehouse.read(DAILY) if warehouse.has(DAILY) else gold.daily_metrics(_no_facts(warehouse.spark))
-    return days.drop(*AUDIT_TIMES).orderBy(F.desc("pickup_date"))
+    # The calendar bounds the days, so they are sorted without sampling or a shuffle.
+    return days.drop(*AUDIT_TIMES).coalesce(1).orderBy(F.desc("pickup_date"))
 
 
 def _no_facts(spark: SparkSession) -> DataFrame:

@@ -7,6 +7,9 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Ids and rounding make a row cost far more than its bytes suggest, so small shuffles should still feed all cores.
+TUNING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+
 
 def object_store_settings(endpoint: str) -> dict[str, str]:
     """Settings that send ``s3a://`` paths to an S3-compatible store.
@@ -21,8 +24,11 @@ def object_store_settings(endpoint: str) -> dict[str, str]:
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session, or a new one."""
-    return SparkSession.builder.appName("farelake").config(map=dict(settings or {})).getOrCreate()
+    """The running session, or a new one. ``TUNING`` applies where nothing else is set."""
+    spark = SparkSession.builder.appName("farelake").config(map=dict(settings or {})).getOrCreate()
+    for key, value in TUNING.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
