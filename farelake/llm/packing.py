@@ -15,7 +15,7 @@ from farelake.llm.batches import map_texts, offsets_of, positions_in_runs
 from farelake.llm.cutting_stock import Pattern, cutting_plan
 from farelake.llm.documents import doc_id, text, uniform
 from farelake.llm.offsets import with_preceding
-from farelake.llm.tokenizing import ID_TYPE, id_column, share_encoder
+from farelake.llm.tokenizing import ID_TYPE, id_column, shared_encoder
 from farelake.operators.skew import shuffle_width
 from farelake.sources.scratch import materialize
 
@@ -33,10 +33,10 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     A document is its ids by the ``tokenizer`` file and then ``end_id``, so a null or empty text is a piece of
     one id. All its pieces but the last fill a sequence. Every row is cut, whether its id is null or repeated.
     """
-    encoder = share_encoder(docs.sparkSession, tokenizer, end_id)
+    tokenize = shared_encoder(docs.sparkSession, tokenizer, end_id)
 
     def cut(batch: pa.RecordBatch) -> dict:
-        ids, offsets = encoder.value.encode(batch["text"])
+        ids, offsets = tokenize(batch["text"])
         doc_tokens = np.diff(offsets)
         pieces = -(-doc_tokens // capacity)
         row = np.repeat(np.arange(len(batch)), pieces)

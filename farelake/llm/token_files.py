@@ -21,7 +21,7 @@ from farelake.llm import pfor
 from farelake.llm.batches import Batches, offsets_of, text_slices
 from farelake.llm.documents import doc_id, text
 from farelake.llm.offsets import with_preceding
-from farelake.llm.tokenizing import id_column, share_encoder
+from farelake.llm.tokenizing import id_column, shared_encoder
 from farelake.operators.skew import Lookup
 from farelake.sources.scratch import materialize
 
@@ -42,12 +42,12 @@ def write_token_files(
     the end id. Null ids come first, and rows with the same id are all written, in the order of their texts' hashes.
     """
     spark = docs.sparkSession
-    encoder = share_encoder(spark, tokenizer, end_id)
+    tokenize = shared_encoder(spark, tokenizer, end_id)
 
     def files(batches: Batches) -> Iterator[tuple[list[np.ndarray], list[np.ndarray]]]:
         entries, ids = [], []
         for batch in text_slices(batches, "text"):
-            more_ids, offsets = encoder.value.encode(batch["text"])
+            more_ids, offsets = tokenize(batch["text"])
             entries.append(_document_entries(batch["doc_id"], np.diff(offsets)))
             ids.append(more_ids)
             if sum(map(len, ids)) >= file_tokens:

@@ -2,14 +2,13 @@
 
 import os
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 from pathlib import Path
 from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -33,9 +32,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def share_encoder(spark: SparkSession, path: str, end_id: int) -> "Broadcast[Encoder]":
-    """Send the vocabulary to the executors, where a Python worker keeps its encoder from task to task."""
-    return spark.sparkContext.broadcast(Encoder(Path(path).read_text(encoding="utf-8"), end_id))
+def shared_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """``Encoder.encode`` for tasks. The vocabulary is broadcast, and a worker keeps its encoder from task to task."""
+    shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"], end_id)
+        return shared.value["encoder"].encode(texts)
+
+    return encode
 
 
 def id_column(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
