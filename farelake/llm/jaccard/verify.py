@@ -46,6 +46,8 @@ def verified_links(lists: Lists, nodes: DataFrame, similarity: Similarity, spann
 
 
 def _links_in_cell(cell: pa.Table, similarity: Similarity, spanning: bool) -> pa.Table:
+    # Which links span a component depends on the order, and a task that is run again must report the same ones.
+    cell = cell.sort_by("node")
     text, probed, posted = (cell[name].combine_chunks() for name in ("text", "probed", "posted"))
     node, component = cell["node"].to_numpy(), cell["component"].to_numpy().copy()
     sets = ShingleSets.of(text, similarity.words)
