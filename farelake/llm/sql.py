@@ -23,26 +23,28 @@ WITH RECURSIVE worded AS (
                '[^\x20\x09-\x0D]+'
            ) AS words
     FROM documents
-), sets AS (
-    SELECT doc_id,
-           list_distinct(list_transform(
-               range(greatest(len(words) - 4, sign(len(words)))),
-               lambda skipped: array_to_string(words[skipped + 1:skipped + 5], ' ')
-           )) AS shingles
-    FROM worded
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
+), shingles AS (
+    SELECT DISTINCT doc_id,
+           concat_ws(' ', word, lead(word, 1) OVER onward, lead(word, 2) OVER onward, lead(word, 3) OVER onward,
+                     lead(word, 4) OVER onward) AS shingle
+    FROM placed
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n_words - 4, 1)
 ), members AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
 ), links AS (
     SELECT one.doc_id, other.doc_id AS other_id
     FROM members one JOIN members other USING (shingle)
     GROUP BY one.doc_id, other.doc_id, one.size, other.size
     HAVING 100 * count(*) >= 80 * (one.size + other.size - count(*))
 ), reached AS (
-    SELECT doc_id, doc_id AS reached_id FROM sets
+    SELECT doc_id, doc_id AS reached_id FROM documents
     UNION
     SELECT links.doc_id, reached_id FROM links JOIN reached ON reached.doc_id = other_id
 )
-SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(reached_id) AS component_id
-FROM sets JOIN reached USING (doc_id)
+SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(reached_id) AS component_id
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM members) USING (doc_id)
 GROUP BY doc_id
 """
