@@ -14,6 +14,7 @@ from math import log, log1p
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.llm.arrays import let
 from farelake.llm.documents import WORD, keep_rows, quality_labels, row_key, text
 from farelake.operators.skew import Lookup
 from farelake.sources.scratch import materialize
@@ -102,8 +103,6 @@ def text_counts(docs: DataFrame, strata: Sequence[str] = ()) -> DataFrame:
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
         }
     )
-    starts = F.slice("words", 1, F.greatest(F.size("words") - WINDOW_WORDS + 1, F.lit(0)))
-    windows = F.transform(starts, lambda _, start: F.concat_ws(" ", F.slice("words", start + 1, WINDOW_WORDS)))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
@@ -115,7 +114,7 @@ def text_counts(docs: DataFrame, strata: Sequence[str] = ()) -> DataFrame:
         "n_non_letters": F.regexp_count("text", F.lit(r"[^\p{L}\s\p{M}]")),
     }
     named = (count.cast("long").alias(name) for name, count in counts.items())
-    return parts.withColumn("windows", windows).select("key", "stratum", *named)
+    return parts.withColumn("windows", _windows(F.col("words"))).select("key", "stratum", *named)
 
 
 def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
@@ -131,6 +130,13 @@ def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
     return F.exp(F.aggregate(counts, F.struct(none.alias("term"), none.alias("total")), add_term)["total"])
 
 
+def _windows(words: Column) -> Column:
+    def window(first: Column, start: Column) -> Column:
+        return F.concat_ws(" ", first, *(words[start + step] for step in range(1, WINDOW_WORDS)))
+
+    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0))), window)
+
+
 def _words_in_repeats(windows: Column) -> Column:
     """How many words lie in windows that occur twice or more. Sorting brings equal windows together."""
 
@@ -145,8 +151,7 @@ def _words_in_repeats(windows: Column) -> Column:
         return F.struct(start.alias("last"), (state["words"] + fresh).alias("words"))
 
     entries = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    # As the argument of a lambda, the array is sorted once rather than once for each of its entries.
-    starts = F.transform(F.array(F.sort_array(entries)), repeated_starts)[0]
+    starts = let(F.sort_array(entries), repeated_starts)
     covered = F.aggregate(starts, F.struct(F.lit(-WINDOW_WORDS).alias("last"), F.lit(0).alias("words")), cover)
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered["words"]).otherwise(0)
 
