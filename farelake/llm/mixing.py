@@ -20,9 +20,7 @@ from farelake.sources.scratch import materialize, materialize_and_measure
 DIMENSIONS = ("source", "lang", "topic")
 
 _KEY_COLUMNS = ("source", "lang")
-_SWEEPS_PER_JOB, _MOST_JOBS = 6, 50
-# Fewer cells than this are raked faster without shuffles.
-_CELLS_FOR_ONE_TASK = 100_000
+_SWEEPS_PER_TEST, _MOST_TESTS = 4, 100
 
 
 @dataclass(frozen=True)
@@ -115,18 +113,24 @@ def marginals(mixed: DataFrame) -> DataFrame:
     )
 
 
-def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add the calibrated ``probability`` to a table with each ``cell`` and its ``tokens``."""
+def rake(cells: DataFrame, mixture: Mixture, cells_for_one_task: int = 100_000) -> DataFrame:
+    """Add the calibrated ``probability`` to a table with each ``cell`` and its ``tokens``.
+
+    A few cells are raked by one task, without shuffles. With more, each marginal is an aggregation and a join.
+    """
     cells, size = materialize_and_measure(cells, F.struct(F.count("*").alias("cells"), F.sum("tokens").alias("tokens")))
+    with_margin = _margin_in_one_task if size.cells <= cells_for_one_task else _margin_by_join
     for dimension, target in mixture.targets.items():
-        cells = _with_quota(cells, dimension, target, mixture.token_share * (size.tokens or 0))
-    cells = materialize(cells.withColumn("probability", F.lit(float(mixture.token_share))))
-    for _ in range(_MOST_JOBS):
-        raked = cells.coalesce(1) if size.cells <= _CELLS_FOR_ONE_TASK else cells
-        raked = raked.withColumn("before", F.col("probability"))
-        for dimension in [*mixture.targets] * _SWEEPS_PER_JOB:
-            raked = _scale_to_quota(raked, dimension)
-        cells, moved = materialize_and_measure(raked, F.expr("coalesce(max(abs(probability - before)), 0)"))
+        available = with_margin(cells, dimension, F.col("tokens"))
+        cells = _with_quota(available, dimension, target, mixture.token_share * (size.tokens or 0))
+    cells = cells.withColumn("probability", F.lit(float(mixture.token_share)))
+    for _ in range(_MOST_TESTS):
+        cells = cells.withColumn("before", F.col("probability"))
+        for dimension in [*mixture.targets] * _SWEEPS_PER_TEST:
+            expected = with_margin(cells, dimension, F.col("tokens") * F.col("probability"))
+            scaled = f"least(1, probability * coalesce(try_divide({dimension}_quota, margin), 1))"
+            cells = expected.withColumn("probability", F.expr(scaled)).drop("margin")
+        cells, moved = materialize_and_measure(cells, F.expr("coalesce(max(abs(probability - before)), 0)"))
         if moved <= mixture.tolerance:
             break
     else:
@@ -138,26 +142,31 @@ def _key_columns(topic: str | None) -> list[str]:
     return [*_KEY_COLUMNS, *([topic] if topic else [])]
 
 
+def _margin_in_one_task(cells: DataFrame, dimension: str, amount: Column) -> DataFrame:
+    """Add ``margin``: the amount in all cells with the same value of the dimension."""
+    return cells.coalesce(1).withColumn("margin", F.sum(amount).over(Window.partitionBy(f"cell.{dimension}")))
+
+
+def _margin_by_join(cells: DataFrame, dimension: str, amount: Column) -> DataFrame:
+    """The same ``margin``, without bringing the cells of a value together."""
+    # Inside a struct, null joins like any other value.
+    valued = materialize(cells).withColumn("value", F.struct(f"cell.{dimension}"))
+    margins = Lookup(valued.groupBy("value").agg(F.sum(amount).alias("margin")), ["value"])
+    return margins.join_to(valued).drop("value")
+
+
 def _with_quota(cells: DataFrame, dimension: str, target: Target, budget: float) -> DataFrame:
-    """Give each cell the tokens that its value of the dimension should have in the sample."""
+    """Turn the ``margin``, the tokens that a cell's value has, into those that it should have in the sample."""
     value = F.col("cell")[dimension]
-    same_value = Window.partitionBy(value)
-    available = F.sum("tokens").over(same_value)
     if isinstance(target, Tempered):
-        weight = F.pow(available, target.exponent)
+        weight = F.pow("margin", target.exponent)
     else:
         named = {name: float(share) for name, share in target.items() if name is not None}
         by_name = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values()))).cast("map<string, double>")
         weight = F.when(value.isNull(), float(target.get(None, 0))).otherwise(F.try_element_at(by_name, value))
     weighted, total = materialize_and_measure(
-        cells.withColumns({"weight": F.when(available > 0, weight), "sharing": F.count("*").over(same_value)}),
-        F.expr("sum(weight / sharing)"),
+        cells.withColumn("weight", F.when(F.col("margin") > 0, weight)),
+        F.expr("sum(weight * try_divide(tokens, margin))"),
     )
     quota = F.coalesce("weight", F.lit(0)) * (budget / (total or 1))
-    return weighted.select(*cells.columns, quota.alias(f"{dimension}_quota"))
-
-
-def _scale_to_quota(cells: DataFrame, dimension: str) -> DataFrame:
-    expected = f"sum(tokens * probability) OVER (PARTITION BY cell.{dimension})"
-    scaled = f"least(1, probability * coalesce(try_divide({dimension}_quota, {expected}), 1))"
-    return cells.withColumn("probability", F.expr(scaled))
+    return weighted.withColumn(f"{dimension}_quota", quota).drop("weight", "margin")

@@ -1,11 +1,12 @@
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from farelake.llm import queries
-from farelake.llm.mixing import Mixture, marginals, mix_documents, sample_mixture
+from farelake.llm.mixing import Mixture, Tempered, marginals, mix_documents, rake, sample_mixture
 from tests.llm.corpus import ODD_ROWS, bag, documents, words_of
 
 
@@ -35,6 +36,15 @@ def test_the_sample_meets_all_marginals_together(skewed):
         assert row.drawn == pytest.approx(row.expected, rel=0.12)
 
 
+@pytest.mark.parametrize("cells_for_one_task", [4, 3])
+def test_raking_gives_the_same_probabilities_by_either_plan(spark, cells_for_one_task):
+    table = list(zip(product("ab", ["en", None], ["any"]), [9, 3, 3, 1]))
+    cells = spark.createDataFrame(table, "cell struct<source: string, lang: string, topic: string>, tokens long")
+    level = Mixture({"source": Tempered(0), "lang": Tempered(0)}, token_share=0.225, tolerance=1)
+    raked = dict(rake(cells, level, cells_for_one_task).select("tokens", "probability").collect())
+    assert raked == pytest.approx({9: 0.1, 3: 0.3, 1: 0.9})
+
+
 def test_a_scarce_value_is_taken_whole_and_an_unnamed_one_not_at_all(skewed):
     sample = sample_mixture(skewed, Mixture({"source": {"books": 1}}, token_share=0.9))
     assert bag(sample) == bag(skewed.where("source = 'books'"))
