@@ -47,12 +47,12 @@ def build_lists(nodes: DataFrame, similarity: Similarity) -> Lists:
     """Index each ``node`` by its ``text``. Of two linked nodes, the larger probes a list that holds the other.
 
     A signature names two lists: itself that of the segments that have it, and its complement that of the
-    segments that have it after one deletion. Deletions that equal no segment are left out. A posting's
+    segments that have it after one deletion. Lists that no node probes are left out. A posting's
     ``company`` is the number of nodes with the very same segment.
     """
-    whole = _entries(nodes, similarity, deletions=False).groupBy("signature").agg(F.count("*").alias("n_whole"))
+    whole = _lengths(_entries(nodes, similarity, deletions=False), "n_whole")
     entries = materialize(_entries(nodes, similarity, deletions=True).join(whole, "signature"))
-    shortened = entries.where("deleted").groupBy("signature").agg(F.count("*").alias("n_deleted"))
+    shortened = _lengths(entries.where("deleted"), "n_deleted")
     at_home = entries.where("NOT guest")
     same_or_smaller = at_home.selectExpr(
         "node", "segment", "signature AS list", "int(deleted) AS point", "n_whole - int(NOT deleted) AS cost"
@@ -62,11 +62,17 @@ def build_lists(nodes: DataFrame, similarity: Similarity) -> Lists:
         .join(shortened, "signature")
         .selectExpr("node", "segment", "~signature AS list", "1 AS point", "n_deleted AS cost")
     )
-    probes = _cheapest(same_or_smaller.where("cost > 0").unionByName(larger), nodes.select("node", "size"), similarity)
+    options = same_or_smaller.where("cost > 0").unionByName(larger)
+    probes = materialize(_cheapest(options, nodes.select("node", "size"), similarity))
     postings = entries.selectExpr(
         "node", "IF(deleted, ~signature, signature) AS list", "IF(deleted, 0, n_whole) AS company"
     )
-    return Lists(materialize(probes), postings)
+    return Lists(probes, materialize(postings.join(materialize(probes.select("list").distinct()), "list")))
+
+
+def _lengths(entries: DataFrame, name: str) -> DataFrame:
+    """The entries of each signature. Joined from a table, rather than from the count itself, hot ones can be split."""
+    return materialize(entries.groupBy("signature").agg(F.count("*").alias(name)))
 
 
 def _partition(texts: pa.Array, similarity: Similarity) -> tuple[Placements, Segments]:

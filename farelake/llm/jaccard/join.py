@@ -38,8 +38,8 @@ def jaccard_components(
     with _shuffles_released(docs.sparkSession):
         corpus = _Corpus(docs, similarity, block_bytes)
         labelled = corpus.nodes.join(_components(corpus.nodes, similarity), "node")
-    leaders = labelled.groupBy("component").agg(_first_key().alias("leader"))
-    led = corpus.distinct.join(labelled.join(leaders, "component").select("key", "leader"), "key", "left")
+    leaders = Lookup(labelled.groupBy("component").agg(_first_key().alias("leader")), ["component"])
+    led = corpus.distinct.join(leaders.join_to(labelled.select("key", "component")), "key", "left")
     rows = corpus.rows_with(led.select("digest", F.coalesce("leader", "key").alias("leader")))
     return rows.selectExpr("key.doc_id", "size AS n_shingles", "leader.doc_id AS component_id", "key", "leader")
 
@@ -132,11 +132,12 @@ def _profile(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _in_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
-    """Each text's ``key``, ``size`` and ``block``. Near copies mostly share a family, which is split only if large."""
+    """Each text's ``key``, ``size`` and ``block``. Near copies mostly share a family, and so adjacent blocks."""
     texts, total = materialize_and_measure(texts.select("key", "size", "family", "bytes"), F.sum("bytes"))
     shares = texts.groupBy("family").agg(F.ceil(F.sum("bytes") * 2 / block_bytes).alias("shares"))
-    block = F.pmod(F.xxhash64("family", F.pmod(F.xxhash64("key"), "shares")), F.lit(ceil((total or 1) / block_bytes)))
-    return texts.join(shares, "family").select("key", "size", block.alias("block"))
+    blocks = ceil((total or 1) / block_bytes)
+    block = f"(pmod(xxhash64(family), {blocks}) + pmod(xxhash64(key), shares)) % {blocks} AS block"
+    return texts.join(materialize(shares), "family").selectExpr("key", "size", block)
 
 
 def _components(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -152,8 +153,8 @@ def _components(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 def _pivots(lists: Lists) -> Lists:
     """The same probes, but of each list only its most typical posting, as that is likeliest to link with the rest."""
     # A little noise breaks ties the same way in every list, so that a node meets few different pivots.
-    typical = lists.postings.groupBy("node").agg((F.avg("company") + uniform("node", 0) / 1000).alias("typicality"))
+    typical = lists.postings.groupBy("node").agg((F.sum("company") + uniform("node", 0)).alias("typicality"))
     best = F.max_by("node", "typicality").alias("pivot")
-    pivots = lists.postings.join(typical, "node").groupBy("list").agg(best)
+    pivots = materialize(lists.postings.join(typical, "node").groupBy("list").agg(best))
     pairs = materialize(lists.probes.join(pivots, "list").where("node != pivot").select("node", "pivot").distinct())
     return Lists(pairs.toDF("node", "list"), pairs.selectExpr("pivot AS node", "pivot AS list").distinct())

@@ -23,26 +23,44 @@ def verified_links(lists: Lists, nodes: DataFrame, similarity: Similarity, spann
     ``nodes`` gives each node's ``text``, ``block`` and ``component``. Nodes of one component are not compared.
     If ``spanning``, a cell merges components as it goes, and reports only the links that merge two.
     """
+    requests = _requests(lists, nodes.select("node", "block", "component"))
+    cells = requests.join(nodes.select("node", "component", "text"), "node").groupBy("row", "column")
+    schema = ", ".join(f"{name} long" for name in _LINK_COLUMNS)
+    return cells.applyInArrow(lambda cell: _links_in_cell(cell, similarity, spanning), schema)
+
+
+def _requests(lists: Lists, nodes: DataFrame) -> DataFrame:
+    """The ``row`` and ``column`` of each cell that a ``node`` must visit, and the lists that it brings along.
+
+    A list is settled once all its nodes lie in one component. In an open list, the nodes of its least component
+    visit only the blocks that hold others. Blocks are handled as bit masks, in stripes of 64.
+    """
     sides = lists.probes.selectExpr("node", "list", "true AS probes").union(
         lists.postings.selectExpr("node", "list", "false AS probes")
     )
-    members = sides.join(nodes.select("node", "block", "component"), "node")
+    members = sides.join(nodes, "node")
     by_block = members.groupBy("list", "block", "probes").agg(
         F.min("component").alias("low"), F.max("component").alias("high")
     )
-    whole_list = Window.partitionBy("list")
-    unsettled = by_block.withColumn("is_open", F.min("low").over(whole_list) < F.max("high").over(whole_list))
-    facing = unsettled.where("is_open").selectExpr("list", "NOT probes AS probes", "block AS facing", "low", "high")
-    routed = members.join(facing, ["list", "probes"]).where("low != component OR high != component")
-    requests = routed.groupBy(
-        "node", F.least("block", "facing").alias("row"), F.greatest("block", "facing").alias("column")
-    ).agg(
+    whole = Window.partitionBy("list")
+    extents = by_block.withColumns({"least": F.min("low").over(whole), "greatest": F.max("high").over(whole)})
+    facing = (
+        extents.where("least < greatest")
+        .selectExpr("*", "block DIV 64 AS stripe", "shiftleft(1L, int(block % 64)) AS bit")
+        .groupBy("list", F.expr("NOT probes AS probes"), "stripe", "least")
+        .agg(F.expr("bit_or(bit) AS any_nodes"), F.expr("bit_or(IF(high > least, bit, 0)) AS other_nodes"))
+    )
+    routed = members.join(facing, ["list", "probes"]).selectExpr(
+        "*", "IF(component = least, other_nodes, any_nodes) AS mask"
+    )
+    by_stripe = routed.where("mask != 0").groupBy("node", "block", "stripe").agg(
+        F.expr("bit_or(mask) AS mask"),
         F.expr("collect_list(list) FILTER (WHERE probes) AS probed"),
         F.expr("collect_list(list) FILTER (WHERE NOT probes) AS posted"),
     )
-    cells = requests.join(nodes.select("node", "component", "text"), "node").groupBy("row", "column")
-    schema = ", ".join(f"{name} long" for name in _LINK_COLUMNS)
-    return cells.applyInArrow(lambda cell: _links_in_cell(cell, similarity, spanning), schema)
+    visits = by_stripe.selectExpr("*", "explode(filter(sequence(0, 63), bit -> bit_get(mask, bit) = 1)) AS bit")
+    blocks = "block, stripe * 64 + bit"
+    return visits.selectExpr("node", f"least({blocks}) AS row", f"greatest({blocks}) AS column", "probed", "posted")
 
 
 def _links_in_cell(cell: pa.Table, similarity: Similarity, spanning: bool) -> pa.Table:

@@ -6,11 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from farelake.llm import queries
+from farelake.llm import queries, sql
 from farelake.llm.jaccard import Similarity, drop_near_duplicates, jaccard_components, jaccard_links
 from farelake.llm.jaccard.segments import Placements, allocate, segment_count
 from farelake.llm.jaccard.shingles import ShingleSets
-from tests.llm.corpus import ODD_ROWS, bag, documents, lower_ascii, prose, stored, words_of
+from tests.llm.corpus import ODD_ROWS, bag, by_sql, documents, lower_ascii, prose, stored, words_of
 
 
 def shingles(text, width=5):
@@ -56,15 +56,15 @@ def borderline():
     return list(enumerate(chance.sample(texts + crowd + chain, len(texts + crowd + chain)), 100))
 
 
-def test_the_query_equals_brute_force(spark, data_dir):
+def test_the_query_equals_brute_force_and_its_sql(spark, data_dir):
     folder = data_dir / "sf0.01"
     expected = brute_force([(doc["doc_id"], doc["text"]) for doc in stored(folder)])
-    assert bag(queries.near_duplicates(spark, str(folder))) == expected
+    assert bag(queries.near_duplicates(spark, str(folder))) == expected == by_sql(folder, sql.NEAR_DUPLICATES)
 
 
 def test_components_of_borderline_and_odd_rows_over_many_blocks(spark, borderline):
     rows = [*borderline, *ODD_ROWS, (None, prose(3, 31)), (6, prose(5, 59_000)), (7, "")]
-    found = jaccard_components(documents(spark, rows), block_bytes=50_000)
+    found = jaccard_components(documents(spark, rows), block_bytes=14_000)
     assert bag(found, "doc_id", "n_shingles", "component_id") == brute_force(rows)
 
 
@@ -75,7 +75,7 @@ def test_no_link_between_different_texts_is_lost(spark, borderline, similarity):
     expected = all_links([shingles(text, similarity.words) for text in first], similarity.percent)
     links, members = jaccard_links(documents(spark, borderline), similarity, block_bytes=50_000)
     assert bag(links) == Counter((*sorted([ids[one], ids[other]]), shared) for one, other, shared in expected)
-    assert bag(members, "doc_id", "text_id") == Counter((doc_id, first.get(text, doc_id)) for doc_id, text in borderline)
+    assert bag(members, "doc_id", "text_id") == Counter((own, first.get(text, own)) for own, text in borderline)
 
 
 def test_dropping_leaves_one_whole_row_of_each_group(spark):
