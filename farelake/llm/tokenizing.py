@@ -1,8 +1,9 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import re
 from array import array
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from itertools import islice
 from pathlib import Path
 from string import ascii_letters, punctuation
@@ -18,8 +19,10 @@ from farelake.llm.batches import runs_between, utf8_bytes
 ID_TYPE = np.dtype("<u4")
 
 _CACHED_WORDS, _LONGEST_CACHED_WORD = 800_000, 48
-_WORDS_PER_CALL = 4096
-_PROBE = "It's one of the  12 345 ways,\n to say   \tÉté à Köln - 'm ok... 你好 。 ".encode()
+_PROBE = "It's one of the  12 345 ways,\n to say   \tÉté à Köln - 'm ok... 你好 。 "
+
+_LATIN = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_PLAIN_WORD = re.compile(f" ?[{_LATIN}]+")
 
 # Control bytes, the space, and the first bytes of all other white space in UTF-8.
 _MAY_BE_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -63,6 +66,7 @@ class Encoder:
         self._tokenizer: Tokenizer | None = None
         self._by_words = True
         self._known: dict[bytes, bytes] = {}
+        self._spelling: dict[int, str] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the offsets of the texts in them."""
@@ -88,10 +92,20 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._learn_spelling()
         word_by_word, _ = self.encode(pa.array([_PROBE]))
-        self._by_words = [word_by_word[:-1].tobytes()] == list(self._tokenize([_PROBE]))
+        self._by_words = word_by_word[:-1].tolist() == self._whole(_PROBE)
+        self._known.clear()
+
+    def _learn_spelling(self) -> None:
+        """How the tokenizer writes each Latin-1 letter, and the space before a word, for its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def spelled(text: str) -> str:
+            text = normalizer.normalize_str(text) if normalizer else text
+            return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+        self._spelling = {ord(letter): spelled(letter) for letter in _LATIN} | {ord(" "): spelled(" a")[:-1]}
 
     def _look_up(self, words: Sequence[bytes]) -> list[bytes]:
         known = self._known
@@ -100,15 +114,18 @@ class Encoder:
             for word in list(islice(reversed(known), len(known) - _CACHED_WORDS * 3 // 4)):
                 del known[word]
         found = list(map(known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._tokenize([words[place] for place in missing])):
-            found[place] = ids
-            if len(words[place]) <= _LONGEST_CACHED_WORD:
-                known[words[place]] = ids
+        for place in [place for place, ids in enumerate(found) if ids is None]:
+            word = words[place]
+            found[place] = array("I", self._ids(word.decode(errors="replace"))).tobytes()
+            if len(word) <= _LONGEST_CACHED_WORD:
+                known[word] = found[place]
         return found
 
-    def _tokenize(self, texts: Sequence[bytes]) -> Iterator[bytes]:
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            some = [text.decode(errors="replace") for text in texts[start : start + _WORDS_PER_CALL]]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+    def _ids(self, text: str) -> list[int]:
+        """A word of plain letters needs no splitting and goes straight to the model, in a third of the time."""
+        if self._by_words and _PLAIN_WORD.fullmatch(text):
+            return [token.id for token in self._tokenizer.model.tokenize(text.translate(self._spelling))]
+        return self._whole(text)
+
+    def _whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids

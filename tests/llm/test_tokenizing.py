@@ -32,6 +32,14 @@ def test_cached_words_give_the_ids_of_whole_texts(vocabulary, monkeypatch):
     assert encode(encoder, ["", ""]) == [[7], [7]]
 
 
+@pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_of_any_latin_letters_give_the_ids_of_whole_texts(vocabulary):
+    chance = random.Random(0)
+    texts = ["".join(chance.choices([*map(chr, range(0x41, 0x250)), *" " * 100], k=60)) for _ in range(2000)]
+    encoder = Encoder(Path(tokenizer_file(vocabulary)).read_text(), end_id=7)
+    assert encode(encoder, texts) == whole_text_ids(vocabulary, texts, 7)
+
+
 def test_a_tokenizer_that_does_not_split_at_words_gets_whole_texts():
     definition = json.loads(Path(tokenizer_file("byte_bpe_50k.json")).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
