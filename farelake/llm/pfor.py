@@ -26,33 +26,48 @@ _HEADER = np.dtype([("count", "<u8"), ("high_bytes", "u1")])
 _INDEX = np.dtype([("minimum", "<u4"), ("first_plane", "<u4"), ("first_exception", "<u4")])
 
 
-def compress(numbers: np.ndarray, percentile: float = 90) -> bytes:
-    """Pack each block so that at least ``percentile`` percent of its numbers need no exception."""
-    if not 0 < percentile <= 100:
-        raise ValueError("percentile must be above 0 and at most 100")
-    filler = np.repeat(numbers[-1:], -len(numbers) % BLOCK)
-    blocks = np.concatenate([numbers, filler]).astype(np.uint32, copy=False).reshape(-1, BLOCK)
-    minima = blocks.min(axis=1)
-    blocks -= minima[:, None]
-    rank = ceil(BLOCK * percentile / 100) - 1
-    _, widths = np.frexp(np.partition(blocks, rank, axis=1)[:, rank])
-    exceptions = np.flatnonzero(blocks > ((1 << widths.astype(np.int64)) - 1).astype(np.uint32)[:, None])
-    high_parts = blocks.ravel()[exceptions] >> widths[exceptions // BLOCK]
-    high_type = np.min_scalar_type(high_parts.max(initial=0)).newbyteorder("<")
-
-    index = np.zeros(len(blocks) + 1, _INDEX)
-    index["minimum"][:-1] = minima
-    index["first_plane"] = offsets_of(widths)
-    index["first_exception"] = np.searchsorted(exceptions, np.arange(len(index)) * BLOCK)
-    planes = np.empty((widths.sum(), _PLANE_BYTES), np.uint8)
-    for bit in range(widths.max(initial=0)):
-        if bit % 8 == 0:
-            byte = (blocks >> bit).astype(np.uint8)
-        wide = np.flatnonzero(widths > bit)
-        planes[index["first_plane"][wide] + bit] = np.packbits(byte & (1 << bit % 8)).reshape(-1, _PLANE_BYTES)[wide]
-    header = np.array((len(numbers), high_type.itemsize), _HEADER)
-    sections = (header, index, planes, (exceptions % BLOCK).astype(np.uint8), high_parts.astype(high_type))
-    return b"".join(section.tobytes() for section in sections)
+class Compressor:
+    """Packs numbers as they come, so that at least ``percentile`` percent of each block need no exception."""
+
+    def __init__(self, percentile: float = 90) -> None:
+        if not 0 < percentile <= 100:
+            raise ValueError("percentile must be above 0 and at most 100")
+        self.count = 0
+        self._rank = ceil(BLOCK * percentile / 100) - 1
+        self._waiting = np.empty(0, np.uint32)
+        self._packed: list[tuple[np.ndarray, ...]] = []
+
+    def add(self, numbers: np.ndarray) -> None:
+        self.count += len(numbers)
+        numbers = np.concatenate([self._waiting, numbers], dtype=np.uint32)
+        whole_blocks, self._waiting = np.split(numbers, [len(numbers) // BLOCK * BLOCK])
+        self._packed.append(self._pack(whole_blocks))
+
+    def finish(self) -> bytes:
+        """The bytes of all numbers so far. The last block is filled up with its own numbers."""
+        last = self._pack(np.resize(self._waiting, BLOCK if len(self._waiting) else 0))
+        minima, widths, patches, planes, positions, high_parts = map(np.concatenate, zip(*self._packed, last))
+        index = np.rec.fromarrays([np.append(minima, 0), offsets_of(widths), offsets_of(patches)], dtype=_INDEX)
+        high_type = np.min_scalar_type(high_parts.max(initial=0)).newbyteorder("<")
+        header = np.array((self.count, high_type.itemsize), _HEADER)
+        return b"".join(part.tobytes() for part in (header, index, planes, positions, high_parts.astype(high_type)))
+
+    def _pack(self, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The minimum, width and number of exceptions of each block, and then the three sections of their data."""
+        minima = numbers.reshape(-1, BLOCK).min(axis=1)
+        blocks = numbers.reshape(-1, BLOCK) - minima[:, None]
+        _, widths = np.frexp(np.partition(blocks, self._rank, axis=1)[:, self._rank])
+        high_bits = blocks >> widths.astype(np.uint32)[:, None]
+        patched, positions = np.divmod(np.flatnonzero(high_bits > 0), BLOCK)
+
+        first_planes, planes = offsets_of(widths), np.empty((widths.sum(), _PLANE_BYTES), np.uint8)
+        for bit in range(widths.max(initial=0)):
+            if bit % 8 == 0:
+                byte = (blocks >> bit).astype(np.uint8)
+            wide = np.flatnonzero(widths > bit)
+            planes[first_planes[wide] + bit] = np.packbits(byte & (1 << bit % 8)).reshape(-1, _PLANE_BYTES)[wide]
+        patches = np.bincount(patched, minlength=len(blocks))
+        return minima, widths, patches, planes, positions.astype(np.uint8), high_bits[patched, positions]
 
 
 class Sections:

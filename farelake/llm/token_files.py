@@ -44,23 +44,22 @@ def write_token_files(
     spark = docs.sparkSession
     tokenize = shared_encoder(spark, tokenizer, end_id)
 
-    def files(batches: Batches) -> Iterator[tuple[list[np.ndarray], list[np.ndarray]]]:
-        entries, ids = [], []
+    def files(batches: Batches) -> Iterator[tuple[np.ndarray, pfor.Compressor]]:
+        entries, tokens = [], pfor.Compressor(percentile)
         for batch in text_slices(batches, "text"):
-            more_ids, offsets = tokenize(batch["text"])
+            ids, offsets = tokenize(batch["text"])
             entries.append(_document_entries(batch["doc_id"], np.diff(offsets)))
-            ids.append(more_ids)
-            if sum(map(len, ids)) >= file_tokens:
-                yield entries, ids
-                entries, ids = [], []
+            tokens.add(ids)
+            if tokens.count >= file_tokens:
+                yield np.concatenate(entries), tokens
+                entries, tokens = [], pfor.Compressor(percentile)
         if entries:
-            yield entries, ids
+            yield np.concatenate(entries), tokens
 
     def encode(batches: Batches) -> Batches:
-        for number, (entries, ids) in enumerate(files(batches)):
-            documents, tokens = np.concatenate(entries), np.concatenate(ids)
-            header = np.array((TaskContext.get().partitionId(), number, len(documents), len(tokens)), _HEADER)
-            body = header.tobytes() + documents.tobytes() + pfor.compress(tokens, percentile)
+        for number, (documents, tokens) in enumerate(files(batches)):
+            header = np.array((TaskContext.get().partitionId(), number, len(documents), tokens.count), _HEADER)
+            body = header.tobytes() + documents.tobytes() + tokens.finish()
             yield pa.record_batch({"content": [body + _checksum(body)]})
 
     # The partition id lets a row that is repeated very often spread over several ranges.

@@ -17,12 +17,19 @@ from tests.llm.corpus import ODD_ROWS, as_bytes, bag, documents, stored, whole_t
 VOCABULARY = "word_bpe_49k.json"
 
 
+def compressed(numbers, percentile):
+    compressor = pfor.Compressor(percentile)
+    for part in np.array_split(numbers, 3):
+        compressor.add(part)
+    return pfor.Blocks(compressor.finish())
+
+
 @examples(deadline=None, database=None)
 @given(st.integers(0, 700), st.integers(0, 32), st.integers(0, 32), st.integers(1, 100), st.integers())
 def test_any_range_of_any_numbers_comes_back(count, bits, outlier_bits, percentile, seed):
     chance = random.Random(seed)
     numbers = [chance.getrandbits(outlier_bits if chance.random() < 0.1 else bits) for _ in range(count)]
-    blocks = pfor.Blocks(pfor.compress(np.array(numbers, np.uint32), percentile))
+    blocks = compressed(np.array(numbers, np.uint32), percentile)
     start, stop = sorted(chance.choices(range(count + 1), k=2))
     assert blocks.read().tolist() == numbers and blocks.read(start, stop).tolist() == numbers[start:stop]
 
@@ -30,7 +37,7 @@ def test_any_range_of_any_numbers_comes_back(count, bits, outlier_bits, percenti
 def test_outliers_do_not_widen_their_block():
     numbers = 1000 + np.arange(256, dtype=np.uint32) % 8
     numbers[[5, 77, 200]] = 2**32 - 1
-    assert pfor.Blocks(pfor.compress(numbers)).index.tolist() == [(1000, 0, 0), (1000, 3, 2), (0, 6, 3)]
+    assert compressed(numbers, 90).index.tolist() == [(1000, 0, 0), (1000, 3, 2), (0, 6, 3)]
 
 
 def test_the_query_reads_back_what_the_tokenizer_gives(spark, data_dir):
