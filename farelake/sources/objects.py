@@ -4,6 +4,8 @@ Spark's own readers pass over every file and folder whose name starts with ``_``
 one process. These functions see every object. They reach the store through Arrow's file systems.
 """
 
+from __future__ import annotations
+
 import io
 import sys
 from collections.abc import Callable, Iterator

@@ -1,11 +1,16 @@
 """Exports and lakes as files on disk. Their contents are made up for the tests."""
 
+import subprocess
+import sys
+
 import pytest
+from pyspark import cloudpickle
 
 from farelake.plans.publish import PublishReport, publish_csv, published_rows
 from farelake.reports.delivery import lake_inventory
 from farelake.sources.csv_exports import read_lines
 from farelake.sources.lake import open_lake
+from farelake.sources.objects import ObjectFolder
 from farelake.sources.topic import open_topic
 from tests.support import plain
 from tests.support.compare import tuples
@@ -61,6 +66,12 @@ def test_names_that_spark_hides_are_objects_like_any_other(spark, tmp_path):
     assert numbered[0] == numbered[1]
 
 
+def test_tasks_reach_a_folder_without_having_the_package(tmp_path):
+    task = "import pickle, sys; sys.modules['farelake'] = None; pickle.load(sys.stdin.buffer).file_system()"
+    folder = ObjectFolder("file", "", str(tmp_path))
+    subprocess.run([sys.executable, "-c", task], input=cloudpickle.dumps(folder), check=True)
+
+
 def test_the_inventory_and_the_refresh_agree_about_a_lone_marker(spark, tmp_path):
     write_files(tmp_path, {"raw/_SUCCESS": ""})
     lake = open_lake(spark, str(tmp_path))
