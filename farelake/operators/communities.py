@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from farelake.sources.scratch import materialize_and_measure
 
 _STEPS_PER_TEST = 5
+_SCRAP_SHARE = 0.02
 # The merging runs in one process, and refuses graphs with more links between groups than this.
 _MOST_GROUP_LINKS = 1_000_000
 
@@ -25,8 +26,9 @@ def communities(
 
     Every node starts alone, and in each step joins the neighbouring group in which modularity gains most,
     until the nodes that would still move hold at most ``tolerance`` of all weight. Groups then merge while
-    that raises modularity, and until each keeps more than ``internal_share`` of the weight that starts in it.
-    A higher ``resolution`` gives smaller communities. With whole weights the result is repeatable.
+    that raises modularity, while scraps are left that have any link to others, and until more than
+    ``internal_share`` of all weight lies inside communities. A higher ``resolution`` gives smaller ones.
+    With whole weights the result is repeatable.
 
     The links may be many, but a community's nodes pass through one window, which suits a grid of cells.
     """
@@ -53,24 +55,24 @@ def communities(
 def _merge_groups(flows: Sequence[tuple], penalty: float, internal_share: float) -> dict[Hashable, Hashable]:
     """The community of each group, from the ``(start, end, weight)`` of the flows between groups."""
     community = {group: group for flow in flows for group in flow[:2]}
+    total = sum(weight for _, _, weight in flows)
     while True:
-        leaving, staying, volume, between = Counter(), Counter(), Counter(), Counter()
+        volume, between = Counter(), Counter()
         for start, end, weight in flows:
-            one, other = community[start], community[end]
-            leaving[one] += weight
+            one, other = sorted((community[start], community[end]))
             volume[one] += weight
             volume[other] += weight
-            if one == other:
-                staying[one] += weight
-            else:
-                between[min(one, other), max(one, other)] += weight
+            if one != other:
+                between[one, other] += weight
         gains = {pair: weight - penalty * volume[pair[0]] * volume[pair[1]] for pair, weight in between.items()}
         if max(gains.values(), default=0) <= 0:
-            leaky = {own for pair in gains for own in pair if staying[own] <= internal_share * leaving[own]}
-            if not leaky:
+            scraps = {own for pair in gains for own in pair if volume[own] < _SCRAP_SHARE * volume.total()}
+            if scraps:
+                # A scrap has too little weight for modularity to place it, so it goes where most of its weight does.
+                smallest = min(scraps, key=lambda own: (volume[own], own))
+                gains = {pair: weight for pair, weight in between.items() if smallest in pair}
+            elif not gains or between.total() < (1 - internal_share) * total:
                 return community
-            smallest = min(leaky, key=lambda own: (volume[own], own))
-            gains = {pair: gain for pair, gain in gains.items() if smallest in pair}
         kept, absorbed = max(gains, key=lambda pair: (gains[pair], pair))
         community = {group: kept if own == absorbed else own for group, own in community.items()}
 

@@ -78,7 +78,7 @@ def test_districts_cover_every_cell_and_add_up(result, data):
         n = row["district_id"]
         assert (row["district_cells"], row["district_rides"]) == (sizes[n], rides[n])
         assert row["internal_share"] == (pytest.approx(internal[n] / rides[n]) if rides[n] else None)
-        assert row["internal_share"] > 0.5
+    assert 2 * internal.total() > len(routes) or not routes
 
 
 @runs(analytics.mobility_districts, on=["typical"])
@@ -88,3 +88,10 @@ def test_districts_follow_the_flows_better_than_the_boroughs(result, data):
     borough = {route(ride)[0]: ride["borough_approximation"] for ride in data.sql("rides")}
     routes = ride_routes(data)
     assert modularity(routes, district.get) > 1.5 * modularity(routes, borough.get)
+
+
+@runs(analytics.mobility_districts, on=["typical"])
+def test_districts_are_neither_scraps_nor_the_whole_city(result):
+    districts = set(tuples(result, "district_id", "district_rides", "internal_share"))
+    connected = [rides for _, rides, internal_share in districts if internal_share < 1]
+    assert 0.02 < min(connected) / sum(connected) and max(connected) / sum(connected) < 0.6
