@@ -6,7 +6,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 
 Batches = Iterator[pa.RecordBatch]
@@ -62,6 +61,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def hash_weights(count: int) -> np.ndarray:
+    """Fixed odd numbers that look random, by which to hash a sequence as a weighted sum."""
+    return scramble(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets of the texts in them."""
     wide = texts.cast(pa.large_binary())
@@ -70,6 +74,14 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def byte_hashes(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each non-empty value, the same in every task: its bytes, each weighted by its position."""
+    data, offsets = utf8_bytes(values)
+    lengths = np.diff(offsets)
+    terms = hash_weights(lengths.max(initial=0))[positions_in_runs(lengths)] * (data + np.uint64(1))
+    return scramble(np.add.reduceat(terms, offsets[:-1]))
+
+
 def runs_between(data: np.ndarray, edges: np.ndarray) -> pa.Array:
     """The bytes from each edge to the next, without copying them."""
     return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
@@ -97,6 +109,4 @@ class Words:
         return Words(coded.indices.to_numpy(), coded.dictionary, np.diff(np.searchsorted(edges[word_runs], offsets)))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, which is the same in every task."""
-        distinct = map(xxhash.xxh3_64_intdigest, self.vocabulary.to_numpy(zero_copy_only=False))
-        return np.fromiter(distinct, np.uint64, len(self.vocabulary))[self.codes]
+        return byte_hashes(self.vocabulary)[self.codes]

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from farelake.llm.batches import Words, offsets_of, positions_in_runs, scramble
+from farelake.llm.batches import Words, hash_weights, offsets_of, positions_in_runs, scramble
 
 _WORD_CLASSES = bytes(byte not in b" \t\n\x0b\x0c\r" for byte in range(256))
 
@@ -57,12 +57,10 @@ class ShingleSets:
 
         counts = np.maximum(words.per_text - width + 1, words.per_text > 0)
         starts = np.repeat(slots[:-1], counts) + positions_in_runs(counts)
-        windows = pa.py_buffer(sliding_window_view(word_codes, width)[starts].ravel())
-        coded = pa.Array.from_buffers(pa.binary(4 * width), len(starts), [None, windows]).dictionary_encode()
-        codes = coded.indices.to_numpy()
-        weights = scramble(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)
-        hash_of_code = np.empty(len(coded.dictionary), np.uint64)
-        hash_of_code[codes] = scramble(sum(word_hashes[starts + place] * weights[place] for place in range(width)))
+        hashes = scramble((sliding_window_view(word_hashes, width) @ hash_weights(width))[starts])
+        codes = exact_codes(sliding_window_view(word_codes, width), starts, hashes)
+        hash_of_code = np.empty_like(hashes)
+        hash_of_code[codes] = hashes
 
         members = np.sort(np.repeat(np.arange(len(texts)) << 32, counts) | codes)
         members = members[np.diff(members, prepend=-1) > 0]
@@ -72,3 +70,22 @@ class ShingleSets:
     def members(self, rows: np.ndarray) -> np.ndarray:
         """The positions in ``codes`` and ``hashes`` of the shingles of these sets, set after set."""
         return np.repeat(self.starts[rows], self.sizes[rows]) + positions_in_runs(self.sizes[rows])
+
+
+def exact_codes(windows: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """A number for each of the windows at ``starts``, which is the same exactly for equal ones.
+
+    One sort of their hashes, with their places in the low bits, brings equal windows together. In the rare
+    case that different ones meet too, the windows themselves go through a dictionary.
+    """
+    bits = np.uint64(len(starts).bit_length())
+    ranked = np.sort(hashes >> bits << bits | np.arange(len(starts), dtype=np.uint64))
+    high = ranked >> bits
+    order, is_first = (ranked - (high << bits)).view(np.int64), np.diff(high, prepend=~high[:1]) != 0
+    again = np.flatnonzero(~is_first)
+    if (windows[starts[order[again]]] != windows[starts[order[again - 1]]]).any():
+        rows = pa.Array.from_buffers(pa.binary(windows[0].nbytes), len(starts), [None, pa.py_buffer(windows[starts])])
+        return rows.dictionary_encode().indices.to_numpy()
+    codes = np.empty(len(starts), np.int64)
+    codes[order] = np.cumsum(is_first) - 1
+    return codes

@@ -9,7 +9,7 @@ import pytest
 from farelake.llm import queries, sql
 from farelake.llm.jaccard import Similarity, drop_near_duplicates, jaccard_components, jaccard_links
 from farelake.llm.jaccard.segments import Placements, allocate, segment_count
-from farelake.llm.jaccard.shingles import ShingleSets
+from farelake.llm.jaccard.shingles import ShingleSets, exact_codes
 from tests.llm.corpus import ODD_ROWS, bag, by_sql, documents, lower_ascii, prose, stored, words_of
 
 
@@ -93,6 +93,13 @@ def test_texts_without_words_have_empty_sets():
     assert ShingleSets.of(pa.array(["", " \n"]), 5).sizes.tolist() == [0, 0]
 
 
+@pytest.mark.parametrize("hashes", [[5, 9, 5, 7], [5, 5, 5, 5]])
+def test_shingles_are_told_apart_even_if_their_hashes_collide(hashes):
+    windows = np.array([[1, 2], [2, 1], [1, 2], [1, 3]], np.int32)
+    codes = exact_codes(windows, np.arange(4), np.array(hashes, np.uint64) << np.uint64(32))
+    assert codes[0] == codes[2] and len(set(codes)) == 3
+
+
 @pytest.mark.parametrize("percent", [30, 80, 100])
 def test_every_possible_pair_of_sizes_meets_in_the_larger_ones_band(percent):
     similarity, sizes = Similarity(percent=percent), np.arange(400)
