@@ -76,13 +76,16 @@ def _links_in_cell(cell: pa.Table, similarity: Similarity, spanning: bool) -> pa
     starts, ends = (np.searchsorted(posted_lists[order], probed_lists, side) for side in ("left", "right"))
     offsets = offsets_of(probed.value_lengths().to_numpy())
 
+    # A set cannot share the shingles that only it has in the cell, which rules out most near misses unseen.
+    sharable = np.add.reduceat(np.bincount(sets.codes)[sets.codes] > 1, sets.starts, dtype=np.int64)
     is_own = np.zeros(len(sets.codes), bool)
     links = []
     for row in np.flatnonzero(np.diff(offsets)):
         own = slice(offsets[row], offsets[row + 1])
         lengths = ends[own] - starts[own]
         others = holders[np.repeat(starts[own], lengths) + positions_in_runs(lengths)]
-        others = np.unique(others[component[others] != component[row]])
+        others = np.flatnonzero((np.bincount(others, minlength=len(cell)) > 0) & (component != component[row]))
+        others = others[similarity.links(sharable[others].clip(max=sharable[row]), sets.sizes[row], sets.sizes[others])]
         if not len(others):
             continue
         own_codes = sets.codes[sets.starts[row] :][: sets.sizes[row]]
