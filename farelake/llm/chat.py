@@ -16,15 +16,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.arrays import stretch
+from farelake.llm.offsets import with_preceding
+from farelake.operators.skew import Lookup
+from farelake.sources.scratch import materialize
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
+# Some 250,000 tokens, and little enough for a task to hold many parts at once.
+PART_BYTES = 1 << 20
+
 # A fold copies its state at every step, so long conversations are folded in stretches of this many turns.
 _FOLD_TURNS = 128
 
 
 def format_conversations(
-    turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int | None = None
+    turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``conv_id``, ``part``, ``formatted`` and ``mask``.
 
@@ -32,20 +38,23 @@ def format_conversations(
     Exactly the texts of ``loss_roles`` do. Null texts and roles are empty, and rows without a ``conv_id`` form
     one conversation. Rows without a turn number come last, ties go by role and text, and repeated rows stay.
 
-    A conversation makes one row, part 0, and must fit in one. Where conversations may be endless,
-    ``turns_per_part`` cuts them by turn number into parts, which different tasks format.
+    A conversation of up to ``part_bytes``, markers included, makes one row, part 0, which ``is_whole``. A longer
+    one is cut between turns into ascending parts of about that size, which different tasks format. Each part
+    is a well-formed text by itself, and no turn is split or left out.
     """
+    if part_bytes < 1:
+        raise ValueError("part_bytes must be positive")
     entry = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
         *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
     )
-    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
-    entries = turns.select("conv_id", part.alias("part"), entry.alias("entry"))
-    ordered = entries.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("entry")).alias("turns"))
+    # Inside a struct, a null id joins like any other.
+    entries = _in_parts(turns.select(F.struct("conv_id").alias("talk"), entry.alias("entry")), part_bytes)
+    ordered = entries.groupBy("talk", "part", "is_whole").agg(F.sort_array(F.collect_list("entry")).alias("turns"))
     merged = ordered.withColumn("blocks", _merge_roles(F.col("turns")))
     masked = merged.withColumn("mask", _render(F.col("blocks"), loss_roles))
-    return masked.select("conv_id", "part", F.concat_ws("", "mask.text").alias("formatted"), "mask")
+    return masked.select("talk.conv_id", "part", "is_whole", F.concat_ws("", "mask.text").alias("formatted"), "mask")
 
 
 def read_turns(formatted: Column) -> Column:
@@ -75,6 +84,22 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", "<$1|")
 
 
+def _in_parts(entries: DataFrame, part_bytes: int) -> DataFrame:
+    """Give each ``entry`` of a ``talk`` its ``part``. Only the turns of long talks are sorted for this, by ranges."""
+    size = F.octet_length("entry.text").cast("long") + F.octet_length("entry.role") + len(f"{START}\n{END}")
+    sizes = entries.groupBy("talk").agg(F.sum(size).alias("bytes"))
+    long_talks = Lookup(sizes.where(F.col("bytes") > part_bytes).select("talk"), ["talk"])
+    whole = long_talks.join_to(entries, "left_anti").selectExpr("talk", "entry", "0L AS part", "true AS is_whole")
+    if not long_talks.size:
+        return whole
+    # The partition id lets a turn that is repeated very often spread over several ranges.
+    long_turns = long_talks.join_to(entries, "left_semi").withColumn("origin", F.spark_partition_id())
+    ranged = long_turns.repartitionByRange("talk", "entry", "origin")
+    banded = materialize(ranged.select("talk", "entry", F.spark_partition_id().alias("band")))
+    placed = with_preceding(banded, ["talk"], "band", ["entry"], size)
+    return whole.union(placed.selectExpr("talk", "entry", f"preceding DIV {part_bytes:d}", "false"))
+
+
 def _merge_roles(turns: Column) -> Column:
     """Blocks of a ``role`` and the ``texts`` of its adjacent turns. A block may go on in the next stretch."""
 

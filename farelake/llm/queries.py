@@ -1,5 +1,10 @@
 """Each operator as a function of ``(spark, folder)``, to try it on the Parquet tables of a corpus."""
 
+from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +20,7 @@ from farelake.llm import (
     secret_scan,
     token_files,
 )
+from farelake.llm.batches import Batches, text_slices
 from farelake.llm.markov import RandomnessModel
 from farelake.llm.tokenizing import tokenizer_file
 from farelake.sources.scratch import scratch_folder
@@ -82,14 +88,49 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
     """Sizes and digests of the turns and of the text under the loss mask, read back from formatted conversations."""
     read = formatted.withColumns({"turns": chat.read_turns(F.col("formatted")), "loss": chat.loss_text(F.col("mask"))})
     listed = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read.select(
-        "conv_id",
+    parts = read.select(
+        F.col("conv_id").cast("long"),
+        "part",
+        "is_whole",
         F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.concat_ws("", listed), 256).alias("turns_sha256"),
+        F.concat_ws("", listed).cast("binary").alias("turns"),
         F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
+        F.col("loss").cast("binary"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+    whole = parts.where("is_whole").select(
+        "conv_id",
+        "n_turns",
+        F.sha2("turns", 256).alias("turns_sha256"),
+        "loss_chars",
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+    cut = parts.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.unionByName(cut.mapInArrow(_digest_parts, whole.schema.toNullable()))
+
+
+def _digest_parts(batches: Batches) -> Batches:
+    """SHA-256 cannot be put together from pieces, so the ordered parts of a conversation stream through it."""
+    parts = (part for batch in text_slices(batches, "turns") for part in batch.to_pylist())
+    for conv_id, own_parts in groupby(parts, itemgetter("conv_id")):
+        turns, loss, n_turns, loss_chars, formatted_chars = sha256(), sha256(), 0, 0, 0
+        for part in own_parts:
+            turns.update(part["turns"])
+            loss.update(part["loss"])
+            n_turns += part["n_turns"]
+            loss_chars += part["loss_chars"]
+            formatted_chars += part["formatted_chars"]
+        yield pa.record_batch(
+            {
+                "conv_id": pa.array([conv_id], pa.int64()),
+                "n_turns": [n_turns],
+                "turns_sha256": [turns.hexdigest()],
+                "loss_chars": [loss_chars],
+                "loss_sha256": [loss.hexdigest()],
+                "formatted_chars": [formatted_chars],
+            }
+        )
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.chat import START, format_conversations, loss_text, read_turns
 from farelake.llm.queries import chat_digests, table
-from tests.llm.corpus import stored
+from tests.llm.corpus import bag, stored
 
 
 def read_back(spark, rows, **options):
@@ -52,8 +52,25 @@ def test_nulls_ties_and_repeated_rows(spark):
 
 
 def test_endless_conversations_can_be_cut_into_parts(spark):
-    parts = read_back(spark, [(1, number, "user", str(number)) for number in range(5)], turns_per_part=2)
-    assert [[turn.text for turn in part.turns] for part in parts] == [["0", "1"], ["2", "3"], ["4"]]
+    two_turns = 2 * len("<|im_start|>user\n0<|im_end|>\n")
+    rows = [(1, number, "user", str(number)) for number in range(5)] + [(2, 0, "user", "a"), (2, 9, "user", "b")]
+    parts = read_back(spark, rows, part_bytes=two_turns)
+    assert [[turn.text for turn in part.turns] for part in parts] == [["0", "1"], ["2", "3"], ["4"], ["a", "b"]]
+    assert [(part.part, part.is_whole) for part in parts] == [(0, False), (1, False), (2, False), (0, True)]
+
+
+def test_hot_conversations_stay_complete_and_in_order_in_small_parts(spark, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(1, number, ("user", "assistant")[number % 3 > 0], f"é <|{number}") for number in range(900)]
+    rows += [(2, 0, "assistant", "again")] * 900 + [(None, None, "user", str(number)) for number in range(900)]
+    rows += [(3, 0, "assistant", "short"), (4, 0, "assistant", "x" * 2050), (4, 1, None, None)]
+    random.Random(0).shuffle(rows)
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    cut = format_conversations(turns, part_bytes=2000)
+    assert cut.agg(F.max(F.octet_length("formatted"))).first()[0] < 2200
+    in_parts, whole = (chat_digests(talks).drop("formatted_chars") for talks in (cut, format_conversations(turns)))
+    assert bag(in_parts) == bag(whole)
+    assert dict(in_parts.select("conv_id", "n_turns").collect()) == {1: 900, 2: 900, None: 900, 3: 1, 4: 2}
 
 
 def test_an_empty_table(spark):
