@@ -142,16 +142,22 @@ def _key_columns(topic: str | None) -> list[str]:
     return [*_KEY_COLUMNS, *([topic] if topic else [])]
 
 
+def _addend(amount: Column) -> Column:
+    """Sums of decimals, unlike those of doubles, do not depend on the order in which tasks deliver the cells."""
+    return amount.cast("decimal(38, 18)")
+
+
 def _margin_in_one_task(cells: DataFrame, dimension: str, amount: Column) -> DataFrame:
     """Add ``margin``: the amount in all cells with the same value of the dimension."""
-    return cells.coalesce(1).withColumn("margin", F.sum(amount).over(Window.partitionBy(f"cell.{dimension}")))
+    margin = F.sum(_addend(amount)).over(Window.partitionBy(f"cell.{dimension}"))
+    return cells.coalesce(1).withColumn("margin", margin.cast("double"))
 
 
 def _margin_by_join(cells: DataFrame, dimension: str, amount: Column) -> DataFrame:
     """The same ``margin``, without bringing the cells of a value together."""
     # Inside a struct, null joins like any other value.
     valued = materialize(cells).withColumn("value", F.struct(f"cell.{dimension}"))
-    margins = Lookup(valued.groupBy("value").agg(F.sum(amount).alias("margin")), ["value"])
+    margins = Lookup(valued.groupBy("value").agg(F.sum(_addend(amount)).cast("double").alias("margin")), ["value"])
     return margins.join_to(valued).drop("value")
 
 
@@ -164,9 +170,10 @@ def _with_quota(cells: DataFrame, dimension: str, target: Target, budget: float)
         named = {name: float(share) for name, share in target.items() if name is not None}
         by_name = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values()))).cast("map<string, double>")
         weight = F.when(value.isNull(), float(target.get(None, 0))).otherwise(F.try_element_at(by_name, value))
-    weighted, total = materialize_and_measure(
-        cells.withColumn("weight", F.when(F.col("margin") > 0, weight)),
-        F.expr("sum(weight * try_divide(tokens, margin))"),
+    weighted, heaviest = materialize_and_measure(
+        cells.withColumn("weight", F.when(F.col("margin") > 0, weight)), F.max("weight")
     )
-    quota = F.coalesce("weight", F.lit(0)) * (budget / (total or 1))
+    relative = F.coalesce("weight", F.lit(0)) / (heaviest or 1)
+    [total] = weighted.agg(F.sum(_addend(relative * F.try_divide("tokens", "margin")))).first()
+    quota = relative * (budget / float(total or 1))
     return weighted.withColumn(f"{dimension}_quota", quota).drop("weight", "margin")
