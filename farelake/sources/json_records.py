@@ -15,19 +15,28 @@ from farelake.schemas import ddl
 
 _JSON_STRING = quoted(r'"((?:[^"\\]++|\\.)*+)"')
 
+# The parser refuses a whole text for one number of over 1,000 digits. This finds the next such number outside strings.
+_LONGEST_NUMBER = 1000
+_UP_TO_OVERLONG_NUMBER = quoted(
+    rf'\G((?:"(?:[^"\\]++|\\.)*+"|(?![-+.eE0-9]{{{_LONGEST_NUMBER + 1}}})[^"])*+)'
+    r"-?(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?(?:[eE][+-]?[0-9]++)?"
+)
+
 
 def decode(rows: DataFrame, text: str, types: Mapping[str, str]) -> DataFrame:
     """Add ``fault`` and one typed column per entry of ``types``, from the JSON in the expression ``text``.
 
     ``fault`` is null for a record, and else ``empty``, ``bad_utf8``, ``not_json`` or ``not_object``.
     Doubles accept numbers, decimal text and booleans. Integers accept numbers, truncated, as well
-    as integer text and booleans. Strings keep other kinds of value as JSON text.
+    as integer text and booleans. Strings keep other kinds of value as JSON text. A number of over
+    1,000 characters counts as null.
     """
+    readable, text = rows.selectExpr("*", f"{_overlong_numbers_as('null', text)} AS _text"), "_text"
     # Nearly every record has the expected types and is parsed once. The others are parsed again
     # into variants, which cost several times as much but tell the number 2.7 from the text "2.7".
     any_types = {name: kind if kind == "string" else "variant" for name, kind in types.items()}
     plain, loose = _parse_object(text, types, allow_nan=False), _parse_object(text, any_types, allow_nan=True)
-    parsed = rows.selectExpr("*", f"{plain} AS _plain")
+    parsed = readable.selectExpr("*", f"{plain} AS _plain")
     parsed = parsed.selectExpr("*", f"CASE WHEN _plain.unparsed IS NOT NULL THEN {loose} END AS _loose")
     parsed = parsed.selectExpr("*", f"{_loose_record(text, any_types)} AS _record")
     fields = {name: _typed_field(text, name, kind) for name, kind in types.items()}
@@ -45,7 +54,8 @@ def records(rows: DataFrame, text: str, types: Mapping[str, str]) -> DataFrame:
 
 def top_level_fields(rows: DataFrame, text: str) -> DataFrame:
     """One row per key of each record, with ``field_name`` and ``json_type``. Of a repeated key the last counts."""
-    fields = computed_once(rows, _fields=f"map_entries(from_json({_marked(text)}, 'map<string, string>'))")
+    marked = _marked(_overlong_numbers_as("0", text))
+    fields = computed_once(rows, _fields=f"map_entries(from_json({marked}, 'map<string, string>'))")
     is_last = "NOT array_contains(slice(_fields.key, i + 2, size(_fields)), field.key)"
     has_repeats = "size(array_distinct(_fields.key)) < size(_fields)"
     last_of_each = f"inline(IF({has_repeats}, filter(_fields, (field, i) -> {is_last}), _fields)) AS (_key, _value)"
@@ -58,6 +68,11 @@ def top_level_fields(rows: DataFrame, text: str) -> DataFrame:
     )
 
 
+def _overlong_numbers_as(stand_in: str, text: str) -> str:
+    replaced = f"regexp_replace({text}, {_UP_TO_OVERLONG_NUMBER}, '$1 {stand_in}')"
+    return f"IF(octet_length({text}) > {_LONGEST_NUMBER} AND is_valid_utf8({text}), {replaced}, {text})"
+
+
 def _marked(text: str) -> str:
     """A mark at the start of every JSON string keeps "[1]" and [1] apart once both are read as text."""
     return f"""regexp_replace({text}, {_JSON_STRING}, '"s$1"')"""

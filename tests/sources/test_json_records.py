@@ -29,3 +29,15 @@ def test_damaged_records_get_the_right_fault(spark):
 
     for row in decoded(spark, texts):
         assert row["fault"] == plain.parse(row["value"])[0], row["value"]
+
+
+def test_an_overlong_number_is_null_and_keeps_its_record(spark):
+    digits = "7" * 1101
+    valid = f'{{"vendor_id": "\\"{digits}", "fare_amount": {digits}, "extra": -0.{digits}e2, "passenger_count": 2}}'
+    malformed = [f'{{"extra": {number}}}' for number in (f"0{digits}", f"{digits}.", f"+{digits}", f"{digits}-1")]
+    row, *others = decoded(spark, [valid, *malformed, digits])
+    assert (row["value"], row["fault"], row["vendor_id"], row["passenger_count"]) == (valid, None, f'"{digits}', 2)
+    assert (row["fare_amount"], row["extra"]) == (None, None)
+    assert [other["fault"] for other in others] == ["not_json"] * 4 + ["not_object"]
+    fields = json_records.top_level_fields(spark.createDataFrame([valid], "string"), "value")
+    assert [field.json_type for field in fields.collect()] == ["string", "number", "number", "number"]
