@@ -2,9 +2,7 @@
 
 import os
 import re
-from array import array
-from collections.abc import Callable, Sequence
-from itertools import islice
+from collections.abc import Callable
 from pathlib import Path
 from string import ascii_letters, punctuation
 
@@ -14,11 +12,12 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from farelake.llm.batches import runs_between, utf8_bytes
+from farelake.llm.word_cache import WordCache
 
 # A column of ids is binary: numbers of this type, end to end.
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS, _LONGEST_CACHED_WORD = 800_000, 48
+_CACHED_WORDS = 1 << 20
 _PROBE = "It's one of the  12 345 ways,\n to say   \tÉté à Köln - 'm ok... 你好 。 "
 
 _LATIN = "".join(filter(str.isalpha, map(chr, range(0x100))))
@@ -65,7 +64,7 @@ class Encoder:
         self._end_id = end_id
         self._tokenizer: Tokenizer | None = None
         self._by_words = True
-        self._known: dict[bytes, bytes] = {}
+        self._known: WordCache | None = None
         self._spelling: dict[int, str] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,16 +81,17 @@ class Encoder:
             is_edge[marks[_IS_LETTER[data[marks]]] + 1] = True
         edges = np.flatnonzero(is_edge)
         words = runs_between(data, edges).dictionary_encode()
-        distinct = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, word_offsets = utf8_bytes(distinct.take(words.indices))
-        text_offsets = word_offsets[np.searchsorted(edges, offsets)] // ID_TYPE.itemsize
-        return np.insert(ids.view(np.uint32), text_offsets[1:], self._end_id), text_offsets + np.arange(len(offsets))
+        by_word = self._known.look_up(words.dictionary, self._ids).take(words.indices)
+        ids = by_word.values.to_numpy().astype(np.uint32)
+        text_offsets = by_word.offsets.to_numpy()[np.searchsorted(edges, offsets)]
+        return np.insert(ids, text_offsets[1:], self._end_id), text_offsets + np.arange(len(offsets))
 
     def _load(self) -> None:
         self._tokenizer = Tokenizer.from_str(self._definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._known = WordCache(_CACHED_WORDS, max(self._tokenizer.get_vocab().values()))
         self._learn_spelling()
         word_by_word, _ = self.encode(pa.array([_PROBE]))
         self._by_words = word_by_word[:-1].tolist() == self._whole(_PROBE)
@@ -107,22 +107,9 @@ class Encoder:
 
         self._spelling = {ord(letter): spelled(letter) for letter in _LATIN} | {ord(" "): spelled(" a")[:-1]}
 
-    def _look_up(self, words: Sequence[bytes]) -> list[bytes]:
-        known = self._known
-        if len(known) > _CACHED_WORDS:
-            # Frequent words are met early, so the older entries are the ones to keep.
-            for word in list(islice(reversed(known), len(known) - _CACHED_WORDS * 3 // 4)):
-                del known[word]
-        found = list(map(known.get, words))
-        for place in [place for place, ids in enumerate(found) if ids is None]:
-            word = words[place]
-            found[place] = array("I", self._ids(word.decode(errors="replace"))).tobytes()
-            if len(word) <= _LONGEST_CACHED_WORD:
-                known[word] = found[place]
-        return found
-
-    def _ids(self, text: str) -> list[int]:
+    def _ids(self, word: bytes) -> list[int]:
         """A word of plain letters needs no splitting and goes straight to the model, in a third of the time."""
+        text = word.decode(errors="replace")
         if self._by_words and _PLAIN_WORD.fullmatch(text):
             return [token.id for token in self._tokenizer.model.tokenize(text.translate(self._spelling))]
         return self._whole(text)

@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from farelake.llm import tokenizing
 from farelake.llm.tokenizing import Encoder, tokenizer_file
+from farelake.llm.word_cache import WordCache
 from tests.llm.corpus import whole_text_ids
 
 BLANKS = [chr(point) for point in [*range(0x3001), 0xFEFF] if chr(point).isspace() or point in (0x180E, 0x200B, 0xFEFF)]
@@ -40,6 +41,21 @@ def test_words_of_any_latin_letters_give_the_ids_of_whole_texts(vocabulary):
     assert encode(encoder, texts) == whole_text_ids(vocabulary, texts, 7)
 
 
+def test_the_cache_tells_similar_words_apart_and_asks_again_only_for_those_too_long_to_keep():
+    ids_of = {b"a": [1], b"a\0": [70_000], b" ": [], b"x" * 23: [2] * 11}
+    too_long = {b"x" * 24: [3], b"x" * 23 + b"y": [4], b"x" * 279: [5], b"b": [6] * 12}
+    ids_of |= too_long
+    cache, asked = WordCache(1000, largest_id=70_000), []
+
+    def tokenize(word):
+        asked.append(word)
+        return ids_of[word]
+
+    for _ in range(2):
+        assert cache.look_up(pa.array(list(ids_of)), tokenize).to_pylist() == list(ids_of.values())
+    assert asked == [*ids_of, *too_long]
+
+
 def test_a_tokenizer_that_does_not_split_at_words_gets_whole_texts():
     definition = json.loads(Path(tokenizer_file("byte_bpe_50k.json")).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
