@@ -18,9 +18,14 @@ def text_slices(batches: Batches, *columns: str) -> Batches:
     """The batches cut into runs of rows with about ``SLICE_BYTES`` in the given columns. No row is split."""
     for batch in batches:
         sizes = sum(pc.binary_length(batch[name]).to_numpy().astype(np.int64) for name in columns)
-        slice_of_row = (np.cumsum(sizes) - sizes) // SLICE_BYTES
-        _, starts, lengths = np.unique(slice_of_row, return_index=True, return_counts=True)
-        yield from map(batch.slice, starts, lengths)
+        yield from (batch.slice(first, count) for first, count in slice_bounds(sizes))
+
+
+def slice_bounds(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The first row and the number of rows of each slice, for rows with so many bytes."""
+    slice_of_row = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+    _, firsts, counts = np.unique(slice_of_row, return_index=True, return_counts=True)
+    return zip(firsts.tolist(), counts.tolist())
 
 
 def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:

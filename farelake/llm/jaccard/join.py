@@ -1,12 +1,10 @@
 """Links and groups of similar documents."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.batches import map_texts, offsets_of
@@ -15,6 +13,7 @@ from farelake.llm.jaccard.index import Lists, build_lists, contenders
 from farelake.llm.jaccard.segments import Placements
 from farelake.llm.jaccard.shingles import ShingleSets, Similarity
 from farelake.llm.jaccard.verify import verified_links
+from farelake.llm.settings import shuffles_released
 from farelake.operators.components import connected_components
 from farelake.operators.skew import Lookup, salted_join
 from farelake.sources.scratch import materialize, materialize_and_measure
@@ -35,7 +34,7 @@ def jaccard_components(
     A group of near copies costs work in proportion to its size, not its pairs: each probe is first compared
     with one pivot of its list, and after that only with the postings that are not yet in its component.
     """
-    with _shuffles_released(docs.sparkSession):
+    with shuffles_released(docs.sparkSession):
         corpus = _Corpus(docs, similarity, block_bytes)
         labelled = corpus.nodes.join(_components(corpus.nodes, similarity), "node")
     leaders = Lookup(labelled.groupBy("component").agg(_first_key().alias("leader")), ["component"])
@@ -53,7 +52,7 @@ def jaccard_links(
     ``text_id``, a not smaller ``other_id`` and the ``shared`` shingles. The documents have ``doc_id``, ``text_id``
     and ``n_shingles``. The links in a group of near copies grow with its square; ``jaccard_components`` avoids that.
     """
-    with _shuffles_released(docs.sparkSession):
+    with shuffles_released(docs.sparkSession):
         corpus = _Corpus(docs, similarity, block_bytes)
         nodes, lists = corpus.nodes, build_lists(corpus.nodes, similarity)
     found = verified_links(lists, nodes.withColumn("component", F.col("node")), similarity, spanning=False)
@@ -76,18 +75,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return keep_rows(docs, verdicts)
 
 
-@contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a step's shuffle files once its result is written, so that disk use is that of one step."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def _first_key() -> Column:
     """Aggregate: the key with the smallest id, where null comes last."""
     return F.expr("min(struct(key.doc_id IS NULL, key)).key")

@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm import pfor
-from farelake.llm.batches import Batches, offsets_of, text_slices
+from farelake.llm.batches import Batches, offsets_of, slice_bounds, text_slices
 from farelake.llm.documents import doc_id, text
 from farelake.llm.offsets import with_preceding
-from farelake.llm.tokenizing import id_column, shared_encoder
+from farelake.llm.settings import small_batches
+from farelake.llm.tokenizing import ID_TYPE, id_column, shared_encoder
 from farelake.operators.skew import Lookup
 from farelake.sources.scratch import materialize
 
@@ -67,7 +68,8 @@ def write_token_files(
     ordered = rows.repartitionByRange("doc_id", "hash", "origin").sortWithinPartitions("doc_id", "hash")
     contents = ordered.select("doc_id", "text").mapInArrow(encode, "content binary")
     writer = contents.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
-    writer.text(f"{folder}/shards", compression="none", lineSep=MARK)
+    with small_batches(spark):
+        writer.text(f"{folder}/shards", compression="none", lineSep=MARK)
     listed = _shard_files(spark, folder).select("file", *map(_header_field, _HEADER.names))
     manifest = with_preceding(materialize(listed), [], "task", ["number"], F.col("tokens"))
     manifest.selectExpr("file", "documents", "tokens", "preceding AS first_token").write.parquet(f"{folder}/manifest")
@@ -79,16 +81,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def decode(batches: Batches) -> Batches:
         for batch in batches:
             for name, content in zip(batch["file"], batch["content"]):
-                shard = Shard(memoryview(content.as_buffer()))
-                yield pa.record_batch(
-                    {
-                        "file": pa.repeat(name, len(shard.doc_ids)),
-                        "doc_id": shard.doc_ids,
-                        "in_file": shard.offsets[:-1],
-                        "n_tokens": np.diff(shard.offsets),
-                        "ids": id_column(shard.blocks.read(), shard.offsets),
-                    }
-                )
+                yield from _documents_in(Shard(memoryview(content.as_buffer())), name)
 
     schema = "file string, doc_id long, in_file long, n_tokens long, ids binary"
     manifest = Lookup(spark.read.parquet(f"{folder}/manifest").select("file", "first_token"), ["file"])
@@ -114,6 +107,21 @@ class Shard:
         return self.blocks.read(self.offsets[place], self.offsets[place + 1])
 
 
+def _documents_in(shard: Shard, name: pa.Scalar) -> Batches:
+    """The documents of a file. Thanks to the block index, they are unpacked a slice at a time."""
+    for first, count in slice_bounds(np.diff(shard.offsets) * ID_TYPE.itemsize):
+        offsets = shard.offsets[first : first + count + 1]
+        yield pa.record_batch(
+            {
+                "file": pa.repeat(name, count),
+                "doc_id": shard.doc_ids.slice(first, count),
+                "in_file": offsets[:-1],
+                "n_tokens": np.diff(offsets),
+                "ids": id_column(shard.blocks.read(offsets[0], offsets[-1]), offsets - offsets[0]),
+            }
+        )
+
+
 def _document_entries(doc_ids: pa.Array, n_tokens: np.ndarray) -> np.ndarray:
     columns = [doc_ids.fill_null(0).to_numpy(), doc_ids.is_null().to_numpy(zero_copy_only=False), n_tokens]
     return np.rec.fromarrays(columns, dtype=_DOCUMENT)
