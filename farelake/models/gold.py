@@ -73,13 +73,15 @@ def ride_endpoints(rides: DataFrame, *keep: str) -> DataFrame:
 
 def location_dimension(rides: DataFrame) -> DataFrame:
     """One row per distinct point at which a silver or fact ride starts or ends."""
+    points = ride_endpoints(rides).select("longitude", "latitude").distinct()
+    return locations_at(points.withColumn("loaded_at", F.current_timestamp()))
+
+
+def locations_at(points: DataFrame) -> DataFrame:
+    """The dimension's rows for distinct points with their ``loaded_at``."""
     point = ("longitude", "latitude")
-    points = ride_endpoints(rides).select(*point).distinct()
     return points.selectExpr(
-        f"{location_id(*point)} AS location_id",
-        *point,
-        f"{zone(*point)} AS borough_approximation",
-        "current_timestamp() AS loaded_at",
+        f"{location_id(*point)} AS location_id", *point, f"{zone(*point)} AS borough_approximation", "loaded_at"
     )
 
 

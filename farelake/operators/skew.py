@@ -50,6 +50,21 @@ class Lookup:
         return salted_join(rows, self._table, self._keys, how)
 
 
+def join_by_group(
+    rows: DataFrame, other: DataFrame, group: str, keys: Sequence[str], how: str, limit: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
+    """An inner, left, semi or anti join on ``group`` and ``keys`` that shuffles only the groups crowded in ``other``.
+
+    The rest of ``other``, at most ``limit`` rows, is broadcast. Groups must be few, as days are. Both sides
+    are read more than once, so they should be stored tables.
+    """
+    sizes = other.dropna(subset=group).groupBy(group).count().collect()
+    is_crowded = F.col(group).isin([value for value, size in sizes if size * len(sizes) > limit])
+    on = [group, *keys]
+    sparse = rows.where(~is_crowded | F.isnull(group)).join(F.broadcast(other.where(~is_crowded)), on, how)
+    return sparse.unionByName(rows.where(is_crowded).join(other.where(is_crowded).hint("merge"), on, how))
+
+
 def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join that spreads the hot keys of ``rows`` over all tasks."""
     dealt, copied = shard_hot_keys(rows, other, keys)

@@ -4,19 +4,28 @@ from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from farelake.functions.geo import PICKUP_IN_AREA
+from farelake.functions.keys import ride_id
 from farelake.functions.times import utc_date
-from farelake.models.gold import daily_metrics, facts_from_staging, ride_endpoints
+from farelake.models.base import comparable, per_event
+from farelake.models.gold import daily_metrics, locations_at, ride_endpoints
 from farelake.models.scope import written_on_days
-from farelake.operators.skew import Lookup
+from farelake.models.silver import IS_RIDE, PICKUP_DATE, silver_rides
+from farelake.operators.skew import Lookup, join_by_group
 from farelake.plans.merge import replace_daily
 from farelake.plans.tables import DAILY, FACTS, LOCATIONS, STAGING
+from farelake.schemas import COORDINATES
 from farelake.sources.scratch import materialize
 from farelake.sources.warehouse import Change, Relation, Warehouse, days_in, on_days
 
 _POINT = ["longitude", "latitude"]
 _DETAILS = {"ingestion_timestamp": "TIMESTAMP", "total_rides": "BIGINT", "total_fare_revenue": "DOUBLE"}
 
+# One bit for each role of a point: in the dimension, an end of a deleted ride, an end of a remaining one.
+_STORED, _VACATED, _IN_USE = 1, 2, 4
+
 
 def files_loaded_between(warehouse: Warehouse, first: date, last: date) -> DataFrame:
     """The ``source_file`` of each staged row that was loaded on these UTC dates, ends included."""
@@ -35,40 +44,68 @@ def withdraw_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     with warehouse.change() as change:
         staging, facts = warehouse.read(STAGING), warehouse.read(FACTS)
         withdrawn = Lookup(files.select("source_file").distinct(), ["source_file"])
-        affected = materialize(facts_from_staging(withdrawn.join_to(staging)).select("ride_id", "pickup_date"))
-        days = days_in(affected, "pickup_date")
         change.replace(STAGING, withdrawn.join_to(staging, "left_anti").select(*staging.columns))
 
-        rebuilt = facts_from_staging(written_on_days(change.written(STAGING), days))
-        surviving = materialize(rebuilt.join(affected, "ride_id", "left_semi"))
-        stored = on_days(facts, "pickup_date", days)
-        before = materialize(stored.join(affected, "ride_id", "left_semi"))
-        kept = surviving.join(before, "ride_id", "left_semi")
-        change.replace_days(FACTS, stored.join(affected, "ride_id", "left_anti").unionByName(kept), days)
+        lost = withdrawn.join_to(staging)
+        days = days_in(silver_rides(lost.selectExpr(*comparable(lost.columns))), "pickup_date")
+        affected = materialize(_affected_rides(lost, written_on_days(change.written(STAGING), days)))
+        rides = join_by_group(on_days(facts, "pickup_date", days), affected, "pickup_date", ["ride_id"], "left")
+        change.replace_days(FACTS, _surviving(rides).select(*facts.columns), days)
 
-        deleted = before.join(surviving, "ride_id", "left_anti")
+        outcome = ["ride_id", "pickup_date", *COORDINATES, "ingestion_timestamp", "latest_left", "is_gone"]
+        touched = materialize(rides.where("is_gone IS NOT NULL").select(outcome))
+        deleted = touched.where("is_gone")
         remaining = facts.where(~facts["pickup_date"].isin(days)).unionByName(change.written(FACTS))
         reports = [
-            _ride_report(before, surviving),
+            _ride_report(touched),
             _delete_locations(change, deleted, remaining),
             _restate_days(change, days_in(deleted, "pickup_date")),
         ]
     return reduce(DataFrame.unionByName, reports)
 
 
-def _ride_report(before: DataFrame, surviving: DataFrame) -> DataFrame:
-    rides = before.selectExpr("ride_id", "ingestion_timestamp AS was").join(surviving, "ride_id", "left")
-    return _report(rides.where("ingestion_timestamp IS DISTINCT FROM was"), FACTS, "ride_id", "ingestion_timestamp")
+def _affected_rides(lost: DataFrame, left: DataFrame) -> DataFrame:
+    """Each ride with a lost copy: whether it ``is_gone``, and else ``latest_left``, its latest remaining ingestion."""
+    copies = lost.withColumn("is_lost", F.lit(True)).unionByName(left.withColumn("is_lost", F.lit(False)))
+    events = per_event(
+        copies.where(PICKUP_IN_AREA),
+        F.expr("bool_or(is_lost) AS is_affected"),
+        F.expr("bool_and(is_lost) AS is_gone"),
+        F.expr("max(IF(is_lost, NULL, ingestion_timestamp)) AS latest_left"),
+    )
+    return events.where(f"is_affected AND {IS_RIDE}").selectExpr(
+        f"{ride_id()} AS ride_id", f"{PICKUP_DATE} AS pickup_date", "is_gone", "latest_left"
+    )
+
+
+def _surviving(rides: DataFrame) -> DataFrame:
+    renewed = {"ingestion_timestamp": "latest_left"} | dict.fromkeys(("processed_at", "gold_at"), "current_timestamp()")
+    columns = {name: F.expr(f"IF(is_gone IS NULL, {name}, {value})") for name, value in renewed.items()}
+    return rides.where("is_gone IS NOT TRUE").withColumns(columns)
+
+
+def _ride_report(touched: DataFrame) -> DataFrame:
+    changed = touched.where("latest_left IS DISTINCT FROM ingestion_timestamp")
+    rides = changed.selectExpr("ride_id", "latest_left AS ingestion_timestamp")
+    return _report(rides, FACTS, "ride_id", "ingestion_timestamp")
 
 
 def _delete_locations(change: Change, deleted: DataFrame, remaining: DataFrame) -> DataFrame:
-    """Delete the endpoints of the deleted rides at which no remaining ride starts or ends."""
-    endpoints = materialize(ride_endpoints(deleted).select(_POINT).distinct())
-    in_use = Lookup(endpoints, _POINT).join_to(ride_endpoints(remaining), "left_semi").select(_POINT).distinct()
-    unused = Lookup(endpoints.join(in_use, _POINT, "left_anti"), _POINT)
-    stored = change.warehouse.read(LOCATIONS)
-    change.replace(LOCATIONS, unused.join_to(stored, "left_anti").select(*stored.columns))
-    return _report(unused.join_to(stored), LOCATIONS, "location_id")
+    """Delete the endpoints of the deleted rides at which no remaining ride starts or ends.
+
+    One shuffle of bare points decides. Ids and zones, most of the table's bytes, follow from the points again.
+    """
+    roles = [
+        change.warehouse.read(LOCATIONS).selectExpr(*_POINT, f"{_STORED} AS role", "loaded_at"),
+        ride_endpoints(deleted).selectExpr(*_POINT, f"{_VACATED} AS role", "NULL AS loaded_at"),
+        ride_endpoints(remaining).selectExpr(*_POINT, f"{_IN_USE} AS role", "NULL AS loaded_at"),
+    ]
+    by_point = reduce(DataFrame.unionByName, roles).groupBy(_POINT)
+    points = by_point.agg(F.bit_or("role").alias("roles"), F.max("loaded_at").alias("loaded_at"))
+    is_unused = f"roles = {_STORED | _VACATED} AS is_unused"
+    stored = materialize(points.where(f"roles & {_STORED} > 0").selectExpr(*_POINT, "loaded_at", is_unused))
+    change.replace(LOCATIONS, locations_at(stored.where("NOT is_unused")))
+    return _report(locations_at(stored.where("is_unused")), LOCATIONS, "location_id")
 
 
 def _restate_days(change: Change, days: list[date]) -> DataFrame:

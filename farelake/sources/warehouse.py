@@ -26,6 +26,9 @@ from farelake.sources.storage import Storage
 
 _PREFIX_MARK = "<schema prefix>"
 
+# Hexadecimal ids are half of the marts' bytes. Snappy cannot shrink them, whereas Zstandard halves them.
+_DEFAULT_CODEC = "zstd"
+
 # So many appended parts of one tier are merged into one of the next. A row is thus rewritten a few times in
 # the life of its table, and the number of folders grows with the logarithm of the number of appends.
 PARTS_PER_TIER = 16
@@ -268,13 +271,14 @@ class Change:
     def _store(self, table: Relation, rows: DataFrame) -> Layout:
         version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
         folder = f"{self.warehouse.root}/{table.layer}/{table.name}/{version}"
-        days = []
+        days, codec = [], self.warehouse.spark.conf.get("spark.sql.parquet.compression.codec", _DEFAULT_CODEC)
         if table.day_column:
             # Rebalancing gathers each day into few files, and still splits a heavy day over many tasks.
-            rows.hint("rebalance", table.day_column).write.partitionBy(table.day_column).parquet(folder)
+            by_day = rows.hint("rebalance", table.day_column)
+            by_day.write.partitionBy(table.day_column).parquet(folder, compression=codec)
             days = [name.partition("=")[2] for name in self.warehouse.storage.names(folder) if "=" in name]
         else:
-            rows.write.parquet(folder)
+            rows.write.parquet(folder, compression=codec)
         return Layout(dict(rows.dtypes), [Part(folder, days)], table.day_column)
 
     def _extended(self, table: Relation, layout: Layout, written: Layout) -> Layout:

@@ -12,7 +12,7 @@ from farelake.operators.asof import first_at_or_after
 from farelake.operators.partners import partners as partners_of
 from farelake.operators.partners import partners_by_part
 from farelake.operators.proximity import Reach, neighbours
-from farelake.operators.skew import SHARD, Lookup, frequent_values, salted_join, shard_hot_keys, spread
+from farelake.operators.skew import SHARD, Lookup, frequent_values, join_by_group, salted_join, shard_hot_keys, spread
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.plans import plan_of
 
@@ -138,3 +138,10 @@ def test_partners_are_counted_without_being_listed(spark):
     found = partners_by_part(busy_stand(spark, 10_000)[1], Reach(180, 0.2, 0.5), 64, 20_000)
     rows, pairs = found.agg(F.count("*"), F.sum("partners")).first()
     assert pairs > 10_000_000 and rows < 200_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_by_group_equals_a_plain_join(spark, how):
+    rows = spark.range(200).selectExpr("nullif(id % 4, 3) AS day", "nullif(id DIV 8, 0) AS key", "id")
+    other = rows.where("day = 0 AND id < 150 OR day IS DISTINCT FROM 2 AND id < 16").withColumnRenamed("id", "label")
+    assert_same_rows(join_by_group(rows, other, "day", ["key"], how, limit=20), rows.join(other, ["day", "key"], how))
