@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from farelake.operators.skew import Lookup
 from farelake.plans.tables import LOADED_FILES, STAGING
 from farelake.schemas import RECORD_TYPES
+from farelake.session import default_settings
 from farelake.sources import json_records
+from farelake.sources.lake import SMALL_OBJECTS
 from farelake.sources.warehouse import Change, Relation, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -52,7 +54,7 @@ def loads_so_far(warehouse: Warehouse) -> int:
 
 def reload_staging(change: Change, lines: DataFrame) -> Load:
     """Replace staging with the given lake lines. Raise ``LoadError`` if there are none."""
-    with _naming_malformed_lines():
+    with _naming_malformed_lines(), default_settings(lines.sparkSession, SMALL_OBJECTS):
         change.replace(STAGING, _by_pickup(staged_rows(lines)))
     load = _record_files(change, change.replace)
     if not load.records:
@@ -71,7 +73,7 @@ def append_new_files(change: Change, lines: DataFrame) -> Load:
         # The list of all loaded files grows with the lake; its overlap with one delivery is small.
         seen_again = loaded.join(lines.select("object_key").distinct(), "object_key", "left_semi")
         lines = Lookup(seen_again, ["object_key"]).join_to(lines, "left_anti")
-    with _naming_malformed_lines():
+    with _naming_malformed_lines(), default_settings(lines.sparkSession, SMALL_OBJECTS):
         change.append(STAGING, _by_pickup(staged_rows(lines)))
     return _record_files(change, change.append)
 

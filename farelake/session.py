@@ -1,7 +1,8 @@
 """Spark sessions for the jobs. Master, sizing and ``spark.checkpoint.dir`` are left to ``spark-submit``."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -31,6 +32,19 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of the settings that the session leaves open, until the block ends."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions at once, so that each fills the cores that the others leave idle.
 

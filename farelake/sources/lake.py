@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from farelake.functions.text import not_blank, quoted
 from farelake.operators.skew import spread
 from farelake.schemas import LAKE_OBJECT_SCHEMA
+from farelake.session import default_settings
 from farelake.sources.objects import LISTING_SCHEMA, ObjectFolder
 from farelake.sources.scratch import materialize_and_measure, scratch_scope
 from farelake.sources.storage import Storage
@@ -30,6 +31,10 @@ FOLDER_DATE = f"try_cast(regexp_extract(object_key, '{_DATED_FOLDER}') AS DATE)"
 # Consumers land each batch in a folder named after their stream's id and the batch's number.
 LANDED_KEY = f"{_DATED_FOLDER}[0-9a-f-]{{36}}-[0-9]{{9,}}/"
 
+# Settings for listing and scanning a lake, whose objects mostly hold some kilobytes. Left alone, Spark asks the store
+# where each object lies, and counts each as 4 MB, so that it starts a task and an output file for every 32 of them.
+SMALL_OBJECTS = {"spark.sql.sources.ignoreDataLocality": "true", "spark.sql.files.openCostInBytes": "16k"}
+
 _HAS_CONTENT = not_blank("line_text")
 _LINE_SCHEMA = "object_key string, last_modified timestamp, line_text string"
 _MODIFIED = "_metadata.file_modification_time AS last_modified"
@@ -79,8 +84,9 @@ class FolderLake:
         """The lines of the data objects under ``raw/``. Large files are split between tasks."""
         if not self._storage.exists(self._folder(RAW_PREFIX)):
             return self.spark.createDataFrame([], _LINE_SCHEMA)
-        visible = self._lines_of(self.spark.read.options(**_DATA_FILES).text(self._folder(RAW_PREFIX)))
-        return self._with_hidden(visible, RAW_PREFIX)
+        with default_settings(self.spark, SMALL_OBJECTS):
+            scan = self.spark.read.options(**_DATA_FILES).text(self._folder(RAW_PREFIX))
+        return self._with_hidden(self._lines_of(scan), RAW_PREFIX)
 
     def line_stream(self, checkpoint: str) -> LineStream:
         """``lines`` as a stream, in which every object arrives whole. One that is gone before it is read fails it.
@@ -106,8 +112,9 @@ class FolderLake:
         """The lines of the data objects under any prefix, with a ``line_no`` that also counts blank ones."""
         if not self._storage.exists(self._folder(prefix)):
             return self.spark.createDataFrame([], f"{_LINE_SCHEMA}, line_no bigint")
-        scan = self.spark.read.options(**_DATA_FILES).text(self._folder(prefix))
-        numbered = numbered_lines(scan, self._key, _MODIFIED).withColumnRenamed("file_name", "object_key")
+        with default_settings(self.spark, SMALL_OBJECTS):
+            scan = self.spark.read.options(**_DATA_FILES).text(self._folder(prefix))
+            numbered = numbered_lines(scan, self._key, _MODIFIED).withColumnRenamed("file_name", "object_key")
         return self._with_hidden(self._visible(numbered), f"{prefix.rstrip('/')}/".lstrip("/"))
 
     def _folder(self, prefix: str) -> str:

@@ -10,6 +10,7 @@ from threading import Lock, Thread
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from farelake.session import default_settings
 from farelake.sources.scratch import materialize, scratch_scope
 from farelake.sources.warehouse import Change, Warehouse
 
@@ -98,12 +99,5 @@ def _keep_polling(query: StreamingQuery, poll: Callable[[], None], seconds: floa
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so the defaults need to hold only until then."""
-    with _changing_settings:
-        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, _STATE_DEFAULTS[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    with _changing_settings, default_settings(spark, _STATE_DEFAULTS):
+        yield

@@ -10,7 +10,7 @@ from farelake.plans.refresh import full_refresh, incremental_refresh
 from farelake.plans.staging import LoadError, append_new_files, reload_staging
 from farelake.plans.tables import BASE, DAILY, FACTS, MODELS, SCREENED_LINES, SILVER, STAGING
 from farelake.reports.arrivals import rows_by_origin
-from farelake.sources.lake import open_lake
+from farelake.sources.lake import SMALL_OBJECTS, open_lake
 from farelake.sources.topic import open_topic
 from farelake.sources.warehouse import Warehouse
 from tests.support.compare import tuples
@@ -121,3 +121,14 @@ def test_compacting_again_doubles_nothing(lake, warehouse, tmp_path):
     assert len(copy.inputFiles()) == 1
     for lines in (copy, lake.lines()):
         assert tuples(lines, "object_key", "line_text") == sorted(files.items())
+
+
+def test_a_load_sizes_its_tasks_by_bytes_and_not_by_objects(spark, lake, warehouse, tmp_path):
+    objects = {f"raw/{number % 5}/{number}.jsonl": record() for number in range(400)}
+    write_files(tmp_path, objects)
+    with warehouse.change() as change:
+        reload_staging(change, lake.lines())
+
+    assert tuples(warehouse.read(STAGING), "source_file") == [(key,) for key in sorted(objects)]
+    assert len(warehouse.read(STAGING).inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
+    assert all(spark.conf.get(key, None) is None for key in SMALL_OBJECTS)
