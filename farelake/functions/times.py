@@ -35,6 +35,11 @@ def utc_date(instant: str) -> str:
     return seconds_date(f"unix_seconds({instant})")
 
 
+def utc_midnight(date: str) -> str:
+    """The timestamp at which a UTC date begins."""
+    return f"timestamp_seconds(unix_date({date}) * {SECONDS_PER_DAY}L)"
+
+
 def day_of_week(date: str) -> str:
     """Sunday is 0 and Saturday is 6."""
     return f"(dayofweek({date}) - 1)"

@@ -77,11 +77,11 @@ def location_dimension(rides: DataFrame) -> DataFrame:
     return locations_at(points.withColumn("loaded_at", F.current_timestamp()))
 
 
-def locations_at(points: DataFrame) -> DataFrame:
-    """The dimension's rows for distinct points with their ``loaded_at``."""
+def locations_at(points: DataFrame, *keep: str) -> DataFrame:
+    """The dimension's rows for distinct points with their ``loaded_at``, followed by the ``keep`` columns."""
     point = ("longitude", "latitude")
     return points.selectExpr(
-        f"{location_id(*point)} AS location_id", *point, f"{zone(*point)} AS borough_approximation", "loaded_at"
+        f"{location_id(*point)} AS location_id", *point, f"{zone(*point)} AS borough_approximation", "loaded_at", *keep
     )
 
 

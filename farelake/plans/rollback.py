@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.geo import PICKUP_IN_AREA
 from farelake.functions.keys import ride_id
-from farelake.functions.times import utc_date
+from farelake.functions.times import utc_date, utc_midnight
 from farelake.models.base import comparable, per_event
 from farelake.models.gold import daily_metrics, locations_at, ride_endpoints
 from farelake.models.scope import written_on_days
@@ -30,7 +30,10 @@ _STORED, _VACATED, _IN_USE = 1, 2, 4
 def files_loaded_between(warehouse: Warehouse, first: date, last: date) -> DataFrame:
     """The ``source_file`` of each staged row that was loaded on these UTC dates, ends included."""
     loaded = f"{utc_date('ingestion_timestamp')} BETWEEN DATE '{first}' AND DATE '{last}'"
-    return warehouse.read(STAGING).where(loaded).select("source_file")
+    # A condition on the date cannot reach the Parquet scan, but these bounds do, and skip the files of other loads.
+    start, end = utc_midnight(f"DATE '{first}'"), utc_midnight(f"DATE '{last}' + 1")
+    candidates = warehouse.read(STAGING).where(f"ingestion_timestamp BETWEEN {start} AND {end}")
+    return candidates.where(loaded).select("source_file")
 
 
 def withdraw_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -43,10 +46,9 @@ def withdraw_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """
     with warehouse.change() as change:
         staging, facts = warehouse.read(STAGING), warehouse.read(FACTS)
-        withdrawn = Lookup(files.select("source_file").distinct(), ["source_file"])
-        change.replace(STAGING, withdrawn.join_to(staging, "left_anti").select(*staging.columns))
+        withdrawn = Lookup(files.select("source_file").distinct().withColumn("is_lost", F.lit(True)), ["source_file"])
+        lost = change.sift(STAGING, withdrawn.join_to(staging, "left").select(*staging.columns, "is_lost"), "is_lost")
 
-        lost = withdrawn.join_to(staging)
         days = days_in(silver_rides(lost.selectExpr(*comparable(lost.columns))), "pickup_date")
         affected = materialize(_affected_rides(lost, written_on_days(change.written(STAGING), days)))
         rides = join_by_group(on_days(facts, "pickup_date", days), affected, "pickup_date", ["ride_id"], "left")
@@ -102,10 +104,8 @@ def _delete_locations(change: Change, deleted: DataFrame, remaining: DataFrame)
     ]
     by_point = reduce(DataFrame.unionByName, roles).groupBy(_POINT)
     points = by_point.agg(F.bit_or("role").alias("roles"), F.max("loaded_at").alias("loaded_at"))
-    is_unused = f"roles = {_STORED | _VACATED} AS is_unused"
-    stored = materialize(points.where(f"roles & {_STORED} > 0").selectExpr(*_POINT, "loaded_at", is_unused))
-    change.replace(LOCATIONS, locations_at(stored.where("NOT is_unused")))
-    return _report(locations_at(stored.where("is_unused")), LOCATIONS, "location_id")
+    stored = locations_at(points.where(f"roles & {_STORED} > 0"), f"roles = {_STORED | _VACATED} AS is_unused")
+    return _report(change.sift(LOCATIONS, stored, "is_unused"), LOCATIONS, "location_id")
 
 
 def _restate_days(change: Change, days: list[date]) -> DataFrame:

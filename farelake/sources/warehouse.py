@@ -19,7 +19,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.schemas import ddl
-from farelake.session import side_by_side
+from farelake.session import default_settings, side_by_side
 from farelake.sources.catalog import Layout, Part, create_schema, point_table, point_view
 from farelake.sources.scratch import scratch_folder
 from farelake.sources.storage import Storage
@@ -33,6 +33,13 @@ _DEFAULT_CODEC = "zstd"
 # the life of its table, and the number of folders grows with the logarithm of the number of appends.
 PARTS_PER_TIER = 16
 
+# A write that sifts rows puts the table's and the removed ones in a subfolder each.
+_IS_REMOVED = "is_removed"
+_KEPT, _REMOVED = f"{_IS_REMOVED}=false", f"{_IS_REMOVED}=true"
+
+# A task sorts its rows by folder once it has this many files open. With only two, it never does.
+_BOTH_FOLDERS_OPEN = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 @dataclass(frozen=True)
 class Relation:
@@ -158,13 +165,21 @@ class Warehouse:
             self._release = latest
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded, failed or still running writes. When to delete them is the operator's choice."""
+        """Folders of superseded, failed or still running writes, and of rows that were sifted out of a table.
+
+        When to delete them is the operator's choice.
+        """
         self.catch_up()
         unused = []
         for name, layout in self._release.tables.items():
             home = f"{self.root}/{name.replace('.', '/')}"
             written = {f"{home}/{version}" for version in self.storage.names(home)}
-            unused += sorted(written - layout.folders())
+            in_use = layout.folders()
+            for folder in sorted(written - in_use):
+                if f"{folder}/{_KEPT}" not in in_use:
+                    unused.append(folder)
+                elif self.storage.exists(f"{folder}/{_REMOVED}"):
+                    unused.append(f"{folder}/{_REMOVED}")
         return unused
 
     def _release_path(self, number: int) -> str:
@@ -207,6 +222,24 @@ class Change:
         """Replace several tables that do not depend on each other, all at once."""
         side_by_side(self.warehouse.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
 
+    def sift(self, table: Relation, rows: DataFrame, flag: str) -> DataFrame:
+        """Replace a table without days by the rows whose ``flag`` column is not true, and return the others.
+
+        One pass stores both kinds, without the flag, so the removed rows are read back and not computed again.
+        """
+        if table.day_column:
+            raise ValueError(f"{table} is stored by day; replace its days instead")
+        folder, columns = self._new_folder(table), rows.drop(flag).dtypes
+        flagged = rows.fillna({flag: False}).withColumnRenamed(flag, _IS_REMOVED)
+        with default_settings(self.warehouse.spark, _BOTH_FOLDERS_OPEN):
+            flagged.write.partitionBy(_IS_REMOVED).parquet(folder, compression=self._codec())
+        kept, removed = Part(f"{folder}/{_KEPT}"), Part(f"{folder}/{_REMOVED}")
+        # Spark makes no folder for a side without rows.
+        for part in (kept, removed):
+            self.warehouse.storage.make_folder(part.folder)
+        layout = self.draft.tables[str(table)] = self._last_writes[table] = Layout(dict(columns), [kept])
+        return self._scan(layout, removed)
+
     def replace_days(self, table: Relation, rows: DataFrame, days: Iterable[date] = ()) -> None:
         """Replace the given days and those that occur in ``rows``. The files of all others stay where they are."""
         written = self._write(table, rows)
@@ -268,10 +301,15 @@ class Change:
         self._last_writes[table] = self._store(table, rows)
         return self._last_writes[table]
 
-    def _store(self, table: Relation, rows: DataFrame) -> Layout:
+    def _new_folder(self, table: Relation) -> str:
         version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
-        folder = f"{self.warehouse.root}/{table.layer}/{table.name}/{version}"
-        days, codec = [], self.warehouse.spark.conf.get("spark.sql.parquet.compression.codec", _DEFAULT_CODEC)
+        return f"{self.warehouse.root}/{table.layer}/{table.name}/{version}"
+
+    def _codec(self) -> str:
+        return self.warehouse.spark.conf.get("spark.sql.parquet.compression.codec", _DEFAULT_CODEC)
+
+    def _store(self, table: Relation, rows: DataFrame) -> Layout:
+        folder, days, codec = self._new_folder(table), [], self._codec()
         if table.day_column:
             # Rebalancing gathers each day into few files, and still splits a heavy day over many tasks.
             by_day = rows.hint("rebalance", table.day_column)

@@ -1,7 +1,7 @@
 """What a rollback moves and what it keeps. The rides are made up for the tests."""
 
 import re
-from datetime import timedelta
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 import pytest
@@ -10,8 +10,9 @@ from pyspark.sql import DataFrameWriter
 from farelake.operators.skew import Lookup, join_by_group
 from farelake.plans import rollback
 from farelake.plans.build import build_from_rows
+from farelake.plans.merge import merge_marts
 from farelake.plans.tables import FACTS, LOCATIONS, STAGING
-from tests.support.compare import tuples
+from tests.support.compare import assert_same_rows, tuples
 from tests.support.marts import assert_marts_follow_from
 from tests.support.plans import plan_of
 from tests.support.samples import LOADED, staged, staging_frame
@@ -71,3 +72,61 @@ def test_crowded_days_roll_back_alike_and_other_rows_keep_their_audit_times(
     assert_marts_follow_from(staging_frame(spark, GOOD), warehouse)
     assert len(facts & set(tuples(warehouse.read(FACTS)))) == 3
     assert set(tuples(warehouse.read(LOCATIONS))) < locations
+
+
+def test_staging_and_the_points_are_each_split_in_one_pass_without_a_sort(warehouse, bad_files, monkeypatch):
+    writes, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path, **options):
+        writes.append((path, plan_of(writer._df), warehouse.spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    rollback.withdraw_files(warehouse, bad_files)
+
+    for table in (STAGING, LOCATIONS):
+        [(path, open_files)] = [(path, open_files) for path, plan, open_files in writes if f"._{table.name}_" in plan]
+        assert path.startswith(f"{warehouse.root}/{table.layer}/{table.name}/")
+        assert int(open_files) > 2
+
+
+def test_rows_without_a_file_stay_and_repeated_or_empty_ones_go_with_theirs(spark, warehouse):
+    empty = dict.fromkeys(staged())
+    left = [*GOOD, *GOOD, ride(2, 40.75) | {"source_file": None}, empty]
+    with warehouse.change() as change:
+        change.replace(STAGING, staging_frame(spark, [*left, *BAD, *BAD, empty | BAD_FILE]))
+        build_from_rows(change, change.written(STAGING))
+
+    report = rollback.withdraw_files(warehouse, staging_frame(spark, [*BAD, empty]))
+    assert tuples(report, "model_name", "rollback_action") == [
+        ("daily_metrics", "updated"),
+        ("fact_rides", "deleted"),
+        ("fact_rides", "updated"),
+        ("fact_rides", "updated"),
+    ]
+    assert_same_rows(warehouse.read(STAGING), staging_frame(spark, left))
+    assert_marts_follow_from(staging_frame(spark, left), warehouse)
+
+
+def test_a_warehouse_that_lost_every_file_takes_the_next_load(spark, warehouse, bad_files):
+    rollback.withdraw_files(warehouse, staging_frame(spark, GOOD + BAD))
+    assert all(warehouse.read(table).isEmpty() for table in (STAGING, FACTS, LOCATIONS))
+
+    load = staging_frame(spark, GOOD)
+    with warehouse.change() as change:
+        change.append(STAGING, load)
+        merge_marts(change, load)
+    assert_same_rows(warehouse.read(STAGING), load)
+    assert_marts_follow_from(load, warehouse)
+
+
+def test_the_load_dates_reach_the_scan_and_include_both_ends(spark, warehouse):
+    start, end, tick = datetime(2015, 2, 1, tzinfo=UTC), datetime(2015, 2, 3, tzinfo=UTC), timedelta(microseconds=1)
+    times = {"early": start - tick, "first": start, "last": end - tick, "late": end, "unknown": None}
+    rows = [staged(source_file=name, ingestion_timestamp=time) for name, time in times.items()]
+    warehouse.replace(STAGING, staging_frame(spark, rows))
+
+    files = rollback.files_loaded_between(warehouse, date(2015, 2, 1), date(2015, 2, 2))
+    assert tuples(files) == [("first",), ("last",)]
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ingestion_timestamp", plan_of(files))
+    assert rollback.files_loaded_between(warehouse, date.min, date.max).count() == 4

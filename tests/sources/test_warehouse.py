@@ -43,6 +43,19 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, warehouse):
     assert [local(folder) for folder in warehouse.unused_folders()] == [local(before.inputFiles()[0]).parent]
 
 
+def test_sifted_out_rows_can_be_deleted_without_harm_to_the_table(spark, warehouse):
+    with warehouse.change() as change:
+        removed = change.sift(NUMBERS, spark.range(4).selectExpr("id", "nullif(id, 0) > 1 AS is_large"), "is_large")
+        assert tuples(change.written(NUMBERS)) == [(0,), (1,)]
+    assert tuples(removed) == [(2,), (3,)]
+
+    [unused] = map(local, warehouse.unused_folders())
+    assert {local(file).parent for file in removed.inputFiles()} == {unused}
+    table = Warehouse(spark, warehouse.root, prefix="sifted_").read(NUMBERS)
+    assert tuples(table) == [(0,), (1,)]
+    assert not any(local(file).is_relative_to(unused) for file in table.inputFiles())
+
+
 def test_a_new_catalog_finds_the_published_tables_and_views(spark, warehouse):
     with warehouse.change() as change:
         change.append(NUMBERS, spark.range(1))
