selective_refresh: count no rows twice

Symptom: Counting the models deduplicated all of staging once for base and again for silver, both before and after the load, and counted the untouched tables a second time.
Evidence: On 1,543,469 staged rows the query read 17,706,915 rows in 20 scans and 34 stages, shuffled 529 MB and took 49 CPU seconds.
Fix: row_counts takes both views' counts from one pass over base, unless silver is strict or defined otherwise. A table that still lies in the same files keeps the count taken earlier in the run.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1005 -> 1001 s, shuffle 5.51 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.11 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4694 -> 3796 s, shuffle 33.05 -> 25.82 GB, spill 0.00 -> 0.00 GB, read 17.88 -> 12.41 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1143 -> 882 s, shuffle 5.51 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.11 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -17,6 +17,9 @@ PICKUP_DATE = f"CAST({PICKUP_TIME} AS DATE)"
 HAS_COORDINATES = " AND ".join(f"{name} IS NOT NULL" for name in COORDINATES)
 IS_RIDE = f"{HAS_COORDINATES} AND {PICKUP_IN_AREA} AND {PICKUP_TIME} IS NOT NULL"
 
+# The same over the base view, where the area is a column whose test reaches the scan.
+IS_RIDE_IN_BASE_VIEW = f"{IN_AREA} AND {HAS_COORDINATES} AND {PICKUP_TIME} IS NOT NULL"
+
 # Why an event is no ride; null for a ride.
 REJECTION_REASON = f"""CASE
     WHEN pickup_datetime IS NULL THEN 'missing_time'
@@ -42,7 +45,7 @@ def silver_rides(base: DataFrame, strict: bool = False, trip_minutes: int = ASSU
 
 def silver_view(base: str, strict: bool = False, trip_minutes: int = ASSUMED_TRIP_MINUTES) -> str:
     """``silver_rides`` as the definition of a view over the named base view."""
-    condition = _IS_RIDE_OR_FAIL if strict else f"{IN_AREA} AND {HAS_COORDINATES} AND {PICKUP_TIME} IS NOT NULL"
+    condition = _IS_RIDE_OR_FAIL if strict else IS_RIDE_IN_BASE_VIEW
     return f"SELECT {', '.join(_columns(trip_minutes))} FROM {base} WHERE {condition}"
 
 

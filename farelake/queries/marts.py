@@ -77,13 +77,17 @@ def selective_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the next load, rebuild only the facts within the business scope, and compare each model's row count."""
     warehouse = warehouse_with(spark, folder, *MODELS.values())
     before = materialize(row_counts(warehouse, MODELS.values())).toDF("model_name", "rows_before")
+    counted = {model: warehouse.layout_of(model) for model in MODELS.values()}
     with warehouse.change() as change:
         change.append(STAGING, Dataset(spark, folder).delta())
     build_models(warehouse, [FACTS], BUSINESS_SCOPE)
     check_models(warehouse, [FACTS])
-    after = row_counts(warehouse, MODELS.values()).toDF("model_name", "rows_after")
+    # A table that still lies in the same files has the same count.
+    changed = [model for model, layout in counted.items() if layout is None or layout != warehouse.layout_of(model)]
+    after = row_counts(warehouse, changed).toDF("model_name", "rows_after")
     rebuilt = (F.col("model_name") == FACTS.name).alias("rebuilt")
-    return before.join(after, "model_name").select("model_name", rebuilt, "rows_before", "rows_after")
+    rows_after = F.coalesce("rows_after", "rows_before").alias("rows_after")
+    return before.join(after, "model_name", "left").select("model_name", rebuilt, "rows_before", rows_after)
 
 
 def fact_upsert(spark: SparkSession, folder: str) -> DataFrame:

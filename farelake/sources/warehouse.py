@@ -115,6 +115,14 @@ class Warehouse:
     def has(self, relation: Relation) -> bool:
         return self._release.has(relation)
 
+    def has_view(self, view: Relation, source: Relation, query_over: Callable[[str], str]) -> bool:
+        """Whether the view is published just as ``Change.define_view`` would define it from these arguments."""
+        return self._release.views.get(str(view)) == query_over(f"{_PREFIX_MARK}{source}")
+
+    def layout_of(self, relation: Relation) -> Layout | None:
+        """Where a published table's rows lie, which every write to it changes. A view has none."""
+        return self._release.tables.get(str(relation))
+
     def read(self, relation: Relation) -> DataFrame:
         """A published table or view, by its name in the catalog."""
         if not self.has(relation):
