@@ -9,10 +9,13 @@ from farelake.sources.storage import Storage
 
 
 def path_below(storage: Storage, uri: str) -> str:
-    """SQL for the path of a file relative to the storage's root, from the expression for its URI."""
-    depth = storage.root_path.count("/")
-    relative = f"regexp_replace({uri}, '^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/', '')"
-    return f"url_decode(replace({relative}, '+', '%2B'))"
+    """SQL for the path of a file relative to the storage's root, from the expression for its URI.
+
+    Spark works this out anew for every line of the file, so it counts slashes and decodes only what has escapes.
+    """
+    slashes = f"{storage.root_path.count('/') + 1} + IF(contains({uri}, '://'), 2, 0)"
+    relative = f"substr({uri}, length(substring_index({uri}, '/', {slashes})) + 2)"
+    return f"IF(contains({uri}, '%'), url_decode(replace({relative}, '+', '%2B')), {relative})"
 
 
 def numbered_lines(scan: DataFrame, file_name: str, *carried: str) -> DataFrame:

@@ -112,8 +112,7 @@ class LakeConsumer:
         if not storage.exists(note):
             attempt = uuid4().hex
             try:
-                batch.rows.persist().count()
-                self._write(batch.rows, run_no, f"{attempts}/{attempt}")
+                self._write(batch.rows.persist(), run_no, f"{attempts}/{attempt}")
             finally:
                 batch.rows.unpersist()
             storage.write_new_text(note, attempt)
@@ -135,11 +134,12 @@ class LakeConsumer:
             F.count("reason").alias("rejected"),
             F.max("msg_offset").alias("last_offset"),
         )
+        # The ledger goes first and fills the cache, so that the other two do not both decode the messages.
+        ledger.write.parquet(f"{folder}/ledger")
         side_by_side(
             self._spark,
             partial(files.options(**_VERBATIM_LINES).csv, f"{folder}/lines"),
             partial(rejects.write.parquet, f"{folder}/rejects"),
-            partial(ledger.write.parquet, f"{folder}/ledger"),
         )
 
     def _runs(self) -> int:

@@ -1,5 +1,6 @@
 """Exports and lakes as files on disk. Their contents are made up for the tests."""
 
+import re
 import subprocess
 import sys
 
@@ -11,9 +12,12 @@ from farelake.reports.delivery import lake_inventory
 from farelake.sources.csv_exports import read_lines
 from farelake.sources.lake import open_lake
 from farelake.sources.objects import ObjectFolder
+from farelake.sources.storage import Storage
+from farelake.sources.text_files import path_below
 from farelake.sources.topic import open_topic
 from tests.support import plain
 from tests.support.compare import tuples
+from tests.support.plans import plan_of
 from tests.support.samples import awkward_tables, lake_object, write_files
 from tests.support.snapshot import write_table
 
@@ -52,6 +56,28 @@ def test_a_folder_lake_yields_the_lines_of_its_data_files(spark, tmp_path):
     assert tuples(lake_inventory(lake.raw_objects())) == [(10, 8, "load")]
 
 
+def test_no_pattern_is_run_over_the_file_name_of_each_line(spark, tmp_path):
+    keys = ["raw/a_b/c.d.jsonl", "raw/e._COPYING_/f.jsonl", "raw/g._COPYING_.jsonl", "raw/%5Fh.jsonl", "raw/_i=1.jsonl"]
+    write_files(tmp_path / "_lake", dict.fromkeys(keys, "{}\n\n{}\n") | {"raw/empty.jsonl": ""})
+    lines = open_lake(spark, f"{tmp_path}/_lake").lines()
+
+    [condition] = re.findall("Condition : .*file_path.*", plan_of(lines))
+    assert not re.search(r"regexp_replace|RLIKE\((?!value)", condition)
+    assert condition.count("UrlCodec.decode") == 1
+    assert tuples(lines, "object_key", "line_text") == sorted(2 * [(key, "{}") for key in keys])
+
+
+@pytest.mark.parametrize("root", ["/", "/my lake/é"])
+def test_a_path_is_relative_to_the_root_in_every_form_of_uri(spark, root):
+    stores = ["file:", "file://", "s3a://bucket", "hdfs://host:8020"]
+    names = {"a.csv": "a.csv", "b/c+d:é.csv": "b/c+d:é.csv", "e%20f+%2520.csv": "e f+%20.csv"}
+    folder = root.rstrip("/").replace(" ", "%20")
+    paths = [(f"{store}{folder}/{escaped}", name) for store in stores for escaped, name in names.items()]
+    rows = spark.createDataFrame([*paths, (None, None)], "uri string, name string")
+
+    assert tuples(rows.selectExpr("uri", f"{path_below(Storage(spark, root), 'uri')} AS name")) == tuples(rows)
+
+
 def test_names_that_spark_hides_are_objects_like_any_other(spark, tmp_path):
     keys = ["a.jsonl", "_b.jsonl", ".c.jsonl", "_fleet/d.jsonl", "x=1/.e/f.jsonl", "_g=1/h.jsonl", "_SUCCESS"]
     objects = [lake_object(f"raw/{key}", "é", " ", f"{key}\rlast", line_end="\r\n") for key in keys]

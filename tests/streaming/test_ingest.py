@@ -2,11 +2,13 @@ from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from farelake.sources.storage import Storage
 from farelake.sources.topic import open_topic
 from farelake.streaming.ingest import LakeConsumer
 from tests.support.compare import tuples
+from tests.support.plans import plan_of
 from tests.support.samples import message, record, write_files
 from tests.support.snapshot import write_table
 
@@ -73,3 +75,23 @@ def test_an_interrupted_batch_lands_once_after_the_restart(topic, tmp_path, monk
     assert [payload for (payload,) in tuples(consumer.landed(), "payload")] == RECORDS
     assert consumer.rejected().count() == 1
     assert tuples(consumer.run_report().groupBy().sum("landed", "rejected")) == [(250, 1)]
+
+
+def test_the_ledger_fills_the_cache_of_a_batch_without_a_pass_before_it(spark, topic, tmp_path, monkeypatch):
+    odd = [message(offset, value, partition=1) for offset, value in enumerate([None, "", RECORDS[0], RECORDS[0]])]
+    write_table(tmp_path / "topic/second.parquet", "ride_messages", odd)
+    passes, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        passes.append((path.rpartition("/")[2], "InMemoryRelation" in plan_of(writer._df)))
+        write(writer, path)
+
+    consumer = LakeConsumer(topic, f"{tmp_path}/lake")
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        patch.setattr(type(spark.range(0)), "count", lambda rows: passes.append(("count", rows.is_cached)))
+        consumer.start().awaitTermination()
+
+    assert passes == [("ledger", True), ("rejects", True)]
+    assert tuples(consumer.run_report()) == [(1, 0, 250, 1, 250), (1, 1, 2, 2, 3)]
+    assert (consumer.landed().count(), consumer.rejected().count()) == (252, 3)
