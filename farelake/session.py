@@ -4,9 +4,10 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Ids and rounding make a row cost far more than its bytes suggest, so small shuffles should still feed all cores.
 TUNING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
@@ -45,6 +46,21 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def in_own_session(rows: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
+    """The rows in a copy of their session with further settings, which jobs running beside this one do not see."""
+    spark, name = rows.sparkSession, f"rows_{uuid4().hex}"
+    # Unlike newSession, a clone keeps what was set while running, such as the time zone and a store's address.
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        own.conf.set(key, value)
+    rows.createGlobalTempView(name)
+    try:
+        yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions at once, so that each fills the cores that the others leave idle.
 

@@ -19,7 +19,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.schemas import ddl
-from farelake.session import default_settings, side_by_side
+from farelake.session import in_own_session, side_by_side
 from farelake.sources.catalog import Layout, Part, create_schema, point_table, point_view
 from farelake.sources.scratch import scratch_folder
 from farelake.sources.storage import Storage
@@ -38,6 +38,7 @@ _IS_REMOVED = "is_removed"
 _KEPT, _REMOVED = f"{_IS_REMOVED}=false", f"{_IS_REMOVED}=true"
 
 # A task sorts its rows by folder once it has this many files open. With only two, it never does.
+# A write fails if this changes between its planning and its run, so it is never set in a shared session.
 _BOTH_FOLDERS_OPEN = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
@@ -239,8 +240,8 @@ class Change:
             raise ValueError(f"{table} is stored by day; replace its days instead")
         folder, columns = self._new_folder(table), rows.drop(flag).dtypes
         flagged = rows.fillna({flag: False}).withColumnRenamed(flag, _IS_REMOVED)
-        with default_settings(self.warehouse.spark, _BOTH_FOLDERS_OPEN):
-            flagged.write.partitionBy(_IS_REMOVED).parquet(folder, compression=self._codec())
+        with in_own_session(flagged, _BOTH_FOLDERS_OPEN) as isolated:
+            isolated.write.partitionBy(_IS_REMOVED).parquet(folder, compression=self._codec())
         kept, removed = Part(f"{folder}/{_KEPT}"), Part(f"{folder}/{_REMOVED}")
         # Spark makes no folder for a side without rows.
         for part in (kept, removed):

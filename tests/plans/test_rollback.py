@@ -74,11 +74,15 @@ def test_crowded_days_roll_back_alike_and_other_rows_keep_their_audit_times(
     assert set(tuples(warehouse.read(LOCATIONS))) < locations
 
 
-def test_staging_and_the_points_are_each_split_in_one_pass_without_a_sort(warehouse, bad_files, monkeypatch):
+def test_staging_and_the_points_are_each_split_in_one_pass_without_a_sort(warehouse, bad_files, settings, monkeypatch):
+    settings("spark.sql.shuffle.partitions", 5)
     writes, write = [], DataFrameWriter.parquet
 
     def note_and_write(writer, path, **options):
-        writes.append((path, plan_of(writer._df), warehouse.spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        setting, conf = "spark.sql.maxConcurrentOutputFileWriters", writer._df.sparkSession.conf
+        assert warehouse.spark.conf.get(setting, None) is None, "other jobs in the session would see the setting"
+        assert conf.get("spark.sql.shuffle.partitions") == "5"
+        writes.append((path, plan_of(writer._df), conf.get(setting)))
         write(writer, path, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
